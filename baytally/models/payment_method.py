@@ -1,11 +1,13 @@
-"""Which card method a payment reported as unknown probably used: a naive Bayes classifier.
+"""Which card method a payment reported as unknown probably used.
 
+The mix of methods is counted in ever narrower groups, down to one vehicle with one card scheme. A payment's
+estimate starts from the overall mix and moves toward that of each narrower group as far as its size warrants.
 The estimates stay apart from the cleansed table, so that no report mistakes a guess for a fact.
 """
 
 from datetime import date
 from functools import reduce
-from operator import add, mul
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,46 +17,41 @@ from baytally.functions.times import midnight
 
 CARD_METHODS = ("CREDIT_CARD", "DEBIT_CARD", "CONTACTLESS", "APP")
 
-_EVERYONE = "everyone"
-# For each clue, how many payments its value needs before it counts as much as the overall mix.
-# People keep to one way of paying, so a plate's own history says much after very few.
-_PRIOR_PAYMENTS = {"site": 20.0, "scheme": 20.0, "price_band": 20.0, "plate": 1.5}
+# From the widest grouping to the narrowest: how many payments a group needs to count as much as the wider
+# estimate. People keep to one way of paying, so a vehicle's own history says much after very few.
+_PRIOR_PAYMENTS = {"all": 1, "price": 20, "site": 100, "vehicle": 2}
 
 
-def _clues() -> dict[str, Column]:
+def _groups() -> dict[str, Column]:
+    """A payment's group in each grouping, as text; null where it has none."""
+    scheme, separator = F.coalesce("card_scheme", F.lit("")), F.lit("|")
+    price_band = F.coalesce(F.floor(2 * F.log1p(F.abs("amount_paid"))).cast("string"), F.lit(""))
     return {
-        "site": F.col("canonical_site_id"),
-        "scheme": F.col("card_scheme"),
-        "price_band": F.floor(2 * F.log1p(F.abs("amount_paid"))).cast("string"),
-        "plate": plate(F.col("vrm")),
+        "all": F.lit(""),
+        "price": F.concat(scheme, separator, price_band),
+        "site": F.concat(scheme, separator, price_band, separator, "canonical_site_id"),
+        "vehicle": F.concat(scheme, separator, plate(F.col("vrm"))),
     }
 
 
 def fit(payments: DataFrame, until: date) -> DataFrame:
-    """For each ``clue`` and ``value``, the ``counts`` of each card method among the payments before a date."""
+    """For each ``grouping`` and ``group``, the ``counts`` of each card method among the payments before a date."""
     method = F.col("payment_method")
-    clues = {_EVERYONE: F.lit(_EVERYONE), **_clues()}
-    observed = F.array(*(F.struct(F.lit(name).alias("clue"), value.alias("value")) for name, value in clues.items()))
+    groups = (F.struct(F.lit(name).alias("grouping"), group.alias("group")) for name, group in _groups().items())
     return (
         payments.where(method.isin(*CARD_METHODS) & (F.col("transaction_time") < midnight(until)))
-        .select(method, F.inline(observed))
-        .where(F.col("value").isNotNull())
-        .groupBy("clue", "value")
+        .select(method, F.inline(F.array(*groups)))
+        .where(F.col("group").isNotNull())
+        .groupBy("grouping", "group")
         .agg(F.struct(*(F.count_if(method == name).alias(name) for name in CARD_METHODS)).alias("counts"))
     )
 
 
-def _share(clue: str, method: str, prior_share: Column, prior_payments: float) -> Column:
-    """A method's share of the payments counted in a column, drawn toward a prior share while they are few."""
-    counted = reduce(add, (F.col(f"_{clue}.{name}") for name in CARD_METHODS))
-    share = (F.col(f"_{clue}.{method}") + prior_share * prior_payments) / (counted + prior_payments)
-    return F.coalesce(share, prior_share)
-
-
-def _likelihood(method: str) -> Column:
-    overall = F.col(f"_overall.{method}")
-    lifts = (_share(clue, method, overall, prior) / overall for clue, prior in _PRIOR_PAYMENTS.items())
-    return reduce(mul, lifts, overall)
+def _refined_mix(prior_payments: int) -> Column:
+    """The ``mix`` of methods so far, moved toward a group's ``counts``."""
+    counts = {name: F.zeroifnull(f"counts.{name}") for name in CARD_METHODS}
+    weight = reduce(add, counts.values()) + prior_payments
+    return F.struct(*(((n + prior_payments * F.col(f"mix.{name}")) / weight).alias(name) for name, n in counts.items()))
 
 
 def estimate(payments: DataFrame, model: DataFrame, holdout_from: date) -> DataFrame:
@@ -62,16 +59,16 @@ def estimate(payments: DataFrame, model: DataFrame, holdout_from: date) -> DataF
     method, paid_at = F.col("payment_method"), F.col("transaction_time")
     is_unknown = (method.isNull() | (method == UNKNOWN_METHOD)) & ~F.col("card_scheme").eqNullSafe(NOT_APPLICABLE)
     is_held_out = method.isin(*CARD_METHODS) & (paid_at >= midnight(holdout_from))
-    even = F.lit(1 / len(CARD_METHODS))
-    rows = (
-        payments.where(paid_at.isNotNull() & (is_unknown | is_held_out))
-        .withColumn(f"_{_EVERYONE}", model.where(F.col("clue") == _EVERYONE).select("counts").scalar())
-        .withColumn("_overall", F.struct(*(_share(_EVERYONE, name, even, 1.0).alias(name) for name in CARD_METHODS)))
-    )
-    for clue, value in _clues().items():
-        counts = model.where(F.col("clue") == clue).select("value", F.col("counts").alias(f"_{clue}"))
-        rows = rows.withColumn("value", value).join(counts, "value", "left")
-    likeliest = F.greatest(*(F.struct(_likelihood(name).alias("odds"), F.lit(name).alias("name")) for name in CARD_METHODS))
+    even_mix = F.struct(*(F.lit(1 / len(CARD_METHODS)).alias(name) for name in CARD_METHODS))
+    rows = payments.where(paid_at.isNotNull() & (is_unknown | is_held_out)).withColumn("mix", even_mix)
+    for grouping, group in _groups().items():
+        counts = model.where(F.col("grouping") == grouping).select("group", "counts")
+        if grouping == "all":
+            rows = rows.withColumn("counts", counts.select("counts").scalar())
+        else:
+            rows = rows.withColumn("group", group).join(counts, "group", "left")
+        rows = rows.withColumn("mix", _refined_mix(_PRIOR_PAYMENTS[grouping])).drop("counts")
+    choices = (F.struct(F.col(f"mix.{name}").alias("share"), F.lit(name).alias("name")) for name in CARD_METHODS)
     return rows.select(
         F.when(is_unknown, "unknown").otherwise("holdout").alias("row_set"),
         "provider",
@@ -79,5 +76,5 @@ def estimate(payments: DataFrame, model: DataFrame, holdout_from: date) -> DataF
         "canonical_site_id",
         paid_at,
         method,
-        likeliest["name"].alias("predicted_method"),
+        F.greatest(*choices)["name"].alias("predicted_method"),
     )

@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +15,23 @@ _HERE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of every area's ``queries`` module."""
-    modules = (import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_HERE.glob("*/queries.py")))
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines itself."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """The queries of all areas."""
+    found: dict[str, Query] = {}
+    for path in sorted(_HERE.glob("*/queries.py")):
+        found |= queries_in(import_module(f"{__package__}.{path.parent.name}.queries"))
+    return found
+
+
 def sql_files() -> dict[str, Path]:
     """The ``.sql`` files of all areas, by name."""
     return {path.stem: path for path in sorted(_HERE.glob("*/*.sql"))}

@@ -23,6 +23,14 @@ CASH_COLLECTIONS = """
 """
 
 
+def read_tariff_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Tariff bands from Parquet or, as they are often kept by hand, from a ``.csv`` file with a header."""
+    reader = spark.read.schema(TARIFF_BANDS)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def upload_schema(feed: Feed) -> StructType:
     """A feed's columns, followed by the file and the upload that brought each row.
 

@@ -200,7 +200,7 @@ class Table:
         if not state:
             return
         fields = StructType.fromJson(state.schema).fields
-        folders = ",".join(folder for folders in state.folders.values() for folder in folders)
+        folders = ",".join(folder.replace(",", r"\,") for folders in state.folders.values() for folder in folders)
         if folders:
             columns = ", ".join(f"`{field.name}`" for field in fields)
             rows = f"SELECT {columns} FROM parquet.`{self.path}/{{{folders}}}`"
