@@ -1,16 +1,17 @@
 """The cleansed layer: a table for each provider, to trace a wrong figure, and their union, to report from."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.times import clock_time
 from baytally.operators import quality
-from baytally.operators.conform import cleanse, enrich, union_all
+from baytally.operators.conform import cleanse, enrich
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
 from baytally.sources.tables import Load
@@ -33,12 +34,12 @@ def payment_table_names(generation: Generation) -> list[str]:
     return [*map(provider_table_name, generation.feeds), UNIFIED]
 
 
-def _audits(payments: DataFrame, generation: Generation, vat_rate: Decimal) -> dict[str, DataFrame]:
+def _audits(payments: DataFrame, generation: Generation, vat_rate: Decimal) -> dict[str, Callable[[], DataFrame]]:
     if generation.name == LEGACY.name:
-        rules, coverage = quality.legacy_rules(), quality.legacy_coverage_profile(payments)
+        rules, coverage = quality.legacy_rules(), quality.legacy_coverage_profile
     else:
-        rules, coverage = quality.payment_rules(vat_rate), quality.coverage_profile(payments)
-    return {QUALITY_CHECKS: quality.check(payments, rules), COVERAGE: coverage}
+        rules, coverage = quality.payment_rules(vat_rate), quality.coverage_profile
+    return {QUALITY_CHECKS: partial(quality.check, payments, rules), COVERAGE: partial(coverage, payments)}
 
 
 def build_silver(
@@ -62,9 +63,9 @@ def build_silver(
         payments = enrich(cleanse({feed: raw_feeds[feed]}, vat_rate), [feed], site_map, tariff_bands)
         return payments.select(*generation.payment_columns, clock_time(now).alias(CLOCK_COLUMN))
 
-    by_provider = {provider_table_name(feed): cleansed(feed) for feed in generation.feeds}
+    by_provider = {provider_table_name(feed): partial(cleansed, feed) for feed in generation.feeds}
     layer.replace_tables(by_provider, run)
-    layer.replace_tables({UNIFIED: union_all(layer.table(name).read() for name in by_provider)}, run)
+    layer.replace_with_union(UNIFIED, by_provider, run)
     layer.replace_tables(_audits(layer.table(UNIFIED).read(), generation, vat_rate), run)
 
     outcomes = layer.table(QUALITY_CHECKS).read().collect()

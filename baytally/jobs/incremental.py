@@ -10,7 +10,7 @@ from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.payment import business_date
 from baytally.functions.times import month_label
 from baytally.operators import reports
-from baytally.operators.conform import conform, enrich, union_all
+from baytally.operators.conform import conform, enrich, read_field, union_all
 from baytally.operators.duplicates import deduplicate, precedence
 from baytally.operators.feed_audits import LOAD_KEYS, load_summary
 from baytally.operators.legacy_reports import revenue_history
@@ -21,6 +21,7 @@ from baytally.sources.tables import Load, Table, month_partition
 # Stored with each payment whose id must be unique, so that a later row with that id can be weighed against it.
 PRECEDENCE = "_precedence"
 
+_ID = ("provider", "transaction_id")
 _SUMMARISED = "payments version"
 
 
@@ -36,41 +37,49 @@ def _month_of(partition: str) -> str:
     return partition.rpartition("_")[2]
 
 
-def _ids(payments: DataFrame, *columns: Column) -> DataFrame:
-    return payments.select(F.col("provider").alias("_provider"), F.col("transaction_id").alias("_id"), *columns)
+def _ids(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("provider").alias("_provider"), F.col("transaction_id").alias("_id"))
 
 
-def _same_id() -> Column:
-    return (F.col("provider") == F.col("_provider")) & F.equal_null("transaction_id", "_id")
+def _with_ids(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """The rows whose provider and id are (``left_semi``) or are not (``left_anti``) among the others'."""
+    return rows.join(_ids(others), (F.col("provider") == F.col("_provider")) & F.equal_null("transaction_id", "_id"), how)
 
 
-def _settle_clashes(
-    table: Table, history: Collection[str], claims: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, list[str]]:
-    """Weigh new payments against stored ones with the same id. Returns the rows to write and the partitions they replace.
+def _weigh_clashes(
+    table: Table, raw_feeds: Mapping[Feed, DataFrame], scratch: Scratch
+) -> tuple[DataFrame | None, list[str]]:
+    """The ids that are both stored and in a load, each with whether it is ``superseded``, and those ones' partitions.
 
-    Only the ids of the history are shuffled. Whole stored rows are read just from the partitions in which an
-    id clashes, and written again just for those in which a stored payment loses.
+    Only the ids of the history are shuffled. The few rows that clash are then picked out to be compared in full.
     """
-    partition = _payment_partition()
-    stored_ids = table.read(partitions=history).select("provider", "transaction_id", partition.alias("partition"))
+    unique = {feed.provider: feed for feed in raw_feeds if feed.unique_ids}
+    history = [name for name in table.partitions() if _provider_of(name) in unique]
+    if not history:
+        return None, []
+    claims = union_all(
+        raw_feeds[feed].select(
+            F.lit(provider).alias("provider"),
+            read_field(feed, "transaction_id").alias("transaction_id"),
+            precedence(feed).alias("claim"),
+        )
+        for provider, feed in unique.items()
+    )
+
+    def stored(partitions: Collection[str]) -> DataFrame:
+        return table.read(partitions=partitions).select(*_ID, PRECEDENCE, _payment_partition().alias("partition"))
+
     clashing, contested = scratch.materialise_measuring(
-        stored_ids.join(_ids(claims), _same_id(), "left_semi"), F.collect_set("partition")
+        _with_ids(stored(history).drop(PRECEDENCE), claims.select(*_ID).distinct(), "left_semi"),
+        F.collect_set("partition"),
     )
     if not contested:
-        return claims, []
-
-    rivals = table.read(partitions=contested).join(_ids(clashing), _same_id(), "left_semi")
-    challengers = _ids(claims, F.col(PRECEDENCE).alias("_challenge"))
-    loses = F.col("_challenge") < F.col(PRECEDENCE)
-    verdicts, rewritten = scratch.materialise_measuring(
-        rivals.join(challengers, _same_id()).select("_provider", "_id", F.when(loses, partition).alias("_evicted_from")),
-        F.collect_set("_evicted_from"),
+        return None, []
+    rivals = _with_ids(stored(contested).unionByName(claims, allowMissingColumns=True), clashing, "left_semi")
+    verdicts = rivals.groupBy(*_ID).agg(
+        (F.min("claim") < F.min(PRECEDENCE)).alias("superseded"), F.min("partition").alias("partition")
     )
-    evicted = F.col("_evicted_from").isNotNull()
-    admitted = claims.join(verdicts.where(~evicted), _same_id(), "left_anti")
-    survivors = table.read(partitions=rewritten).join(verdicts.where(evicted), _same_id(), "left_anti")
-    return admitted.unionByName(survivors), rewritten
+    return scratch.materialise_measuring(verdicts, F.collect_set(F.when(F.col("superseded"), F.col("partition"))))
 
 
 def merge_load(
@@ -91,27 +100,21 @@ def merge_load(
     """
     if table.holds(load):
         return
-
-    def cleansed(feeds: list[Feed]) -> DataFrame:
-        payments = union_all(
-            conform(
-                deduplicate(raw_feeds[feed], feed).withColumn(PRECEDENCE, F.when(F.lit(feed.unique_ids), precedence(feed))),
-                feed,
-                vat_rate,
-            )
-            for feed in feeds
-        )
-        return enrich(payments, feeds, site_map, tariff_bands).select(*generation.payment_columns, PRECEDENCE)
-
-    unique = [feed for feed in raw_feeds if feed.unique_ids]
-    others = [feed for feed in raw_feeds if not feed.unique_ids]
-    history = [name for name in table.partitions() if _provider_of(name) in {feed.provider for feed in unique}]
-    if not history:
-        table.append(cleansed(list(raw_feeds)), _payment_partition(), load)
-        return
     with Scratch(table.spark, "merge") as scratch:
-        rows, rewritten = _settle_clashes(table, history, cleansed(unique), scratch)
-        table.rewrite(rewritten, rows.unionByName(cleansed(others)) if others else rows, _payment_partition(), load)
+        verdicts, rewritten = _weigh_clashes(table, raw_feeds, scratch)
+
+        def admitted(feed: Feed) -> DataFrame:
+            place = F.when(F.lit(feed.unique_ids), precedence(feed))
+            payments = conform(deduplicate(raw_feeds[feed], feed).withColumn(PRECEDENCE, place), feed, vat_rate)
+            if verdicts is None or not feed.unique_ids:
+                return payments
+            return _with_ids(payments, verdicts.where("NOT superseded"), "left_anti")
+
+        rows = enrich(union_all(map(admitted, raw_feeds)), list(raw_feeds), site_map, tariff_bands)
+        rows = rows.select(*generation.payment_columns, PRECEDENCE)
+        if rewritten:
+            rows = rows.unionByName(_with_ids(table.read(partitions=rewritten), verdicts.where("superseded"), "left_anti"))
+        table.rewrite(rewritten, rows, _payment_partition(), load)
 
 
 def merged_payments(table: Table) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,11 @@ def land(
 
     The first layout with a missing, mislabelled or malformed delivery stops the job and keeps its previous table.
     """
-    contents = {
-        raw_table_name(layout): with_load_time(read_deliveries(layer.spark.read, source_dir, layout), layout, now)
-        for layout in layouts
-    }
-    layer.replace_tables(contents, run)
+
+    def delivered(layout: Layout) -> DataFrame:
+        return with_load_time(read_deliveries(layer.spark.read, source_dir, layout), layout, now)
+
+    layer.replace_tables({raw_table_name(layout): partial(delivered, layout) for layout in layouts}, run)
 
 
 def landed_content(layer: Layer, layouts: Iterable[Layout]) -> DataFrame:

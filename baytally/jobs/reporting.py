@@ -1,6 +1,7 @@
 """The reporting layer: every business report, built from the unified payments and stored."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,7 +68,8 @@ def build_gold(payments: DataFrame, layer: Layer, generation: Generation = CURRE
 
     Each report scans only its own columns of ``payments``, which should therefore be a stored table.
     """
-    layer.replace_tables({report.table_name: report.build(payments) for report in REPORTS[generation.name]}, run)
+    builds = {report.table_name: partial(report.build, payments) for report in REPORTS[generation.name]}
+    layer.replace_tables(builds, run)
     totals = report_totals(layer, generation).collect()
     if len({(row.transactions, row.amount_paid) for row in totals}) > 1:
         raise VerificationError(f"the reports in {layer.path} disagree: {totals}")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baytally.functions.payment import stay_minutes
-from baytally.functions.times import MINUTE, seconds_between, utc_hour
+from baytally.functions.text import discount_label
+from baytally.functions.times import minutes_between, utc_hour
 from baytally.operators.tariffs import with_band
 from baytally.sources.scratch import Scratch
 
@@ -27,31 +28,30 @@ _SHOWN = (
 )
 
 
-def _doubling(size: Column) -> Column:
-    """A signed size cut down to a power of two, or to 0 below 1, so that similar sizes share a bin."""
-    return F.when(F.abs(size) < 1, 0).otherwise(F.signum(size) * F.pow(2, F.floor(F.log2(F.abs(size))))).cast("long")
+def _doubling(size: Column, least: int) -> Column:
+    """A signed size cut down to 0, ``least``, twice that, four times that and so on, so that similar sizes share a bin."""
+    steps = (F.abs(size) / least).cast("long")
+    return F.when(steps == 0, 0).otherwise(F.signum(size) * least * F.pow(2, F.floor(F.log2(steps)))).cast("long")
 
 
 def _traits() -> dict[str, Column]:
-    """The bin that a payment falls in for each trait, as text that explains it. Not being known is a bin too."""
-    gross = F.col("gross_charge").cast("double")
-    over_tariff = _doubling((F.col("gross_charge") - F.col("tariff_price")).cast("double") * 4) / 4
-    overpaid = _doubling((F.col("amount_paid") - F.col("discounted_gross")).cast("double") * 4) / 4
-    taken_off = F.round(F.try_divide(F.col("discount_amount").cast("double"), gross) * 4) * 25
-    before_exit = _doubling(seconds_between(F.col("transaction_time"), F.col("exit_timestamp")) / (10 * MINUTE)) * 10
-    hours_from = F.floor(utc_hour(F.col("transaction_time")) / 3) * 3
-
-    def described(*parts: Column | str) -> Column:
-        words = (F.lit(part) if isinstance(part, str) else F.coalesce(part.cast("string"), F.lit("?")) for part in parts)
-        return F.concat_ws(" ", *words)
+    """The bin that a payment falls in for each trait, as text. Not being known is a bin too, shown as ``?``."""
 
+    def pence(amount: str) -> Column:
+        return (F.col(amount) * 100).cast("long")
+
+    def binned(*parts: Column) -> Column:
+        return F.concat_ws(" ", *(F.coalesce(part.cast("string"), F.lit("?")) for part in parts))
+
+    quarters_off = F.rint(F.try_divide(4 * pence("discount_amount"), pence("gross_charge"))).cast("long")
+    before_exit = minutes_between(F.col("transaction_time"), F.col("exit_timestamp"))
     return {
-        "price": described(F.when(gross.isNull(), "no charge,").otherwise("charged"), over_tariff, "over tariff"),
-        "discount": described(F.coalesce("discount_code", F.lit("no code")), "takes off", taken_off, "%"),
-        "amount_paid": described("paid", overpaid, "over the price"),
-        "time_of_day": described("three hours from", hours_from),
-        "time_to_exit": described(before_exit, "minutes before exit"),
-        "tender": described(F.col("payment_method"), F.col("card_scheme"), "through", F.col("acquirer")),
+        "pence_over_tariff": binned(_doubling(pence("gross_charge") - pence("tariff_price"), 25)),
+        "code_and_percent_off": binned(discount_label(F.col("discount_code")), quarters_off * 25),
+        "pence_overpaid": binned(_doubling(pence("amount_paid") - pence("discounted_gross"), 25)),
+        "three_hours_from": binned(F.floor(utc_hour(F.col("transaction_time")) / 3) * 3),
+        "minutes_before_exit": binned(_doubling(before_exit, 10)),
+        "tender": binned(F.col("payment_method"), F.col("card_scheme"), F.col("acquirer")),
     }
 
 
@@ -63,6 +63,14 @@ def _rarities(binned: DataFrame, traits: list[str]) -> DataFrame:
     return counts.join(commonest, ["site", "trait"]).select("site", "trait", "bin", bits.alias("bits"))
 
 
+def _with_site_rank(scored: DataFrame, scratch: Scratch) -> DataFrame:
+    """Ranks come from a count of the payments with each score, so no task sorts the payments of a whole site."""
+    from_highest = Window.partitionBy("site").orderBy(F.desc("anomaly_score"))
+    rank = F.sum("count").over(from_highest) - F.col("count") + 1
+    ranks = scored.groupBy("site", "anomaly_score").count().select("site", "anomaly_score", rank.alias("site_rank"))
+    return scored.join(scratch.materialise(ranks), ["site", "anomaly_score"])
+
+
 def score_payments(payments: DataFrame, tariff_bands: DataFrame, scratch: Scratch) -> DataFrame:
     """Every payment with its ``anomaly_score``, its ``site_rank`` by that, and the trait that adds most to it.
 
@@ -70,34 +78,18 @@ def score_payments(payments: DataFrame, tariff_bands: DataFrame, scratch: Scratc
     payments are compared with one another. The result reads from ``scratch``.
     """
     traits = _traits()
-    binned = scratch.materialise(
-        with_band(payments, tariff_bands, stay_minutes()).select(
-            F.struct(*_SHOWN).alias("payment"),
-            F.coalesce("canonical_site_id", F.lit("")).alias("site"),
-            *(trait.alias(name) for name, trait in traits.items()),
-        )
-    )
-    rarities = scratch.materialise(_rarities(binned, list(traits)))
+    site = F.coalesce("canonical_site_id", F.lit("")).alias("site")
+    rated = with_band(payments, tariff_bands, stay_minutes())
+    rows = scratch.materialise(rated.select(*_SHOWN, site, *(trait.alias(name) for name, trait in traits.items())))
+    rarities = scratch.materialise(_rarities(rows, list(traits)))
     for name in traits:
-        of_trait = rarities.where(F.col("trait") == name)
-        binned = binned.join(of_trait.select("site", F.col("bin").alias(name), F.col("bits").alias(f"{name}_bits")), ["site", name])
-    scored = binned.withColumn("anomaly_score", F.round(reduce(add, (F.col(f"{name}_bits") for name in traits)), 2))
-
-    # Ranks come from a count of the payments with each score, so no task sorts the payments of a whole site.
-    from_highest = Window.partitionBy("site").orderBy(F.desc("anomaly_score"))
-    ranks = (
-        scored.groupBy("site", "anomaly_score")
-        .count()
-        .select("site", "anomaly_score", (F.sum("count").over(from_highest) - F.col("count") + 1).alias("site_rank"))
-    )
-    rarest = F.greatest(
-        *(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("trait"), F.col(name).alias("bin")) for name in traits)
-    )
-    stands_out = F.col("anomaly_score") > 0
-    return scored.join(ranks, ["site", "anomaly_score"]).select(
-        "payment.*",
-        "anomaly_score",
-        "site_rank",
-        F.when(stands_out, rarest["trait"]).alias("rarest_trait"),
-        F.when(stands_out, rarest["bin"]).alias("rarest_value"),
+        finding = F.struct("bits", "trait", "bin").alias(f"_{name}")
+        lookup = rarities.where(F.col("trait") == name).select("site", F.col("bin").alias(name), finding)
+        rows = rows.join(lookup, ["site", name])
+
+    findings = [F.col(f"_{name}") for name in traits]
+    scored = rows.withColumn("anomaly_score", F.rint(100 * reduce(add, (finding["bits"] for finding in findings))) / 100)
+    rarest = F.when(F.col("anomaly_score") > 0, F.greatest(*findings))
+    return _with_site_rank(scored, scratch).select(
+        *_SHOWN, "anomaly_score", "site_rank", rarest["trait"].alias("rarest_trait"), rarest["bin"].alias("rarest_value")
     )

@@ -16,6 +16,16 @@ from baytally.functions.text import NOT_APPLICABLE, UNKNOWN_METHOD, plate
 from baytally.functions.times import midnight
 
 CARD_METHODS = ("CREDIT_CARD", "DEBIT_CARD", "CONTACTLESS", "APP")
+INPUT_COLUMNS = (
+    "provider",
+    "transaction_id",
+    "canonical_site_id",
+    "transaction_time",
+    "payment_method",
+    "card_scheme",
+    "amount_paid",
+    "vrm",
+)
 
 # From the widest grouping to the narrowest: how many payments a group needs to count as much as the wider
 # estimate. People keep to one way of paying, so a vehicle's own history says much after very few.

@@ -9,6 +9,8 @@ from baytally.functions.times import midnight, utc_hour
 from baytally.operators.rows import aggregate_at_grains
 from baytally.operators.tariffs import DEFAULT_PREPAID_MINUTES
 
+INPUT_COLUMNS = ("provider", "transaction_id", "canonical_site_id", "entry_timestamp", "duration_minutes")
+
 _SITE = "canonical_site_id"
 # With this many stays of its own, a group's median counts as much as that of the wider group.
 _PRIOR_STAYS = 5

@@ -26,34 +26,34 @@ def _deciding_columns(feed: Feed) -> list[str]:
     return sorted(feed.columns, key=lambda column: column != entry)
 
 
-def _without_blank(column: str) -> str:
-    return f"nullif(`{column}`, '')"
-
-
 def deduplicate(raw: DataFrame, feed: Feed) -> DataFrame:
     """Raw rows reduced to the earliest entry of each id, or left as they are if the feed's ids may repeat."""
     if not feed.unique_ids:
         return raw
     identifier = feed.column_for("transaction_id")
-    rows = raw.selectExpr(
-        *(f"{_without_blank(name)} AS `{name}`" if name in feed.columns else f"`{name}`" for name in raw.columns)
-    )
+    carried = [f"`{column}`" for column in raw.columns if column not in feed.columns]
+    rows = raw.selectExpr(*(f"nullif(`{column}`, '') AS `{column}`" for column in feed.columns), *carried)
     order = [column for column in _deciding_columns(feed) if column != identifier]
     return keep_first(rows, [identifier], [*order, *_LINEAGE])
 
 
-def _as_sent(feed: Feed) -> Column:
-    return F.expr(f"array({', '.join(map(_without_blank, _deciding_columns(feed)))})")
+def _as_one_text(feed: Feed) -> Column:
+    """A raw row's own columns as one text that compares as they would one by one, empty being equal to null.
+
+    Two NULs separate the values. A NUL within a value gets a 1 after it, so the separator sorts below all content.
+    """
+    values = (rf"coalesce(replace(`{column}`, '\0', '\0\u0001'), '')" for column in _deciding_columns(feed))
+    return F.expr(rf"concat_ws('\0\0', {', '.join(values)})")
 
 
 def precedence(feed: Feed) -> Column:
     """A raw row's place in the order of :func:`deduplicate` as one value: of two rows, the lesser is kept.
 
-    Its field ``sent`` holds the provider's columns, the entry text first, and is equal for repeats of a row.
+    Its field ``sent`` is equal for the repeats of a row, whenever and in whichever file they came.
     """
-    return F.struct(_as_sent(feed).alias("sent"), *_LINEAGE)
+    return F.struct(_as_one_text(feed).alias("sent"), *_LINEAGE)
 
 
 def fingerprint(feed: Feed) -> Column:
-    """32 bytes that stand for a raw row whenever and in whichever file it is sent."""
-    return F.unhex(F.sha2(F.to_json(_as_sent(feed)), 256))
+    """32 bytes that are equal for the repeats of a raw row."""
+    return F.unhex(F.sha2(_as_one_text(feed), 256))

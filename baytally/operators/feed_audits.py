@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from baytally.functions.measures import percent
 from baytally.functions.money import STANDARD_VAT_RATE, to_pence
 from baytally.functions.payment import is_late
-from baytally.functions.text import UNKNOWN_METHOD, upper_trimmed
+from baytally.functions.text import UNKNOWN_METHOD, blank_to_null, upper_trimmed
 from baytally.operators.conform import conform, read_field, union_all
 from baytally.operators.duplicates import precedence
 from baytally.operators.rows import join_back, repeat_rows
@@ -119,18 +119,18 @@ def preview(raw: DataFrame, feed: Feed, name: str, rows: int = 5) -> DataFrame:
 
 def dropped_duplicates(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
     """The rows that deduplication drops. Unless one ``is_repeat`` of the kept row, its revenue is lost."""
-    rows = raw.withColumn("_place", precedence(feed))
+    entry_text = blank_to_null(_as_sent(feed, "entry_timestamp"))
+    rows = raw.withColumn("_place", precedence(feed).withField("entry_text", entry_text))
     contested = (
         rows.groupBy(read_field(feed, "transaction_id").alias("transaction_id"))
         .agg(F.min("_place").alias("_kept"), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)
     )
-    rivals = join_back(conform(rows, feed, vat_rate), contested, "transaction_id")
-    alike = rivals.groupBy(
+    alike = join_back(conform(rows, feed, vat_rate), contested, "transaction_id").groupBy(
         "transaction_id",
         F.col("site_key").alias(feed.column_for("site_key")),
-        F.col("_place.sent")[0].alias("entry_text"),
-        F.col("_kept.sent")[0].alias("kept_entry_text"),
+        F.col("_place.entry_text").alias("entry_text"),
+        F.col("_kept.entry_text").alias("kept_entry_text"),
         (F.col("_place.sent") == F.col("_kept.sent")).alias("is_repeat"),
         "amount_paid",
         F.col("_source_file").alias("source_file"),

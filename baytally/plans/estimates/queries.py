@@ -26,15 +26,17 @@ def site_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = H
 
 def missing_stay_length_estimates(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """The estimated length of the stays whose exit was lost, and of held-out stays to judge the estimates by."""
-    payments = site_payments(Inputs(spark, data_dir))
-    model = Scratch(spark, "model").materialise(stay_length.fit(payments, holdout_from))
+    scratch = Scratch(spark, "stay_length")
+    payments = scratch.materialise(site_payments(Inputs(spark, data_dir)).select(*stay_length.INPUT_COLUMNS))
+    model = scratch.materialise(stay_length.fit(payments, holdout_from))
     return stay_length.estimate(payments, model, holdout_from)
 
 
 def unknown_method_estimates(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """The estimated method of card payments reported as unknown, and of held-out ones to judge the estimates by."""
-    payments = site_payments(Inputs(spark, data_dir))
-    model = Scratch(spark, "model").materialise(payment_method.fit(payments, holdout_from))
+    scratch = Scratch(spark, "payment_method")
+    payments = scratch.materialise(site_payments(Inputs(spark, data_dir)).select(*payment_method.INPUT_COLUMNS))
+    model = scratch.materialise(payment_method.fit(payments, holdout_from))
     return payment_method.estimate(payments, model, holdout_from)
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One job generates more classes than the default of 100, which would have every batch compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -32,3 +34,9 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     actions = list(actions)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_all(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run Spark actions side by side, and raise the first one's error if any fail."""
+    for outcome in side_by_side(spark, actions):
+        outcome.result()

@@ -1,16 +1,18 @@
 """A layer of the warehouse: raw, cleansed or reporting tables that are rebuilt together."""
 
 import logging
-from collections.abc import Iterable, Mapping
+import posixpath
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from baytally.session import side_by_side
 from baytally.sources.files import Folder
 from baytally.sources.scratch import Scratch
-from baytally.sources.tables import Draft, Load, Table
+from baytally.sources.tables import UNPARTITIONED, Draft, Load, Table
 
 log = logging.getLogger(__name__)
 
@@ -42,21 +44,42 @@ class Layer:
         """The layer's table of that name, whether or not it has been written yet."""
         return Table(self.spark, f"{self.path}/{name}", f"`{self.name}`.`{name}`" if self._publish else None)
 
-    def replace_tables(self, contents: Mapping[str, DataFrame], run: Load | None = None) -> None:
-        """Replace several tables, skipping those that this ``run`` has replaced before.
+    def replace_tables(self, contents: Mapping[str, Callable[[], DataFrame]], run: Load | None = None) -> None:
+        """Replace several tables with the rows that their functions return, unless this ``run`` has done so before.
 
         All are written at the same time and counted back from their files, then made current in order. The
         first that fails stops the rest; it and those after it keep their previous version.
         """
-        self.create()
-        tables = {name: self.table(name) for name in contents}
-        due = [name for name, table in tables.items() if not table.holds(run)]
-        for name in tables.keys() - due:
-            tables[name].publish()
-        drafts = side_by_side(self.spark, (partial(_verified_draft, tables[name], contents[name]) for name in due))
-        for name, draft in zip(due, drafts):
-            tables[name].commit(draft.result(), None, run)
-            log.info("%s.%s: %d rows", self.name, name, draft.result().row_count)
+
+        def write(name: str) -> Draft:
+            return self.table(name).draft(contents[name]())
+
+        self._replace({name: partial(write, name) for name in contents}, run)
+
+    def replace_with_union(self, name: str, parts: Iterable[str], run: Load | None = None) -> None:
+        """Replace a table with all rows of others that were just replaced. It shares their files; nothing is copied."""
+        states = {part: self.table(part).latest() for part in parts}
+        schemas = [StructType.fromJson(state.schema) for state in states.values()]
+        if len({schema.simpleString() for schema in schemas}) != 1:
+            raise ValueError(f"{', '.join(states)} do not have the same columns")
+        folders = [f"../{part}/{folder}" for part, state in states.items() for folder in state.folders[UNPARTITIONED]]
+        union = Draft(schemas[0], {UNPARTITIONED: folders}, sum(state.rows_written for state in states.values()))
+        self._replace({name: lambda: union}, run)
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that no table's last few versions read. A retention job may remove them; this library never does."""
+        if keep_versions < 1:
+            raise ValueError("the latest version is always kept")
+        names = Folder(self.spark, self.path).names()
+
+        def in_use(last_versions: int | None) -> set[str]:
+            return {
+                posixpath.normpath(f"{name}/{folder}")
+                for name in names
+                for folder in self.table(name).folders_in_use(last_versions)
+            }
+
+        return sorted(f"{self.path}/{folder}" for folder in in_use(None) - in_use(keep_versions))
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of tables, counted from their files."""
@@ -68,15 +91,24 @@ class Layer:
         )
         return reduce(DataFrame.union, counts)
 
+    def _replace(self, writes: Mapping[str, Callable[[], Draft]], run: Load | None) -> None:
+        def verified(name: str) -> Draft:
+            draft = writes[name]()
+            found = tables[name].read_draft(draft).count()
+            if found != draft.row_count:
+                raise VerificationError(f"{self.name}.{name}: wrote {draft.row_count} rows but read back {found}")
+            return draft
+
+        self.create()
+        tables = {name: self.table(name) for name in writes}
+        due = [name for name, table in tables.items() if not table.holds(run)]
+        for name in tables.keys() - due:
+            tables[name].publish()
+        for name, draft in zip(due, side_by_side(self.spark, (partial(verified, name) for name in due))):
+            tables[name].commit(draft.result(), None, run)
+            log.info("%s.%s: %d rows", self.name, name, draft.result().row_count)
+
 
 def scratch_layer(spark: SparkSession, name: str) -> Layer:
     """An empty layer in the cluster's working space, for a job whose tables nobody else is to read."""
     return Layer(spark, Scratch(spark, "warehouse").path, name)
-
-
-def _verified_draft(table: Table, rows: DataFrame) -> Draft:
-    draft = table.draft(rows)
-    found = table.read_draft(draft).count()
-    if found != draft.row_count:
-        raise VerificationError(f"{table.path}: wrote {draft.row_count} rows but read back {found}")
-    return draft

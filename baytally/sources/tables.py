@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from baytally.sources.files import Folder
 
+UNPARTITIONED = ""
+
 _PARTITION = "part"
-_UNPARTITIONED = ""
 
 
 class Load(NamedTuple):
@@ -35,10 +36,10 @@ class Load(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """Rows that are written but not yet part of the table, with the folder of each partition."""
+    """Rows that are written but not yet part of the table, with the folders of each partition."""
 
     schema: StructType
-    folders: dict[str, str]
+    folders: dict[str, list[str]]
     row_count: int
 
 
@@ -109,7 +110,7 @@ class Table:
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, so that they can be checked before anyone else sees them."""
-        return self._scan(draft.schema, draft.folders.values())
+        return self._scan(draft.schema, _all_folders(draft.folders))
 
     def history(self) -> DataFrame:
         """One row for each write: the version that it made, its time, its operation and the rows written."""
@@ -119,16 +120,10 @@ class Table:
         ]
         return self.spark.createDataFrame(writes, "version int, written_at timestamp, operation string, row_count long")
 
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that none of the last few versions reads. A retention job may remove them; this class never does."""
-        if keep_versions < 1:
-            raise ValueError("the latest version is always kept")
-
-        def used_by(states: list[Version]) -> set[str]:
-            return {folder for state in states for folders in state.folders.values() for folder in folders}
-
-        states = self._all_versions()
-        return sorted(f"{self.path}/{folder}" for folder in used_by(states) - used_by(states[-keep_versions:]))
+    def folders_in_use(self, last_versions: int | None = None) -> set[str]:
+        """The folders that the last few versions read, or that any version ever did, relative to the table's."""
+        states = self._all_versions()[-(last_versions or 0) :]
+        return {folder for state in states for folder in _all_folders(state.folders)}
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -157,14 +152,14 @@ class Table:
         written = Observation()
         if partition_by is None:
             rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-            folders = {_UNPARTITIONED: folder}
+            folders = {UNPARTITIONED: [folder]}
         else:
             # Rebalancing gives files of an even size: it splits a busy month and packs quiet ones together.
             balanced = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
             balanced.observe(written, F.count("*").alias("rows")).write.partitionBy(_PARTITION).parquet(path)
             prefix = f"{_PARTITION}="
             names = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
-            folders = {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+            folders = {unquote(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
         return Draft(rows.schema, folders, written.get["rows"])
 
     def commit(self, draft: Draft, replacing: Collection[str] | None, load: Load | None = None) -> None:
@@ -178,8 +173,8 @@ class Table:
                     raise ValueError(f"the rows do not have the columns of {self.path}")
                 folders = {name: list(kept) for name, kept in previous.folders.items() if name not in replacing}
                 loads = dict(previous.loads)
-            for partition, folder in draft.folders.items():
-                folders.setdefault(partition, []).append(folder)
+            for partition, added in draft.folders.items():
+                folders.setdefault(partition, []).extend(added)
             if load:
                 loads[load.name] = load.batch
             state = Version(
@@ -200,7 +195,7 @@ class Table:
         if not state:
             return
         fields = StructType.fromJson(state.schema).fields
-        folders = ",".join(folder.replace(",", r"\,") for folders in state.folders.values() for folder in folders)
+        folders = ",".join(folder.replace(",", r"\,") for folder in _all_folders(state.folders))
         if folders:
             columns = ", ".join(f"`{field.name}`" for field in fields)
             rows = f"SELECT {columns} FROM parquet.`{self.path}/{{{folders}}}`"
@@ -217,5 +212,9 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
+def _all_folders(by_partition: dict[str, list[str]]) -> list[str]:
+    return [folder for folders in by_partition.values() for folder in folders]
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

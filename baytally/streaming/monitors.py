@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from baytally.functions.times import hour_start, month_label, utc_date
 from baytally.operators.conform import conform, union_all
 from baytally.operators.duplicates import fingerprint
 from baytally.operators.sites import with_sites
+from baytally.session import run_all
 from baytally.sources.feeds import CURRENT, Feed
 from baytally.sources.tables import Load, Table
 from baytally.streaming.runner import Pace, held, read_uploads, start
@@ -85,6 +87,18 @@ def screen_uploads(
     return union_all([timely, *set_aside])
 
 
+def _hourly_takings(payments: DataFrame) -> DataFrame:
+    return (
+        payments.where(~_is_set_aside())
+        .groupBy(hour_start(F.col("transaction_time")).alias("hour_start"), "canonical_site_id")
+        .agg(
+            F.count("*").alias("payments"),
+            total("amount_paid").alias("total_amount_paid"),
+            total("vat_amount").alias("total_vat"),
+        )
+    )
+
+
 def start_hourly_revenue(
     inbox: str,
     hourly: Table,
@@ -104,17 +118,11 @@ def start_hourly_revenue(
             if batch.count() == 0 and hourly.latest():
                 return
             rows = with_sites(batch, site_map, feeds).select(*_KEPT_OF_A_PAYMENT, "canonical_site_id")
-            set_aside.append(rows.where(_is_set_aside()), load=load)
-            hours = (
-                rows.where(~_is_set_aside())
-                .groupBy(hour_start(F.col("transaction_time")).alias("hour_start"), "canonical_site_id")
-                .agg(
-                    F.count("*").alias("payments"),
-                    total("amount_paid").alias("total_amount_paid"),
-                    total("vat_amount").alias("total_vat"),
-                )
-            )
-            add_to_totals(hourly, hours, "hour_start", "canonical_site_id", load)
+            writes = [
+                partial(set_aside.append, rows.where(_is_set_aside()), load=load),
+                partial(add_to_totals, hourly, _hourly_takings(rows), "hour_start", "canonical_site_id", load),
+            ]
+            run_all(batch.sparkSession, writes)
 
     uploads = {feed: read_uploads(hourly.spark, inbox, feed, pace) for feed in feeds}
     return start(screen_uploads(uploads, vat_rate, disorder_hours), "uploads", hourly, apply, pace)

@@ -12,6 +12,12 @@ from baytally.sources.feeds import Feed
 from baytally.sources.inputs import upload_schema, with_upload_lineage
 from baytally.sources.tables import Load, Table
 
+_POLL_SECONDS = 2
+
+
+class OutOfOrderError(RuntimeError):
+    """Files reached the inbox further out of order than a stream was told to allow for."""
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -64,12 +70,21 @@ def start(
     return paced.option("checkpointLocation", f"{table.path}/streams/{name}").start()
 
 
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise OutOfOrderError(f"batch {progress.batchId} held {dropped} rows that came too far out of order to count")
+
+
 def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until streams have stopped. If one fails, the others are stopped and its error is raised."""
+    """Wait until streams have stopped. If one fails, or loses rows to its watermark, stop the others and raise."""
     running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in running]):
-            continue
+        stopped = False
+        while not stopped:
+            stopped = all([query.awaitTermination(_POLL_SECONDS) for query in running])
+            for query in running:
+                _refuse_dropped_rows(query)
     finally:
         for query in running:
             query.stop()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,41 +13,48 @@ from baytally.functions.times import month_label
 from baytally.operators import settlement
 from baytally.operators.conform import conform, union_all
 from baytally.operators.settlement import CARD_PAYMENT_KEY, SETTLEMENT_TERM_DAYS
+from baytally.session import run_all
 from baytally.sources.feeds import CURRENT, Feed
 from baytally.sources.inputs import SETTLEMENT_LINES
 from baytally.sources.tables import Load, Table
 from baytally.streaming.runner import Pace, held, read_inbox, read_uploads, start
 
 
-def _months_within_reach(batch: DataFrame, term_days: int) -> tuple[list[str], list[str]]:
+def _months_within_reach(batch: DataFrame, term_days: int) -> tuple[set[str], set[str]]:
     """The months in which a batch's payments can be settled, and those in which its sales' payments fall due."""
 
-    def months(first: Column, last: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(F.transform(F.sequence(first, last), month_label))))
+    def months(dates: str, offsets: Column) -> Column:
+        days = F.flatten(F.transform(F.collect_set(dates), lambda day: F.transform(offsets, lambda n: F.date_add(day, n))))
+        return F.array_distinct(F.transform(days, month_label))
 
-    due, settled_on = F.col("due_date"), F.col("settlement_date")
-    dates = batch.select(due, settled_on).distinct()
-    return dates.agg(months(F.date_sub(due, term_days), due), months(settled_on, F.date_add(settled_on, term_days))).first()
+    before, after = F.sequence(F.lit(-term_days), F.lit(0)), F.sequence(F.lit(0), F.lit(term_days))
+    sale_months, due_months = batch.agg(months("due_date", before), months("settlement_date", after)).first()
+    return set(sale_months), set(due_months)
 
 
 def apply_batch(unsettled: Table, sales: Table, batch: DataFrame, load: Load, term_days: int) -> None:
     """Take in a mix of card payments, which have a ``due_date``, and sales, which have a ``settlement_date``.
 
-    New sales are stored first. The new payments, and the waiting ones that the new sales can reach, are then held
-    against the sales that can reach them. Both tables are kept by month, and other months are not opened.
+    The new payments, and the waiting ones that the new sales can reach, are held against the new sales and the
+    stored ones that can reach them. Both tables are kept by month, and other months are not opened.
     """
     due, settled_on = F.col("due_date"), F.col("settlement_date")
-    sale_months, due_months = _months_within_reach(batch, term_days)
+    new_payments = batch.where(due.isNotNull()).select(*CARD_PAYMENT_KEY, due)
     new_sales = batch.where(settled_on.isNotNull()).select("psp_reference", settled_on)
-    sales.append(new_sales, month_label(settled_on), load)
+    unsettled.create(new_payments.schema)
+    sales.create(new_sales.schema)
 
-    waiting = batch.where(due.isNotNull()).select(*CARD_PAYMENT_KEY, due)
+    sale_months, due_months = _months_within_reach(batch, term_days)
     # A payment falls due in a month in which it can be settled, so these months also hold its earlier copies.
-    reopened = unsettled.partitions() & {*sale_months, *due_months}
-    if reopened:
-        waiting = waiting.unionByName(unsettled.read(partitions=reopened))
-    sold = sales.read(partitions=sale_months).unionByName(new_sales.where(~month_label(settled_on).isin(sale_months)))
-    unsettled.rewrite(reopened, settlement.not_settled_in_time(waiting, sold, term_days), month_label(due), load)
+    reopened = unsettled.partitions() & (sale_months | due_months)
+    waiting = new_payments.unionByName(unsettled.read(partitions=reopened))
+    sold = new_sales.unionByName(sales.read(partitions=sale_months))
+    still_open = settlement.not_settled_in_time(waiting, sold, term_days)
+    writes = [
+        partial(sales.append, new_sales, month_label(settled_on), load),
+        partial(unsettled.rewrite, reopened, still_open, month_label(due), load),
+    ]
+    run_all(batch.sparkSession, writes)
 
 
 def start_matching(

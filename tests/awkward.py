@@ -55,7 +55,7 @@ def _payment(rng, feed):
         feed,
         transaction_id=often(f"T{rng.randrange(4 * _ROWS_PER_FEED)}", "HOT", "HOT", "HOT", None, "", odds=0.4),
         site_key=rng.choice(_SITE_KEYS[feed.provider]),
-        site_name=rng.choice([None, "", " padded ", 'a "b", c\\', "é", "\U0001f697", "￮", "two\nlines"]),
+        site_name=rng.choice([None, "", " padded ", 'a "b", c\\', "é", "\U0001f697", "￮", "two\nlines", "é\0", "é\0\0"]),
         vrm=often(rng.choice(_PLATES), "NO PLATE", odds=0.33),
         ticket_number=often(
             f"TKT-A.B-{rng.choice([0, 2**20 - 9, 2**40 - 9, 10**17]) + rng.randrange(40):06d}",

@@ -122,11 +122,11 @@ def test_there_are_no_more_profiles_than_distinct_patterns(spark):
 
 def test_planted_leaks_outrank_ordinary_payments_and_are_explained(spark):
     leaks = {
-        "price": {"feed_charge": "0.5", "feed_discounted": "0.5", "feed_paid": "0.5"},
-        "discount": {"feed_discount": "3.5", "feed_discounted": "0", "feed_paid": "0"},
-        "amount_paid": {"feed_paid": "1"},
-        "time_of_day": {"transaction_time": at("03:00"), "exit_timestamp": at("03:02")},
-        "time_to_exit": {"exit_timestamp": at("18:00")},
+        "pence_over_tariff": {"feed_charge": "0.5", "feed_discounted": "0.5", "feed_paid": "0.5"},
+        "code_and_percent_off": {"feed_discount": "3.5", "feed_discounted": "0", "feed_paid": "0"},
+        "pence_overpaid": {"feed_paid": "1"},
+        "three_hours_from": {"transaction_time": at("03:00"), "exit_timestamp": at("03:02")},
+        "minutes_before_exit": {"exit_timestamp": at("18:00")},
         "tender": {"acquirer": "ELSEWHERE"},
     }
     usual_at_another_site = [{"site_key": "P2", "acquirer": "ELSEWHERE"}] * 5

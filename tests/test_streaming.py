@@ -13,7 +13,7 @@ from baytally.sources.layers import Layer
 from baytally.sources.tables import Table
 from baytally.streaming.ingest import start_cleansing, start_landing
 from baytally.streaming.monitors import start_hourly_revenue, start_quality_monitor
-from baytally.streaming.runner import Pace, wait_for
+from baytally.streaming.runner import OutOfOrderError, Pace, wait_for
 from baytally.streaming.settlement import start_matching
 from tests.support import BANDS, SCHEMAS, SITES, at, bag, feed_schema, in_id_order, table, upload, write_csv, write_parquet
 
@@ -139,6 +139,15 @@ def test_state_expires_but_neither_a_fast_clock_nor_a_fast_feed_loses_rows(inbox
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_file_too_far_out_of_order_is_not_lost_in_silence(inbox, run_hourly):
+    inbox.upload(PARKTECH, sent_on("2025-06-01"))
+    inbox.upload(VENDPARK, sent_on("2025-06-01"))
+    run_hourly()
+    inbox.upload(PARKTECH, sent_on("2025-05-01"))
+    with pytest.raises(OutOfOrderError, match="1 rows"):
+        run_hourly()
+
+
 def test_each_upload_counts_in_four_windows_in_any_order(spark, inbox, live):
     def run():
         wait_for(start_quality_monitor(inbox.path, live.table("faults"), table(spark, "site_map", SITES)))

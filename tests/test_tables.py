@@ -30,7 +30,6 @@ def test_replacing_changes_rows_and_schema_and_keeps_earlier_versions(spark, sto
     stored.replace(spark.range(1).withColumn("note", F.lit("new")))
     assert stored.read().columns == ["id", "note"]
     assert (ids(stored.read()), ids(stored.read(version=0))) == ([0], [0, 1, 2])
-    assert len(stored.superseded_folders()) == 1 and stored.superseded_folders(keep_versions=2) == []
     with pytest.raises(LookupError):
         stored.read(version=2)
 
@@ -79,7 +78,7 @@ def test_a_version_is_never_written_over(spark, tmp_path):
 
 def test_a_published_layer_is_a_database_that_follows_every_write(spark, tmp_path):
     layer = Layer(spark, str(tmp_path), "published", publish=True)
-    layer.replace_tables({"numbers": spark.range(2)})
+    layer.replace_tables({"numbers": lambda: spark.range(2)})
     assert ids(spark.sql("SELECT * FROM published.numbers")) == [0, 1]
     layer.table("numbers").append(spark.range(5, 7), parity())
     assert ids(spark.table("published.numbers")) == [0, 1, 5, 6]
@@ -87,6 +86,20 @@ def test_a_published_layer_is_a_database_that_follows_every_write(spark, tmp_pat
     assert ids(spark.table("published.numbers")) == []
 
 
+def test_a_union_shares_its_parts_files_and_keeps_them_from_being_superseded(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path), "shared", publish=True)
+    layer.replace_tables({"low": lambda: spark.range(2), "high": lambda: spark.range(8, 10)})
+    layer.replace_with_union("both", ["low", "high"])
+    first_low = {str(Path(file.removeprefix("file://")).parent) for file in layer.table("low").read().inputFiles()}
+    layer.replace_tables({"low": lambda: spark.range(1)})
+    assert ids(layer.table("both").read()) == ids(spark.table("shared.both")) == [0, 1, 8, 9]
+    assert layer.superseded_folders() == []
+
+    layer.replace_with_union("both", ["low", "high"])
+    assert ids(spark.table("shared.both")) == [0, 8, 9]
+    assert (set(layer.superseded_folders()), layer.superseded_folders(keep_versions=2)) == (first_low, [])
+
+
 def test_working_space_removes_only_itself(spark):
     neighbour = Scratch(spark, "test")
     kept = neighbour.materialise(spark.range(2))
