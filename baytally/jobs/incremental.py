@@ -37,13 +37,10 @@ def _month_of(partition: str) -> str:
     return partition.rpartition("_")[2]
 
 
-def _ids(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("provider").alias("_provider"), F.col("transaction_id").alias("_id"))
-
-
 def _with_ids(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """The rows whose provider and id are (``left_semi``) or are not (``left_anti``) among the others'."""
-    return rows.join(_ids(others), (F.col("provider") == F.col("_provider")) & F.equal_null("transaction_id", "_id"), how)
+    ids = others.select(F.col("provider").alias("_provider"), F.col("transaction_id").alias("_id"))
+    return rows.join(ids, (F.col("provider") == F.col("_provider")) & F.equal_null("transaction_id", "_id"), how)
 
 
 def _weigh_clashes(
@@ -113,7 +110,8 @@ def merge_load(
         rows = enrich(union_all(map(admitted, raw_feeds)), list(raw_feeds), site_map, tariff_bands)
         rows = rows.select(*generation.payment_columns, PRECEDENCE)
         if rewritten:
-            rows = rows.unionByName(_with_ids(table.read(partitions=rewritten), verdicts.where("superseded"), "left_anti"))
+            survivors = _with_ids(table.read(partitions=rewritten), verdicts.where("superseded"), "left_anti")
+            rows = rows.unionByName(survivors)
         table.rewrite(rewritten, rows, _payment_partition(), load)
 
 

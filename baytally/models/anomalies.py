@@ -29,19 +29,19 @@ _SHOWN = (
 
 
 def _doubling(size: Column, least: int) -> Column:
-    """A signed size cut down to 0, ``least``, twice that, four times that and so on, so that similar sizes share a bin."""
+    """A signed size cut down to 0, ``least``, twice that and so on, so that similar sizes share a bin."""
     steps = (F.abs(size) / least).cast("long")
     return F.when(steps == 0, 0).otherwise(F.signum(size) * least * F.pow(2, F.floor(F.log2(steps)))).cast("long")
 
 
 def _traits() -> dict[str, Column]:
-    """The bin that a payment falls in for each trait, as text. Not being known is a bin too, shown as ``?``."""
+    """The bin that a payment falls in for each trait, as text; null where a value that it needs is unknown."""
 
     def pence(amount: str) -> Column:
         return (F.col(amount) * 100).cast("long")
 
     def binned(*parts: Column) -> Column:
-        return F.concat_ws(" ", *(F.coalesce(part.cast("string"), F.lit("?")) for part in parts))
+        return reduce(lambda text, part: F.concat(text, F.lit(" "), part), (part.cast("string") for part in parts))
 
     quarters_off = F.rint(F.try_divide(4 * pence("discount_amount"), pence("gross_charge"))).cast("long")
     before_exit = minutes_between(F.col("transaction_time"), F.col("exit_timestamp"))
@@ -57,7 +57,7 @@ def _traits() -> dict[str, Column]:
 
 def _rarities(binned: DataFrame, traits: list[str]) -> DataFrame:
     """For each site, trait and bin: how many times rarer than the site's commonest bin it is, in bits."""
-    counts = binned.unpivot("site", traits, "trait", "bin").groupBy("site", "trait", "bin").count()
+    counts = binned.unpivot("site", traits, "trait", "bin").dropna().groupBy("site", "trait", "bin").count()
     commonest = counts.groupBy("site", "trait").agg(F.max("count").alias("commonest"))
     bits = F.log2(F.col("commonest") / F.col("count"))
     return counts.join(commonest, ["site", "trait"]).select("site", "trait", "bin", bits.alias("bits"))
@@ -74,8 +74,9 @@ def _with_site_rank(scored: DataFrame, scratch: Scratch) -> DataFrame:
 def score_payments(payments: DataFrame, tariff_bands: DataFrame, scratch: Scratch) -> DataFrame:
     """Every payment with its ``anomaly_score``, its ``site_rank`` by that, and the trait that adds most to it.
 
-    The score is the sum of its traits' rarities, and 0 for a payment that is ordinary in every way. Unmapped
-    payments are compared with one another. The result reads from ``scratch``.
+    The score is the sum of its traits' rarities, and 0 for a payment that is ordinary in every way. A missing
+    value adds nothing, since the quality rules report those. Unmapped payments are compared with one another.
+    The result reads from ``scratch``.
     """
     traits = _traits()
     site = F.coalesce("canonical_site_id", F.lit("")).alias("site")
@@ -85,11 +86,16 @@ def score_payments(payments: DataFrame, tariff_bands: DataFrame, scratch: Scratc
     for name in traits:
         finding = F.struct("bits", "trait", "bin").alias(f"_{name}")
         lookup = rarities.where(F.col("trait") == name).select("site", F.col("bin").alias(name), finding)
-        rows = rows.join(lookup, ["site", name])
+        rows = rows.join(lookup, ["site", name], "left")
 
     findings = [F.col(f"_{name}") for name in traits]
-    scored = rows.withColumn("anomaly_score", F.rint(100 * reduce(add, (finding["bits"] for finding in findings))) / 100)
+    bits = reduce(add, (F.zeroifnull(finding["bits"]) for finding in findings))
+    scored = rows.withColumn("anomaly_score", F.rint(100 * bits) / 100)
     rarest = F.when(F.col("anomaly_score") > 0, F.greatest(*findings))
     return _with_site_rank(scored, scratch).select(
-        *_SHOWN, "anomaly_score", "site_rank", rarest["trait"].alias("rarest_trait"), rarest["bin"].alias("rarest_value")
+        *_SHOWN,
+        "anomaly_score",
+        "site_rank",
+        rarest["trait"].alias("rarest_trait"),
+        rarest["bin"].alias("rarest_value"),
     )

@@ -16,7 +16,9 @@ def _instants(payments: DataFrame, collections: DataFrame) -> DataFrame:
     paid_in = payments.where(is_cash() & F.col(_SITE).isNotNull() & F.col("transaction_time").isNotNull()).select(
         _SITE, F.col("transaction_time").alias("at"), "amount_paid", F.lit(False).alias("is_bag")
     )
-    taken_out = collections.select(_SITE, F.col("collected_at").alias("at"), "counted_amount", F.lit(True).alias("is_bag"))
+    taken_out = collections.select(
+        _SITE, F.col("collected_at").alias("at"), "counted_amount", F.lit(True).alias("is_bag")
+    )
     is_bag = F.col("is_bag")
     return (
         paid_in.unionByName(taken_out, allowMissingColumns=True)

@@ -56,6 +56,17 @@ def read_field(feed: Feed, field: str) -> Column:
     return read(F.col(column)) if column else F.lit(None).cast(data_type)
 
 
+def parsed_fields(feed: Feed) -> list[str]:
+    """The times and numbers that a feed sends: the fields whose text can be unreadable."""
+    return [field for field, (_, kind) in _readers(feed).items() if kind != "string" and feed.column_for(field)]
+
+
+def field_as_sent(feed: Feed, field: str) -> Column:
+    """The text of a field in a raw row; null if the provider never sends it."""
+    column = feed.column_for(field)
+    return F.col(column) if column else F.lit(None).cast("string")
+
+
 def reported_figures() -> Reported:
     """The provider's own figures in a conformed payment."""
     return Reported(*(F.col(f"feed_{figure}") for figure in Reported._fields))
@@ -103,6 +114,8 @@ def cleanse(raw_feeds: Mapping[Feed, DataFrame], vat_rate: Decimal = STANDARD_VA
     return union_all(conform(deduplicate(raw, feed), feed, vat_rate) for feed, raw in raw_feeds.items())
 
 
-def enrich(payments: DataFrame, feeds: Sequence[Feed], site_map: DataFrame, tariff_bands: DataFrame | None) -> DataFrame:
+def enrich(
+    payments: DataFrame, feeds: Sequence[Feed], site_map: DataFrame, tariff_bands: DataFrame | None
+) -> DataFrame:
     """The conformed payments of some feeds with their sites and prepaid minutes. Only prepaid sales need tariffs."""
     return with_paid_minutes(with_sites(payments, site_map, feeds), tariff_bands, feeds)

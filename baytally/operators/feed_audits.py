@@ -1,19 +1,16 @@
-"""What the providers actually sent: faults, loads, samples, and what cleansing does to their rows."""
+"""What the providers actually sent: faults, unreadable values, uploads and their timing, and samples."""
 
-from collections.abc import Callable, Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baytally.functions.measures import percent
-from baytally.functions.money import STANDARD_VAT_RATE, to_pence
+from baytally.functions.measures import percent, total_or_zero
 from baytally.functions.payment import is_late
-from baytally.functions.text import UNKNOWN_METHOD, blank_to_null, upper_trimmed
-from baytally.operators.conform import conform, read_field, union_all
-from baytally.operators.duplicates import precedence
-from baytally.operators.rows import join_back, repeat_rows
+from baytally.functions.text import UNKNOWN_METHOD, upper_trimmed
+from baytally.functions.times import HOUR, seconds_between
+from baytally.operators.conform import field_as_sent, parsed_fields, read_field, union_all
 from baytally.sources.feeds import Feed
 
 # The faults that each provider's equipment is known for. Other providers are searched for all of them.
@@ -23,19 +20,16 @@ KNOWN_FAULTS = {
     "EASYENTRY": ("missing_exit", "negative_duration"),
 }
 LOAD_KEYS = ("provider", "source_file", "received_at")
+# The waits after a payment, in hours, at which it is measured how complete the feeds are.
+WAITS_IN_HOURS = (2, 24, 48, 7 * 24, 30 * 24)
 
 _REPEATED_ID = "repeated_id"
 
 
-def _as_sent(feed: Feed, field: str) -> Column:
-    column = feed.column_for(field)
-    return F.col(column) if column else F.lit(None).cast("string")
-
-
 def _row_faults(feed: Feed) -> dict[str, Column]:
     """The faults that show in a single raw row."""
-    read: Callable[[str], Column] = partial(read_field, feed)
-    method = _as_sent(feed, "payment_method")
+    read = partial(read_field, feed)
+    method = field_as_sent(feed, "payment_method")
     entered, left, minutes = read("entry_timestamp"), read("exit_timestamp"), read("duration_minutes")
     return {
         "missing_charge": read("feed_charge").isNull(),
@@ -80,6 +74,50 @@ def fault_profile(raw_feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def unreadable_values(raw_feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The times and numbers that cleansing turns into null, by column and ``shape``, in which every digit is a 9.
+
+    A provider that changes a format shows up here as a new shape, where the reports would only show less money.
+    """
+
+    def unread(feed: Feed, raw: DataFrame) -> DataFrame:
+        def finding(field: str) -> Column:
+            text = field_as_sent(feed, field)
+            found = F.struct(F.lit(feed.column_for(field)).alias("column_name"), text.alias("text"))
+            return F.when((text != "") & read_field(feed, field).isNull(), found)
+
+        findings = F.inline(F.array(*map(finding, parsed_fields(feed))))
+        return raw.select(F.lit(feed.provider).alias("provider"), "_ingested_at", findings).dropna(subset="text")
+
+    return (
+        union_all(unread(feed, raw) for feed, raw in raw_feeds.items())
+        .groupBy("provider", "column_name", F.regexp_replace("text", "[0-9]", "9").alias("shape"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("text").alias("example"),
+            F.min("_ingested_at").alias("first_received"),
+            F.max("_ingested_at").alias("last_received"),
+        )
+    )
+
+
+def upload_lateness(payments: DataFrame) -> DataFrame:
+    """How much of each provider's takings has arrived after each wait, which tells when the books can be closed.
+
+    Each row holds the payments that took up to ``within_hours``, and longer than the row before; null is the rest.
+    """
+    wait = seconds_between(F.col("transaction_time"), F.col("_ingested_at"))
+    within = F.coalesce(*(F.when(wait <= hours * HOUR, hours) for hours in WAITS_IN_HOURS))
+    waits = (
+        payments.where(wait.isNotNull())
+        .groupBy("provider", within.alias("within_hours"))
+        .agg(F.count("*").alias("payments"), total_or_zero("amount_paid").alias("amount_paid"))
+    )
+    provider = Window.partitionBy("provider")
+    so_far = F.sum("amount_paid").over(provider.orderBy(F.asc_nulls_last("within_hours")))
+    return waits.withColumn("amount_complete_pct", percent(so_far, F.sum("amount_paid").over(provider), 2))
+
+
 def load_summary(raw_feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """For each upload of each file: its rows, the payment times they cover, and how many are undated or late."""
     rows = union_all(
@@ -110,47 +148,8 @@ def preview(raw: DataFrame, feed: Feed, name: str, rows: int = 5) -> DataFrame:
         "charge_text": "feed_charge",
         "paid_text": "feed_paid",
     }
-    row = F.struct(*(_as_sent(feed, field).alias(column) for column, field in shown.items()))
+    row = F.struct(*(field_as_sent(feed, field).alias(column) for column, field in shown.items()))
     sample = raw.select(row.alias("row")).limit(rows).agg(F.collect_list("row").alias("rows"))
     return sample.select(F.posexplode("rows").alias("position", "row")).select(
         F.lit(name).alias("preview"), (F.col("position") + 1).alias("row_no"), "row.*"
     )
-
-
-def dropped_duplicates(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
-    """The rows that deduplication drops. Unless one ``is_repeat`` of the kept row, its revenue is lost."""
-    entry_text = blank_to_null(_as_sent(feed, "entry_timestamp"))
-    rows = raw.withColumn("_place", precedence(feed).withField("entry_text", entry_text))
-    contested = (
-        rows.groupBy(read_field(feed, "transaction_id").alias("transaction_id"))
-        .agg(F.min("_place").alias("_kept"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
-    alike = join_back(conform(rows, feed, vat_rate), contested, "transaction_id").groupBy(
-        "transaction_id",
-        F.col("site_key").alias(feed.column_for("site_key")),
-        F.col("_place.entry_text").alias("entry_text"),
-        F.col("_kept.entry_text").alias("kept_entry_text"),
-        (F.col("_place.sent") == F.col("_kept.sent")).alias("is_repeat"),
-        "amount_paid",
-        F.col("_source_file").alias("source_file"),
-        F.col("_ingested_at").alias("received_at"),
-    )
-    holds_kept_row = F.bool_or(F.col("_place") == F.col("_kept"))
-    return repeat_rows(alike.agg((F.count("*") - holds_kept_row.cast("long")).alias("_dropped")), "_dropped")
-
-
-def conversion_drift(payments: DataFrame) -> DataFrame:
-    """A net feed's own VAT and paid figures beside the derived ones, for each combination that it sent."""
-    figures: Sequence[Column | str] = (
-        F.col("feed_charge").alias("feed_net"),
-        F.col("feed_discounted").alias("feed_discounted_net"),
-        "feed_vat",
-        "feed_paid",
-    )
-    rows = F.count("*")
-    return payments.groupBy(*figures, "gross_charge", "vat_amount", "amount_paid").agg(
-        rows.alias("row_count"),
-        to_pence(rows * (F.col("vat_amount") - F.col("feed_vat"))).alias("vat_drift"),
-        to_pence(rows * (F.col("amount_paid") - F.col("feed_paid"))).alias("paid_drift"),
-    )

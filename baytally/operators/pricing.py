@@ -61,55 +61,58 @@ def rate_stays(payments: DataFrame, tariff_bands: DataFrame) -> DataFrame:
     )
 
 
-def price_gross(
+def with_gross_price(
     payments: DataFrame, tariff_bands: DataFrame, schemes: DataFrame, vat_rate: Decimal = STANDARD_VAT_RATE
 ) -> DataFrame:
-    """What each stay should cost where the discount comes off the price including VAT."""
-    price, discount = F.col("tariff_price"), F.col("expected_discount")
-    due = _left_to_pay(price, discount)
+    """Payments with what they should cost where the discount comes off the price including VAT."""
+    price, due = F.col("tariff_price"), F.col("expected_paid")
     return (
         _with_price_list(payments, tariff_bands, schemes, stay_minutes())
-        .withColumn("expected_discount", _discount(price, F.col("free_hours_price")))
-        .select(
-            "provider",
-            "transaction_id",
-            "discount_code",
-            price.alias("expected_gross"),
-            "expected_discount",
-            due.alias("expected_paid"),
-            money.vat_within(due, vat_rate).alias("expected_vat"),
-            "amount_paid",
-            to_pence(F.col("amount_paid") - due).alias("difference"),
-        )
+        .withColumns({"expected_gross": price, "expected_discount": _discount(price, F.col("free_hours_price"))})
+        .withColumn("expected_paid", _left_to_pay(price, F.col("expected_discount")))
+        .withColumn("expected_vat", money.vat_within(due, vat_rate))
+        .withColumn("difference", to_pence(F.col("amount_paid") - due))
     )
 
 
-def price_net(
+def price_gross(
+    payments: DataFrame, tariff_bands: DataFrame, schemes: DataFrame, vat_rate: Decimal = STANDARD_VAT_RATE
+) -> DataFrame:
+    """The working of :func:`with_gross_price` for each payment, beside what was paid."""
+    working = ("expected_gross", "expected_discount", "expected_paid", "expected_vat")
+    priced = with_gross_price(payments, tariff_bands, schemes, vat_rate)
+    return priced.select("provider", "transaction_id", "discount_code", *working, "amount_paid", "difference")
+
+
+def with_net_price(
     payments: DataFrame, tariff_bands: DataFrame, schemes: DataFrame, vat_rate: Decimal = STANDARD_VAT_RATE
 ) -> DataFrame:
-    """What each stay should cost where the discount comes off the net price and VAT is added afterwards."""
-    price, discount, discounted = map(F.col, ("expected_net", "expected_discount_net", "expected_discounted_net"))
+    """Payments with what they should cost where the discount comes off the net price and VAT is added afterwards.
+
+    The ``difference`` is from the provider's own figure, because cleansing may move the amount paid by a penny.
+    """
+    price, discounted = F.col("expected_net"), F.col("expected_discounted_net")
     free_hours_price = money.net_by_division(F.col("free_hours_price"), vat_rate)
     vat = money.vat_on(discounted, vat_rate)
     return (
         _with_price_list(payments, tariff_bands, schemes, F.col("duration_minutes"))
         .withColumn("expected_net", money.net_by_division(F.col("tariff_price"), vat_rate))
         .withColumn("expected_discount_net", _discount(price, free_hours_price))
-        .withColumn("expected_discounted_net", _left_to_pay(price, discount))
-        .select(
-            "transaction_id",
-            "discount_code",
-            price,
-            discount,
-            discounted,
-            vat.alias("expected_vat"),
-            to_pence(discounted + vat).alias("expected_paid"),
-            "feed_paid",
-            to_pence(F.col("feed_paid") - discounted - vat).alias("difference"),
-        )
+        .withColumn("expected_discounted_net", _left_to_pay(price, F.col("expected_discount_net")))
+        .withColumns({"expected_vat": vat, "expected_paid": to_pence(discounted + vat)})
+        .withColumn("difference", to_pence(F.col("feed_paid") - F.col("expected_paid")))
     )
 
 
+def price_net(
+    payments: DataFrame, tariff_bands: DataFrame, schemes: DataFrame, vat_rate: Decimal = STANDARD_VAT_RATE
+) -> DataFrame:
+    """The working of :func:`with_net_price` for each payment, beside what the provider says was paid."""
+    working = ("expected_net", "expected_discount_net", "expected_discounted_net", "expected_vat", "expected_paid")
+    priced = with_net_price(payments, tariff_bands, schemes, vat_rate)
+    return priced.select("transaction_id", "discount_code", *working, "feed_paid", "difference")
+
+
 def audit_concessions(legacy_payments: DataFrame, tariff_bands: DataFrame, schemes: DataFrame) -> DataFrame:
     """What each legacy stay should cost, badge holders parking free, beside what was charged.
 

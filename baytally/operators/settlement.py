@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.functions.measures import count_total, total, total_or_zero
+from baytally.functions.measures import count_total, percent, total, total_or_zero
 from baytally.functions.money import PENNY, to_pence
 from baytally.functions.payment import business_date
 from baytally.functions.text import NOT_APPLICABLE
@@ -144,6 +144,36 @@ def payouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def card_costs_by_site(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """The acquirers' fees, refunds and chargebacks, traced to sites through the processor reference.
+
+    Lines whose reference is at no site, or at several, stay under the null site, so all lines are accounted for.
+    """
+    site = F.col("canonical_site_id")
+    kinds = {"sales": "SALE", "refunds": "REFUND", "chargebacks": "CHARGEBACK"}
+    amounts = {name: F.when(F.col("line_type") == kind, F.col("amount")) for name, kind in kinds.items()}
+    amounts["fees"] = F.col("fee")
+    references = (
+        lines.select("psp_reference", "line_id", *(amount.alias(name) for name, amount in amounts.items()))
+        .unionByName(payments.where(_has_reference()).select("psp_reference", site), allowMissingColumns=True)
+        .groupBy("psp_reference")
+        .agg(
+            F.when(F.min(site) == F.max(site), F.min(site)).alias("canonical_site_id"),
+            F.count("line_id").alias("line_count"),
+            *(total(name).alias(name) for name in amounts),
+        )
+    )
+    return (
+        references.where(F.col("line_count") > 0)
+        .groupBy(site)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            *(total_or_zero(name).alias(name) for name in amounts),
+            percent(total_or_zero("fees"), total_or_zero("sales"), 2).alias("fee_pct_of_sales"),
+        )
+    )
+
+
 def card_payments(payments: DataFrame, term_days: int = SETTLEMENT_TERM_DAYS) -> DataFrame:
     """The payments for which a sale line is expected, with the ``due_date`` of that line. Repeats stay."""
     traceable = _has_reference() & F.col("transaction_time").isNotNull() & (F.col("amount_paid") > 0)

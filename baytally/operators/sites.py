@@ -77,7 +77,7 @@ def unmapped_site_keys(payments: DataFrame, site_map: DataFrame, feeds: Sequence
     """Site keys that the map lacks, their takings, and the site that they would match but for case and spaces."""
     known = site_keys(site_map, feeds)
     unmapped = (
-        payments.join(known, ["provider", "site_key"], "left_anti")
+        payments.where(F.col("canonical_site_id").isNull())
         .groupBy("provider", "site_key")
         .agg(
             F.count("*").alias("row_count"),

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baytally.functions.measures import total, total_or_zero
+from baytally.functions.measures import percent, total, total_or_zero
 from baytally.functions.money import to_pence
+from baytally.functions.payment import business_date
 from baytally.functions.text import plate
-from baytally.functions.times import DAY, MINUTE, period_number, seconds_between
+from baytally.functions.times import DAY, MINUTE, month_label, period_number, seconds_between
 
 # A vehicle that is back within this many minutes has not really left.
 REENTRY_MINUTES = 30
@@ -56,6 +57,23 @@ def visit_summary(payments: DataFrame) -> DataFrame:
     )
 
 
+def retention(payments: DataFrame) -> DataFrame:
+    """Of the vehicles first seen in each month, how many paid again in each month after it."""
+    month = F.col("month")
+    active = with_plate(payments).select("plate", F.trunc(business_date(), "month").alias("month")).dropna().distinct()
+    cohorts = (
+        active.withColumn("first", F.min(month).over(Window.partitionBy("plate")))
+        .groupBy("first", month)
+        .agg(F.count("*").alias("vehicles"))
+    )
+    return cohorts.select(
+        month_label(F.col("first")).alias("first_month"),
+        (12 * (F.year(month) - F.year("first")) + F.month(month) - F.month("first")).alias("months_later"),
+        "vehicles",
+        percent(F.col("vehicles"), F.max("vehicles").over(Window.partitionBy("first"))).alias("retained_pct"),
+    )
+
+
 def double_charged_stays(payments: DataFrame) -> DataFrame:
     """Stays, known by plate or else by ticket, that were paid for under more than one transaction id."""
     ticket = F.col("ticket_number")

@@ -17,7 +17,9 @@ WITH raw AS (
         TRY_CAST(regexp_extract(vat_pct, '^ *[+-]?\d{1,9}(\.\d+)? *$') AS DECIMAL(28, 12)) AS vat_pct,
         TRY_CAST(
             regexp_extract(
-                regexp_replace(COLUMNS(['full_price', 'discounted_price', 'tax_amount', 'charged']), '[^0-9.-]', '', 'g'),
+                regexp_replace(
+                    COLUMNS(['full_price', 'discounted_price', 'tax_amount', 'charged']), '[^0-9.-]', '', 'g'
+                ),
                 '^-?\d{1,9}(\.\d+)?$'
             ) AS DECIMAL(18, 2)
         )

@@ -1,5 +1,5 @@
 -- Every row of the gross-basis feed, cleansed, and its place among the rows with its id.
--- DuckDB divides in doubles; a quotient goes through nine decimal places so that halves round as halves.
+-- DuckDB divides in doubles; a quotient goes through nine decimal places so that exact halves stay exact.
 WITH raw AS (
     SELECT nullif(COLUMNS(* EXCLUDE (received_at)), ''), received_at FROM parktech_feed
 ), typed AS (

@@ -19,13 +19,15 @@ def site_usage_profiles(spark: SparkSession, data_dir: str, profiles: int = 5) -
     return site_profiles.usage_profiles(Scratch(spark, "profiles").materialise(patterns), profiles)
 
 
-def site_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = HOLDOUT_FROM, days: int = 31) -> DataFrame:
+def site_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = HOLDOUT_FROM, days: int = 31
+) -> DataFrame:
     """A month's forecast of each site's daily payments, beside what happened."""
     return demand.forecast_demand(site_payments(Inputs(spark, data_dir)), first_day, days)
 
 
 def missing_stay_length_estimates(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
-    """The estimated length of the stays whose exit was lost, and of held-out stays to judge the estimates by."""
+    """The estimated length of the stays whose exit was lost, and of held-out stays to test the estimates on."""
     scratch = Scratch(spark, "stay_length")
     payments = scratch.materialise(site_payments(Inputs(spark, data_dir)).select(*stay_length.INPUT_COLUMNS))
     model = scratch.materialise(stay_length.fit(payments, holdout_from))
@@ -33,7 +35,7 @@ def missing_stay_length_estimates(spark: SparkSession, data_dir: str, holdout_fr
 
 
 def unknown_method_estimates(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
-    """The estimated method of card payments reported as unknown, and of held-out ones to judge the estimates by."""
+    """The estimated method of card payments reported as unknown, and of held-out ones to test the estimates on."""
     scratch = Scratch(spark, "payment_method")
     payments = scratch.materialise(site_payments(Inputs(spark, data_dir)).select(*payment_method.INPUT_COLUMNS))
     model = scratch.materialise(payment_method.fit(payments, holdout_from))

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.operators import pricing, tariffs, vat
+from baytally.operators import leakage, pricing, tariffs, vat
 from baytally.plans.payments import feed_payments, site_payments, unified_payments
 from baytally.sources.feeds import EASYENTRY, PARKTECH, VENDPARK
 from baytally.sources.inputs import Inputs
@@ -31,6 +31,27 @@ def price_net_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_net(feed_payments(inputs, VENDPARK), inputs.tariff_bands(), inputs.discount_schemes())
 
 
+def pricing_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site under- and overcharged each month against the price list, each provider on its own basis."""
+    inputs = Inputs(spark, data_dir)
+    price_list = inputs.tariff_bands(), inputs.discount_schemes()
+    gross = pricing.with_gross_price(unified_payments(inputs, PARKTECH, EASYENTRY), *price_list)
+    net = pricing.with_net_price(site_payments(inputs, VENDPARK), *price_list)
+    return leakage.mispricing_by_month([gross, net])
+
+
+def discount_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts under codes that no scheme has, under the wrong product or under no code, and unused schemes."""
+    inputs = Inputs(spark, data_dir)
+    return leakage.audit_discount_codes(feed_payments(inputs), inputs.discount_schemes())
+
+
+def grace_period_cost(spark: SparkSession, data_dir: str, grace_minutes: int = 10) -> DataFrame:
+    """What a few minutes' grace at the end of every tariff band would cost each site."""
+    inputs = Inputs(spark, data_dir)
+    return leakage.grace_period_cost(site_payments(inputs), inputs.tariff_bands(), grace_minutes)
+
+
 def payment_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments by the processor and acquirer that they took and the ones that they should have taken."""
     inputs = Inputs(spark, data_dir)

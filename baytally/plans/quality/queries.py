@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.text import blank_to_null
 from baytally.jobs.incremental import record_loads
-from baytally.operators import feed_audits, gaps, quality, sites
+from baytally.operators import cleansing_audits, feed_audits, gaps, quality, sites
 from baytally.operators.conform import union_all
 from baytally.plans.payments import feed_payments, site_payments, unified_payments
 from baytally.sources.feeds import CURRENT, EASYENTRY, PARKTECH, VENDPARK
@@ -45,12 +45,38 @@ def silver_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deduplication drops, harmless repeats told apart from other payments with the same id."""
-    return feed_audits.dropped_duplicates(Inputs(spark, data_dir).raw(PARKTECH), PARKTECH)
+    return cleansing_audits.dropped_duplicates(Inputs(spark, data_dir).raw(PARKTECH), PARKTECH)
 
 
 def vendpark_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net feed's own VAT and paid amounts beside the derived ones, with the drift between them."""
-    return feed_audits.conversion_drift(feed_payments(Inputs(spark, data_dir), VENDPARK))
+    return cleansing_audits.conversion_drift(feed_payments(Inputs(spark, data_dir), VENDPARK))
+
+
+def easyentry_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency texts that the feed sent beside the amounts and prepaid minutes that they became."""
+    inputs = Inputs(spark, data_dir)
+    return cleansing_audits.prices_as_read(inputs.raw(EASYENTRY), EASYENTRY, inputs.site_map(), inputs.tariff_bands())
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, why the reports show other takings than its provider states."""
+    return cleansing_audits.revenue_bridge(Inputs(spark, data_dir).raw_feeds())
+
+
+def resent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that the reports count twice because a provider sent the same row again."""
+    return cleansing_audits.resent_payments(Inputs(spark, data_dir).raw_feeds())
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of times and numbers that could not be read, with how often and since when they come."""
+    return feed_audits.unreadable_values(Inputs(spark, data_dir).raw_feeds())
+
+
+def upload_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each provider's takings are hours, days and weeks after they were paid."""
+    return feed_audits.upload_lateness(feed_payments(Inputs(spark, data_dir)))
 
 
 def raw_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +100,9 @@ def raw_feed_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataF
         "easyentry_ticket": (EASYENTRY, F.col("ticket_number") != ""),
         "easyentry_barrierless": (EASYENTRY, blank_to_null(F.col("entry_time")).isNull()),
     }
-    return union_all(feed_audits.preview(raw[feed].where(kind), feed, name, rows) for name, (feed, kind) in kinds.items())
+    return union_all(
+        feed_audits.preview(raw[feed].where(kind), feed, name, rows) for name, (feed, kind) in kinds.items()
+    )
 
 
 def site_map_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +114,7 @@ def site_map_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_site_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site keys in the feeds that the site map lacks, with the revenue that no site's report shows."""
     inputs = Inputs(spark, data_dir)
-    return sites.unmapped_site_keys(feed_payments(inputs), inputs.site_map(), CURRENT.feeds)
+    return sites.unmapped_site_keys(site_payments(inputs), inputs.site_map(), CURRENT.feeds)
 
 
 def site_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ WITH findings AS (
     }))
     FROM vendpark_feed
     UNION ALL
-    SELECT 'EASYENTRY', _source_file, {'key': 'missing_exit', 'value': entry_timestamp IS NOT NULL AND exit_timestamp IS NULL}
+    SELECT 'EASYENTRY', _source_file, {
+        'key': 'missing_exit',
+        'value': entry_timestamp IS NOT NULL AND exit_timestamp IS NULL
+    }
     FROM easyentry_rows
     UNION ALL
     SELECT 'EASYENTRY', source_file, {

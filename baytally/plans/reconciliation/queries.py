@@ -33,6 +33,12 @@ def acquirer_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.payouts(Inputs(spark, data_dir).settlement_lines())
 
 
+def site_card_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What taking cards costs each site in fees, refunds and chargebacks."""
+    inputs = Inputs(spark, data_dir)
+    return settlement.card_costs_by_site(site_payments(inputs), inputs.settlement_lines())
+
+
 def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash payments against the cash counted at each collection visit."""
     inputs = Inputs(spark, data_dir)

@@ -68,7 +68,9 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.payment_mix(gold_payment_method_breakdown(spark, data_dir))
 
 
-def period_comparison(spark: SparkSession, data_dir: str, earlier: str = "2025-03", later: str = "2026-03") -> DataFrame:
+def period_comparison(
+    spark: SparkSession, data_dir: str, earlier: str = "2025-03", later: str = "2026-03"
+) -> DataFrame:
     """Each site's gross and net revenue in two months, side by side."""
     return insights.compare_periods(gold_monthly_summary(spark, data_dir), earlier, later)
 

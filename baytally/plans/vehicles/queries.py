@@ -21,6 +21,11 @@ def vehicle_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.visit_summary(_payments(spark, data_dir))
 
 
+def vehicle_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new vehicles come back in the months after."""
+    return vehicles.retention(_payments(spark, data_dir))
+
+
 def overlapping_plate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates that enter one site while they are still parked at another."""
     return vehicles.overlapping_stays(_payments(spark, data_dir))

@@ -145,6 +145,11 @@ class Table:
         if not self.holds(load):
             self.commit(self.draft(rows, partition_by), partitions, load)
 
+    def compact(self, partition: str = UNPARTITIONED) -> None:
+        """Gather the many small folders that a stream has added to a partition into one. The rows stay the same."""
+        rows = self.read(partitions=[partition]).hint("rebalance")
+        self.rewrite([partition], rows, None if partition == UNPARTITIONED else F.lit(partition))
+
     def draft(self, rows: DataFrame, partition_by: Column | None = None) -> Draft:
         """Write rows to a new folder without changing the table. ``partition_by`` gives non-empty text."""
         folder = f"data/{uuid.uuid4().hex}"

@@ -153,7 +153,9 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Keep :func:`faults_by_window` current in ``counts``. Counts simply add up, so uploads may come in any order."""
     payments = union_all(conform(read_uploads(counts.spark, inbox, feed, pace), feed) for feed in feeds)
-    watched = payments.select("provider", "site_key", "gross_charge", "payment_method", "transaction_time", "_ingested_at")
+    watched = payments.select(
+        "provider", "site_key", "gross_charge", "payment_method", "transaction_time", "_ingested_at"
+    )
 
     def apply(batch: DataFrame, load: Load) -> None:
         add_to_totals(counts, faults_by_window(with_sites(batch, site_map, feeds)), "window_start", "provider", load)

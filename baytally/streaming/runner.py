@@ -73,7 +73,7 @@ def start(
 def _refuse_dropped_rows(query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise OutOfOrderError(f"batch {progress.batchId} held {dropped} rows that came too far out of order to count")
+            raise OutOfOrderError(f"{dropped} rows of batch {progress.batchId} came too far out of order to count")
 
 
 def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:

@@ -24,8 +24,8 @@ def _months_within_reach(batch: DataFrame, term_days: int) -> tuple[set[str], se
     """The months in which a batch's payments can be settled, and those in which its sales' payments fall due."""
 
     def months(dates: str, offsets: Column) -> Column:
-        days = F.flatten(F.transform(F.collect_set(dates), lambda day: F.transform(offsets, lambda n: F.date_add(day, n))))
-        return F.array_distinct(F.transform(days, month_label))
+        spans = F.transform(F.collect_set(dates), lambda day: F.transform(offsets, lambda days: F.date_add(day, days)))
+        return F.array_distinct(F.transform(F.flatten(spans), month_label))
 
     before, after = F.sequence(F.lit(-term_days), F.lit(0)), F.sequence(F.lit(0), F.lit(term_days))
     sale_months, due_months = batch.agg(months("due_date", before), months("settlement_date", after)).first()
@@ -67,7 +67,7 @@ def start_matching(
     term_days: int = SETTLEMENT_TERM_DAYS,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Match the feeds against ``<inbox>/settlement_lines`` and keep the payments without a timely sale in ``unsettled``.
+    """Keep the payments that have no timely sale among ``<inbox>/settlement_lines`` in the table ``unsettled``.
 
     Either side may come months after the other. A join of two streams would have to forget rows at a watermark
     or hold them all in executor state, so the sales seen so far are kept in the table ``sales`` instead.

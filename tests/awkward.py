@@ -30,9 +30,13 @@ _SITES = [
     ("E", None, "", "-5", "barrierless", "pay_on_exit", "9", None, "E", None, "v2", "e3"),
     ("F", "Unused", "Southam", None, "Barrierless", None, "20", "6", None, None, None, None),
 ]
-_TARIFFS = {"P1": "0 1.05 3.5 3.5", "v1": "1.5 2.5 4.58", "e2": "1.5 2.5 2.5 0", "e3": "1.05", "spare": "1 2", "p1": "9"}
-_PLATES = ["AB12 CDE", "ab12cde", "AB12 CDF", "AB13 CDF", "XB13 CDF", "AB12 CD", "ÄB12 CDE", "A🚗1", "A🚙1", " ", "", None]
-_METHODS = ["CASH", "cash ", "APP", "Debit  Card", "CREDIT_CARD", "CONTACTLESS", "UNKNOWN", " unknown", "\tapp", " ", None]
+_TARIFFS = {"P1": "0 1.05 3.5 3.5", "v1": "1.5 2.5 4.58", "e2": "1.5 2.5 2.5 0", "e3": "1.05"}
+_TARIFFS |= {"spare": "1 2", "p1": "9"}
+_PLATES = ["AB12 CDE", "ab12cde", "AB12 CDF", "AB13 CDF", "XB13 CDF", "AB12 CD"]
+_PLATES += ["ÄB12 CDE", "A🚗1", "A🚙1", " ", "", None]
+_METHODS = ["CASH", "cash ", "APP", "Debit  Card", "CREDIT_CARD", "CONTACTLESS"]
+_METHODS += ["UNKNOWN", " unknown", "\tapp", " ", None]
+_SITE_NAMES = [None, "", " padded ", 'a "b", c\\', "é", "\U0001f697", "￮", "two\nlines", "é\0", "é\0\0"]
 _CODES = [None, None, "", "FREE", "QUARTER", "TWO-HOURS", "TWO-HOURS", "NO-VALUE", "MYSTERY", "free", "NO_DISCOUNT"]
 
 
@@ -55,7 +59,7 @@ def _payment(rng, feed):
         feed,
         transaction_id=often(f"T{rng.randrange(4 * _ROWS_PER_FEED)}", "HOT", "HOT", "HOT", None, "", odds=0.4),
         site_key=rng.choice(_SITE_KEYS[feed.provider]),
-        site_name=rng.choice([None, "", " padded ", 'a "b", c\\', "é", "\U0001f697", "￮", "two\nlines", "é\0", "é\0\0"]),
+        site_name=rng.choice(_SITE_NAMES),
         vrm=often(rng.choice(_PLATES), "NO PLATE", odds=0.33),
         ticket_number=often(
             f"TKT-A.B-{rng.choice([0, 2**20 - 9, 2**40 - 9, 10**17]) + rng.randrange(40):06d}",
@@ -75,7 +79,7 @@ def _payment(rng, feed):
         feed_discounted=often(charge, amount(), odds=0.5),
         feed_vat=amount(),
         feed_paid=often(charge, amount(), odds=0.5),
-        feed_vat_rate=often("20" if feed.provider == "EASYENTRY" else "0.2", "17.505", "99.99995", "20%", "12345", None),
+        feed_vat_rate=often("20" if feed.name == "easyentry" else "0.2", "17.505", "99.99995", "20%", "12345", None),
         psp=rng.choice(["PSP", "PSP", "N/A", None, ""]),
         acquirer=rng.choice(["BANK", "BANK", "AMEX", "N/A", None]),
         psp_reference=often(f"R{rng.randrange(3 * _ROWS_PER_FEED)}", "ERROR", "ERROR", "N/A", None, "", odds=0.45),

@@ -29,12 +29,14 @@ def test_ties_are_broken_by_the_other_columns_and_empty_and_null_are_one_id(spar
         {"transaction_id": None, "vrm": "A", "received_at": at("15:00")},
         {"transaction_id": "", "vrm": "A", "received_at": at("14:00")},
     ]
-    assert in_id_order(payments(spark, rows[::step]), "transaction_id", "vrm", "_ingested_at") == [(None, "A", at("14:00"))]
+    kept = in_id_order(payments(spark, rows[::step]), "transaction_id", "vrm", "_ingested_at")
+    assert kept == [(None, "A", at("14:00"))]
 
 
 def test_other_providers_keep_their_repeats(spark):
     twice = [{"transaction_id": "A"}] * 2
-    assert bag(payments(spark, twice, twice, twice), "provider") == {("PARKTECH",): 1, ("VENDPARK",): 2, ("EASYENTRY",): 2}
+    providers = bag(payments(spark, twice, twice, twice), "provider")
+    assert providers == {("PARKTECH",): 1, ("VENDPARK",): 2, ("EASYENTRY",): 2}
 
 
 def test_a_missing_gross_charge_makes_all_money_unknown(spark):
@@ -100,7 +102,7 @@ def test_the_site_lookup_neither_drops_nor_multiplies_payments(spark):
 
 def test_only_the_legacy_gross_feed_books_a_missing_charge_as_free(spark):
     found = cleanse({feed: raw(spark, feed, [{"feed_paid": "?"}]) for feed in LEGACY.feeds})
-    assert dict(found.select("provider", "charge_amount").collect()) == {"PARKTECH": 0, "VENDPARK": None, "EASYENTRY": None}
+    assert bag(found, "provider", "charge_amount").keys() == {("PARKTECH", 0), ("VENDPARK", None), ("EASYENTRY", None)}
 
 
 def test_mistakes_in_a_feed_definition_are_refused():

@@ -67,7 +67,8 @@ def test_a_bad_file_stops_the_load_and_its_table_stays_as_it_was(bronze, tmp_pat
     (tmp_path / "tuesday" / "notes.csv").write_text(content)
     with pytest.raises(Exception, match=complaint):
         land(tuesday, bronze, [OTHER, NOTES, LAST])
-    assert [bronze.table(f"bronze_{name}").read().first()[0] for name in ("other", "notes", "last")] == ["new", "old", "old"]
+    values = {name: bronze.table(f"bronze_{name}").read().first()[0] for name in ("other", "notes", "last")}
+    assert values == {"other": "new", "notes": "old", "last": "old"}
 
 
 def test_validation_judges_every_delivery_even_when_files_are_split(spark, tmp_path, configure):

@@ -21,7 +21,7 @@ READINGS = {
     ),
     "plain_amount": (
         numbers.plain_amount,
-        {"4.5": Decimal("4.50"), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "4" * 60: Decimal("0.44")},
+        {"4.5": Decimal("4.5"), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "4" * 60: Decimal("0.44")},
         ["", ".5", "5.", "1,50", "NaN", "1e2", "£1"],
     ),
     "currency_amount": (
@@ -92,7 +92,8 @@ def test_money_is_rounded_once_with_halves_away_from_zero(spark, rows, vat_rate)
     for amounts, results in zip(rows, found.collect()):
         x, y, z = map(Fraction, amounts)
         quotients = (rounded(x * y / z), rounded(100 * x / z, 1)) if z else (None, None)
-        assert tuple(results) == (rounded(x * (1 + rate)), rounded(x * rate / (1 + rate)), rounded(x / (1 + rate)), *quotients)
+        with_vat = map(rounded, (x * (1 + rate), x * rate / (1 + rate), x / (1 + rate)))
+        assert tuple(results) == (*with_vat, *quotients)
 
 
 def test_the_two_ways_to_a_net_amount_differ_on_half_a_penny(spark):

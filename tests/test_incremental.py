@@ -32,7 +32,8 @@ def merge(spark, stored):
 
 
 def test_an_earlier_row_takes_over_its_id_and_other_months_keep_their_files(stored, merge):
-    merge("first", [paid("A", "2025-05-10"), paid("B", "2025-05-11"), paid("C", "2025-06-01"), paid(None, "2025-07-01")])
+    may = [paid("A", "2025-05-10"), paid("B", "2025-05-11")]
+    merge("first", [*may, paid("C", "2025-06-01"), paid(None, "2025-07-01")])
     june = stored.read(partitions=["PARKTECH_2025-06"]).inputFiles()
     merge("second", [paid("A", "2025-04-10"), paid("C", "2025-06-02"), paid("", None)])
     assert in_id_order(stored.read(), "transaction_id", "transaction_time") == [

@@ -77,7 +77,8 @@ def test_a_new_provider_needs_only_a_feed_definition_and_a_key_column(spark, tmp
     summary = Layer(spark, str(tmp_path), "gold").table("gold_monthly_summary").read().where("provider = 'KIOSK'")
     assert bag(summary, "canonical_site_id", "total_amount_paid", "peak_daily_revenue") == {("S1", 6, 13): 1}
     landed = Layer(spark, str(tmp_path), "bronze").table("bronze_kiosk").read()
-    assert bag(feed_audits.fault_profile({kiosk: landed}).where("fault_rows > 0"), "fault") == {("missing_duration",): 1}
+    faults = feed_audits.fault_profile({kiosk: landed}).where("fault_rows > 0")
+    assert bag(faults, "fault") == {("missing_duration",): 1}
 
 
 def test_failed_checks_are_reported_and_remove_nothing(spark, tmp_path, caplog):

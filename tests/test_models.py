@@ -10,7 +10,7 @@ from baytally.models import anomalies, demand, payment_method, site_profiles, st
 from baytally.plans.catalogue import with_used_sql
 from baytally.plans.estimates import queries
 from baytally.sources.scratch import Scratch
-from tests.support import BANDS, at, bag, duckdb_rows, in_id_order, payments, table
+from tests.support import BANDS, at, bag, duckdb_rows, payments, table
 
 CUT = date(2025, 4, 1)
 
@@ -20,6 +20,11 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def folder(request, data_root):
+    return str(data_root / request.param)
+
+
 def from_payments(folder, sql):
     return duckdb_rows(folder, with_used_sql(f"-- uses: payments\n{sql}"))[1]
 
@@ -52,29 +57,31 @@ def test_later_payments_do_not_change_the_forecast(spark):
     assert bag(blind, *columns) == bag(informed, *columns)
 
 
-def test_stay_estimates_beat_the_overall_median(spark, large_dir):
+def test_stay_estimates_beat_the_overall_median(spark, folder):
     sql = """
         SELECT median(duration_minutes) FROM payments
         WHERE canonical_site_id IS NOT NULL AND entry_timestamp < '2026-03-01' AND duration_minutes > 0"""
-    [(median,)] = from_payments(large_dir, sql)
-    stays = queries.missing_stay_length_estimates(spark, large_dir).where("row_set = 'holdout'").toPandas()
+    [(median,)] = from_payments(folder, sql)
+    stays = queries.missing_stay_length_estimates(spark, folder).where("row_set = 'holdout'").toPandas()
     error = (stays.predicted_minutes - stays.duration_minutes).abs().mean()
     assert error <= 0.6 * (median - stays.duration_minutes).abs().mean()
 
 
 @pytest.mark.parametrize("history", [[], [{"duration_minutes": "30"}] * 3])
 def test_every_stay_gets_an_estimate_that_ignores_its_own_length(spark, history):
-    later = [{"entry_timestamp": at("2025-04-02"), "site_key": "P2", "duration_minutes": text} for text in ("5", "900", "")]
+    elsewhere = {"entry_timestamp": at("2025-04-02"), "site_key": "P2"}
+    later = [elsewhere | {"duration_minutes": text} for text in ("5", "900", "")]
     found = payments(spark, history + later)
     estimates = stay_length.estimate(found, stay_length.fit(found, CUT), CUT)
     expected = 30.0 if history else 90.0
-    assert in_id_order(estimates, "row_set", "predicted_minutes") == [*[("holdout", expected)] * 2, ("missing", expected)]
+    assert bag(estimates, "row_set", "predicted_minutes") == {("holdout", expected): 2, ("missing", expected): 1}
 
 
-def test_method_estimates_beat_the_commonest_method(spark, large_dir):
-    held_out = queries.unknown_method_estimates(spark, large_dir).where("row_set = 'holdout'").toPandas()
+@pytest.mark.parametrize(("scale", "lead"), [("sf0.01", 0.2), ("sf0.1", 0.3)])
+def test_method_estimates_beat_the_commonest_method(spark, data_root, scale, lead):
+    held_out = queries.unknown_method_estimates(spark, str(data_root / scale)).where("row_set = 'holdout'").toPandas()
     accuracy = (held_out.predicted_method == held_out.payment_method).mean()
-    assert accuracy >= held_out.payment_method.value_counts(normalize=True).max() + 0.3
+    assert accuracy >= held_out.payment_method.value_counts(normalize=True).max() + lead
 
 
 def test_every_card_payment_without_a_method_gets_one(spark, awkward_dir):
@@ -82,7 +89,8 @@ def test_every_card_payment_without_a_method_gets_one(spark, awkward_dir):
         SELECT provider, transaction_id FROM payments WHERE transaction_time IS NOT NULL
             AND coalesce(payment_method, 'UNKNOWN') = 'UNKNOWN' AND card_scheme IS DISTINCT FROM 'N/A'"""
     estimates = queries.unknown_method_estimates(spark, awkward_dir).collect()
-    assert Counter(row[1:3] for row in estimates if row.row_set == "unknown") == Counter(from_payments(awkward_dir, sql))
+    unknown = Counter(row[1:3] for row in estimates if row.row_set == "unknown")
+    assert unknown == Counter(from_payments(awkward_dir, sql))
     assert {row.predicted_method for row in estimates} <= set(payment_method.CARD_METHODS)
 
 
@@ -114,9 +122,10 @@ def test_no_site_is_nearer_to_another_profile_than_to_its_own(spark, sample_dir)
 
 
 def test_there_are_no_more_profiles_than_distinct_patterns(spark):
-    rows = [{"site_key": "P1"}, {"site_key": "P3"}, {"site_key": "P3"}, {"site_key": "P2", "entry_timestamp": at("17:00")}]
+    rows = [{"site_key": key} for key in ("P1", "P3", "P3")] + [{"site_key": "P2", "entry_timestamp": at("17:00")}]
+    patterns = site_profiles.arrival_patterns(payments(spark, rows))
     with Scratch(spark, "test") as scratch:
-        profiles = site_profiles.usage_profiles(scratch.materialise(site_profiles.arrival_patterns(payments(spark, rows))))
+        profiles = site_profiles.usage_profiles(scratch.materialise(patterns))
         assert bag(profiles).keys() == {("S1", 1, "S1", 0.0), ("S6", 2, "S1", 0.0), ("S5", 1, "S5", 0.0)}
 
 
@@ -129,11 +138,13 @@ def test_planted_leaks_outrank_ordinary_payments_and_are_explained(spark):
         "minutes_before_exit": {"exit_timestamp": at("18:00")},
         "tender": {"acquirer": "ELSEWHERE"},
     }
-    usual_at_another_site = [{"site_key": "P2", "acquirer": "ELSEWHERE"}] * 5
+    elsewhere = {"site_key": "P2", "acquirer": "ELSEWHERE"}
+    usual_at_another_site = [elsewhere] * 4 + [elsewhere | {"feed_charge": "", "transaction_time": ""}]
     rows = [{}] * 59 + usual_at_another_site + [{"transaction_id": trait} | leak for trait, leak in leaks.items()]
     with Scratch(spark, "test") as scratch:
         scored = anomalies.score_payments(payments(spark, rows), table(spark, "tariff_bands", BANDS), scratch).collect()
-    assert {row.transaction_id: row.rarest_trait for row in scored if row.anomaly_score} == {name: name for name in leaks}
+    explanations = {row.transaction_id: row.rarest_trait for row in scored if row.anomaly_score}
+    assert explanations == {name: name for name in leaks}
     assert Counter((row.canonical_site_id, row.site_rank, row.anomaly_score) for row in scored) == {
         ("S1", 1, 6.0): 6,
         ("S1", 7, 0.0): 59,

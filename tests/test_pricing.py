@@ -30,7 +30,8 @@ def test_schemes_on_the_gross_basis(spark, price_list):
     }
     rows = [{"discount_code": code, "duration_minutes": minutes} for code, minutes in cases]
     priced = pricing.price_gross(payments(spark, rows), *price_list)
-    assert in_id_order(priced, "expected_discount", "expected_paid", "expected_vat") == list(map(pounds, cases.values()))
+    found = in_id_order(priced, "expected_discount", "expected_paid", "expected_vat")
+    assert found == [pounds(amounts) for amounts in cases.values()]
 
 
 def test_on_the_net_basis_vat_is_added_after_the_discount(spark, price_list):
@@ -41,7 +42,8 @@ def test_on_the_net_basis_vat_is_added_after_the_discount(spark, price_list):
 
 def test_badge_holders_park_free_even_without_a_tariff(spark, price_list):
     rows = [{"vehicle_type": "DISABLED_BADGE", "site_key": "?"}, {"discount_code": "QUARTER"}, {"site_key": "?"}]
-    audit = pricing.audit_concessions(cleanse({LEGACY_PARKTECH: raw(spark, LEGACY_PARKTECH, numbered(rows))}), *price_list)
+    stays = cleanse({LEGACY_PARKTECH: raw(spark, LEGACY_PARKTECH, numbered(rows))})
+    audit = pricing.audit_concessions(stays, *price_list)
     assert in_id_order(audit, "expected_code", "expected_charge", "concession_missed") == [
         ("BLUE-BADGE", 0, True),
         ("QUARTER", *pounds("2.63"), False),

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from baytally.operators import feed_audits, quality
+from baytally.operators import cleansing_audits, quality
 from baytally.operators.conform import union_all
 from baytally.operators.rows import repeat_rows
 from baytally.plans.quality import queries
@@ -32,15 +32,20 @@ def test_each_rule_fires_on_its_own_fault_alone(spark):
         for rule, fault in PLANTED_FAULTS.items()
     )
     rules = quality.payment_rules()
-    assert bag(quality.violations(faulty, rules), "rule", "transaction_id") == {(rule, rule): 1 for rule in PLANTED_FAULTS}
+    broken = bag(quality.violations(faulty, rules), "rule", "transaction_id")
+    assert broken == {(rule, rule): 1 for rule in PLANTED_FAULTS}
     assert bag(quality.check(faulty, rules)) == {(rule, 1, rule == "unknown_charge"): 1 for rule in PLANTED_FAULTS}
     assert bag(quality.check(sound, rules), "violations", "passed") == {(0, True): 9}
 
 
 def test_dropped_rows_are_told_apart_from_repeats_of_the_kept_one(spark):
     rows = [{}, {}, {}, {"received_at": at("18:00"), "product_id": ""}, {"entry_timestamp": at("10:30")}]
-    dropped = feed_audits.dropped_duplicates(raw(spark, PARKTECH, [*rows, {"transaction_id": "alone"}]), PARKTECH)
-    assert bag(dropped, "is_repeat", "received_at") == {(True, at("12:00")): 2, (True, at("18:00")): 1, (False, at("12:00")): 1}
+    dropped = cleansing_audits.dropped_duplicates(raw(spark, PARKTECH, [*rows, {"transaction_id": "alone"}]), PARKTECH)
+    assert bag(dropped, "is_repeat", "received_at") == {
+        (True, at("12:00")): 2,
+        (True, at("18:00")): 1,
+        (False, at("12:00")): 1,
+    }
 
 
 def test_rows_are_repeated_across_chunks(spark):
@@ -51,7 +56,8 @@ def test_rows_are_repeated_across_chunks(spark):
 def test_previews_show_five_real_rows_of_each_kind(spark, sample_dir):
     easyentry = "SELECT id, entry_time, payment_method, full_price, charged FROM easyentry_feed"
     sources = {
-        "parktech": "SELECT transaction_id, entry_timestamp, payment_method, gross_charge, amount_paid FROM parktech_feed",
+        "parktech": "FROM parktech_feed SELECT transaction_id, entry_timestamp, payment_method, gross_charge,"
+        " amount_paid",
         "vendpark": "SELECT txn_ref, arrival, payment_type, net_charge, amount_paid FROM vendpark_feed",
         "easyentry_ticket": f"{easyentry} WHERE ticket_number <> ''",
         "easyentry_barrierless": f"{easyentry} WHERE coalesce(entry_time, '') = ''",

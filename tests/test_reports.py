@@ -9,7 +9,7 @@ from tests.support import SITES, at, bag, payments, pounds
 
 
 def paying(amount, day="2025-03-01", **fields):
-    return {"feed_charge": amount, "feed_discounted": amount, "feed_paid": amount, "transaction_time": at(day), **fields}
+    return dict(feed_charge=amount, feed_discounted=amount, feed_paid=amount, transaction_time=at(day), **fields)
 
 
 def test_unknown_money_counts_as_a_transaction_but_not_in_sums_or_means(spark):

@@ -15,7 +15,19 @@ from baytally.streaming.ingest import start_cleansing, start_landing
 from baytally.streaming.monitors import start_hourly_revenue, start_quality_monitor
 from baytally.streaming.runner import OutOfOrderError, Pace, wait_for
 from baytally.streaming.settlement import start_matching
-from tests.support import BANDS, SCHEMAS, SITES, at, bag, feed_schema, in_id_order, table, upload, write_csv, write_parquet
+from tests.support import (
+    BANDS,
+    SCHEMAS,
+    SITES,
+    at,
+    bag,
+    feed_schema,
+    in_id_order,
+    table,
+    upload,
+    write_csv,
+    write_parquet,
+)
 
 
 class Inbox:
@@ -32,7 +44,7 @@ class Inbox:
         write_parquet(f"{self.path}/{feed.name}/{next(self._numbers)}.parquet", feed_schema(feed), rows)
 
     def settle(self, **settled_on):
-        rows = [{"psp_reference": name, "settlement_date": day, "line_type": "SALE"} for name, day in settled_on.items()]
+        rows = [dict(psp_reference=name, settlement_date=day, line_type="SALE") for name, day in settled_on.items()]
         write_parquet(f"{self.path}/settlement_lines/{next(self._numbers)}.parquet", SCHEMAS["settlement_lines"], rows)
 
 
@@ -82,7 +94,8 @@ def test_the_unified_table_is_corrected_by_a_late_earlier_row(spark, inbox, live
     unified = live.table("payments")
 
     def run():
-        wait_for(start_cleansing(inbox.path, unified, table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS)))
+        lookups = table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS)
+        wait_for(start_cleansing(inbox.path, unified, *lookups))
         return in_id_order(unified.read(), "transaction_id", "entry_timestamp")
 
     inbox.upload(PARKTECH, {"transaction_id": "A"})

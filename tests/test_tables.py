@@ -37,7 +37,7 @@ def test_replacing_changes_rows_and_schema_and_keeps_earlier_versions(spark, sto
 def test_a_failed_write_changes_nothing(spark, stored):
     stored.replace(spark.range(3))
     with pytest.raises(Exception, match="disk full"):
-        stored.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full"))))
+        stored.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"))
     assert (ids(stored.read()), stored.latest().number) == ([0, 1, 2], 0)
 
 
@@ -62,6 +62,14 @@ def test_rewriting_a_partition_leaves_the_others_files_alone(spark, stored):
     ]
 
 
+def test_compacting_keeps_the_rows_and_the_record_of_loads(spark, stored):
+    for batch in range(3):
+        stored.append(spark.range(2 * batch, 2 * batch + 2), parity(), Load("stream", batch))
+    stored.compact("odd")
+    assert {name: len(folders) for name, folders in stored.latest().folders.items()} == {"odd": 1, "even, 100%": 3}
+    assert ids(stored.read()) == list(range(6)) and stored.holds(Load("stream", 2))
+
+
 def test_rows_with_other_columns_cannot_be_added(spark, stored):
     stored.replace(spark.range(1))
     with pytest.raises(ValueError, match="columns"):

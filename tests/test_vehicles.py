@@ -27,7 +27,8 @@ def test_a_stay_counts_at_its_start_but_not_at_its_end(spark):
 
 
 def test_vehicles_left_overnight_can_make_midnight_the_peak(spark):
-    rows = [stay("20:00", "2025-03-03 08:00"), stay("21:00", "2025-03-03 09:00"), stay("2025-03-03 08:00", "2025-03-03 10:00")]
+    overnight = [stay("20:00", "2025-03-03 08:00"), stay("21:00", "2025-03-03 09:00")]
+    rows = [*overnight, stay("2025-03-03 08:00", "2025-03-03 10:00")]
     assert bag(occupancy.daily_peak_occupancy(payments(spark, rows))).keys() == {
         ("S1", date(2025, 3, 1), 2, 2, at("21:00")),
         ("S1", date(2025, 3, 3), 1, 2, at("2025-03-03")),
@@ -64,13 +65,15 @@ def test_a_chain_runs_across_days_and_an_overlap_breaks_it(spark):
 
 def test_a_resent_row_is_not_a_second_charge(spark):
     rows = [{"transaction_id": "A"}, {"transaction_id": "A"}, {"vrm": "x1"}, {"vrm": "X 1"}]
-    assert bag(vehicles.double_charged_stays(payments(spark, vendpark=rows)), "stay_token", "excess_paid") == {("X1", 2): 1}
+    charged_twice = vehicles.double_charged_stays(payments(spark, vendpark=rows))
+    assert bag(charged_twice, "stay_token", "excess_paid") == {("X1", 2): 1}
 
 
 def test_misreads_link_only_at_one_site_but_chain_across_sites(spark):
     reads = [("AAA", "P1"), ("AAB", "P1"), ("aab", "P2"), ("ABB", "P2"), ("ABC", "P3"), ("AA", "P1")]
     with Scratch(spark, "test") as scratch:
-        groups = misreads.misread_groups(payments(spark, [{"vrm": vrm, "site_key": key} for vrm, key in reads]), scratch)
+        seen = payments(spark, [{"vrm": vrm, "site_key": key} for vrm, key in reads])
+        groups = misreads.misread_groups(seen, scratch)
         assert bag(groups).keys() == {("AAA", 1, "AAB", 3, 4), ("AAB", 2, "AAB", 3, 4), ("ABB", 1, "AAB", 3, 4)}
 
 
