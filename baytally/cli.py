@@ -1,24 +1,53 @@
 """The command line: ``python -m baytally <command>``."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs import medallion
+from baytally.jobs.cleansing import UNIFIED
+from baytally.jobs.incremental import refresh_monthly_summary
+from baytally.jobs.reporting import MONTHLY_SUMMARY
 from baytally.plans.catalogue import named_queries
 from baytally.session import get_session
 from baytally.sources.deliveries import validate_deliveries
 from baytally.sources.feeds import CURRENT, LEGACY
-from baytally.sources.inputs import read_tariff_bands
+from baytally.sources.inputs import Inputs, read_tariff_bands
+from baytally.sources.layers import Layer
 from baytally.sources.tables import Table
-
-
-def _run(options: argparse.Namespace) -> int:
+from baytally.streaming import live
+from baytally.streaming.runner import Pace, wait_for
+
+# Every option, once. Each command names the ones that it takes.
+_OPTIONS = {
+    "--source": {"required": True, "help": "the folder that files are delivered to"},
+    "--warehouse": {"required": True, "help": "the folder of the stored layers"},
+    "--data": {"required": True, "help": "the folder of Parquet extracts"},
+    "--tariffs": {"help": "the tariff bands, as Parquet or as a .csv file"},
+    "--legacy": {"action": "store_true", "help": "the files have the older layouts"},
+    "--layers": {"nargs": 3, "metavar": ("RAW", "CLEANSED", "REPORTS"), "default": medallion.LayerNames()},
+    "--layer": {"default": "live", "help": "the layer of the tables that are kept current (default: %(default)s)"},
+    "--vat-rate": {"type": Decimal, "default": STANDARD_VAT_RATE, "help": "as a fraction (default: %(default)s)"},
+    "--run-id": {"help": "give the same id again to finish a run that stopped"},
+    "--through": {"choices": [stage.name.lower() for stage in medallion.Stage], "default": "reporting"},
+    "--publish": {"action": "store_true", "help": "also register the tables in Spark's catalog"},
+    "--every": {"help": "keep running, with this interval between batches, such as '5 minutes'"},
+    "--max-files": {"type": int, "help": "the most files of one feed in a batch"},
+    "--output": {"help": "a new folder for the whole result"},
+    "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show when there is no --output"},
+    "job": {"choices": list(live.JOBS)},
+    "name": {"help": "one of the names that the command 'list' shows"},
+    "table": {"help": "the table's folder"},
+}
+
+
+def _run(options: Namespace) -> int:
     """Land, cleanse and report from delivered CSV files."""
-    if options.generation is CURRENT and not options.tariffs:
+    if not options.legacy and not options.tariffs:
         raise SystemExit("the current layouts need --tariffs")
     spark = get_session()
     counts = medallion.run(
@@ -26,7 +55,7 @@ def _run(options: argparse.Namespace) -> int:
         options.source,
         options.warehouse,
         tariff_bands=read_tariff_bands(spark, options.tariffs) if options.tariffs else None,
-        generation=options.generation,
+        generation=LEGACY if options.legacy else CURRENT,
         layer_names=medallion.LayerNames(*options.layers),
         vat_rate=options.vat_rate,
         run_id=options.run_id,
@@ -37,9 +66,9 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
-def _validate(options: argparse.Namespace) -> int:
+def _validate(options: Namespace) -> int:
     """List the delivered CSV files that a load would fail on; the exit status is 1 if there are any."""
-    verdicts = validate_deliveries(get_session(), options.source, options.generation.feeds)
+    verdicts = validate_deliveries(get_session(), options.source, (LEGACY if options.legacy else CURRENT).feeds)
     rejected = verdicts.where("NOT accepted").orderBy("provider", "source_file").collect()
     for verdict in rejected:
         header = "right" if verdict.header_ok else "wrong"
@@ -47,9 +76,30 @@ def _validate(options: argparse.Namespace) -> int:
     return 1 if rejected else 0
 
 
-def _query(options: argparse.Namespace) -> int:
+def _stream(options: Namespace) -> int:
+    """Run a streaming job over the files that have arrived since it last ran."""
+    spark = get_session()
+    layer = Layer(spark, options.warehouse, options.layer, options.publish)
+    setup = live.Setup(options.source, layer, Inputs(spark, options.data), options.vat_rate)
+    wait_for(live.start_job(options.job, setup, Pace(options.every, options.max_files)))
+    return 0
+
+
+def _refresh(options: Namespace) -> int:
+    """Rebuild those months of the monthly summary that the cleansing stream has changed."""
+    layer = Layer(get_session(), options.warehouse, options.layer, options.publish)
+    layer.create()
+    months = refresh_monthly_summary(layer.table(UNIFIED), layer.table(MONTHLY_SUMMARY))
+    print(f"refreshed: {', '.join(sorted(months)) or 'nothing'}")
+    return 0
+
+
+def _query(options: Namespace) -> int:
     """Run a named query over a folder of Parquet extracts, and show or store its result."""
-    result = named_queries()[options.name](get_session(), options.data)
+    query = named_queries().get(options.name)
+    if query is None:
+        raise SystemExit(f"there is no query named {options.name}; the command 'list' shows them all")
+    result = query(get_session(), options.data)
     if options.output:
         result.write.format(options.format).options(header=True, escape='"').save(options.output)
     else:
@@ -57,56 +107,40 @@ def _query(options: argparse.Namespace) -> int:
     return 0
 
 
-def _list(options: argparse.Namespace) -> int:
+def _list(options: Namespace) -> int:
     """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
     return 0
 
 
-def _history(options: argparse.Namespace) -> int:
+def _history(options: Namespace) -> int:
     """Show the latest writes to a stored table."""
     Table(get_session(), options.table).history().orderBy("version", ascending=False).show(truncate=False)
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="baytally")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for action in (_run, _validate, _query, _list, _history):
-        commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
-        commands[action].set_defaults(action=action)
-
-    for command in (commands[_run], commands[_validate]):
-        command.add_argument("--source", required=True, help="the folder of delivered CSV files")
-        command.add_argument(
-            "--legacy", dest="generation", action="store_const", const=LEGACY, default=CURRENT, help="older layouts"
-        )
-
-    run = commands[_run].add_argument
-    run("--warehouse", required=True, help="the folder of the stored layers")
-    run("--tariffs", help="the tariff bands, as Parquet or as a .csv file")
-    run("--layers", nargs=3, metavar=("RAW", "CLEANSED", "REPORTS"), default=medallion.LayerNames())
-    run("--vat-rate", type=Decimal, default=STANDARD_VAT_RATE, help="as a fraction (default: %(default)s)")
-    run("--run-id", help="give the same id again to finish a run that stopped")
-    run("--through", choices=[stage.name.lower() for stage in medallion.Stage], default="reporting")
-    run("--publish", action="store_true", help="also register the tables in Spark's catalog")
-
-    query = commands[_query].add_argument
-    query("name", choices=named_queries(), metavar="name")
-    query("--data", required=True, help="the folder of Parquet extracts")
-    query("--output", help="a new folder for the whole result")
-    query("--format", choices=["parquet", "csv", "json"], default="parquet")
-    query("--rows", type=int, default=20, help="how many rows to show when there is no --output")
-
-    commands[_history].add_argument("table", help="the table's folder")
-    return parser
+_COMMANDS: dict[str, tuple[Callable[[Namespace], int], str]] = {
+    "run": (_run, "--source --warehouse --tariffs --legacy --layers --vat-rate --run-id --through --publish"),
+    "validate": (_validate, "--source --legacy"),
+    "stream": (_stream, "job --source --warehouse --data --layer --vat-rate --every --max-files --publish"),
+    "refresh": (_refresh, "--warehouse --layer --publish"),
+    "query": (_query, "name --data --output --format --rows"),
+    "list": (_list, ""),
+    "history": (_history, "table"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = ArgumentParser(prog="baytally")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (action, taken) in _COMMANDS.items():
+        command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for option in taken.split():
+            command.add_argument(option, **_OPTIONS[option])
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return options.action(options)

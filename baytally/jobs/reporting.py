@@ -24,6 +24,8 @@ class Report(NamedTuple):
     transactions: str = "transaction_count"
 
 
+MONTHLY_SUMMARY = "gold_monthly_summary"
+
 REPORTS = {
     CURRENT.name: (
         Report("gold_revenue_by_site", reports.revenue_by_site, "total_amount_paid"),
@@ -31,7 +33,7 @@ REPORTS = {
         Report("gold_payment_method_breakdown", reports.payment_method_breakdown, "total_amount_paid"),
         Report("gold_discount_analysis", reports.discount_analysis, "gross_revenue_collected"),
         Report("gold_financial_summary", reports.financial_summary, "total_gross_paid"),
-        Report("gold_monthly_summary", reports.monthly_summary, "total_amount_paid", "total_transactions"),
+        Report(MONTHLY_SUMMARY, reports.monthly_summary, "total_amount_paid", "total_transactions"),
     ),
     LEGACY.name: (
         Report("legacy_revenue_by_site", legacy_reports.revenue_by_site, "total_revenue"),

@@ -14,6 +14,15 @@ from baytally.operators import report_parts as parts
 
 _SITE_AND_PROVIDER = ("canonical_site_id", "site_name", "city", "capacity", "site_type", "provider")
 
+# All that the six reports read of a payment.
+INPUT_COLUMNS = (
+    *_SITE_AND_PROVIDER,
+    *("transaction_id", "transaction_time", "vrm", "duration_minutes", "paid_duration_minutes"),
+    *("payment_method", "psp", "acquirer", "discount_code", "product_id"),
+    *("gross_charge", "discount_amount", "discounted_gross", "amount_paid"),
+    *("vat_amount", "net_charge", "net_amount_paid"),
+)
+
 
 def revenue_by_site(payments: DataFrame) -> DataFrame:
     """What each site earned on each day, and how it was used."""

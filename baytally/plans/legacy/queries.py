@@ -10,6 +10,7 @@ from baytally.plans.payments import feed_payments, site_payments
 from baytally.sources.feeds import LEGACY
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
+from baytally.sources.scratch import Scratch
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +26,9 @@ def legacy_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the reporting job on the older feeds into a scratch layer and return each stored report's totals."""
-    payments, gold = scratch_layer(spark, "legacy_silver").table(UNIFIED), scratch_layer(spark, "legacy_gold")
-    payments.replace(_payments(spark, data_dir).select(*LEGACY.payment_columns))
-    build_gold(payments.read(), gold, LEGACY)
+    payments, gold = _payments(spark, data_dir), scratch_layer(spark, "legacy_gold")
+    with Scratch(spark, "payments") as scratch:
+        build_gold(scratch.materialise(payments.select(*LEGACY.payment_columns)), gold, LEGACY)
     return report_totals(gold, LEGACY).withColumnRenamed("amount_paid", "revenue")
 
 

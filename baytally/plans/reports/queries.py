@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baytally.jobs.cleansing import UNIFIED
 from baytally.jobs.incremental import refresh_monthly_summary
-from baytally.jobs.reporting import build_gold, report_totals
+from baytally.jobs.reporting import MONTHLY_SUMMARY, build_gold, report_totals
 from baytally.operators import insights, reports, trends
 from baytally.operators.conform import cleanse, enrich
 from baytally.plans.payments import feed_payments, merge_uploads, site_payments, unified_payments
 from baytally.sources.feeds import CURRENT
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
+from baytally.sources.scratch import Scratch
 
 # The day on which the books were last closed; uploads from then on are the new ones.
 LAST_CLOSE = date(2026, 3, 1)
@@ -92,9 +93,9 @@ def period_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the reporting job into a scratch layer and return each stored report's totals, which must agree."""
-    payments, gold = scratch_layer(spark, "silver").table(UNIFIED), scratch_layer(spark, "gold")
-    payments.replace(unified_payments(Inputs(spark, data_dir)).select(*CURRENT.payment_columns))
-    build_gold(payments.read(), gold)
+    payments, gold = unified_payments(Inputs(spark, data_dir)), scratch_layer(spark, "gold")
+    with Scratch(spark, "payments") as scratch:
+        build_gold(scratch.materialise(payments.select(*reports.INPUT_COLUMNS)), gold)
     return report_totals(gold)
 
 
@@ -102,7 +103,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, closed_on: date
     """The monthly summary as stored at a close and then refreshed with the uploads that came after it."""
     inputs = Inputs(spark, data_dir)
     payments = scratch_layer(spark, "silver").table(UNIFIED)
-    summary = scratch_layer(spark, "gold").table("gold_monthly_summary")
+    summary = scratch_layer(spark, "gold").table(MONTHLY_SUMMARY)
     for since, until in ((None, closed_on), (closed_on, None)):
         merge_uploads(inputs, payments, since, until)
         refresh_monthly_summary(payments, summary)

@@ -8,6 +8,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from baytally import cli
 from baytally.sources.feeds import CURRENT, PARKTECH, VENDPARK
 from baytally.sources.layers import Layer
 from baytally.sources.tables import Table
@@ -26,6 +27,7 @@ from tests.support import (
     table,
     upload,
     write_csv,
+    write_extracts,
     write_parquet,
 )
 
@@ -108,6 +110,29 @@ def test_the_unified_table_is_corrected_by_a_late_earlier_row(spark, inbox, live
     assert run() == [("A", at("09:00")), ("V", at("10:00")), ("V", at("10:00"))]
 
 
+def test_the_command_line_streams_uploads_and_refreshes_their_months(spark, tmp_path, inbox, live, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    lookups = write_extracts(tmp_path / "lookups", {"site_map": SITES, "tariff_bands": BANDS})
+    warehouse = ["--warehouse", str(tmp_path)]
+    inbox.upload(PARKTECH, {})
+    assert cli.main(["stream", "cleansing", "--source", inbox.path, "--data", lookups, *warehouse]) == 0
+    assert cli.main(["refresh", *warehouse]) == cli.main(["refresh", *warehouse]) == 0
+    assert capsys.readouterr().out.splitlines() == ["refreshed: 2025-03", "refreshed: nothing"]
+    assert live.table("gold_monthly_summary").read().first().total_amount_paid == Decimal("3.50")
+
+
+def test_a_stream_with_an_interval_keeps_taking_in_uploads(spark, inbox, live):
+    counts = live.table("faults")
+    query = start_quality_monitor(inbox.path, counts, table(spark, "site_map", SITES), pace=Pace(every="1 second"))
+    try:
+        for uploads in (1, 2):
+            inbox.upload(VENDPARK, {})
+            query.processAllAvailable()
+            assert bag(counts.read(), "row_count") == {(uploads,): 4}
+    finally:
+        query.stop()
+
+
 @pytest.fixture
 def run_hourly(spark, inbox, live):
     def run():
