@@ -1,4 +1,4 @@
-"""Keeping stored tables current load by load, at a cost that follows the load rather than the history."""
+"""Keeping stored tables current load by load, without cleansing or writing the history again."""
 
 from collections.abc import Collection, Mapping
 from decimal import Decimal
@@ -16,7 +16,7 @@ from baytally.operators.feed_audits import LOAD_KEYS, load_summary
 from baytally.operators.legacy_reports import revenue_history
 from baytally.sources.feeds import CURRENT, Feed, Generation
 from baytally.sources.scratch import Scratch
-from baytally.sources.tables import Load, Table, month_partition
+from baytally.sources.tables import UNPARTITIONED, Load, Table, month_partition
 
 # Stored with each payment whose id must be unique, so that a later row with that id can be weighed against it.
 PRECEDENCE = "_precedence"
@@ -46,9 +46,10 @@ def _with_ids(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
 def _weigh_clashes(
     table: Table, raw_feeds: Mapping[Feed, DataFrame], scratch: Scratch
 ) -> tuple[DataFrame | None, list[str]]:
-    """The ids that are both stored and in a load, each with whether it is ``superseded``, and those ones' partitions.
+    """The ids that are both stored and in a load, with whether the stored payment is ``superseded``; None if none.
 
-    Only the ids of the history are shuffled. The few rows that clash are then picked out to be compared in full.
+    Also returns the partitions of the superseded payments. Only the ids of the history are shuffled; the few rows
+    that clash are then picked out to be compared in full.
     """
     unique = {feed.provider: feed for feed in raw_feeds if feed.unique_ids}
     history = [name for name in table.partitions() if _provider_of(name) in unique]
@@ -127,8 +128,8 @@ def refresh_monthly_summary(payments: Table, summary: Table) -> set[str]:
     gives the months that gained, changed or lost a payment since, without reading any of them.
     """
     latest, shown = payments.latest(), summary.latest()
-    if latest is None:
-        raise LookupError(f"nothing has been merged into {payments.path}")
+    if latest is None or UNPARTITIONED in latest.folders:
+        raise LookupError(f"no load has been merged into {payments.path}")
     if shown and _SUMMARISED in shown.loads:
         before, stale = payments.version(shown.loads[_SUMMARISED]).folders, set()
     else:

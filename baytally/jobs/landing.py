@@ -34,7 +34,7 @@ def land(
     """
 
     def delivered(layout: Layout) -> DataFrame:
-        return with_load_time(read_deliveries(layer.spark.read, source_dir, layout), layout, now)
+        return with_load_time(read_deliveries(layer.spark, source_dir, layout), layout, now)
 
     layer.replace_tables({raw_table_name(layout): partial(delivered, layout) for layout in layouts}, run)
 

@@ -7,13 +7,14 @@ subfolder ``parktech``. Quoting follows RFC 4180, and a row is one line, so larg
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from baytally.sources.feeds import Feed, Layout
-from baytally.sources.files import Folder
+from baytally.sources.files import Folder, literally
 
 # With enforceSchema left on, Spark would bind columns by position and accept a header in the wrong order.
 _STRICT_CSV = {
@@ -26,10 +27,6 @@ _STRICT_CSV = {
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
-def _pattern(source_dir: str, layout: Layout) -> str:
-    return f"{source_dir}/{layout.name}{{,.csv,_*.csv}}"
-
-
 def _delivery_name(spark: SparkSession, source_dir: str, layout: Layout, file_uri: Column) -> Column:
     """The bare name of the delivery that a file belongs to."""
     source = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, source_dir).depth()}}}"
@@ -37,24 +34,46 @@ def _delivery_name(spark: SparkSession, source_dir: str, layout: Layout, file_ur
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _entries(spark: SparkSession, source_dir: str, layout: Layout) -> list[str]:
+    """The names in the source folder that belong to a layout: its subfolder and the deliveries beside that."""
+    belongs = re.compile(rf"{re.escape(layout.name)}((_.*)?\.csv)?")
+    return [name for name in Folder(spark, source_dir).names() if belongs.fullmatch(name)]
+
+
+def _paths(spark: SparkSession, source_dir: str, layout: Layout) -> list[str]:
+    entries = _entries(spark, source_dir, layout)
+    if not entries:
+        raise FileNotFoundError(f"{source_dir} has no {layout.name}.csv, {layout.name}_*.csv or folder {layout.name}")
+    return [literally(f"{source_dir}/{name}") for name in entries]
+
+
 def list_deliveries(spark: SparkSession, source_dir: str, layout: Layout) -> list[str]:
-    """The names of a layout's deliveries."""
-    named_for_layout = re.compile(rf"{re.escape(layout.name)}(_.*)?\.csv")
-    beside = filter(named_for_layout.fullmatch, Folder(spark, source_dir).names())
+    """The names of a layout's deliveries. Names that start with a dot or an underscore are uploads in progress."""
+    beside = (name for name in _entries(spark, source_dir, layout) if name != layout.name)
     within = (name for name in Folder(spark, f"{source_dir}/{layout.name}").names() if name[0] not in "._")
     return [*beside, *within]
 
 
-def read_deliveries(reader: DataFrameReader | DataStreamReader, source_dir: str, layout: Layout) -> DataFrame:
-    """A layout's rows as untouched text with their ``_source_file``, through ``spark.read`` or ``spark.readStream``.
-
-    Empty fields are null. Writing the rows out fails on a wrong header or on a row with too few or too many fields.
-    """
-    rows = reader.schema(layout.schema).options(**_STRICT_CSV).csv(_pattern(source_dir, layout))
+def _with_source_file(rows: DataFrame, source_dir: str, layout: Layout) -> DataFrame:
     name = _delivery_name(rows.sparkSession, source_dir, layout, F.col("_metadata.file_path"))
     return rows.withColumn("_source_file", name)
 
 
+def read_deliveries(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+    """A layout's rows as untouched text, with their ``_source_file``. Empty fields are null.
+
+    Writing the rows out fails on a wrong header or on a row with too few or too many fields.
+    """
+    rows = spark.read.schema(layout.schema).options(**_STRICT_CSV).csv(_paths(spark, source_dir, layout))
+    return _with_source_file(rows, source_dir, layout)
+
+
+def stream_deliveries(reader: DataStreamReader, source_dir: str, layout: Layout) -> DataFrame:
+    """As :func:`read_deliveries`, but a stream that also takes in the deliveries that are yet to come."""
+    pattern = f"{literally(source_dir)}/{layout.name}{{,.csv,_*.csv}}"
+    return _with_source_file(reader.schema(layout.schema).options(**_STRICT_CSV).csv(pattern), source_dir, layout)
+
+
 def _inspect_files(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
     """For each file of a feed: its delivery, whether its header is right, and its rows and malformed rows."""
     line = F.col("value")
@@ -64,7 +83,7 @@ def _inspect_files(spark: SparkSession, source_dir: str, feed: Feed) -> DataFram
     # Ids rise within a task, so the least one in a file's first split marks the file's first line.
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     lines = (
-        spark.read.text(_pattern(source_dir, feed), recursiveFileLookup=True)
+        spark.read.text(_paths(spark, source_dir, feed), recursiveFileLookup=True)
         .where(F.trim(line) != "")
         .select("_metadata.file_path", line, unquoted.alias("unquoted"), place.alias("place"))
         .withColumns({"is_header": line.rlike(rf"^{header}\z"), "misshapen": separators != len(feed.columns) - 1})
@@ -84,13 +103,14 @@ def validate_deliveries(spark: SparkSession, source_dir: str, feeds: Iterable[Fe
     A delivery is ``accepted`` if its header has exactly the declared names in order and each row has that
     many fields. One without any content has no header and is rejected.
     """
-    files = None
-    for feed in feeds:
+
+    def findings(feed: Feed) -> DataFrame:
         names = F.lit(list_deliveries(spark, source_dir, feed)).cast("array<string>")
         delivered = spark.range(1, numPartitions=1).select(F.explode(names).alias("source_file"))
         found = _inspect_files(spark, source_dir, feed).unionByName(delivered, allowMissingColumns=True)
-        found = found.withColumn("provider", F.lit(feed.provider))
-        files = found if files is None else files.unionByName(found)
+        return found.withColumn("provider", F.lit(feed.provider))
+
+    files = reduce(DataFrame.unionByName, map(findings, feeds))
     verdicts = files.groupBy("provider", "source_file").agg(
         F.coalesce(F.bool_and("header_ok"), F.lit(False)).alias("header_ok"),
         F.zeroifnull(F.sum("row_count")).alias("row_count"),

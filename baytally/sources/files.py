@@ -1,10 +1,16 @@
 """Folders and small text files on whatever file system Spark itself is configured to reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, reached through Hadoop with the session's own credentials."""
 
@@ -15,6 +21,10 @@ class Folder:
         self._location = self._new_path(self.path)
         self._files = self._location.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """Its path with file system and root, which means the same in any session."""
+        return self._files.makeQualified(self._location).toString()
+
     def depth(self) -> int:
         """How many names its absolute path has."""
         return self._files.makeQualified(self._location).depth()

@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from baytally.sources.files import Folder
+from baytally.sources.files import Folder, literally
 
 UNPARTITIONED = ""
 
 _PARTITION = "part"
+# Spark opens each path in a view separately, so more folders than this are named by one pattern instead.
+_MOST_PATHS_IN_A_VIEW = 8
 
 
 class Load(NamedTuple):
@@ -199,14 +201,8 @@ class Table:
         state = self._view and self.latest()
         if not state:
             return
-        fields = StructType.fromJson(state.schema).fields
-        folders = ",".join(folder.replace(",", r"\,") for folder in _all_folders(state.folders))
-        if folders:
-            columns = ", ".join(f"`{field.name}`" for field in fields)
-            rows = f"SELECT {columns} FROM parquet.`{self.path}/{{{folders}}}`"
-        else:
-            columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in fields)
-            rows = f"SELECT {columns} WHERE false"
+        root = Folder(self.spark, self.path).absolute()
+        rows = _select_from(root, _all_folders(state.folders), StructType.fromJson(state.schema))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 
     def _all_versions(self) -> list[Version]:
@@ -214,12 +210,24 @@ class Table:
         return [self.version(number) for number in range(latest.number + 1)] if latest else []
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(literally(f"{self.path}/{folder}") for folder in folders))
 
 
 def _all_folders(by_partition: dict[str, list[str]]) -> list[str]:
     return [folder for folders in by_partition.values() for folder in folders]
 
 
+def _select_from(root: str, folders: list[str], schema: StructType) -> str:
+    """SQL for the rows in some folders."""
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+        return f"SELECT {nulls} WHERE false"
+    paths = [literally(folder) for folder in folders]
+    if len(paths) > _MOST_PATHS_IN_A_VIEW:
+        paths = ["{" + ",".join(path.replace(",", r"\,") for path in paths) + "}"]
+    columns = ", ".join(f"`{name}`" for name in schema.names)
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{literally(root)}/{path}`" for path in paths)
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

@@ -39,12 +39,12 @@ def test_any_text_lands_exactly_as_it_was_sent(bronze, tmp_path):
 
 def test_rows_carry_the_load_time_and_the_bare_name_of_their_delivery(bronze, tmp_path):
     source = tmp_path / "in box"
-    files = ["notes_march.csv", "notes/a b+c%é.csv", "notes/parts.csv/0.csv", "notes/parts.csv/1.csv", "notes/.partial"]
+    files = ["notes_[3].csv", "notes/a b+c%é.csv", "notes/parts.csv/0.csv", "notes/parts.csv/1.csv", "notes/.partial"]
     for name in [*files, "notebook.csv"]:
         write_csv(source / name, NOTES.columns, [{"first": "x"}])
     land(str(source), bronze, [NOTES], now=datetime(2025, 4, 1, tzinfo=UTC))
     landed = bronze.table("bronze_notes").read()
-    assert bag(landed, "_source_file") == {("notes_march.csv",): 1, ("a b+c%é.csv",): 1, ("parts.csv",): 2}
+    assert bag(landed, "_source_file") == {("notes_[3].csv",): 1, ("a b+c%é.csv",): 1, ("parts.csv",): 2}
     assert bag(landed, "_ingested_at") == {(datetime(2025, 4, 1),): 4}
 
 
@@ -71,6 +71,13 @@ def test_a_bad_file_stops_the_load_and_its_table_stays_as_it_was(bronze, tmp_pat
     assert values == {"other": "new", "notes": "old", "last": "old"}
 
 
+def test_a_missing_source_is_an_error_but_an_empty_folder_is_an_empty_table(bronze, tmp_path):
+    (tmp_path / "in" / "notes").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="other"):
+        land(str(tmp_path / "in"), bronze, [NOTES, OTHER])
+    assert (bronze.table("bronze_notes").read().count(), bronze.table("bronze_other").latest()) == (0, None)
+
+
 def test_validation_judges_every_delivery_even_when_files_are_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     folder, columns = tmp_path / "parktech", PARKTECH.columns

@@ -9,7 +9,7 @@ from baytally.plans.payments import unified_payments
 from baytally.sources.feeds import CURRENT, PARKTECH, VENDPARK
 from baytally.sources.inputs import Inputs
 from baytally.sources.tables import Load, Table
-from tests.support import BANDS, SITES, at, bag, in_id_order, raw, table
+from tests.support import BANDS, SITES, at, bag, in_id_order, payments, raw, table
 
 
 def paid(identifier, day):
@@ -85,6 +85,12 @@ def test_only_the_months_that_changed_are_refreshed_and_an_emptied_one_disappear
     assert summary.read(partitions=["2025-06"]).inputFiles() == june
 
 
+def test_a_table_that_is_not_kept_by_month_cannot_be_refreshed_from(spark, tmp_path, stored):
+    stored.replace(payments(spark, [{}]))
+    with pytest.raises(LookupError, match="merged"):
+        incremental.refresh_monthly_summary(stored, Table(spark, str(tmp_path / "summary")))
+
+
 def test_an_upload_is_audited_once(spark, stored):
     first = [{"received_at": at("2025-03-03 10:58")}, {"received_at": at("2025-03-03 10:58"), "transaction_time": "?"}]
     second = [{"received_at": at("2025-03-03 10:58:01")}]

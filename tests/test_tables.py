@@ -22,7 +22,7 @@ def parity():
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"))
+    return Table(spark, str(tmp_path / "table [1]"))
 
 
 def test_replacing_changes_rows_and_schema_and_keeps_earlier_versions(spark, stored):
@@ -90,6 +90,9 @@ def test_a_published_layer_is_a_database_that_follows_every_write(spark, tmp_pat
     assert ids(spark.sql("SELECT * FROM published.numbers")) == [0, 1]
     layer.table("numbers").append(spark.range(5, 7), parity())
     assert ids(spark.table("published.numbers")) == [0, 1, 5, 6]
+    for start in range(7, 15, 2):
+        layer.table("numbers").append(spark.range(start, start + 2), parity())
+    assert ids(spark.table("published.numbers")) == [0, 1, *range(5, 15)]
     layer.table("numbers").replace(spark.range(0), parity())
     assert ids(spark.table("published.numbers")) == []
 
