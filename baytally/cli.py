@@ -31,6 +31,7 @@ _OPTIONS = {
     "--layers": {"nargs": 3, "metavar": ("RAW", "CLEANSED", "REPORTS"), "default": medallion.LayerNames()},
     "--layer": {"default": "live", "help": "the layer of the tables that are kept current (default: %(default)s)"},
     "--vat-rate": {"type": Decimal, "default": STANDARD_VAT_RATE, "help": "as a fraction (default: %(default)s)"},
+    "--by-month": {"action": "store_true", "help": "store the cleansed payments month by month"},
     "--run-id": {"help": "give the same id again to finish a run that stopped"},
     "--through": {"choices": [stage.name.lower() for stage in medallion.Stage], "default": "reporting"},
     "--publish": {"action": "store_true", "help": "also register the tables in Spark's catalog"},
@@ -58,6 +59,7 @@ def _run(options: Namespace) -> int:
         generation=LEGACY if options.legacy else CURRENT,
         layer_names=medallion.LayerNames(*options.layers),
         vat_rate=options.vat_rate,
+        by_month=options.by_month,
         run_id=options.run_id,
         through=medallion.Stage[options.through.upper()],
         publish=options.publish,
@@ -121,7 +123,10 @@ def _history(options: Namespace) -> int:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int], str]] = {
-    "run": (_run, "--source --warehouse --tariffs --legacy --layers --vat-rate --run-id --through --publish"),
+    "run": (
+        _run,
+        "--source --warehouse --tariffs --legacy --layers --vat-rate --by-month --run-id --through --publish",
+    ),
     "validate": (_validate, "--source --legacy"),
     "stream": (_stream, "job --source --warehouse --data --layer --vat-rate --every --max-files --publish"),
     "refresh": (_refresh, "--warehouse --layer --publish"),

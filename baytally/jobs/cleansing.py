@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.functions.times import clock_time
+from baytally.functions.payment import business_date
+from baytally.functions.times import clock_time, month_label
 from baytally.operators import quality
 from baytally.operators.conform import cleanse, enrich
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
-from baytally.sources.tables import Load
+from baytally.sources.tables import Load, month_partition
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ def build_silver(
     *,
     generation: Generation = CURRENT,
     vat_rate: Decimal = STANDARD_VAT_RATE,
+    by_month: bool = False,
     run: Load | None = None,
     now: datetime | None = None,
 ) -> dict[str, int]:
@@ -57,6 +59,10 @@ def build_silver(
 
     The checks and the row counts by provider and acquirer are logged and kept beside the payments, in
     ``audit_quality_checks`` and ``audit_coverage``. A failed check removes nothing and stops nothing.
+
+    Args:
+        by_month: Keeps each month's payments in files of their own. That costs a shuffle now, and saves
+            whoever reads single months later from scanning the others.
     """
 
     def cleansed(feed: Feed) -> DataFrame:
@@ -64,7 +70,7 @@ def build_silver(
         return payments.select(*generation.payment_columns, clock_time(now).alias(CLOCK_COLUMN))
 
     by_provider = {provider_table_name(feed): partial(cleansed, feed) for feed in generation.feeds}
-    layer.replace_tables(by_provider, run)
+    layer.replace_tables(by_provider, run, month_partition(month_label(business_date())) if by_month else None)
     layer.replace_with_union(UNIFIED, by_provider, run)
     layer.replace_tables(_audits(layer.table(UNIFIED).read(), generation, vat_rate), run)
 

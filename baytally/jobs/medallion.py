@@ -41,6 +41,7 @@ def run(
     generation: Generation = CURRENT,
     layer_names: LayerNames = LayerNames(),
     vat_rate: Decimal = STANDARD_VAT_RATE,
+    by_month: bool = False,
     run_id: str | None = None,
     through: Stage = Stage.REPORTING,
     publish: bool = False,
@@ -51,6 +52,7 @@ def run(
 
     Args:
         tariff_bands: Needed by the current generation, to find the minutes that were prepaid.
+        by_month: Whether the cleansed payments are stored month by month.
         run_id: Starting again with the id of a stopped or failed run finishes it: tables that it has
             written are kept. With a new id, or none, everything is rebuilt.
         through: The last stage to run.
@@ -65,7 +67,16 @@ def run(
     if through >= Stage.CLEANSING:
         raw_feeds = {feed: bronze.table(raw_table_name(feed)).read() for feed in generation.feeds}
         site_map = bronze.table(raw_table_name(generation.site_map)).read()
-        build_silver(raw_feeds, site_map, tariff_bands, silver, generation=generation, vat_rate=vat_rate, run=this_run)
+        build_silver(
+            raw_feeds,
+            site_map,
+            tariff_bands,
+            silver,
+            generation=generation,
+            vat_rate=vat_rate,
+            by_month=by_month,
+            run=this_run,
+        )
         written[silver] = payment_table_names(generation)
 
     if through >= Stage.REPORTING:

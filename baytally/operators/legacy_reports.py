@@ -26,44 +26,33 @@ def _takings(revenue: str = "total_revenue") -> list[Column]:
 
 def revenue_by_site(payments: DataFrame) -> DataFrame:
     """What each site earned on each day, and how it was used."""
-    return (
-        payments.groupBy(_entry_date().alias("transaction_date"), *_SITE_AND_PROVIDER)
-        .agg(
-            *_takings(),
-            mean("duration_minutes", 1).alias("avg_duration_minutes"),
-            *parts.kinds_of_payment("charge_amount"),
-            parts.payments_per_space(),
-        )
-        .orderBy("transaction_date", "canonical_site_id", "provider")
+    return payments.groupBy(_entry_date().alias("transaction_date"), *_SITE_AND_PROVIDER).agg(
+        *_takings(),
+        mean("duration_minutes", 1).alias("avg_duration_minutes"),
+        *parts.kinds_of_payment("charge_amount"),
+        parts.payments_per_space(),
     )
 
 
 def revenue_by_acquirer(payments: DataFrame) -> DataFrame:
     """What went through each processor and acquirer on each day."""
-    return (
-        payments.groupBy(_entry_date().alias("transaction_date"), "psp", "acquirer")
-        .agg(*_takings(), F.count_distinct("canonical_site_id").alias("sites_count"))
-        .orderBy("transaction_date", "psp", "acquirer")
+    return payments.groupBy(_entry_date().alias("transaction_date"), "psp", "acquirer").agg(
+        *_takings(), F.count_distinct("canonical_site_id").alias("sites_count")
     )
 
 
 def payment_breakdown(payments: DataFrame) -> DataFrame:
     """How customers pay at each site."""
     methods = payments.groupBy("canonical_site_id", "site_name", "provider", "payment_method").agg(*_takings())
-    order = ("canonical_site_id", "transaction_count", "provider", "payment_method")
-    return parts.with_share_of_site(methods).orderBy(*order)
+    return parts.with_share_of_site(methods)
 
 
 def discount_analysis(payments: DataFrame) -> DataFrame:
     """Revenue and length of stay under each discount scheme."""
-    return (
-        payments.groupBy(discount_label(F.col("discount_code")).alias("discount_label"), "product_id")
-        .agg(
-            *_takings("revenue_collected"),
-            mean("duration_minutes", 1).alias("avg_duration_minutes"),
-            F.count_distinct("canonical_site_id").alias("sites_used_at"),
-        )
-        .orderBy(F.desc("transaction_count"), "discount_label", "product_id")
+    return payments.groupBy(discount_label(F.col("discount_code")).alias("discount_label"), "product_id").agg(
+        *_takings("revenue_collected"),
+        mean("duration_minutes", 1).alias("avg_duration_minutes"),
+        F.count_distinct("canonical_site_id").alias("sites_used_at"),
     )
 
 

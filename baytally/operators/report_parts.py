@@ -127,7 +127,7 @@ def monthly_scorecard(
             *(F.max(name).alias(name) for name in profile),
         )
     )
-    return months.select(*months.columns[1:], "month_label").orderBy("month_label", "canonical_site_id", "provider")
+    return months.select(*months.columns[1:], "month_label")
 
 
 def top_of_each_month(scorecard: DataFrame, measure: str, places: int) -> DataFrame:

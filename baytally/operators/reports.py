@@ -1,7 +1,8 @@
 """The six business reports over unified payments.
 
 Payments without a site, a date or a method form groups of their own and are never left out, so all six
-reports add up to the same number of transactions and the same money.
+reports add up to the same number of transactions and the same money. Rows are in no order: a sort
+is only worth its cost where they are shown.
 """
 
 from pyspark.sql import DataFrame
@@ -26,44 +27,36 @@ INPUT_COLUMNS = (
 
 def revenue_by_site(payments: DataFrame) -> DataFrame:
     """What each site earned on each day, and how it was used."""
-    return (
-        payments.groupBy(business_date().alias("transaction_date"), *_SITE_AND_PROVIDER)
-        .agg(
-            parts.transaction_count(),
-            *parts.totals(
-                total_gross_charge="gross_charge",
-                total_discounts="discount_amount",
-                total_discounted_gross="discounted_gross",
-                total_vat="vat_amount",
-                total_net_paid="net_amount_paid",
-                total_amount_paid="amount_paid",
-            ),
-            mean("gross_charge", 2).alias("avg_gross_charge"),
-            mean(stay_minutes(), 1).alias("avg_duration_minutes"),
-            *parts.kinds_of_payment("amount_paid"),
-            F.count_distinct("vrm").alias("unique_vrms"),
-            parts.payments_per_space(),
-        )
-        .orderBy("transaction_date", "canonical_site_id", "provider")
+    return payments.groupBy(business_date().alias("transaction_date"), *_SITE_AND_PROVIDER).agg(
+        parts.transaction_count(),
+        *parts.totals(
+            total_gross_charge="gross_charge",
+            total_discounts="discount_amount",
+            total_discounted_gross="discounted_gross",
+            total_vat="vat_amount",
+            total_net_paid="net_amount_paid",
+            total_amount_paid="amount_paid",
+        ),
+        mean("gross_charge", 2).alias("avg_gross_charge"),
+        mean(stay_minutes(), 1).alias("avg_duration_minutes"),
+        *parts.kinds_of_payment("amount_paid"),
+        F.count_distinct("vrm").alias("unique_vrms"),
+        parts.payments_per_space(),
     )
 
 
 def revenue_by_acquirer(payments: DataFrame) -> DataFrame:
     """What went through each processor and acquirer on each day. Cash is the group ``N/A``."""
-    return (
-        payments.groupBy(business_date().alias("transaction_date"), "psp", "acquirer")
-        .agg(
-            parts.transaction_count(),
-            *parts.totals(
-                total_gross_charge="gross_charge",
-                total_vat="vat_amount",
-                total_net_paid="net_amount_paid",
-                total_amount_paid="amount_paid",
-            ),
-            mean("amount_paid", 2).alias("avg_amount_paid"),
-            F.count_distinct("canonical_site_id").alias("sites_count"),
-        )
-        .orderBy("transaction_date", "acquirer", "psp")
+    return payments.groupBy(business_date().alias("transaction_date"), "psp", "acquirer").agg(
+        parts.transaction_count(),
+        *parts.totals(
+            total_gross_charge="gross_charge",
+            total_vat="vat_amount",
+            total_net_paid="net_amount_paid",
+            total_amount_paid="amount_paid",
+        ),
+        mean("amount_paid", 2).alias("avg_amount_paid"),
+        F.count_distinct("canonical_site_id").alias("sites_count"),
     )
 
 
@@ -74,50 +67,41 @@ def payment_method_breakdown(payments: DataFrame) -> DataFrame:
         *parts.totals(total_amount_paid="amount_paid", total_net_paid="net_amount_paid"),
         mean("amount_paid", 2).alias("avg_amount_paid"),
     )
-    order = ("canonical_site_id", "transaction_count", "provider", "payment_method")
-    return parts.with_share_of_site(methods).orderBy(*order)
+    return parts.with_share_of_site(methods)
 
 
 def discount_analysis(payments: DataFrame) -> DataFrame:
     """What each discount scheme gives away, and what is still collected under it."""
-    return (
-        payments.groupBy(discount_label(F.col("discount_code")).alias("discount_label"), "product_id")
-        .agg(
-            parts.transaction_count(),
-            *parts.totals(
-                gross_value_before_discount="gross_charge",
-                total_discount_gross="discount_amount",
-                total_discounted_gross="discounted_gross",
-                vat_collected="vat_amount",
-                net_revenue_collected="net_amount_paid",
-                gross_revenue_collected="amount_paid",
-            ),
-            mean("amount_paid", 2).alias("avg_amount_paid"),
-            F.count_distinct("canonical_site_id").alias("sites_used_at"),
-            percent(total("discount_amount"), total("gross_charge")).alias("discount_pct_of_gross"),
-        )
-        .orderBy(F.desc("transaction_count"), "discount_label", "product_id")
+    return payments.groupBy(discount_label(F.col("discount_code")).alias("discount_label"), "product_id").agg(
+        parts.transaction_count(),
+        *parts.totals(
+            gross_value_before_discount="gross_charge",
+            total_discount_gross="discount_amount",
+            total_discounted_gross="discounted_gross",
+            vat_collected="vat_amount",
+            net_revenue_collected="net_amount_paid",
+            gross_revenue_collected="amount_paid",
+        ),
+        mean("amount_paid", 2).alias("avg_amount_paid"),
+        F.count_distinct("canonical_site_id").alias("sites_used_at"),
+        percent(total("discount_amount"), total("gross_charge")).alias("discount_pct_of_gross"),
     )
 
 
 def financial_summary(payments: DataFrame) -> DataFrame:
     """Gross, net and VAT for each provider and processor. The effective rate shows whether the bases agree."""
-    return (
-        payments.groupBy("provider", "psp")
-        .agg(
-            parts.transaction_count(),
-            *parts.totals(
-                total_gross_charge="gross_charge",
-                total_net_charge="net_charge",
-                total_discount_gross="discount_amount",
-                total_discounted_gross="discounted_gross",
-                total_vat_collected="vat_amount",
-                total_net_paid="net_amount_paid",
-                total_gross_paid="amount_paid",
-            ),
-            percent(total("vat_amount"), total("net_amount_paid"), 2).alias("effective_vat_rate_pct"),
-        )
-        .orderBy("provider", "psp")
+    return payments.groupBy("provider", "psp").agg(
+        parts.transaction_count(),
+        *parts.totals(
+            total_gross_charge="gross_charge",
+            total_net_charge="net_charge",
+            total_discount_gross="discount_amount",
+            total_discounted_gross="discounted_gross",
+            total_vat_collected="vat_amount",
+            total_net_paid="net_amount_paid",
+            total_gross_paid="amount_paid",
+        ),
+        percent(total("vat_amount"), total("net_amount_paid"), 2).alias("effective_vat_rate_pct"),
     )
 
 

@@ -204,4 +204,4 @@ def not_settled_in_time(expected: DataFrame, sold: DataFrame, term_days: int = S
         & (period(due) == F.col("_period"))
         & F.datediff(due, settled_on).between(0, term_days)
     )
-    return expected.join(cover, settles, "left_anti").distinct()
+    return expected.distinct().join(cover, settles, "left_anti")

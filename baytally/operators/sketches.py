@@ -1,11 +1,11 @@
-"""Estimates from sketches of a fixed size, for questions whose exact answer would shuffle every plate or stay."""
+"""Estimates from sketches of a fixed size, for questions whose exact answer would shuffle every plate."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baytally.functions.payment import business_date, stay_minutes
+from baytally.functions.payment import business_date
 from baytally.functions.times import month_label
 from baytally.operators.rows import aggregate_at_grains
 from baytally.operators.vehicles import with_plate
@@ -13,8 +13,6 @@ from baytally.operators.vehicles import with_plate
 _SITE = "canonical_site_id"
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 _REGISTER_BITS = 14
-# Quantiles are off by at most one in this many ranks.
-_RANK_ACCURACY = 2_000
 # A frequent-items sketch with n counters is off by at most this much, divided by n, of all rows.
 _COUNTER_ERROR = 3.5
 # The tasks' sketches are merged in this many groups first, so that no one task has to merge them all.
@@ -42,22 +40,6 @@ def unique_vehicles(payments: DataFrame) -> DataFrame:
     )
 
 
-def stay_percentiles(payments: DataFrame) -> DataFrame:
-    """The median and the long tail of the length of stay at each site. Each figure is a length that occurs there."""
-    percentiles = (50, 90, 99)
-    estimates = F.percentile_approx("minutes", [percentile / 100 for percentile in percentiles], _RANK_ACCURACY)
-    return (
-        payments.select(_SITE, stay_minutes().alias("minutes"))
-        .where(F.col("minutes") > 0)
-        .groupBy(_SITE)
-        .agg(
-            F.count("*").alias("stays"),
-            *(estimates[index].alias(f"p{percentile}_minutes") for index, percentile in enumerate(percentiles)),
-            F.max("minutes").alias("max_minutes"),
-        )
-    )
-
-
 def frequent_plates(reads: DataFrame, share: float = 0.001) -> DataFrame:
     """The plates on at least that share of all camera reads, which no single vehicle could be.
 

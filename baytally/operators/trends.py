@@ -1,5 +1,6 @@
-"""Demand and revenue over time. Payments are aggregated first; windows run over days and months."""
+"""Demand and revenue over time. Payments are aggregated first; windows run over the aggregates."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,6 +56,27 @@ def demand_by_weekday_hour(payments: DataFrame) -> DataFrame:
     return hours.withColumn("pct_of_site_arrivals", percent(F.col("arrivals"), at_site, 2))
 
 
+def stay_percentiles(payments: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """The median and the long tail of the length of stay at each site. Each figure is a length that occurs there.
+
+    Lengths are whole minutes, so a count of the stays of each length is about as small as a quantile sketch.
+    It is also exact, and its merging spreads over all tasks instead of one for each site.
+    """
+    site, minutes = Window.partitionBy(_SITE), F.col("minutes")
+    lengths = payments.groupBy(_SITE, stay_minutes().alias("minutes")).count().where(minutes > 0)
+    ranked = lengths.withColumns(
+        {"reached": F.sum("count").over(site.orderBy(minutes)), "stays": F.sum("count").over(site)}
+    )
+
+    def first_length_to_reach(percentile: int) -> Column:
+        return F.min(F.when(100 * F.col("reached") >= percentile * F.col("stays"), minutes))
+
+    return ranked.groupBy(_SITE, "stays").agg(
+        *(first_length_to_reach(percentile).alias(f"p{percentile}_minutes") for percentile in percentiles),
+        F.max(minutes).alias("max_minutes"),
+    )
+
+
 def rolling_revenue(payments: DataFrame) -> DataFrame:
     """Daily revenue on each site's full calendar, with the trailing week, the month so far and the week's change."""
     days = full_calendar(site_days(payments, total_or_zero("amount_paid").alias("revenue")), "revenue")

@@ -1,6 +1,7 @@
 """The older feed layouts: their cleansing and reporting jobs, their reports, and their audits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from baytally.jobs.cleansing import CLOCK_COLUMN, UNIFIED, build_silver
 from baytally.jobs.incremental import backfill_history
@@ -34,27 +35,32 @@ def legacy_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_revenue_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily revenue and use, dated by entry."""
-    return legacy_reports.revenue_by_site(_payments(spark, data_dir))
+    report = legacy_reports.revenue_by_site(_payments(spark, data_dir))
+    return report.orderBy("transaction_date", "canonical_site_id", "provider")
 
 
 def legacy_revenue_by_acquirer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume through each processor and acquirer."""
-    return legacy_reports.revenue_by_acquirer(_payments(spark, data_dir))
+    report = legacy_reports.revenue_by_acquirer(_payments(spark, data_dir))
+    return report.orderBy("transaction_date", "psp", "acquirer")
 
 
 def legacy_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of payment methods at each site."""
-    return legacy_reports.payment_breakdown(_payments(spark, data_dir))
+    report = legacy_reports.payment_breakdown(_payments(spark, data_dir))
+    return report.orderBy("canonical_site_id", "transaction_count", "provider", "payment_method")
 
 
 def legacy_discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and length of stay under each discount scheme."""
-    return legacy_reports.discount_analysis(_payments(spark, data_dir))
+    report = legacy_reports.discount_analysis(_payments(spark, data_dir))
+    return report.orderBy(F.desc("transaction_count"), "discount_label", "product_id")
 
 
 def legacy_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly scorecard."""
-    return legacy_reports.monthly_summary(_payments(spark, data_dir))
+    report = legacy_reports.monthly_summary(_payments(spark, data_dir))
+    return report.orderBy("month_label", "canonical_site_id", "provider")
 
 
 def legacy_top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from baytally.jobs.cleansing import UNIFIED
 from baytally.jobs.incremental import refresh_monthly_summary
@@ -21,37 +22,44 @@ LAST_CLOSE = date(2026, 3, 1)
 
 def gold_revenue_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each car park earned each day, and how it was used."""
-    return reports.revenue_by_site(unified_payments(Inputs(spark, data_dir)))
+    report = reports.revenue_by_site(unified_payments(Inputs(spark, data_dir)))
+    return report.orderBy("transaction_date", "canonical_site_id", "provider")
 
 
 def gold_revenue_by_acquirer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume through each processor and acquirer."""
-    return reports.revenue_by_acquirer(site_payments(Inputs(spark, data_dir)))
+    report = reports.revenue_by_acquirer(site_payments(Inputs(spark, data_dir)))
+    return report.orderBy("transaction_date", "acquirer", "psp")
 
 
 def gold_payment_method_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue by method at each site, with each method's share."""
-    return reports.payment_method_breakdown(site_payments(Inputs(spark, data_dir)))
+    report = reports.payment_method_breakdown(site_payments(Inputs(spark, data_dir)))
+    return report.orderBy("canonical_site_id", "transaction_count", "provider", "payment_method")
 
 
 def gold_discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount scheme costs."""
-    return reports.discount_analysis(site_payments(Inputs(spark, data_dir)))
+    report = reports.discount_analysis(site_payments(Inputs(spark, data_dir)))
+    return report.orderBy(F.desc("transaction_count"), "discount_label", "product_id")
 
 
 def gold_financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, net, VAT and discounts by provider and processor, with the effective VAT rate."""
-    return reports.financial_summary(feed_payments(Inputs(spark, data_dir)))
+    report = reports.financial_summary(feed_payments(Inputs(spark, data_dir)))
+    return report.orderBy("provider", "psp")
 
 
 def gold_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly scorecard."""
-    return reports.monthly_summary(unified_payments(Inputs(spark, data_dir)))
+    report = reports.monthly_summary(unified_payments(Inputs(spark, data_dir)))
+    return report.orderBy("month_label", "canonical_site_id", "provider")
 
 
 def whole_period_summary(spark: SparkSession, data_dir: str, label: str = "all") -> DataFrame:
     """Each site's scorecard over everything that is loaded, as one period."""
-    return reports.monthly_summary(unified_payments(Inputs(spark, data_dir)), label)
+    report = reports.monthly_summary(unified_payments(Inputs(spark, data_dir)), label)
+    return report.orderBy("canonical_site_id", "provider")
 
 
 def top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baytally.operators import occupancy, sketches, trends
+from baytally.operators import occupancy, trends
 from baytally.plans.payments import site_payments, unified_payments
 from baytally.sources.inputs import Inputs
 
@@ -38,5 +38,5 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and long tail of the length of stay at each site, for setting tariff bands."""
-    return sketches.stay_percentiles(unified_payments(Inputs(spark, data_dir)))
+    """The median and the long tail of the length of stay at each site, for setting tariff bands."""
+    return trends.stay_percentiles(unified_payments(Inputs(spark, data_dir)))

@@ -104,6 +104,7 @@ class Generation:
         return replace(self, feeds=(*self.feeds, feed))
 
 
+# The three providers. Their columns are the headers of their CSV files, in order.
 PARKTECH = Feed(
     name="parktech",
     provider="PARKTECH",

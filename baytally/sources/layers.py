@@ -5,14 +5,14 @@ import posixpath
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from baytally.session import side_by_side
 from baytally.sources.files import Folder
 from baytally.sources.scratch import Scratch
-from baytally.sources.tables import UNPARTITIONED, Draft, Load, Table
+from baytally.sources.tables import Draft, Load, Table
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,12 @@ class Layer:
         """The layer's table of that name, whether or not it has been written yet."""
         return Table(self.spark, f"{self.path}/{name}", f"`{self.name}`.`{name}`" if self._publish else None)
 
-    def replace_tables(self, contents: Mapping[str, Callable[[], DataFrame]], run: Load | None = None) -> None:
+    def replace_tables(
+        self,
+        contents: Mapping[str, Callable[[], DataFrame]],
+        run: Load | None = None,
+        partition_by: Column | None = None,
+    ) -> None:
         """Replace several tables with the rows that their functions return, unless this ``run`` has done so before.
 
         All are written at the same time and counted back from their files, then made current in order. The
@@ -52,7 +57,7 @@ class Layer:
         """
 
         def write(name: str) -> Draft:
-            return self.table(name).draft(contents[name]())
+            return self.table(name).draft(contents[name](), partition_by)
 
         self._replace({name: partial(write, name) for name in contents}, run)
 
@@ -62,8 +67,11 @@ class Layer:
         schemas = [StructType.fromJson(state.schema) for state in states.values()]
         if len({schema.simpleString() for schema in schemas}) != 1:
             raise ValueError(f"{', '.join(states)} do not have the same columns")
-        folders = [f"../{part}/{folder}" for part, state in states.items() for folder in state.folders[UNPARTITIONED]]
-        union = Draft(schemas[0], {UNPARTITIONED: folders}, sum(state.rows_written for state in states.values()))
+        folders: dict[str, list[str]] = {}
+        for part, state in states.items():
+            for partition, owned in state.folders.items():
+                folders.setdefault(partition, []).extend(f"../{part}/{folder}" for folder in owned)
+        union = Draft(schemas[0], folders, sum(state.rows_written for state in states.values()))
         self._replace({name: lambda: union}, run)
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:

@@ -13,7 +13,7 @@ from baytally.jobs.medallion import Stage
 from baytally.operators import feed_audits
 from baytally.sources.feeds import CURRENT, LEGACY, Feed
 from baytally.sources.layers import Layer, VerificationError
-from tests.support import BANDS, SITES, bag, payments, raw, table, upload, write_csv
+from tests.support import BANDS, SITES, at, bag, payments, raw, table, upload, write_csv
 
 
 def deliver(folder, generation=CURRENT, sites=SITES):
@@ -90,6 +90,15 @@ def test_failed_checks_are_reported_and_remove_nothing(spark, tmp_path, caplog):
     assert (silver.table(UNIFIED).read().count(), silver.table(QUALITY_CHECKS).read().count()) == (3, 9)
 
 
+def test_payments_stored_by_month_can_be_read_one_month_at_a_time(spark, tmp_path):
+    silver = Layer(spark, str(tmp_path), "silver")
+    rows = [{}, {"transaction_id": "T2", "transaction_time": at("2025-04-30 23:59")}]
+    raw_feeds = {feed: raw(spark, feed, rows) for feed in CURRENT.feeds}
+    build_silver(raw_feeds, table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS), silver, by_month=True)
+    april = silver.table(UNIFIED).read(partitions=["2025-04"])
+    assert (bag(april, "transaction_id"), len(april.inputFiles())) == ({("T2",): 3}, 3)
+
+
 def test_reports_that_disagree_fail_the_job(spark, tmp_path, monkeypatch):
     sound = reporting.REPORTS[CURRENT.name][0]
     lossy = sound._replace(table_name="lossy", build=lambda rows: sound.build(rows.where("provider = 'PARKTECH'")))
