@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from baytally.functions.text import CASH
 from baytally.functions.times import plus_minutes, utc_date
 
+SITE = "canonical_site_id"
 BARRIERLESS = "barrierless"
 SITE_TYPES = ("barrier_anpr", "barrier_ticket", BARRIERLESS)
 LATE_AFTER_HOURS = 48

@@ -10,10 +10,11 @@ from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.payment import business_date
 from baytally.functions.times import month_label
 from baytally.operators import reports
-from baytally.operators.conform import conform, enrich, read_field, union_all
+from baytally.operators.conform import conform, enrich, read_field
 from baytally.operators.duplicates import deduplicate, precedence
 from baytally.operators.feed_audits import LOAD_KEYS, load_summary
 from baytally.operators.legacy_reports import revenue_history
+from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, Feed, Generation
 from baytally.sources.scratch import Scratch
 from baytally.sources.tables import UNPARTITIONED, Load, Table, month_partition

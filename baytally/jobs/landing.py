@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baytally.functions.times import clock_time
-from baytally.operators.conform import union_all
+from baytally.operators.rows import union_all
 from baytally.sources.deliveries import read_deliveries
 from baytally.sources.feeds import Layout
 from baytally.sources.layers import Layer

@@ -10,7 +10,7 @@ from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.cleansing import UNIFIED, build_silver, payment_table_names
 from baytally.jobs.landing import land, raw_table_name
 from baytally.jobs.reporting import build_gold, report_table_names
-from baytally.operators.conform import union_all
+from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, Generation
 from baytally.sources.layers import Layer
 from baytally.sources.tables import Load

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import count_total, total_or_zero
 from baytally.operators import legacy_reports, reports
-from baytally.operators.conform import union_all
+from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, LEGACY, Generation
 from baytally.sources.layers import Layer, VerificationError
 from baytally.sources.tables import Load

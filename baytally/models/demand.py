@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from baytally.functions.payment import SITE
 from baytally.operators.trends import full_calendar, site_days
 
-_SITE = "canonical_site_id"
 _DAYS_IN_YEAR = 365.25
 # How many days before or after the same time of year still say much about a site's level.
 _SEASON_WIDTH_DAYS = 45
@@ -33,7 +33,7 @@ def forecast_demand(payments: DataFrame, first_day: date, days: int) -> DataFram
     end = first_day + timedelta(days=days)
     day, count = F.col("transaction_date"), F.col("payments")
     daily = site_days(payments, F.count("*").alias("payments")).where(day < F.lit(end))
-    site, weekday = Window.partitionBy(_SITE), Window.partitionBy(_SITE, F.weekday(day))
+    site, weekday = Window.partitionBy(SITE), Window.partitionBy(SITE, F.weekday(day))
 
     def learned(value: Column, over: WindowSpec) -> Column:
         return F.sum(F.when(day < F.lit(first_day), value)).over(over)
@@ -49,7 +49,7 @@ def forecast_demand(payments: DataFrame, first_day: date, days: int) -> DataFram
         .withColumn("level", learned(weight * count, site) / learned(weight * factor, site))
         .where((day >= F.lit(first_day)) & baseline.isNotNull())
         .select(
-            _SITE,
+            SITE,
             day.alias("forecast_date"),
             count.alias("actual_payments"),
             baseline,

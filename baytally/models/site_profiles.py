@@ -6,10 +6,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from baytally.functions.payment import arrival_time
+from baytally.functions.payment import SITE, arrival_time
 from baytally.functions.times import utc_date, utc_hour
 
-_SITE = "canonical_site_id"
 _HOURS, _WEEKDAYS = 24, 7
 # Centres that move less than this have only been added up in another order.
 _SETTLED = 1e-12
@@ -22,14 +21,14 @@ def arrival_patterns(payments: DataFrame) -> DataFrame:
     """Each site's ``arrivals`` and its ``pattern``: their shares in the 24 UTC hours, then on the 7 weekdays."""
     arrived = F.col("arrived")
     slots = (
-        payments.select(_SITE, arrival_time().alias("arrived"))
+        payments.select(SITE, arrival_time().alias("arrived"))
         .dropna()
-        .groupBy(_SITE, utc_hour(arrived).alias("hour"), F.weekday(utc_date(arrived)).alias("weekday"))
+        .groupBy(SITE, utc_hour(arrived).alias("hour"), F.weekday(utc_date(arrived)).alias("weekday"))
         .agg(F.count("*").alias("n"))
     )
     cells = [*(f"hour = {hour}" for hour in range(_HOURS)), *(f"weekday = {day}" for day in range(_WEEKDAYS))]
     shares = ", ".join(f"sum(if({cell}, n, 0)) / sum(n)" for cell in cells)
-    return slots.groupBy(_SITE).agg(F.sum("n").alias("arrivals"), F.expr(f"array({shares})").alias("pattern"))
+    return slots.groupBy(SITE).agg(F.sum("n").alias("arrivals"), F.expr(f"array({shares})").alias("pattern"))
 
 
 def _with_nearest(patterns: DataFrame, centres: list[Pattern]) -> DataFrame:
@@ -75,5 +74,5 @@ def usage_profiles(patterns: DataFrame, profiles: int = 5) -> DataFrame:
             break
     else:
         raise RuntimeError(f"the profiles did not settle in {_MAX_STEPS} steps")
-    profile_id = F.min(_SITE).over(Window.partitionBy("profile"))
-    return _with_nearest(patterns, centres).select(_SITE, "arrivals", profile_id.alias("profile_id"), "distance")
+    profile_id = F.min(SITE).over(Window.partitionBy("profile"))
+    return _with_nearest(patterns, centres).select(SITE, "arrivals", profile_id.alias("profile_id"), "distance")

@@ -5,19 +5,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baytally.functions.payment import SITE
 from baytally.functions.times import midnight, utc_hour
 from baytally.operators.rows import aggregate_at_grains
 from baytally.operators.tariffs import DEFAULT_PREPAID_MINUTES
 
 INPUT_COLUMNS = ("provider", "transaction_id", "canonical_site_id", "entry_timestamp", "duration_minutes")
 
-_SITE = "canonical_site_id"
 # With this many stays of its own, a group's median counts as much as that of the wider group.
 _PRIOR_STAYS = 5
 
 
 def _entries(payments: DataFrame) -> DataFrame:
-    return payments.dropna(subset=[_SITE, "entry_timestamp"]).withColumn("hour", utc_hour(F.col("entry_timestamp")))
+    return payments.dropna(subset=[SITE, "entry_timestamp"]).withColumn("hour", utc_hour(F.col("entry_timestamp")))
 
 
 def fit(payments: DataFrame, until: date) -> DataFrame:
@@ -28,8 +28,8 @@ def fit(payments: DataFrame, until: date) -> DataFrame:
     """
     measured = _entries(payments).where((F.col("entry_timestamp") < midnight(until)) & (F.col("duration_minutes") > 0))
     return aggregate_at_grains(
-        measured.groupBy(_SITE, "hour", "duration_minutes").count(),
-        {"site_hour": (_SITE, "hour"), "site": (_SITE,), "all": ()},
+        measured.groupBy(SITE, "hour", "duration_minutes").count(),
+        {"site_hour": (SITE, "hour"), "site": (SITE,), "all": ()},
         "grain",
         F.sum("count").alias("stays"),
         F.percentile("duration_minutes", 0.5, F.col("count")).alias("median"),
@@ -54,14 +54,14 @@ def estimate(payments: DataFrame, model: DataFrame, holdout_from: date) -> DataF
     return (
         _entries(payments)
         .where(minutes.isNull() | is_held_out)
-        .join(medians("site", _SITE), _SITE, "left")
-        .join(medians("site_hour", _SITE, "hour"), [_SITE, "hour"], "left")
+        .join(medians("site", SITE), SITE, "left")
+        .join(medians("site_hour", SITE, "hour"), [SITE, "hour"], "left")
         .withColumn("overall", overall)
         .select(
             F.when(minutes.isNull(), "missing").otherwise("holdout").alias("row_set"),
             "provider",
             "transaction_id",
-            _SITE,
+            SITE,
             "entry_timestamp",
             minutes,
             _refine(_refine(F.col("overall"), "site"), "site_hour").alias("predicted_minutes"),

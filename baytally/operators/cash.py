@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import count_total, total, total_or_zero
 from baytally.functions.money import to_pence
-from baytally.functions.payment import is_cash
+from baytally.functions.payment import SITE, is_cash
 from baytally.functions.times import DAY, period_number
 
-_SITE = "canonical_site_id"
-
 
 def _instants(payments: DataFrame, collections: DataFrame) -> DataFrame:
     """The cash paid in and the bags taken out at each site and instant."""
-    paid_in = payments.where(is_cash() & F.col(_SITE).isNotNull() & F.col("transaction_time").isNotNull()).select(
-        _SITE, F.col("transaction_time").alias("at"), "amount_paid", F.lit(False).alias("is_bag")
+    paid_in = payments.where(is_cash() & F.col(SITE).isNotNull() & F.col("transaction_time").isNotNull()).select(
+        SITE, F.col("transaction_time").alias("at"), "amount_paid", F.lit(False).alias("is_bag")
     )
     taken_out = collections.select(
-        _SITE, F.col("collected_at").alias("at"), "counted_amount", F.lit(True).alias("is_bag")
+        SITE, F.col("collected_at").alias("at"), "counted_amount", F.lit(True).alias("is_bag")
     )
     is_bag = F.col("is_bag")
     return (
         paid_in.unionByName(taken_out, allowMissingColumns=True)
-        .groupBy(_SITE, "at")
+        .groupBy(SITE, "at")
         .agg(
             F.count_if(is_bag).alias("bags"),
             F.count("counted_amount").alias("counted_bags"),
@@ -50,7 +48,7 @@ def reconcile_cash(payments: DataFrame, collections: DataFrame) -> DataFrame:
     a visit later on their own day. What is left of each day, by then one row, takes a later day's first visit.
     """
     visit = F.col("collected_at")
-    site_day = Window.partitionBy(_SITE, "day")
+    site_day = Window.partitionBy(SITE, "day")
     later_that_day = site_day.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
     within_days = (
         _instants(payments, collections)
@@ -58,12 +56,12 @@ def reconcile_cash(payments: DataFrame, collections: DataFrame) -> DataFrame:
         .withColumn("collected_at", F.min(F.when(F.col("bags") > 0, F.col("at"))).over(later_that_day))
     )
     # A day's further visits cannot receive earlier days' cash, so they keep to their own day's partition.
-    by_day = _added_up(within_days, _SITE, "day", "collected_at").withColumn(
+    by_day = _added_up(within_days, SITE, "day", "collected_at").withColumn(
         "closed_day", F.when(visit > F.min(visit).over(site_day), F.col("day"))
     )
-    later_days = Window.partitionBy(_SITE, "closed_day").orderBy(F.desc("day"))
+    later_days = Window.partitionBy(SITE, "closed_day").orderBy(F.desc("day"))
     next_visit = F.min(visit).over(later_days.rangeBetween(Window.unboundedPreceding, -1))
-    visits = _added_up(by_day.withColumn("collected_at", F.coalesce(visit, next_visit)), _SITE, "collected_at")
+    visits = _added_up(by_day.withColumn("collected_at", F.coalesce(visit, next_visit)), SITE, "collected_at")
 
     counted = F.when(F.col("counted_bags") == F.col("bags"), F.col("counted_amount"))
     difference = to_pence(counted - F.col("expected_amount"))
@@ -75,7 +73,7 @@ def reconcile_cash(payments: DataFrame, collections: DataFrame) -> DataFrame:
         .otherwise("BALANCED")
     )
     return visits.select(
-        _SITE,
+        SITE,
         visit,
         "bags",
         "cash_payments",

@@ -11,9 +11,9 @@ from baytally.functions.money import STANDARD_VAT_RATE, to_pence
 from baytally.functions.payment import business_date
 from baytally.functions.text import blank_to_null
 from baytally.functions.times import month_label
-from baytally.operators.conform import cleanse, conform, enrich, field_as_sent, read_field, union_all
+from baytally.operators.conform import cleanse, conform, enrich, field_as_sent, read_field
 from baytally.operators.duplicates import fingerprint, precedence
-from baytally.operators.rows import join_back, repeat_rows
+from baytally.operators.rows import join_back, repeat_rows, union_all
 from baytally.sources.feeds import Feed
 
 

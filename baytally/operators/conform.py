@@ -3,9 +3,9 @@
 Apart from deduplication, everything here works row by row, without a shuffle, on tables and streams alike.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from baytally.functions.numbers import whole_number
 from baytally.functions.tax_basis import Reported
 from baytally.functions.text import blank_to_null
 from baytally.operators.duplicates import deduplicate
+from baytally.operators.rows import union_all
 from baytally.operators.sites import with_sites
 from baytally.operators.tariffs import with_paid_minutes
 from baytally.sources.feeds import Feed, Reader
@@ -104,11 +105,6 @@ def conform(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -
     return raw.select(*typed, *carried).select(*repaired, *carried)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def cleanse(raw_feeds: Mapping[Feed, DataFrame], vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
     """The payments of several feeds, each deduplicated if its definition says so, and conformed."""
     return union_all(conform(deduplicate(raw, feed), feed, vat_rate) for feed, raw in raw_feeds.items())

@@ -10,7 +10,8 @@ from baytally.functions.measures import percent, total_or_zero
 from baytally.functions.payment import is_late
 from baytally.functions.text import UNKNOWN_METHOD, upper_trimmed
 from baytally.functions.times import HOUR, seconds_between
-from baytally.operators.conform import field_as_sent, parsed_fields, read_field, union_all
+from baytally.operators.conform import field_as_sent, parsed_fields, read_field
+from baytally.operators.rows import union_all
 from baytally.sources.feeds import Feed
 
 # The faults that each provider's equipment is known for. Other providers are searched for all of them.

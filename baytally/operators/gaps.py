@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from baytally.functions.payment import business_date
-from baytally.operators.conform import union_all
+from baytally.functions.payment import SITE, business_date
+from baytally.operators.rows import union_all
 
-_SITE = "canonical_site_id"
 # Ticket numbers have up to 18 digits, or 60 bits. In these steps no window holds more than 2^20 rows.
 _TICKET_BLOCK_BITS = (20, 40)
 
@@ -37,10 +36,10 @@ def missing_runs(numbers: DataFrame, key: str, number: str, block_bits: Sequence
 
 def silent_days(payments: DataFrame) -> DataFrame:
     """Runs of days on which a site reported nothing, which point to an outage or a lost delivery."""
-    active = payments.select(_SITE, F.unix_date(business_date()).alias("day")).dropna()
+    active = payments.select(SITE, F.unix_date(business_date()).alias("day")).dropna()
     first, last = F.col("first_missing"), F.col("last_missing")
-    return missing_runs(active, _SITE, "day").select(
-        _SITE,
+    return missing_runs(active, SITE, "day").select(
+        SITE,
         F.date_from_unix_date(first).alias("gap_start"),
         F.date_from_unix_date(last).alias("gap_end"),
         (last - first + 1).alias("missing_days"),
@@ -56,5 +55,5 @@ def unpaid_tickets(payments: DataFrame) -> DataFrame:
     series = F.concat(F.lit("TKT-"), "ticket_prefix", F.lit("-"))
     digits = F.substr(ticket, F.length(series) + 1)
     numbered = payments.where(ticket.startswith(series) & digits.rlike(r"^[0-9]{1,18}\z"))
-    runs = missing_runs(numbered.withColumn("number", digits.try_cast("long")), _SITE, "number", _TICKET_BLOCK_BITS)
+    runs = missing_runs(numbered.withColumn("number", digits.try_cast("long")), SITE, "number", _TICKET_BLOCK_BITS)
     return runs.withColumn("missing_tickets", F.col("last_missing") - F.col("first_missing") + 1)

@@ -9,7 +9,7 @@ from baytally.functions.measures import percent, total_or_zero
 from baytally.functions.money import PENNY, or_zero
 from baytally.functions.payment import business_date
 from baytally.functions.times import month_label
-from baytally.operators.conform import union_all
+from baytally.operators.rows import union_all
 from baytally.operators.tariffs import with_band
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from baytally.functions.payment import SITE
 from baytally.operators.components import connected_components
 from baytally.operators.rows import join_back
 from baytally.operators.vehicles import with_plate
 from baytally.sources.scratch import Scratch
 
-_SITE = "canonical_site_id"
-
 
 def _links(sightings: DataFrame) -> DataFrame:
     """Edges that connect all plates seen at one site that differ in exactly one position.
@@ -17,9 +16,9 @@ def _links(sightings: DataFrame) -> DataFrame:
     Such plates are equal once that position is blanked, and a blanked form has at most one plate for each
     character. Each is linked to the least of them, which connects them all without listing their pairs.
     """
-    positions = sightings.select(_SITE, "plate", F.explode(F.sequence(F.lit(1), F.length("plate"))).alias("position"))
-    blanked = positions.select(_SITE, "plate", F.overlay("plate", F.lit(" "), "position").alias("blanked"))
-    least = F.min("plate").over(Window.partitionBy("blanked", _SITE))
+    positions = sightings.select(SITE, "plate", F.explode(F.sequence(F.lit(1), F.length("plate"))).alias("position"))
+    blanked = positions.select(SITE, "plate", F.overlay("plate", F.lit(" "), "position").alias("blanked"))
+    least = F.min("plate").over(Window.partitionBy("blanked", SITE))
     return blanked.select(F.col("plate").alias("a"), least.alias("b"))
 
 
@@ -28,8 +27,8 @@ def misread_groups(payments: DataFrame, scratch: Scratch) -> DataFrame:
 
     Links chain across sites without limit. The result reads from ``scratch``.
     """
-    seen = with_plate(payments).where(F.col(_SITE).isNotNull())
-    sightings = scratch.materialise(seen.groupBy(_SITE, "plate").agg(F.count("*").alias("reads")))
+    seen = with_plate(payments).where(F.col(SITE).isNotNull())
+    sightings = scratch.materialise(seen.groupBy(SITE, "plate").agg(F.count("*").alias("reads")))
     components = connected_components(_links(sightings), scratch).withColumnRenamed("node", "plate")
     members = scratch.materialise(
         sightings.join(components, "plate").groupBy("plate", "component").agg(F.sum("reads").alias("plate_reads"))

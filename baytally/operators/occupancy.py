@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baytally.functions.measures import percent
-from baytally.functions.payment import is_barrierless
+from baytally.functions.payment import SITE, is_barrierless
 from baytally.functions.times import DAY, HOUR, plus_minutes
 
-_SITE = "canonical_site_id"
 # A steady level is written out this many hours at a time, so that a mistyped year builds no huge array.
 _HOURS_PER_CHUNK = 10_000
 
@@ -22,8 +21,8 @@ def _stays(payments: DataFrame) -> DataFrame:
     paid_until = plus_minutes(paid_at, F.col("paid_duration_minutes"))
     start = F.when(is_barrierless(), paid_at).otherwise(F.col("entry_timestamp"))
     end = F.when(is_barrierless(), paid_until).otherwise(F.col("exit_timestamp"))
-    stays = payments.select(_SITE, "capacity", F.unix_seconds(start).alias("start"), F.unix_seconds(end).alias("end"))
-    return stays.where(F.col(_SITE).isNotNull() & (F.col("start") < F.col("end")))
+    stays = payments.select(SITE, "capacity", F.unix_seconds(start).alias("start"), F.unix_seconds(end).alias("end"))
+    return stays.where(F.col(SITE).isNotNull() & (F.col("start") < F.col("end")))
 
 
 def _steps(up_at: Column, down_at: Column) -> Column:
@@ -35,11 +34,11 @@ def _steps(up_at: Column, down_at: Column) -> Column:
 
 def hourly_occupancy(payments: DataFrame) -> DataFrame:
     """The vehicles in each site at every full hour at which it is not empty."""
-    by_hour = Window.partitionBy(_SITE).orderBy("at")
+    by_hour = Window.partitionBy(SITE).orderBy("at")
     levels = (
         _stays(payments)
-        .select(_SITE, "capacity", _steps(F.ceil(F.col("start") / HOUR), F.ceil(F.col("end") / HOUR)))
-        .groupBy(_SITE, "capacity", "at")
+        .select(SITE, "capacity", _steps(F.ceil(F.col("start") / HOUR), F.ceil(F.col("end") / HOUR)))
+        .groupBy(SITE, "capacity", "at")
         .agg(F.sum("step").alias("step"))
         .withColumns({"vehicles": F.sum("step").over(by_hour), "last_hour": F.lead("at").over(by_hour) - 1})
         .where(F.col("vehicles") > 0)
@@ -49,7 +48,7 @@ def hourly_occupancy(payments: DataFrame) -> DataFrame:
         levels.withColumn("chunk", F.explode(F.sequence("at", "last_hour", F.lit(_HOURS_PER_CHUNK))))
         .withColumn("hour", F.explode(F.sequence("chunk", chunk_end)))
         .select(
-            _SITE,
+            SITE,
             F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
             "vehicles",
             "capacity",
@@ -67,23 +66,23 @@ def daily_peak_occupancy(payments: DataFrame) -> DataFrame:
     step, day = F.col("step"), F.col("day")
     seconds = (
         _stays(payments)
-        .select(_SITE, _steps(F.col("start"), F.col("end")))
-        .groupBy(_SITE, "at")
+        .select(SITE, _steps(F.col("start"), F.col("end")))
+        .groupBy(SITE, "at")
         .agg(F.sum(step).alias("step"), F.count_if(step > 0).alias("arrivals"))
         .withColumn("day", F.floor(F.col("at") / DAY))
-        .withColumn("rise", F.sum(step).over(Window.partitionBy(_SITE, day).orderBy("at")))
+        .withColumn("rise", F.sum(step).over(Window.partitionBy(SITE, day).orderBy("at")))
     )
-    days = seconds.groupBy(_SITE, day).agg(
+    days = seconds.groupBy(SITE, day).agg(
         F.sum(step).alias("step"),
         F.sum("arrivals").alias("arrivals"),
         F.min("at").alias("first_change"),
         F.max("rise").alias("rise"),
         F.max_by("at", F.struct("rise", -F.col("at"))).alias("risen_at"),
     )
-    opening_level = F.sum(step).over(Window.partitionBy(_SITE).orderBy(day)) - step
+    opening_level = F.sum(step).over(Window.partitionBy(SITE).orderBy(day)) - step
     fullest_at_opening = (F.col("rise") <= 0) & (F.col("first_change") > day * DAY)
     peaks = days.select(
-        _SITE,
+        SITE,
         F.date_from_unix_date(day.cast("int")).alias("stay_date"),
         "arrivals",
         (opening_level + F.when(fullest_at_opening, 0).otherwise(F.col("rise"))).alias("peak_vehicles"),

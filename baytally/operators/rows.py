@@ -1,6 +1,7 @@
 """General relational steps that several operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,22 @@ from pyspark.sql import functions as F
 _COPIES_PER_CHUNK = 10_000
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, repeats included, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def one_row_per_match(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
     """Each row once for every condition that it meets, with the condition's name in the column ``label``."""
     matches = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
     return rows.withColumn(label, F.explode(matches)).where(F.col(label).isNotNull())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """A side of a join that grows with the payments. Spark would guess its size from compressed files, far too low."""
+    return rows.hint("merge")
+
+
 def join_back(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Rows with the aggregates of their group, where one group may be too large for a window's single task.
 

@@ -14,6 +14,7 @@ from baytally.functions.money import PENNY, to_pence
 from baytally.functions.payment import business_date
 from baytally.functions.text import NOT_APPLICABLE
 from baytally.functions.times import month_label
+from baytally.operators.rows import never_broadcast
 
 # Days that an acquirer has to settle a payment.
 SETTLEMENT_TERM_DAYS = 7
@@ -109,7 +110,7 @@ def age_unsettled(payments: DataFrame, lines: DataFrame, closing_date: date) ->
     )
     settled = lines.where(_is_sale() & (F.col("settlement_date") <= closing)).select("psp_reference").distinct()
     return (
-        owed.join(settled, "psp_reference", "left_anti")
+        owed.join(never_broadcast(settled), "psp_reference", "left_anti")
         .groupBy("acquirer", "age_band")
         .agg(
             F.sum("payments").alias("open_payments"),
@@ -204,4 +205,4 @@ def not_settled_in_time(expected: DataFrame, sold: DataFrame, term_days: int = S
         & (period(due) == F.col("_period"))
         & F.datediff(due, settled_on).between(0, term_days)
     )
-    return expected.distinct().join(cover, settles, "left_anti")
+    return expected.distinct().join(never_broadcast(cover), settles, "left_anti")

@@ -5,12 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baytally.functions.payment import business_date
+from baytally.functions.payment import SITE, business_date
 from baytally.functions.times import month_label
 from baytally.operators.rows import aggregate_at_grains
 from baytally.operators.vehicles import with_plate
 
-_SITE = "canonical_site_id"
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequent-items sketch with n counters is off by at most this much, divided by n, of all rows.
@@ -25,15 +24,15 @@ def unique_vehicles(payments: DataFrame) -> DataFrame:
     The coarser figures are unions of the sites' monthly sketches, so a vehicle counts once in each.
     """
     site_months = (
-        payments.select(_SITE, F.trunc(business_date(), "month").alias("month"), "vrm")
+        payments.select(SITE, F.trunc(business_date(), "month").alias("month"), "vrm")
         .dropna()
-        .groupBy(_SITE, "month")
+        .groupBy(SITE, "month")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("vrm", _REGISTER_BITS).alias("plates"))
         .withColumn("month_label", month_label(F.col("month")))
     )
     return aggregate_at_grains(
         site_months,
-        {"site_month": (_SITE, "month_label"), "site": (_SITE,), "month": ("month_label",), "all": ()},
+        {"site_month": (SITE, "month_label"), "site": (SITE,), "month": ("month_label",), "all": ()},
         "grain",
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("plates")).alias("unique_vrms"),

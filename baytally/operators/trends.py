@@ -8,31 +8,30 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import mean, percent, ratio, total, total_or_zero
 from baytally.functions.money import to_pence
-from baytally.functions.payment import arrival_time, business_date, stay_minutes
+from baytally.functions.payment import SITE, arrival_time, business_date, stay_minutes
 from baytally.functions.times import day_of_week, midnight, month_label, utc_date, utc_hour
 from baytally.operators.rows import aggregate_at_grains
 
-_SITE = "canonical_site_id"
 _DATE = "transaction_date"
 
 
 def site_days(payments: DataFrame, measure: Column) -> DataFrame:
     """An aggregate of the payments of each known site and ``transaction_date``."""
-    dated = payments.withColumn(_DATE, business_date()).dropna(subset=[_SITE, _DATE])
-    return dated.groupBy(_SITE, _DATE).agg(measure)
+    dated = payments.withColumn(_DATE, business_date()).dropna(subset=[SITE, _DATE])
+    return dated.groupBy(SITE, _DATE).agg(measure)
 
 
 def full_calendar(days: DataFrame, measure: str, until: date | None = None) -> DataFrame:
     """Site days with zero on the empty dates from each site's first to its last, or to the day before ``until``."""
     day = F.col(_DATE)
-    following = F.coalesce(F.lead(day).over(Window.partitionBy(_SITE).orderBy(day)), F.lit(until))
+    following = F.coalesce(F.lead(day).over(Window.partitionBy(SITE).orderBy(day)), F.lit(until))
     empty_after = F.datediff(following, day) - 1
     offset = F.col("_offset")
     return (
         days.withColumn("_empty_after", F.coalesce(empty_after, F.lit(0)))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_empty_after")))
         .select(
-            _SITE,
+            SITE,
             F.date_add(day, offset).alias(_DATE),
             F.when(offset == 0, F.col(measure)).otherwise(0).alias(measure),
         )
@@ -44,15 +43,15 @@ def demand_by_weekday_hour(payments: DataFrame) -> DataFrame:
     arrived = F.col("arrived")
     hours = (
         payments.withColumn("arrived", arrival_time())
-        .dropna(subset=[_SITE, "arrived"])
-        .groupBy(_SITE, day_of_week(utc_date(arrived)).alias("day_of_week"), utc_hour(arrived).alias("hour_of_day"))
+        .dropna(subset=[SITE, "arrived"])
+        .groupBy(SITE, day_of_week(utc_date(arrived)).alias("day_of_week"), utc_hour(arrived).alias("hour_of_day"))
         .agg(
             F.count("*").alias("arrivals"),
             total("amount_paid").alias("total_amount_paid"),
             mean(stay_minutes(), 1).alias("avg_duration_minutes"),
         )
     )
-    at_site = F.sum("arrivals").over(Window.partitionBy(_SITE))
+    at_site = F.sum("arrivals").over(Window.partitionBy(SITE))
     return hours.withColumn("pct_of_site_arrivals", percent(F.col("arrivals"), at_site, 2))
 
 
@@ -62,8 +61,8 @@ def stay_percentiles(payments: DataFrame, percentiles: Sequence[int] = (50, 90,
     Lengths are whole minutes, so a count of the stays of each length is about as small as a quantile sketch.
     It is also exact, and its merging spreads over all tasks instead of one for each site.
     """
-    site, minutes = Window.partitionBy(_SITE), F.col("minutes")
-    lengths = payments.groupBy(_SITE, stay_minutes().alias("minutes")).count().where(minutes > 0)
+    site, minutes = Window.partitionBy(SITE), F.col("minutes")
+    lengths = payments.groupBy(SITE, stay_minutes().alias("minutes")).count().where(minutes > 0)
     ranked = lengths.withColumns(
         {"reached": F.sum("count").over(site.orderBy(minutes)), "stays": F.sum("count").over(site)}
     )
@@ -71,7 +70,7 @@ def stay_percentiles(payments: DataFrame, percentiles: Sequence[int] = (50, 90,
     def first_length_to_reach(percentile: int) -> Column:
         return F.min(F.when(100 * F.col("reached") >= percentile * F.col("stays"), minutes))
 
-    return ranked.groupBy(_SITE, "stays").agg(
+    return ranked.groupBy(SITE, "stays").agg(
         *(first_length_to_reach(percentile).alias(f"p{percentile}_minutes") for percentile in percentiles),
         F.max(minutes).alias("max_minutes"),
     )
@@ -80,8 +79,8 @@ def stay_percentiles(payments: DataFrame, percentiles: Sequence[int] = (50, 90,
 def rolling_revenue(payments: DataFrame) -> DataFrame:
     """Daily revenue on each site's full calendar, with the trailing week, the month so far and the week's change."""
     days = full_calendar(site_days(payments, total_or_zero("amount_paid").alias("revenue")), "revenue")
-    by_date = Window.partitionBy(_SITE).orderBy(_DATE)
-    this_month = Window.partitionBy(_SITE, F.trunc(_DATE, "month")).orderBy(_DATE)
+    by_date = Window.partitionBy(SITE).orderBy(_DATE)
+    this_month = Window.partitionBy(SITE, F.trunc(_DATE, "month")).orderBy(_DATE)
     return days.withColumns(
         {
             "revenue_7d": to_pence(F.sum("revenue").over(by_date.rowsBetween(-6, 0))),
@@ -95,24 +94,24 @@ def month_on_month(payments: DataFrame) -> DataFrame:
     """Gross charges against the calendar month before, for every site, every city and the estate."""
     month, gross = F.col("month"), F.col("gross")
     site_months = (
-        payments.groupBy(F.trunc(business_date(), "month").alias("month"), "city", _SITE)
+        payments.groupBy(F.trunc(business_date(), "month").alias("month"), "city", SITE)
         .agg(F.count("transaction_id").alias("transactions"), total("gross_charge").alias("gross"))
         .where(month.isNotNull())
     )
     units = aggregate_at_grains(
         site_months,
-        {"site": ("month", "city", _SITE), "city": ("month", "city"), "estate": ("month",)},
+        {"site": ("month", "city", SITE), "city": ("month", "city"), "estate": ("month",)},
         "grain",
         F.sum("transactions").alias("transactions"),
         total(gross).alias("gross"),
     )
-    by_month = Window.partitionBy("grain", "city", _SITE).orderBy(month)
+    by_month = Window.partitionBy("grain", "city", SITE).orderBy(month)
     previous = F.when(F.lag(month).over(by_month) == F.add_months(month, -1), F.lag(gross).over(by_month))
     delta = to_pence(gross - F.col("previous_gross"))
     return units.withColumn("previous_gross", previous).select(
         "grain",
         "city",
-        _SITE,
+        SITE,
         month_label(month).alias("month_label"),
         "transactions",
         gross,
@@ -129,7 +128,7 @@ def volume_anomalies(payments: DataFrame, weeks: int = 8, deviations: int = 3) -
     that a site which is usually empty is not flagged for a payment or two.
     """
     days = full_calendar(site_days(payments, F.count("*").alias("payments")), "payments")
-    same_weekday = Window.partitionBy(_SITE, F.weekday(_DATE)).orderBy(_DATE).rowsBetween(-weeks, -1)
+    same_weekday = Window.partitionBy(SITE, F.weekday(_DATE)).orderBy(_DATE).rowsBetween(-weeks, -1)
     before, count, usual = F.col("_before"), F.col("payments"), F.col("usual_payments")
     median = ratio(F.get(before, (weeks - 1) // 2) + F.get(before, weeks // 2), F.lit(2), 1)
     return (
@@ -137,7 +136,7 @@ def volume_anomalies(payments: DataFrame, weeks: int = 8, deviations: int = 3) -
         .where(F.size(before) == weeks)
         .withColumn("usual_payments", median)
         .where((count - usual) * (count - usual) >= deviations**2 * (usual + 1))
-        .select(_SITE, _DATE, count, usual, F.when(count > usual, "HIGH").otherwise("LOW").alias("direction"))
+        .select(SITE, _DATE, count, usual, F.when(count > usual, "HIGH").otherwise("LOW").alias("direction"))
     )
 
 
@@ -147,7 +146,7 @@ def restated_revenue(before: DataFrame, after: DataFrame, published_until: date)
     def version(payments: DataFrame, is_after: bool) -> DataFrame:
         published = payments.where(F.col("transaction_time") < midnight(published_until))
         return published.select(
-            business_date().alias(_DATE), _SITE, "transaction_id", "amount_paid", F.lit(is_after).alias("is_after")
+            business_date().alias(_DATE), SITE, "transaction_id", "amount_paid", F.lit(is_after).alias("is_after")
         )
 
     sides = {"before": ~F.col("is_after"), "after": F.col("is_after")}
@@ -155,7 +154,7 @@ def restated_revenue(before: DataFrame, after: DataFrame, published_until: date)
     return (
         version(before, False)
         .unionByName(version(after, True))
-        .groupBy(_DATE, _SITE)
+        .groupBy(_DATE, SITE)
         .agg(
             *(F.count_if(side & has_id).alias(f"transactions_{name}") for name, side in sides.items()),
             *(total_or_zero(F.when(side, paid)).alias(f"paid_{name}") for name, side in sides.items()),

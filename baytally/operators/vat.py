@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from baytally.functions.measures import total
 from baytally.functions.money import RATE, STANDARD_VAT_RATE, to_pence, vat_within
 from baytally.functions.payment import business_date
-from baytally.operators.conform import cleanse, reported_figures, union_all
+from baytally.operators.conform import cleanse, reported_figures
 from baytally.operators.report_parts import totals
+from baytally.operators.rows import union_all
 from baytally.sources.feeds import Feed
 
 _COMPARED_TOTALS = {

@@ -1,26 +1,20 @@
-"""What single vehicles do: their visits, double payments, impossible overlaps and quick returns.
+"""What single vehicles do: their visits, their loyalty, and paying twice for one stay.
 
 Cameras write a stand-in plate when they cannot read one, so one plate can be on a large share of all rows.
-No window here is keyed by plate alone over stays: stays are worked through a day at a time, and only a
-summary of each day is ordered across the whole plate.
+Everything here therefore aggregates before it looks at a plate as a whole.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from baytally.functions.measures import percent, total, total_or_zero
+from baytally.functions.measures import percent, total
 from baytally.functions.money import to_pence
-from baytally.functions.payment import business_date
+from baytally.functions.payment import SITE, business_date
 from baytally.functions.text import plate
-from baytally.functions.times import DAY, MINUTE, month_label, period_number, seconds_between
-
-# A vehicle that is back within this many minutes has not really left.
-REENTRY_MINUTES = 30
+from baytally.functions.times import month_label
 
-_SITE = "canonical_site_id"
-_STAY = ("plate", _SITE, "entry_timestamp", "exit_timestamp")
+# Rows that agree in these columns are one stay.
+STAY = ("plate", SITE, "entry_timestamp", "exit_timestamp")
 
 
 def with_plate(payments: DataFrame) -> DataFrame:
@@ -28,15 +22,16 @@ def with_plate(payments: DataFrame) -> DataFrame:
     return payments.withColumn("plate", plate(F.col("vrm"))).where(F.col("plate").isNotNull())
 
 
-def _camera_stays(payments: DataFrame) -> DataFrame:
-    return with_plate(payments).where(F.col(_SITE).isNotNull() & (F.col("entry_timestamp") < F.col("exit_timestamp")))
+def camera_stays(payments: DataFrame) -> DataFrame:
+    """The rows on which a plate was seen to enter a known site and to leave it later."""
+    return with_plate(payments).where(F.col(SITE).isNotNull() & (F.col("entry_timestamp") < F.col("exit_timestamp")))
 
 
 def visit_summary(payments: DataFrame) -> DataFrame:
     """Visits, spending and the most visited site of every plate."""
     at_sites = (
         with_plate(payments)
-        .groupBy("plate", _SITE)
+        .groupBy("plate", SITE)
         .agg(
             F.count("*").alias("visits"),
             F.min("transaction_time").alias("first_seen"),
@@ -45,15 +40,15 @@ def visit_summary(payments: DataFrame) -> DataFrame:
             total("discount_amount").alias("discounts"),
         )
     )
-    preference = F.when(F.col(_SITE).isNotNull(), F.struct(-F.col("visits"), _SITE))
+    preference = F.when(F.col(SITE).isNotNull(), F.struct(-F.col("visits"), SITE))
     return at_sites.groupBy("plate").agg(
         F.sum("visits").alias("visits"),
-        F.count(_SITE).alias("sites_visited"),
+        F.count(SITE).alias("sites_visited"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         total("paid").alias("total_amount_paid"),
         total("discounts").alias("total_discounts"),
-        F.min(preference)[_SITE].alias("usual_site_id"),
+        F.min(preference)[SITE].alias("usual_site_id"),
     )
 
 
@@ -78,7 +73,7 @@ def double_charged_stays(payments: DataFrame) -> DataFrame:
     """Stays, known by plate or else by ticket, that were paid for under more than one transaction id."""
     ticket = F.col("ticket_number")
     token = F.coalesce(plate(F.col("vrm")), F.when(ticket.startswith("TKT-"), ticket))
-    stay = [_SITE, "stay_token", "entry_timestamp"]
+    stay = [SITE, "stay_token", "entry_timestamp"]
     return (
         payments.where(F.col("amount_paid") > 0)
         .withColumn("stay_token", token)
@@ -93,119 +88,3 @@ def double_charged_stays(payments: DataFrame) -> DataFrame:
         )
         .where(F.col("payments") > 1)
     )
-
-
-def _with_other_sites(events: DataFrame, scope: Sequence[str], clock: str, through: int) -> DataFrame:
-    """Events with what the other sites in their scope hold: ``open_elsewhere`` and ``latest_other_exit``.
-
-    Each event has a ``step`` in the number of open stays, and the latest ``exit`` of the stays that it opens.
-    It sees the events up to its own ``clock`` plus ``through``.
-
-    The latest exit at another site is the latest of all, unless that belongs to the event's own site. Then it
-    is the latest exit that ever lost a comparison between the leading site and a different one.
-    """
-    in_order = Window.partitionBy(*scope).orderBy(clock)
-    so_far = in_order.rangeBetween(Window.unboundedPreceding, through)
-    own_so_far = Window.partitionBy(*scope, _SITE).orderBy(clock).rangeBetween(Window.unboundedPreceding, through)
-    site, leaves = F.col(_SITE), F.col("exit")
-    leader = F.max(F.when(leaves.isNotNull(), F.struct(leaves, site)))
-    led = events.withColumns(
-        {
-            "_leader_before": leader.over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "_leader": leader.over(so_far),
-            "_open": F.sum("step").over(so_far),
-        }
-    )
-    challenges = leaves.isNotNull() & (site != F.col("_leader_before")[_SITE])
-    runner_up = F.max(F.when(challenges, F.least(leaves, "_leader_before.exit"))).over(so_far)
-    return led.select(
-        *events.columns,
-        F.when(F.col("_leader")[_SITE] == site, runner_up).otherwise(F.col("_leader.exit")).alias("latest_other_exit"),
-        (F.zeroifnull("_open") - F.zeroifnull(F.sum("step").over(own_so_far))).alias("open_elsewhere"),
-    )
-
-
-def overlapping_stays(payments: DataFrame) -> DataFrame:
-    """Stays that began while the same plate was parked at another site, a sign of a cloned or misread plate.
-
-    Entries and exits are swept in time order; no stay is ever paired with another.
-    """
-    entered, left = F.col("entry_timestamp"), F.col("exit_timestamp")
-
-    def event(at: Column, step: int, leaves: Column) -> Column:
-        return F.struct(F.unix_seconds(at).alias("at"), F.lit(step).alias("step"), leaves.alias("exit"))
-
-    moves = F.inline(F.array(event(entered, 1, left), event(left, -1, F.lit(None).cast("timestamp"))))
-    stays = _camera_stays(payments).select(*_STAY).distinct()
-    events = stays.select("plate", _SITE, moves).withColumn("day", F.floor(F.col("at") / DAY))
-
-    site_day = ["plate", "day", _SITE]
-    days = events.groupBy(*site_day).agg(F.sum("step").alias("step"), F.max("exit").alias("exit"))
-    overnight = (
-        _with_other_sites(days, ["plate"], "day", through=-1)
-        .where((F.col("open_elsewhere") > 0) & F.col("exit").isNotNull())
-        .select(*site_day, F.col("open_elsewhere").alias("_carried"), F.col("latest_other_exit").alias("_carried_exit"))
-    )
-    entries = _with_other_sites(events, ["plate", "day"], "at", through=0).where(F.col("step") > 0)
-    return (
-        entries.join(overnight, site_day, "left")
-        .select(
-            "plate",
-            _SITE,
-            F.timestamp_seconds("at").alias("entry_timestamp"),
-            F.col("exit").alias("exit_timestamp"),
-            (F.col("open_elsewhere") + F.zeroifnull("_carried")).alias("open_elsewhere"),
-            F.greatest("latest_other_exit", "_carried_exit").alias("latest_other_exit"),
-        )
-        .where(F.col("open_elsewhere") > 0)
-    )
-
-
-def _join_up(pieces: DataFrame, part: str, within_minutes: int) -> DataFrame:
-    """Pieces of chains, merged where one starts just after the one before it ends, within each ``part``."""
-    keys = ("plate", _SITE, part)
-    in_order = Window.partitionBy(*keys).orderBy("chain_start", "first_exit")
-    away = seconds_between(F.lag("chain_end").over(in_order), F.col("chain_start"))
-    continues = F.col("may_continue") & away.between(0, within_minutes * MINUTE)
-    return (
-        pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
-        .withColumn("chain", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "chain")
-        .agg(
-            F.min("chain_start").alias("chain_start"),
-            F.min("first_exit").alias("first_exit"),
-            F.max("chain_end").alias("chain_end"),
-            F.sum("stays").alias("stays"),
-            F.sum("free_hour_claims").alias("free_hour_claims"),
-            total_or_zero("total_discount").alias("total_discount"),
-        )
-    )
-
-
-def reentry_chains(payments: DataFrame, schemes: DataFrame, within_minutes: int = REENTRY_MINUTES) -> DataFrame:
-    """Runs of stays in which a vehicle left a site and came straight back, with the free hours it claimed."""
-    free_hours = schemes.where(F.col("discount_type") == "2hr_free").select("discount_code", F.lit(1).alias("_claim"))
-    stays = (
-        _camera_stays(payments)
-        .join(free_hours, "discount_code", "left")
-        .groupBy(*_STAY)
-        .agg(F.zeroifnull(F.max("_claim")).alias("free_hour_claims"), F.max("discount_amount").alias("total_discount"))
-        .withColumns(
-            {
-                "day": period_number(F.col("entry_timestamp"), DAY),
-                "chain_start": F.col("entry_timestamp"),
-                "first_exit": F.col("exit_timestamp"),
-                "chain_end": F.col("exit_timestamp"),
-                "stays": F.lit(1),
-                "may_continue": F.lit(True),
-            }
-        )
-    )
-    # Only a day's first and last chain can reach into other days. The rest stay in their day's partition.
-    chain = F.col("chain")
-    enclosed = (chain > 1) & (chain < F.max(chain).over(Window.partitionBy("plate", _SITE, "day")))
-    by_day = _join_up(stays, "day", within_minutes).withColumns(
-        {"closed_day": F.when(enclosed, F.col("day")), "may_continue": chain == 1}
-    )
-    chains = _join_up(by_day, "closed_day", within_minutes)
-    return chains.where(F.col("stays") > 1).drop("closed_day", "chain", "first_exit")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from baytally.functions.text import blank_to_null
 from baytally.jobs.incremental import record_loads
 from baytally.operators import cleansing_audits, feed_audits, gaps, quality, sites
-from baytally.operators.conform import union_all
+from baytally.operators.rows import union_all
 from baytally.plans.payments import feed_payments, site_payments, unified_payments
 from baytally.sources.feeds import CURRENT, EASYENTRY, PARKTECH, VENDPARK
 from baytally.sources.inputs import Inputs

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baytally.operators import misreads, sketches, vehicles
-from baytally.operators.conform import read_field, union_all
+from baytally.operators import misreads, overlaps, reentries, sketches, vehicles
+from baytally.operators.conform import read_field
+from baytally.operators.rows import union_all
 from baytally.plans.payments import site_payments
 from baytally.sources.feeds import CURRENT
 from baytally.sources.inputs import Inputs
@@ -28,12 +29,12 @@ def vehicle_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_plate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates that enter one site while they are still parked at another."""
-    return vehicles.overlapping_stays(_payments(spark, data_dir))
+    return overlaps.overlapping_stays(_payments(spark, data_dir))
 
 
 def free_hours_reentry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that leave and come straight back, and how often they claim the free two hours again."""
-    return vehicles.reentry_chains(_payments(spark, data_dir), Inputs(spark, data_dir).discount_schemes())
+    return reentries.reentry_chains(_payments(spark, data_dir), Inputs(spark, data_dir).discount_schemes())
 
 
 def plate_misread_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.cleansing import UNIFIED
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import Layer
+from baytally.streaming.faults import start_quality_monitor
 from baytally.streaming.ingest import start_cleansing, start_landing
-from baytally.streaming.monitors import start_hourly_revenue, start_quality_monitor
+from baytally.streaming.revenue import start_hourly_revenue
 from baytally.streaming.runner import Pace
 from baytally.streaming.settlement import start_matching
 

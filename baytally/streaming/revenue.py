@@ -1,4 +1,4 @@
-"""Live figures from the uploads: revenue by the hour, and each provider's faults over a sliding day."""
+"""Each site's takings by the hour, with re-sent rows counted once and very late ones set aside."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from baytally.functions.measures import total
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.payment import LATE_AFTER_HOURS, is_late
-from baytally.functions.text import UNKNOWN_METHOD
-from baytally.functions.times import hour_start, month_label, utc_date
-from baytally.operators.conform import conform, union_all
+from baytally.functions.times import hour_start
+from baytally.operators.conform import conform
 from baytally.operators.duplicates import fingerprint
+from baytally.operators.rows import union_all
 from baytally.operators.sites import with_sites
 from baytally.session import run_all
 from baytally.sources.feeds import CURRENT, Feed
 from baytally.sources.tables import Load, Table
 from baytally.streaming.runner import Pace, held, read_uploads, start
+from baytally.streaming.totals import add_to_totals
 
 # How far behind the newest upload of its feed a file may be put into the inbox.
 DISORDER_HOURS = 24
@@ -36,26 +37,6 @@ _KEPT_OF_A_PAYMENT = (
 )
 
 
-def add_to_totals(totals: Table, increments: DataFrame, period: str, key: str, load: Load) -> None:
-    """Add a batch's sums for each ``period`` and ``key`` to the stored ones, rewriting only their months."""
-    if totals.holds(load):
-        return
-    month = month_label(utc_date(F.col(period)))
-    sums = [
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in increments.schema
-        if field.name not in (period, key)
-    ]
-    stored_months = totals.partitions()
-    if not stored_months:
-        totals.append(increments, month, load)
-        return
-    with held(increments):
-        months = stored_months.intersection(increments.agg(F.collect_set(month)).first()[0])
-        updated = totals.read(partitions=months).unionByName(increments).groupBy(period, key).agg(*sums)
-        totals.rewrite(months, updated, month, load)
-
-
 def _is_set_aside() -> Column:
     return F.coalesce(is_late(), F.lit(True))
 
@@ -126,38 +107,3 @@ def start_hourly_revenue(
 
     uploads = {feed: read_uploads(hourly.spark, inbox, feed, pace) for feed in feeds}
     return start(screen_uploads(uploads, vat_rate, disorder_hours), "uploads", hourly, apply, pace)
-
-
-def faults_by_window(payments: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
-    """Each provider's rows and faults in sliding windows over the time of upload.
-
-    Rows are counted for each upload first, so it is these few counts that are copied into overlapping windows.
-    """
-    faults = {
-        "unknown_charges": F.col("gross_charge").isNull(),
-        "unknown_methods": F.coalesce("payment_method", F.lit(UNKNOWN_METHOD)) == UNKNOWN_METHOD,
-        "unmapped_sites": F.col("canonical_site_id").isNull(),
-        "undated_rows": F.col("transaction_time").isNull(),
-    }
-    uploads = payments.groupBy("_ingested_at", "provider").agg(
-        F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
-    )
-    windows = uploads.withColumn("window", F.window("_ingested_at", length, slide))
-    return windows.groupBy(F.col("window.start").alias("window_start"), "provider").agg(
-        *(F.sum(name).alias(name) for name in ("row_count", *faults))
-    )
-
-
-def start_quality_monitor(
-    inbox: str, counts: Table, site_map: DataFrame, *, feeds: Sequence[Feed] = CURRENT.feeds, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Keep :func:`faults_by_window` current in ``counts``. Counts simply add up, so uploads may come in any order."""
-    payments = union_all(conform(read_uploads(counts.spark, inbox, feed, pace), feed) for feed in feeds)
-    watched = payments.select(
-        "provider", "site_key", "gross_charge", "payment_method", "transaction_time", "_ingested_at"
-    )
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        add_to_totals(counts, faults_by_window(with_sites(batch, site_map, feeds)), "window_start", "provider", load)
-
-    return start(watched, "uploads", counts, apply, pace)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.times import month_label
 from baytally.operators import settlement
-from baytally.operators.conform import conform, union_all
+from baytally.operators.conform import conform
+from baytally.operators.rows import union_all
 from baytally.operators.settlement import CARD_PAYMENT_KEY, SETTLEMENT_TERM_DAYS
 from baytally.session import run_all
 from baytally.sources.feeds import CURRENT, Feed

@@ -11,11 +11,14 @@ from tests.support import write_extracts
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC and off the full hour, so that any reliance on it shows."""
+    """A session whose time zone is far from UTC and off the full hour, so that any reliance on it shows.
+
+    Tasks get a second attempt, as they would on a cluster.
+    """
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")

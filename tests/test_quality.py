@@ -6,8 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from baytally.operators import cleansing_audits, quality
-from baytally.operators.conform import union_all
-from baytally.operators.rows import repeat_rows
+from baytally.operators.rows import repeat_rows, union_all
 from baytally.plans.quality import queries
 from baytally.sources.feeds import PARKTECH
 from tests.support import at, bag, duckdb_rows, payments, raw

@@ -12,8 +12,9 @@ from baytally import cli
 from baytally.sources.feeds import CURRENT, PARKTECH, VENDPARK
 from baytally.sources.layers import Layer
 from baytally.sources.tables import Table
+from baytally.streaming.faults import start_quality_monitor
 from baytally.streaming.ingest import start_cleansing, start_landing
-from baytally.streaming.monitors import start_hourly_revenue, start_quality_monitor
+from baytally.streaming.revenue import start_hourly_revenue
 from baytally.streaming.runner import OutOfOrderError, Pace, wait_for
 from baytally.streaming.settlement import start_matching
 from tests.support import (

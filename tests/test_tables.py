@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from baytally.sources.files import Folder
@@ -41,6 +42,19 @@ def test_a_failed_write_changes_nothing(spark, stored):
     assert (ids(stored.read()), stored.latest().number) == ([0, 1, 2], 0)
 
 
+def test_tasks_that_die_halfway_and_run_again_write_and_count_each_row_once(spark, tmp_path):
+    def dies_the_first_time(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    layer = Layer(spark, str(tmp_path), "retried")
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(dies_the_first_time, "id long")
+    layer.replace_tables({"numbers": lambda: rows})
+    assert ids(layer.table("numbers").read()) == list(range(100_000))
+    assert layer.table("numbers").latest().rows_written == 100_000
+
+
 def test_a_load_is_applied_once(spark, stored):
     for load in (Load("stream", 0), Load("stream", 1), Load("stream", 1), Load("stream", 0), Load("other")):
         stored.append(spark.range(load.batch, load.batch + 1), load=load)

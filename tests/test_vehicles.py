@@ -5,7 +5,7 @@ from random import Random
 
 import pyarrow as pa
 
-from baytally.operators import misreads, occupancy, vehicles
+from baytally.operators import misreads, occupancy, overlaps, reentries, vehicles
 from baytally.operators.components import connected_components
 from baytally.sources.scratch import Scratch
 from tests.support import SCHEMES, at, bag, payments, table
@@ -43,8 +43,8 @@ def test_the_latest_exit_elsewhere_is_found_behind_later_ones_at_the_same_site(s
         stay("2025-03-03", "2025-03-08"),
         stay("2025-03-05", "2025-03-06"),
     ]
-    overlaps = vehicles.overlapping_stays(payments(spark, rows))
-    assert bag(overlaps, "entry_timestamp", "open_elsewhere", "latest_other_exit").keys() == {
+    found = overlaps.overlapping_stays(payments(spark, rows))
+    assert bag(found, "entry_timestamp", "open_elsewhere", "latest_other_exit").keys() == {
         (at("09:00"), 1, at("2025-03-09")),
         (at("10:00"), 2, at("2025-03-09")),
         (at("2025-03-03"), 2, at("2025-03-05")),
@@ -59,7 +59,7 @@ def test_a_chain_runs_across_days_and_an_overlap_breaks_it(spark):
         stay("2025-03-08 02:00", "2025-03-08 03:00"),
         stay("2025-03-08 03:30:01", "2025-03-08 04:00"),
     ]
-    chains = vehicles.reentry_chains(payments(spark, broken + chained * 2), table(spark, "discount_schemes", SCHEMES))
+    chains = reentries.reentry_chains(payments(spark, broken + chained * 2), table(spark, "discount_schemes", SCHEMES))
     assert bag(chains) == {("AB12CDE", "S1", at("2025-03-05 22:00"), at("2025-03-08 03:00"), 3, 2, 9): 1}
 
 
