@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from decimal import Decimal
 
 from baytally.functions.money import STANDARD_VAT_RATE
@@ -11,7 +12,7 @@ from baytally.jobs import medallion
 from baytally.jobs.cleansing import UNIFIED
 from baytally.jobs.incremental import refresh_monthly_summary
 from baytally.jobs.reporting import MONTHLY_SUMMARY
-from baytally.plans.catalogue import named_queries
+from baytally.plans.catalogue import Query, named_queries
 from baytally.session import get_session
 from baytally.sources.deliveries import validate_deliveries
 from baytally.sources.feeds import CURRENT, LEGACY
@@ -25,7 +26,7 @@ from baytally.streaming.runner import Pace, wait_for
 _OPTIONS = {
     "--source": {"required": True, "help": "the folder that files are delivered to"},
     "--warehouse": {"required": True, "help": "the folder of the stored layers"},
-    "--data": {"required": True, "help": "the folder of Parquet extracts"},
+    "--data": {"required": True, "help": "a raw layer, or a folder of Parquet extracts"},
     "--tariffs": {"help": "the tariff bands, as Parquet or as a .csv file"},
     "--legacy": {"action": "store_true", "help": "the files have the older layouts"},
     "--layers": {"nargs": 3, "metavar": ("RAW", "CLEANSED", "REPORTS"), "default": medallion.LayerNames()},
@@ -37,6 +38,7 @@ _OPTIONS = {
     "--publish": {"action": "store_true", "help": "also register the tables in Spark's catalog"},
     "--every": {"help": "keep running, with this interval between batches, such as '5 minutes'"},
     "--max-files": {"type": int, "help": "the most files of one feed in a batch"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--output": {"help": "a new folder for the whole result"},
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show when there is no --output"},
@@ -51,19 +53,24 @@ def _run(options: Namespace) -> int:
     if not options.legacy and not options.tariffs:
         raise SystemExit("the current layouts need --tariffs")
     spark = get_session()
+    layer_names = medallion.LayerNames(*options.layers)
+    tariff_bands = read_tariff_bands(spark, options.tariffs) if options.tariffs else None
     counts = medallion.run(
         spark,
         options.source,
         options.warehouse,
-        tariff_bands=read_tariff_bands(spark, options.tariffs) if options.tariffs else None,
+        tariff_bands=tariff_bands,
         generation=LEGACY if options.legacy else CURRENT,
-        layer_names=medallion.LayerNames(*options.layers),
+        layer_names=layer_names,
         vat_rate=options.vat_rate,
         by_month=options.by_month,
         run_id=options.run_id,
         through=medallion.Stage[options.through.upper()],
         publish=options.publish,
     )
+    if tariff_bands is not None:
+        # With the tariffs beside the landed tables, the raw layer can serve as --data for the named queries.
+        Layer(spark, options.warehouse, layer_names.raw, options.publish).table("tariff_bands").replace(tariff_bands)
     counts.show(truncate=False)
     return 0
 
@@ -96,12 +103,28 @@ def _refresh(options: Namespace) -> int:
     return 0
 
 
+def _parameters(query: Query) -> dict[str, object]:
+    """What a query takes beyond the session and the folder, with the defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+
+
+def _like(default: object, text: str) -> object:
+    """Text read as a value of the same kind as a default; several values are separated by commas."""
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+
+
 def _query(options: Namespace) -> int:
-    """Run a named query over a folder of Parquet extracts, and show or store its result."""
+    """Run a named query and show or store its result."""
     query = named_queries().get(options.name)
     if query is None:
         raise SystemExit(f"there is no query named {options.name}; the command 'list' shows them all")
-    result = query(get_session(), options.data)
+    defaults, settings = _parameters(query), dict(setting.partition("=")[::2] for setting in options.set)
+    if not settings.keys() <= defaults.keys():
+        raise SystemExit(f"{options.name} takes {', '.join(defaults) or 'no parameters'}")
+    arguments = {name: _like(defaults[name], text) for name, text in settings.items()}
+    result = query(get_session(), options.data, **arguments)
     if options.output:
         result.write.format(options.format).options(header=True, escape='"').save(options.output)
     else:
@@ -110,9 +133,13 @@ def _query(options: Namespace) -> int:
 
 
 def _list(options: Namespace) -> int:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+    """List the named queries and their parameters."""
+
+    def line(name: str, query: Query) -> str:
+        parameters = "".join(f" [{parameter}]" for parameter in _parameters(query))
+        return f"{name:34}{inspect.getdoc(query).splitlines()[0]}{parameters}"
+
+    print("\n".join(line(name, query) for name, query in named_queries().items()))
     return 0
 
 
@@ -130,7 +157,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], int], str]] = {
     "validate": (_validate, "--source --legacy"),
     "stream": (_stream, "job --source --warehouse --data --layer --vat-rate --every --max-files --publish"),
     "refresh": (_refresh, "--warehouse --layer --publish"),
-    "query": (_query, "name --data --output --format --rows"),
+    "query": (_query, "name --data --set --output --format --rows"),
     "list": (_list, ""),
     "history": (_history, "table"),
 }

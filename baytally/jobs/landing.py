@@ -15,11 +15,6 @@ from baytally.sources.layers import Layer
 from baytally.sources.tables import Load
 
 
-def raw_table_name(layout: Layout) -> str:
-    """The name of the table in which a layout lands."""
-    return f"bronze_{layout.name}"
-
-
 def with_load_time(delivered: DataFrame, layout: Layout, now: datetime | None = None) -> DataFrame:
     """Delivered rows in the columns of their raw table."""
     return delivered.select(*layout.columns, clock_time(now).alias("_ingested_at"), "_source_file")
@@ -36,7 +31,7 @@ def land(
     def delivered(layout: Layout) -> DataFrame:
         return with_load_time(read_deliveries(layer.spark, source_dir, layout), layout, now)
 
-    layer.replace_tables({raw_table_name(layout): partial(delivered, layout) for layout in layouts}, run)
+    layer.replace_tables({layout.raw_table: partial(delivered, layout) for layout in layouts}, run)
 
 
 def landed_content(layer: Layer, layouts: Iterable[Layout]) -> DataFrame:
@@ -45,10 +40,10 @@ def landed_content(layer: Layer, layouts: Iterable[Layout]) -> DataFrame:
     def measured(layout: Layout) -> DataFrame:
         cells = [f"`{column}`" for column in layout.columns]
         return (
-            layer.table(raw_table_name(layout))
+            layer.table(layout.raw_table)
             .read()
             .select(
-                F.lit(raw_table_name(layout)).alias("table_name"),
+                F.lit(layout.raw_table).alias("table_name"),
                 F.col("_source_file").alias("source_file"),
                 F.expr(" + ".join(f"int({cell} IS NULL)" for cell in cells)).alias("nulls"),
                 F.length(F.concat_ws("", *cells)).alias("characters"),

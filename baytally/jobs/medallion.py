@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.cleansing import UNIFIED, build_silver, payment_table_names
-from baytally.jobs.landing import land, raw_table_name
+from baytally.jobs.landing import land
 from baytally.jobs.reporting import build_gold, report_table_names
 from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, Generation
@@ -62,11 +62,11 @@ def run(
     bronze, silver, gold = (Layer(spark, warehouse, name, publish) for name in layer_names)
 
     land(source_dir, bronze, generation.layouts, this_run)
-    written = {bronze: [raw_table_name(layout) for layout in generation.layouts]}
+    written = {bronze: [layout.raw_table for layout in generation.layouts]}
 
     if through >= Stage.CLEANSING:
-        raw_feeds = {feed: bronze.table(raw_table_name(feed)).read() for feed in generation.feeds}
-        site_map = bronze.table(raw_table_name(generation.site_map)).read()
+        raw_feeds = {feed: bronze.table(feed.raw_table).read() for feed in generation.feeds}
+        site_map = bronze.table(generation.site_map.raw_table).read()
         build_silver(
             raw_feeds,
             site_map,

@@ -29,8 +29,14 @@ class Layout:
     name: str
     columns: tuple[str, ...]
 
+    @property
+    def raw_table(self) -> str:
+        """The name of the table in which it lands."""
+        return f"bronze_{self.name}"
+
     @property
     def schema(self) -> StructType:
+        """Its columns as a Spark schema."""
         return StructType([StructField(column, StringType()) for column in self.columns])
 
 

@@ -1,4 +1,4 @@
-"""A folder of Parquet extracts: the feeds as they were received, the lookup tables and the money received."""
+"""What queries read: the feeds as they were received, the lookup tables and the money received."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from baytally.functions.times import midnight
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
+from baytally.sources.tables import Table
 
 TARIFF_BANDS = "site_key string, max_minutes int, price decimal(12,2), typical_minutes int"
 DISCOUNT_SCHEMES = "discount_code string, product_id string, discount_type string, discount_value decimal(6,4)"
@@ -47,23 +48,35 @@ def with_upload_lineage(uploads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``<folder>/<table>.parquet``. Schemas are declared, so opening a table starts no Spark job."""
+    """The tables in a folder. Schemas are declared, so opening one starts no Spark job.
+
+    Each is read from the stored table of its name, as in a raw layer, or else from the extract ``<name>.parquet``.
+    """
 
     spark: SparkSession
     folder: str
     generation: Generation = CURRENT
 
-    def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+    def _stored(self, name: str) -> DataFrame | None:
+        table = Table(self.spark, f"{self.folder}/{name}")
+        return table.read() if table.latest() else None
+
+    def _extract(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def _read(self, name: str, schema: StructType | str, stored_as: str | None = None) -> DataFrame:
+        stored = self._stored(stored_as or name)
+        return self._extract(name, schema) if stored is None else stored
 
     def uploads(self, feed: Feed) -> DataFrame:
-        """A feed's rows as they are stored, with ``source_file`` and ``received_at``."""
+        """A feed's extract as it is, with ``source_file`` and ``received_at``."""
         prefix = "legacy_" if self.generation.name == LEGACY.name else ""
-        return self._read(f"{prefix}{feed.name}_feed", upload_schema(feed))
+        return self._extract(f"{prefix}{feed.name}_feed", upload_schema(feed))
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's rows with the lineage columns ``_source_file`` and ``_ingested_at``."""
-        return with_upload_lineage(self.uploads(feed))
+        landed = self._stored(feed.raw_table)
+        return with_upload_lineage(self.uploads(feed)) if landed is None else landed
 
     def raw_feeds(self, feeds: Iterable[Feed] | None = None) -> dict[Feed, DataFrame]:
         """The raw rows of the given feeds, by default of all in the generation."""
@@ -80,19 +93,26 @@ class Inputs:
         return {feed: raw.where(in_period) for feed, raw in self.raw_feeds().items()}
 
     def site_map(self) -> DataFrame:
-        return self._read("site_map", self.generation.site_map.schema)
+        """One row for each site, all text, with a key column for each provider."""
+        layout = self.generation.site_map
+        return self._read(layout.name, layout.schema, stored_as=layout.raw_table)
 
     def tariff_bands(self) -> DataFrame:
+        """The price, including VAT, of each length of stay under each provider's site key."""
         return self._read("tariff_bands", TARIFF_BANDS)
 
     def discount_schemes(self) -> DataFrame:
+        """What each discount code takes off."""
         return self._read("discount_schemes", DISCOUNT_SCHEMES)
 
     def payment_routes(self) -> DataFrame:
+        """The processor and the acquirers that each provider's card payments should go through."""
         return self._read("payment_routes", PAYMENT_ROUTES)
 
     def settlement_lines(self) -> DataFrame:
+        """The lines of the acquirers' settlement files."""
         return self._read("settlement_lines", SETTLEMENT_LINES)
 
     def cash_collections(self) -> DataFrame:
+        """The bags of cash taken from the sites' machines."""
         return self._read("cash_collections", CASH_COLLECTIONS)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.incremental import merge_load
-from baytally.jobs.landing import raw_table_name, with_load_time
+from baytally.jobs.landing import with_load_time
 from baytally.sources.deliveries import stream_deliveries
 from baytally.sources.feeds import CURRENT, Feed, Generation
 from baytally.sources.layers import Layer
@@ -23,7 +23,7 @@ def start_landing(
     layer.create()
 
     def start_feed(feed: Feed) -> StreamingQuery:
-        table = layer.table(raw_table_name(feed))
+        table = layer.table(feed.raw_table)
         rows = with_load_time(stream_deliveries(pace.reader(layer.spark), source_dir, feed), feed)
         table.create(rows.schema)
         return start(rows, "deliveries", table, lambda batch, load: table.append(batch, load=load), pace)

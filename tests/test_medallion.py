@@ -122,6 +122,12 @@ def test_both_generations_run_from_the_command_line_into_one_warehouse(spark, tm
     assert cli.main(["history", str(tmp_path / "silver" / UNIFIED)]) == 0
     assert "replace" in capsys.readouterr().out
 
+    from_raw_layer = ["--data", str(tmp_path / "bronze"), "--set", "vat_rate=0.05", "--output", str(tmp_path / "out")]
+    assert cli.main(["query", "silver_easyentry", *from_raw_layer]) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag(
+        spark.table("silver.silver_easyentry"), *CURRENT.payment_columns
+    )
+
 
 def test_the_command_line_validates_lists_and_exports(spark, tmp_path, capsys, monkeypatch, sample_dir):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
@@ -135,3 +141,7 @@ def test_the_command_line_validates_lists_and_exports(spark, tmp_path, capsys, m
     export = ["--data", sample_dir, "--output", str(tmp_path / "out"), "--format", "csv"]
     assert cli.main(["query", "provider_control_totals", *export]) == 0
     assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 3
+    assert cli.main(["query", "vat_rate_change", "--data", sample_dir, "--set", "vat_rates=0.05,0.1"]) == 0
+    assert "0.0500" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="closing_date"):
+        cli.main(["query", "unsettled_ageing", "--data", sample_dir, "--set", "day=2026-01-31"])
