@@ -49,8 +49,9 @@ def apply_batch(unsettled: Table, sales: Table, batch: DataFrame, load: Load, te
     # A payment falls due in a month in which it can be settled, so these months also hold its earlier copies.
     reopened = unsettled.partitions() & (sale_months | due_months)
     waiting = new_payments.unionByName(unsettled.read(partitions=reopened))
-    sold = new_sales.unionByName(sales.read(partitions=sale_months))
-    still_open = settlement.not_settled_in_time(waiting, sold, term_days)
+    references = new_payments.select("psp_reference").distinct()
+    came_first = sales.read(partitions=sale_months).join(references, "psp_reference", "left_semi")
+    still_open = settlement.not_settled_in_time(waiting, new_sales.unionByName(came_first), term_days)
     writes = [
         partial(sales.append, new_sales, month_label(settled_on), load),
         partial(unsettled.rewrite, reopened, still_open, month_label(due), load),
