@@ -11,6 +11,9 @@ from baytally.functions.money import MONEY, RATE
 
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]{1,9} *\z"
 _NUMBER = r"^ *[+-]?[0-9]{1,9}(?:\.[0-9]+)? *\z"
+# What currency text may hold besides its number, and the texts that are a number once that is dropped.
+_DECOR = r"[^0-9.-]"
+_CURRENCY = rf"^{_DECOR}*+-?(?:{_DECOR}*+[0-9]){{1,9}}{_DECOR}*+(?:\.{_DECOR}*+[0-9][^.-]*+)?\z"
 
 
 def _number(text: Column, data_type: str) -> Column:
@@ -29,7 +32,8 @@ def plain_amount(text: Column) -> Column:
 
 def currency_amount(text: Column) -> Column:
     """An amount such as ``£1,004.50`` or ``GBP 4.50``. The minus sign of a refund is kept."""
-    return plain_amount(F.regexp_replace(text, r"[^0-9.-]+", ""))
+    # Checking the stripped text instead would strip it twice, and make a feed's generated code too long for the JIT.
+    return F.when(text.rlike(_CURRENCY), F.regexp_replace(text, f"{_DECOR}+", "").try_cast(MONEY))
 
 
 def fraction_rate(text: Column) -> Column:

@@ -42,8 +42,8 @@ def _as_one_text(feed: Feed) -> Column:
 
     Two NULs separate the values. A NUL within a value gets a 1 after it, so the separator sorts below all content.
     """
-    values = (rf"coalesce(replace(`{column}`, '\0', '\0\u0001'), '')" for column in _deciding_columns(feed))
-    return F.expr(rf"concat_ws('\0\0', {', '.join(values)})")
+    values = F.transform(F.array(*_deciding_columns(feed)), lambda value: F.replace(value, F.lit("\0"), F.lit("\0\1")))
+    return F.array_join(values, "\0\0", null_replacement="")
 
 
 def precedence(feed: Feed) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import percent, ratio, total
 from baytally.functions.money import to_pence
-from baytally.functions.payment import is_cash
+from baytally.functions.payment import SITE, is_cash
 from baytally.functions.text import AMEX
 from baytally.functions.times import month_label
 
@@ -47,41 +47,43 @@ def tender_shares() -> dict[str, Column]:
 
 def with_share_of_site(counts: DataFrame) -> DataFrame:
     """Counts with their share of all transactions at the site. Unmapped payments are no site and get none."""
-    at_site = F.sum("transaction_count").over(Window.partitionBy("canonical_site_id"))
-    share = F.when(F.col("canonical_site_id").isNotNull(), percent(F.col("transaction_count"), at_site))
+    at_site = F.sum("transaction_count").over(Window.partitionBy(SITE))
+    share = F.when(F.col(SITE).isNotNull(), percent(F.col("transaction_count"), at_site))
     return counts.withColumn("pct_of_site_transactions", share)
 
 
-def _with_daily_profile(days: DataFrame) -> DataFrame:
-    """Rows for each day, site and provider, with the site's peak and average day of that month.
+def _with_site_days(days: DataFrame) -> DataFrame:
+    """Rows for each day, site and provider, with that day's revenue and transactions across the site's providers.
 
-    A site's day is taken across its providers and must count once, so its first provider's row stands for it.
+    A site's day must count once, so only its first provider's row gets these totals.
     """
-    month = Window.partitionBy("month_label", "canonical_site_id")
+    month = Window.partitionBy("month_label", SITE)
     day = month.orderBy("_date").rangeBetween(Window.currentRow, Window.currentRow)
-    stands_for_day = (
-        (F.col("provider") == F.min("provider").over(day))
-        & F.col("canonical_site_id").isNotNull()
-        & F.col("_date").isNotNull()
-    )
-    site_days = days.withColumns(
+    is_first = (F.col("provider") == F.min("provider").over(day)) & F.col(SITE).isNotNull() & F.col("_date").isNotNull()
+    return days.withColumns(
         {
-            "_day_revenue": F.when(stands_for_day, F.sum("_paid").over(day)),
-            "_day_transactions": F.when(stands_for_day, F.sum("_transactions").over(day)),
+            "_day_revenue": F.when(is_first, F.sum("_paid").over(day)),
+            "_day_transactions": F.when(is_first, F.sum("_transactions").over(day)),
         }
     )
 
+
+def _daily_profile() -> list[Column]:
+    """The site's peak and average day, aggregated for each provider's month and then shared among its providers."""
+    month = Window.partitionBy("month_label", SITE)
+
+    def peak(column: str) -> Column:
+        return F.max(F.max(column)).over(month)
+
     def average(column: str, places: int) -> Column:
-        return ratio(F.sum(column).over(month), F.count(column).over(month), places)
+        return ratio(F.sum(F.sum(column)).over(month), F.sum(F.count(column)).over(month), places)
 
-    return site_days.withColumns(
-        {
-            "peak_daily_revenue": to_pence(F.max("_day_revenue").over(month)),
-            "peak_daily_transactions": F.max("_day_transactions").over(month),
-            "avg_daily_revenue": average("_day_revenue", 2),
-            "avg_daily_transactions": average("_day_transactions", 1),
-        }
-    )
+    return [
+        to_pence(peak("_day_revenue")).alias("peak_daily_revenue"),
+        peak("_day_transactions").alias("peak_daily_transactions"),
+        average("_day_revenue", 2).alias("avg_daily_revenue"),
+        average("_day_transactions", 1).alias("avg_daily_transactions"),
+    ]
 
 
 def monthly_scorecard(
@@ -114,9 +116,8 @@ def monthly_scorecard(
     )
     period = month_label(F.col("_date")) if label is None else F.lit(label)
     transactions = F.sum("_transactions")
-    profile = ("peak_daily_revenue", "peak_daily_transactions", "avg_daily_revenue", "avg_daily_transactions")
     months = (
-        _with_daily_profile(days.withColumn("month_label", period))
+        _with_site_days(days.withColumn("month_label", period))
         .groupBy("month_label", *keys)
         .agg(
             transactions.alias("total_transactions"),
@@ -124,7 +125,7 @@ def monthly_scorecard(
             *(ratio(F.sum(name), F.sum(f"_{name}_rows"), places).alias(name) for name, (_, places) in means.items()),
             *(percent(F.sum(name), transactions).alias(name) for name in shares),
             F.count("_date").alias("active_days"),
-            *(F.max(name).alias(name) for name in profile),
+            *_daily_profile(),
         )
     )
     return months.select(*months.columns[1:], "month_label")
@@ -133,7 +134,7 @@ def monthly_scorecard(
 def top_of_each_month(scorecard: DataFrame, measure: str, places: int) -> DataFrame:
     """Each month's highest rows of a scorecard by one measure, numbered in ``site_rank``."""
     ranking = Window.partitionBy("month_label").orderBy(
-        F.desc_nulls_last(measure), F.asc_nulls_last("canonical_site_id"), "provider"
+        F.desc_nulls_last(measure), F.asc_nulls_last(SITE), "provider"
     )
     return (
         scorecard.where(F.col("month_label").isNotNull())

@@ -11,7 +11,6 @@ from baytally.functions.money import RATE, STANDARD_VAT_RATE, to_pence, vat_with
 from baytally.functions.payment import business_date
 from baytally.operators.conform import cleanse, reported_figures
 from baytally.operators.report_parts import totals
-from baytally.operators.rows import union_all
 from baytally.sources.feeds import Feed
 
 _COMPARED_TOTALS = {
@@ -37,18 +36,29 @@ def quarterly_liability(payments: DataFrame, vat_rate: Decimal = STANDARD_VAT_RA
 
 
 def totals_under_rates(raw_feeds: Mapping[Feed, DataFrame], vat_rates: Sequence[Decimal]) -> DataFrame:
-    """Each provider's totals as cleansing would give them under each rate. The feeds are read only once."""
+    """Each provider's totals as cleansing would give them under each rate.
+
+    The feeds are read once. Tariffs have few prices, so each rate is applied to each distinct set of figures only.
+    """
+    figures = reported_figures()
 
     def amounts_at(feed: Feed, vat_rate: Decimal) -> Column:
-        derived = feed.basis(reported_figures(), vat_rate)
+        derived = feed.basis(figures, vat_rate)
         return F.struct(
             F.lit(vat_rate).cast(RATE).alias("applied_rate"),
             *(derived[column].alias(column) for column in _COMPARED_TOTALS.values()),
         )
 
-    def restated(feed: Feed, raw: DataFrame) -> DataFrame:
-        variants = F.array(*(amounts_at(feed, vat_rate) for vat_rate in dict.fromkeys(vat_rates)))
-        return cleanse({feed: raw}).select("provider", F.inline(variants))
-
-    payments = union_all(restated(feed, raw) for feed, raw in raw_feeds.items())
-    return payments.groupBy("applied_rate", "provider").agg(*totals(**_COMPARED_TOTALS))
+    rates = dict.fromkeys(vat_rates)
+    variants = (
+        F.when(F.col("provider") == feed.provider, F.array(*(amounts_at(feed, vat_rate) for vat_rate in rates)))
+        for feed in raw_feeds
+    )
+    return (
+        cleanse(raw_feeds)
+        .groupBy("provider", *figures)
+        .count()
+        .select("provider", "count", F.inline(F.coalesce(*variants)))
+        .groupBy("applied_rate", "provider")
+        .agg(*(total(F.col(column) * F.col("count")).alias(name) for name, column in _COMPARED_TOTALS.items()))
+    )

@@ -1,8 +1,10 @@
 """Readers of provider text, and money arithmetic against exact fractions."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -54,6 +56,16 @@ def test_readers_give_null_for_any_other_form(spark, reader, readable, unreadabl
     assert dict(texts.select("text", reader(F.col("text"))).collect()) == expected
 
 
+def test_currency_text_is_the_number_that_is_left_without_its_other_characters(spark):
+    rng = Random(4)
+    pieces = ["£", " ", ",", "-", ".", "\n", "0", "5", "1234"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(5000)] + ["£1." + "2," * 20_000]
+    bare = [re.sub(r"[^0-9.-]", "", written) for written in texts]
+    rows = spark.createDataFrame(pa.table({"text": texts, "bare": bare}))
+    amounts = rows.select(numbers.currency_amount(F.col("text")), numbers.plain_amount(F.col("bare"))).collect()
+    assert all(read == expected for read, expected in amounts)
+
+
 def test_calendar_fields_are_utc_on_both_sides_of_the_epoch(spark):
     texts = spark.createDataFrame(pa.table({"text": ["2025-03-31T23:30:00Z", "1969-12-31T23:59:59Z"]}))
     time = times.iso_time(F.col("text"))

@@ -39,6 +39,13 @@ def test_a_scan_reads_only_the_columns_that_the_result_needs(spark, sample_dir):
     ]
 
 
+@pytest.mark.parametrize("name", ["silver_parktech", "silver_vendpark", "silver_easyentry", "gold_revenue_by_site"])
+def test_generated_methods_stay_short_of_the_jits_limit_of_8000_bytes(spark, sample_dir, configure, capsys, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    QUERIES[name](spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7500
+
+
 def test_lookups_too_large_to_broadcast_are_shuffled_with_the_same_result(spark, sample_dir, configure):
     expected = bag(QUERIES["price_gross_stays"](spark, sample_dir))
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
