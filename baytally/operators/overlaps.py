@@ -1,7 +1,7 @@
 """Plates that are in two places at once, a sign that they are cloned or misread.
 
 Pairing a plate's stays would be quadratic for a stand-in plate. Instead its entries and exits are swept in time
-order, one day at a time. The same sweep over one summary row for each day and site then supplies what earlier days
+order, one hour at a time. The same sweep over one summary row for each hour and site then supplies what earlier hours
 left open.
 """
 
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baytally.functions.payment import SITE
-from baytally.functions.times import DAY
+from baytally.functions.times import HOUR
 from baytally.operators.rows import never_broadcast
 from baytally.operators.vehicles import STAY, camera_stays
 
-_SITE_DAY = ["plate", "day", SITE]
+_SITE_HOUR = ["plate", "hour", SITE]
 
 
 def _events(payments: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _events(payments: DataFrame) -> DataFrame:
     leaving = event("exit_timestamp", -1, F.lit(None).cast("timestamp"))
     stays = camera_stays(payments).select(*STAY).distinct()
     events = stays.select("plate", SITE, F.inline(F.array(entering, leaving)))
-    return events.withColumn("day", F.floor(F.col("at") / DAY))
+    return events.withColumn("hour", F.floor(F.col("at") / HOUR))
 
 
 def _with_other_sites(events: DataFrame, scope: Sequence[str], clock: str, through: int) -> DataFrame:
@@ -61,22 +61,22 @@ def _with_other_sites(events: DataFrame, scope: Sequence[str], clock: str, throu
     )
 
 
-def _left_open_overnight(events: DataFrame) -> DataFrame:
-    """For the days on which a plate enters a site: its stays elsewhere that are open at midnight, if there are any."""
-    days = events.groupBy(*_SITE_DAY).agg(F.sum("step").alias("step"), F.max("exit").alias("exit"))
+def _left_open(events: DataFrame) -> DataFrame:
+    """For the hours on which a plate enters a site: its stays elsewhere that are open as the hour begins, if any."""
+    hours = events.groupBy(*_SITE_HOUR).agg(F.sum("step").alias("step"), F.max("exit").alias("exit"))
     return (
-        _with_other_sites(days, ["plate"], "day", through=-1)
+        _with_other_sites(hours, ["plate"], "hour", through=-1)
         .where((F.col("open_elsewhere") > 0) & F.col("exit").isNotNull())
-        .select(*_SITE_DAY, F.col("open_elsewhere").alias("carried"), F.col("latest_other_exit").alias("carried_exit"))
+        .select(*_SITE_HOUR, F.col("open_elsewhere").alias("carried"), F.col("latest_other_exit").alias("carried_exit"))
     )
 
 
 def overlapping_stays(payments: DataFrame) -> DataFrame:
     """Each stay that began while its plate had stays open at other sites, with their number and last exit."""
     events = _events(payments)
-    entries = _with_other_sites(events, ["plate", "day"], "at", through=0).where(F.col("step") > 0)
+    entries = _with_other_sites(events, ["plate", "hour"], "at", through=0).where(F.col("step") > 0)
     return (
-        entries.join(never_broadcast(_left_open_overnight(events)), _SITE_DAY, "left")
+        entries.join(never_broadcast(_left_open(events)), _SITE_HOUR, "left")
         .select(
             "plate",
             SITE,

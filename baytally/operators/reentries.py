@@ -1,6 +1,6 @@
 """Vehicles that leave a site and come straight back, which is how free hours are claimed twice.
 
-Stays are joined into chains within each day, and those chains are then joined across days by the same step, so
+Stays are joined into chains within each hour, and those chains are then joined across hours by the same step, so
 that no task has to sort all stays of a stand-in plate.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import total_or_zero
 from baytally.functions.payment import SITE
-from baytally.functions.times import DAY, MINUTE, period_number, seconds_between
+from baytally.functions.times import HOUR, MINUTE, period_number, seconds_between
 from baytally.operators.vehicles import STAY, camera_stays
 
 # A vehicle that is back within this many minutes has not really left.
@@ -17,7 +17,7 @@ REENTRY_MINUTES = 30
 
 
 def _single_stays(payments: DataFrame, schemes: DataFrame) -> DataFrame:
-    """Each distinct stay as a chain of one, with the ``day`` on which it began."""
+    """Each distinct stay as a chain of one, with the ``hour`` on which it began."""
     free_hours = schemes.where(F.col("discount_type") == "2hr_free").select("discount_code", F.lit(1).alias("claim"))
     return (
         camera_stays(payments)
@@ -26,7 +26,7 @@ def _single_stays(payments: DataFrame, schemes: DataFrame) -> DataFrame:
         .agg(F.zeroifnull(F.max("claim")).alias("free_hour_claims"), F.max("discount_amount").alias("total_discount"))
         .withColumns(
             {
-                "day": period_number(F.col("entry_timestamp"), DAY),
+                "hour": period_number(F.col("entry_timestamp"), HOUR),
                 "chain_start": F.col("entry_timestamp"),
                 "first_exit": F.col("exit_timestamp"),
                 "chain_end": F.col("exit_timestamp"),
@@ -63,12 +63,12 @@ def _join_up(pieces: DataFrame, part: str, within_minutes: int) -> DataFrame:
 
 def reentry_chains(payments: DataFrame, schemes: DataFrame, within_minutes: int = REENTRY_MINUTES) -> DataFrame:
     """Every run of two or more such stays, with how often it claimed the free hours and the discount that it got."""
-    within_days = _join_up(_single_stays(payments, schemes), "day", within_minutes)
+    within_hours = _join_up(_single_stays(payments, schemes), "hour", within_minutes)
 
-    # Only a day's first chain can continue an earlier day's, and only its last can be continued.
-    # Those in between are complete, and keep to a partition of their own day.
+    # Only an hour's first chain can continue an earlier hour's, and only its last can be continued.
+    # Those in between are complete, and keep to a partition of their own hour.
     chain = F.col("chain")
-    is_complete = (chain > 1) & (chain < F.max(chain).over(Window.partitionBy("plate", SITE, "day")))
-    pieces = within_days.withColumns({"closed_day": F.when(is_complete, F.col("day")), "may_continue": chain == 1})
-    chains = _join_up(pieces, "closed_day", within_minutes)
-    return chains.where(F.col("stays") > 1).drop("closed_day", "chain", "first_exit")
+    is_complete = (chain > 1) & (chain < F.max(chain).over(Window.partitionBy("plate", SITE, "hour")))
+    pieces = within_hours.withColumns({"closed_hour": F.when(is_complete, F.col("hour")), "may_continue": chain == 1})
+    chains = _join_up(pieces, "closed_hour", within_minutes)
+    return chains.where(F.col("stays") > 1).drop("closed_hour", "chain", "first_exit")

@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from random import Random
 
 import pytest
 
 from baytally.operators.conform import cleanse, enrich
+from baytally.operators.duplicates import deduplicate, precedence
 from baytally.sources.feeds import CURRENT, EASYENTRY, LEGACY, PARKTECH, VENDPARK
 from tests.support import SITES, at, bag, in_id_order, payments, pounds, raw, table
 
@@ -33,6 +35,16 @@ def test_ties_are_broken_by_the_other_columns_and_empty_and_null_are_one_id(spar
     assert kept == [(None, "A", at("14:00"))]
 
 
+def test_precedence_picks_the_same_row_as_deduplication_whatever_the_text(spark):
+    rng = Random(6)
+    texts = [None, "", "a", "a\0", "a\0\0", "a\1", "\0a", "ab", "\uffee", "\U0001f697"]
+    fields = ("entry_timestamp", "site_key", "site_name")
+    rows = [{"transaction_id": f"T{n // 3}"} | {field: rng.choice(texts) for field in fields} for n in range(3000)]
+    placed = raw(spark, PARKTECH, rows).withColumn("place", precedence(PARKTECH))
+    least = placed.groupBy("transaction_id").agg({"place": "min"})
+    assert bag(deduplicate(placed, PARKTECH), "transaction_id", "place") == bag(least)
+
+
 def test_other_providers_keep_their_repeats(spark):
     twice = [{"transaction_id": "A"}] * 2
     providers = bag(payments(spark, twice, twice, twice), "provider")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from baytally.operators import pricing, tariffs
+from baytally.operators import leakage, pricing, tariffs
 from baytally.operators.conform import cleanse
 from baytally.sources.feeds import LEGACY_PARKTECH
 from tests.support import BANDS, SCHEMES, at, in_id_order, numbered, payments, pounds, raw, table
@@ -40,6 +40,18 @@ def test_on_the_net_basis_vat_is_added_after_the_discount(spark, price_list):
     assert priced.first()[2:] == pounds("4.58 2.92 1.66 0.33 1.99 2.00 0.01")
 
 
+def test_leakage_ignores_a_penny_and_values_unknown_payments_at_the_tariff(spark, price_list):
+    rows = [{"feed_paid": paid} for paid in ("3.49", "3.48", "1", "4", "")]
+    month = leakage.mispricing_by_month([pricing.with_gross_price(payments(spark, rows), *price_list)]).first()
+    assert (month.undercharged_amount, month.overcharged_amount, month.unknown_amount) == pounds("2.52 0.50 3.50")
+
+
+def test_grace_makes_only_the_stays_just_over_a_band_cheaper(spark, price_list):
+    rows = [{"duration_minutes": minutes} for minutes in ("60", "61", "70", "71", "245")]
+    site = leakage.grace_period_cost(payments(spark, rows), price_list[0], grace_minutes=10).first()
+    assert (site.priced_stays, site.cheaper_stays, site.cost) == (5, 2, 4)
+
+
 def test_badge_holders_park_free_even_without_a_tariff(spark, price_list):
     rows = [{"vehicle_type": "DISABLED_BADGE", "site_key": "?"}, {"discount_code": "QUARTER"}, {"site_key": "?"}]
     stays = cleanse({LEGACY_PARKTECH: raw(spark, LEGACY_PARKTECH, numbered(rows))})

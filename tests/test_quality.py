@@ -5,11 +5,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from baytally.operators import cleansing_audits, quality
+from baytally.operators import cleansing_audits, feed_audits, quality
 from baytally.operators.rows import repeat_rows, union_all
 from baytally.plans.quality import queries
-from baytally.sources.feeds import PARKTECH
-from tests.support import at, bag, duckdb_rows, payments, raw
+from baytally.sources.feeds import PARKTECH, VENDPARK
+from tests.support import at, bag, duckdb_rows, payments, pounds, raw
 
 PLANTED_FAULTS = {
     "unknown_charge": {"gross_charge": None},
@@ -47,6 +47,22 @@ def test_dropped_rows_are_told_apart_from_repeats_of_the_kept_one(spark):
     }
 
 
+def test_the_bridge_accounts_for_every_penny_between_stated_and_reported_takings(spark):
+    gross = [{}, {"entry_timestamp": at("10:30"), "feed_paid": "8"}, {"transaction_id": "T2", "feed_charge": ""}]
+    net = [{"feed_charge": "4.58", "feed_discounted": "3.66", "feed_paid": "4.39"}]
+    raw_feeds = {PARKTECH: raw(spark, PARKTECH, gross), VENDPARK: raw(spark, VENDPARK, net)}
+    assert bag(cleansing_audits.revenue_bridge(raw_feeds).drop("source_file")).keys() == {
+        ("PARKTECH", *pounds("15 8 3.50 0 3.50")),
+        ("VENDPARK", *pounds("4.39 0 0 0.01 4.40")),
+    }
+
+
+def test_unreadable_values_are_grouped_by_shape_and_missing_ones_are_not_listed(spark):
+    rows = raw(spark, PARKTECH, [{"feed_charge": text} for text in ("3,50", "1,25", "", None, "2")])
+    found = feed_audits.unreadable_values({PARKTECH: rows})
+    assert bag(found, "column_name", "shape", "row_count", "example") == {("gross_charge", "9,99", 2, "1,25"): 1}
+
+
 def test_rows_are_repeated_across_chunks(spark):
     rows = spark.range(8).selectExpr("id", "id AS copies")
     assert bag(repeat_rows(rows, "copies", per_chunk=3)) == {(number,): number for number in range(1, 8)}

@@ -53,6 +53,7 @@ def test_the_latest_exit_elsewhere_is_found_behind_later_ones_at_the_same_site(s
 
 def test_a_chain_runs_across_days_and_an_overlap_breaks_it(spark):
     broken = [stay("08:00", "10:00"), stay("09:50", "12:00"), stay("10:10", "11:00")]
+    broken += [stay("15:00", "15:20"), stay("15:10", "17:00"), stay("15:30", "15:50")]
     chained = [
         stay("2025-03-05 22:00", "2025-03-05 23:50", discount_code="TWO-HOURS", feed_discount="5.5"),
         stay("2025-03-06 00:20", "2025-03-08 02:00", discount_code="TWO-HOURS", feed_discount="3.5"),
