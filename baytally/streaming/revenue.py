@@ -1,16 +1,16 @@
 """Each site's takings by the hour, with re-sent rows counted once and very late ones set aside."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from baytally.functions.measures import total
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.functions.payment import LATE_AFTER_HOURS, is_late
+from baytally.functions.payment import LATE_AFTER_HOURS, SITE, is_late
 from baytally.functions.times import hour_start
 from baytally.operators.conform import conform
 from baytally.operators.duplicates import fingerprint
@@ -25,58 +25,50 @@ from baytally.streaming.totals import add_to_totals
 # How far behind the newest upload of its feed a file may be put into the inbox.
 DISORDER_HOURS = 24
 
-_KEPT_OF_A_PAYMENT = (
-    "provider",
-    "transaction_id",
-    "site_key",
-    "transaction_time",
-    "amount_paid",
-    "vat_amount",
-    "_source_file",
-    "_ingested_at",
-)
+_TO_COUNT = ("provider", "site_key", "transaction_time", "amount_paid", "vat_amount")
+_TO_TRACE = ("transaction_id", "_source_file", "_ingested_at")
 
 
-def _is_set_aside() -> Column:
-    return F.coalesce(is_late(), F.lit(True))
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines the copies before it
+    shuffles; it reports a row in every batch that brings one, and the batches' times tell which is the first.
+    """
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
 
 
 def screen_uploads(
-    raw_streams: dict[Feed, DataFrame], vat_rate: Decimal = STANDARD_VAT_RATE, disorder_hours: int = DISORDER_HOURS
+    raw_streams: Mapping[Feed, DataFrame], vat_rate: Decimal = STANDARD_VAT_RATE, disorder_hours: int = DISORDER_HOURS
 ) -> DataFrame:
-    """A stream of each timely payment once, however often it is re-sent, and of every late or undated row.
+    """A stream of each timely payment once, however often it is re-sent, and of every row that is ``set_aside``.
 
     A payment is remembered until a further copy of it could only be late. Spark moves a query's watermark to
     the least of all that it declares, so the ones on each feed's upload time hold back the one on payment time:
     neither a terminal whose clock runs ahead nor a feed that runs ahead of another can make rows expire early.
     """
     delay = f"{LATE_AFTER_HOURS + disorder_hours} hours"
+    is_late_or_undated = F.coalesce(is_late(), F.lit(True))
     feeds = [
-        conform(raw.withColumn("_fingerprint", fingerprint(feed)), feed, vat_rate)
-        for feed, raw in raw_streams.items()
+        conform(raw.withColumn("_fingerprint", fingerprint(feed)), feed, vat_rate) for feed, raw in raw_streams.items()
     ]
-    timely = (
-        union_all(rows.select(*_KEPT_OF_A_PAYMENT, "_fingerprint") for rows in feeds)
-        .where(~_is_set_aside())
-        .withWatermark("transaction_time", delay)
-        .dropDuplicates(["provider", "_fingerprint", "transaction_time"])
-        .drop("_fingerprint")
+    timely = union_all(rows.where(~is_late_or_undated).select(*_TO_COUNT, "_fingerprint") for rows in feeds)
+    counted = _first_sightings(timely.withWatermark("transaction_time", delay)).drop("_fingerprint")
+    others = union_all(
+        rows.select(*_TO_COUNT, *_TO_TRACE).withWatermark("_ingested_at", delay).where(is_late_or_undated)
+        for rows in feeds
     )
-    set_aside = (
-        rows.select(*_KEPT_OF_A_PAYMENT).withWatermark("_ingested_at", delay).where(_is_set_aside()) for rows in feeds
+    return counted.withColumn("set_aside", F.lit(False)).unionByName(
+        others.withColumn("set_aside", F.lit(True)), allowMissingColumns=True
     )
-    return union_all([timely, *set_aside])
 
 
 def _hourly_takings(payments: DataFrame) -> DataFrame:
-    return (
-        payments.where(~_is_set_aside())
-        .groupBy(hour_start(F.col("transaction_time")).alias("hour_start"), "canonical_site_id")
-        .agg(
-            F.count("*").alias("payments"),
-            total("amount_paid").alias("total_amount_paid"),
-            total("vat_amount").alias("total_vat"),
-        )
+    return payments.groupBy(hour_start(F.col("transaction_time")).alias("hour_start"), SITE).agg(
+        F.count("*").alias("payments"),
+        total("amount_paid").alias("total_amount_paid"),
+        total("vat_amount").alias("total_vat"),
     )
 
 
@@ -98,10 +90,11 @@ def start_hourly_revenue(
             # Reading all of a batch is what saves the stream's state, even if both tables hold it already.
             if batch.count() == 0 and hourly.latest():
                 return
-            rows = with_sites(batch, site_map, feeds).select(*_KEPT_OF_A_PAYMENT, "canonical_site_id")
+            rows = with_sites(batch, site_map, feeds)
+            hours = _hourly_takings(rows.where("NOT set_aside"))
             writes = [
-                partial(set_aside.append, rows.where(_is_set_aside()), load=load),
-                partial(add_to_totals, hourly, _hourly_takings(rows), "hour_start", "canonical_site_id", load),
+                partial(set_aside.append, rows.where("set_aside").select(*_TO_COUNT, SITE, *_TO_TRACE), load=load),
+                partial(add_to_totals, hourly, hours, "hour_start", SITE, load),
             ]
             run_all(batch.sparkSession, writes)
 

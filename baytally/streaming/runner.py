@@ -67,7 +67,7 @@ def start(
     """
     writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Load(f"stream {name}", number)))
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", f"{table.path}/streams/{name}").start()
+    return paced.outputMode("update").option("checkpointLocation", f"{table.path}/streams/{name}").start()
 
 
 def _refuse_dropped_rows(query: StreamingQuery) -> None:
