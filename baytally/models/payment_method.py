@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.text import NOT_APPLICABLE, UNKNOWN_METHOD, plate
 from baytally.functions.times import midnight
+from baytally.operators.rows import salt, salted_join
 
 CARD_METHODS = ("CREDIT_CARD", "DEBIT_CARD", "CONTACTLESS", "APP")
 INPUT_COLUMNS = (
@@ -57,6 +58,17 @@ def fit(payments: DataFrame, until: date) -> DataFrame:
     )
 
 
+def _with_counts(rows: DataFrame, model: DataFrame, grouping: str) -> DataFrame:
+    """Rows with the ``counts`` of their ``group``, if the model has any."""
+    counts = model.where(F.col("grouping") == grouping).select("group", "counts")
+    if grouping == "all":
+        return rows.withColumn("counts", counts.select("counts").scalar())
+    if grouping == "vehicle":
+        # Vehicles are too many to broadcast, and missing and stand-in plates are hot keys.
+        return salted_join(rows, counts, "group", salt("transaction_id", "transaction_time"), "left")
+    return rows.join(counts, "group", "left")
+
+
 def _refined_mix(prior_payments: int) -> Column:
     """The ``mix`` of methods so far, moved toward a group's ``counts``."""
     counts = {name: F.zeroifnull(f"counts.{name}") for name in CARD_METHODS}
@@ -72,12 +84,8 @@ def estimate(payments: DataFrame, model: DataFrame, holdout_from: date) -> DataF
     even_mix = F.struct(*(F.lit(1 / len(CARD_METHODS)).alias(name) for name in CARD_METHODS))
     rows = payments.where(paid_at.isNotNull() & (is_unknown | is_held_out)).withColumn("mix", even_mix)
     for grouping, group in _groups().items():
-        counts = model.where(F.col("grouping") == grouping).select("group", "counts")
-        if grouping == "all":
-            rows = rows.withColumn("counts", counts.select("counts").scalar())
-        else:
-            rows = rows.withColumn("group", group).join(counts, "group", "left")
-        rows = rows.withColumn("mix", _refined_mix(_PRIOR_PAYMENTS[grouping])).drop("counts")
+        counted = _with_counts(rows.withColumn("group", group), model, grouping)
+        rows = counted.withColumn("mix", _refined_mix(_PRIOR_PAYMENTS[grouping])).drop("counts")
     choices = (F.struct(F.col(f"mix.{name}").alias("share"), F.lit(name).alias("name")) for name in CARD_METHODS)
     return rows.select(
         F.when(is_unknown, "unknown").otherwise("holdout").alias("row_set"),

@@ -11,33 +11,47 @@ from baytally.functions.money import STANDARD_VAT_RATE, to_pence
 from baytally.functions.payment import business_date
 from baytally.functions.text import blank_to_null
 from baytally.functions.times import month_label
-from baytally.operators.conform import cleanse, conform, enrich, field_as_sent, read_field
+from baytally.operators.conform import cleanse, conform, enrich, field_as_sent
 from baytally.operators.duplicates import fingerprint, precedence
-from baytally.operators.rows import join_back, repeat_rows, union_all
+from baytally.operators.rows import join_back, repeat_rows, salt, union_all
 from baytally.sources.feeds import Feed
 
 
 def dropped_duplicates(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
-    """The rows that deduplication drops. Unless one ``is_repeat`` of the kept row, its revenue is lost."""
-    entry_text = blank_to_null(field_as_sent(feed, "entry_timestamp"))
-    rows = raw.withColumn("_place", precedence(feed).withField("entry_text", entry_text))
+    """The rows that deduplication drops. Unless one ``is_repeat`` of the kept row, its revenue is lost.
+
+    Identical rows are counted rather than carried, and the others are salted, so no id ever fills one task.
+    """
+    identity = ("entry_text", "fingerprint", "_source_file", "_ingested_at")
+    marks = {
+        "entry_text": blank_to_null(field_as_sent(feed, "entry_timestamp")),
+        "fingerprint": fingerprint(feed),
+        "place": precedence(feed),
+    }
+    rows = conform(raw.withColumns(marks), feed, vat_rate).withColumn("salt", salt(*identity))
     contested = (
-        rows.groupBy(read_field(feed, "transaction_id").alias("transaction_id"))
-        .agg(F.min("_place").alias("_kept"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
+        rows.groupBy("transaction_id")
+        .agg(
+            F.min_by(F.struct(*identity), "place").alias("kept"),
+            F.count("*").alias("rivals"),
+            F.collect_set("salt").alias("salts"),
+        )
+        .where(F.col("rivals") > 1)
+        .select("transaction_id", "kept", F.explode("salts").alias("salt"))
     )
-    alike = join_back(conform(rows, feed, vat_rate), contested, "transaction_id").groupBy(
+    counted = rows.groupBy("transaction_id", "salt", "site_key", "amount_paid", *identity).count()
+    dropped = join_back(counted, contested, ["transaction_id", "salt"]).select(
         "transaction_id",
         F.col("site_key").alias(feed.column_for("site_key")),
-        F.col("_place.entry_text").alias("entry_text"),
-        F.col("_kept.entry_text").alias("kept_entry_text"),
-        (F.col("_place.sent") == F.col("_kept.sent")).alias("is_repeat"),
+        "entry_text",
+        F.col("kept.entry_text").alias("kept_entry_text"),
+        (F.col("fingerprint") == F.col("kept.fingerprint")).alias("is_repeat"),
         "amount_paid",
         F.col("_source_file").alias("source_file"),
         F.col("_ingested_at").alias("received_at"),
+        (F.col("count") - (F.struct(*identity) == F.col("kept")).cast("long")).alias("copies"),
     )
-    holds_kept_row = F.bool_or(F.col("_place") == F.col("_kept"))
-    return repeat_rows(alike.agg((F.count("*") - holds_kept_row.cast("long")).alias("_dropped")), "_dropped")
+    return repeat_rows(dropped, "copies")
 
 
 def conversion_drift(payments: DataFrame) -> DataFrame:

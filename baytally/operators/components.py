@@ -28,7 +28,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Rows with the nodes in one column replaced by their leaders, where they have one."""
     mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return join_back(rows, mapping, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return join_back(rows, mapping, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.payment import SITE
 from baytally.operators.components import connected_components
-from baytally.operators.rows import join_back
+from baytally.operators.rows import salt, salted_join
 from baytally.operators.vehicles import with_plate
 from baytally.sources.scratch import Scratch
 
@@ -38,4 +38,4 @@ def misread_groups(payments: DataFrame, scratch: Scratch) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("plate_reads").alias("group_reads"),
     )
-    return join_back(members, groups, "component").drop("component")
+    return salted_join(members, groups, "component", salt("plate")).drop("component")

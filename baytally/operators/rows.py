@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 4096
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -25,14 +26,27 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def join_back(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Rows with the aggregates of their group, where one group may be too large for a window's single task.
+def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Rows with the columns of the one row in ``groups`` that has their keys.
 
-    ``groups`` has one row for each ``key``. Null matches null. That kind of equality also has Spark shuffle
-    both sides afresh, which is the shape of join in which adaptive execution splits a hot key over many tasks.
+    Null matches null. That kind of equality also has Spark shuffle both sides afresh, even one that was just
+    aggregated, which is the shape of join in which adaptive execution splits a hot key over many tasks.
     """
-    keyed = groups.withColumnRenamed(key, "_group")
-    return rows.join(keyed, F.equal_null(key, "_group"), how).drop("_group")
+    theirs = {key: f"_group_{key}" for key in keys}
+    same_keys = [F.equal_null(key, their_key) for key, their_key in theirs.items()]
+    return rows.join(groups.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
+
+
+def salt(*columns: str) -> Column:
+    """A small number that follows from a row's values, so that it is the same when a task runs again."""
+    return F.pmod(F.hash(*columns), F.lit(_SALTS))
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, key: str, row_salt: Column, how: str = "inner") -> DataFrame:
+    """As :func:`join_back`, with a hot key's rows spread by their salt. Groups go only to the salts in use."""
+    salted = rows.withColumn("_salt", row_salt)
+    copies = join_back(salted.select(key, "_salt").distinct(), groups, [key])
+    return join_back(salted, copies, [key, "_salt"], how).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str, per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from baytally.operators.rows import join_back
+from baytally.operators.rows import join_back, salt, salted_join
 from baytally.plans.catalogue import named_queries
 from tests.support import bag, executed_plan
 
@@ -60,11 +60,20 @@ def test_a_hot_group_is_split_over_tasks_when_its_aggregates_are_joined_back(spa
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
-    joined = join_back(rows, rows.groupBy("key").count(), "key")
+    joined = join_back(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(joined)
     assert bag(joined, "count") == {(1,): 20_000, (10_000,): 10_000}
 
 
+def test_salting_spreads_a_hot_key_without_help_from_adaptive_execution(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    joined = salted_join(rows, rows.groupBy("key").count(), "key", salt("id"))
+    assert bag(joined, "count") == {(1,): 20_000, (10_000,): 10_000}
+    assert max(bag(joined, F.spark_partition_id()).values()) < 30_000 / 7
+
+
 @pytest.mark.parametrize("name", ["gold_revenue_by_site", "dropped_duplicates", "cash_reconciliation"])
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir, configure, name):
     expected = bag(QUERIES[name](spark, awkward_dir))
