@@ -29,7 +29,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "a raw layer, or a folder of Parquet extracts"},
     "--tariffs": {"help": "the tariff bands, as Parquet or as a .csv file"},
     "--legacy": {"action": "store_true", "help": "the files have the older layouts"},
-    "--layers": {"nargs": 3, "metavar": ("RAW", "CLEANSED", "REPORTS"), "default": medallion.LayerNames()},
+    "--layers": {"nargs": 3, "metavar": ("RAW", "CLEANSED", "REPORTS"), "help": "other names for the three layers"},
     "--layer": {"default": "live", "help": "the layer of the tables that are kept current (default: %(default)s)"},
     "--vat-rate": {"type": Decimal, "default": STANDARD_VAT_RATE, "help": "as a fraction (default: %(default)s)"},
     "--by-month": {"action": "store_true", "help": "store the cleansed payments month by month"},
@@ -53,14 +53,15 @@ def _run(options: Namespace) -> int:
     if not options.legacy and not options.tariffs:
         raise SystemExit("the current layouts need --tariffs")
     spark = get_session()
-    layer_names = medallion.LayerNames(*options.layers)
+    generation = LEGACY if options.legacy else CURRENT
+    layer_names = medallion.LayerNames(*(options.layers or medallion.usual_layer_names(generation)))
     tariff_bands = read_tariff_bands(spark, options.tariffs) if options.tariffs else None
     counts = medallion.run(
         spark,
         options.source,
         options.warehouse,
         tariff_bands=tariff_bands,
-        generation=LEGACY if options.legacy else CURRENT,
+        generation=generation,
         layer_names=layer_names,
         vat_rate=options.vat_rate,
         by_month=options.by_month,

@@ -25,13 +25,19 @@ class Stage(IntEnum):
 
 
 class LayerNames(NamedTuple):
-    """The folders, and databases, of the three layers. Two generations in one warehouse need different names."""
+    """The folders, and databases, of the three layers."""
 
     raw: str = "bronze"
     cleansed: str = "silver"
     reports: str = "gold"
 
 
+def usual_layer_names(generation: Generation) -> LayerNames:
+    """Names that keep the generations apart in one warehouse: ``bronze``, ``legacy_bronze`` and so on."""
+    prefix = "" if generation.name == CURRENT.name else f"{generation.name}_"
+    return LayerNames(*(prefix + name for name in LayerNames()))
+
+
 def run(
     spark: SparkSession,
     source_dir: str,
@@ -39,7 +45,7 @@ def run(
     *,
     tariff_bands: DataFrame | None = None,
     generation: Generation = CURRENT,
-    layer_names: LayerNames = LayerNames(),
+    layer_names: LayerNames | None = None,
     vat_rate: Decimal = STANDARD_VAT_RATE,
     by_month: bool = False,
     run_id: str | None = None,
@@ -59,7 +65,8 @@ def run(
         publish: Whether the layers also become databases in Spark's catalog.
     """
     this_run = Load(f"run {run_id}") if run_id else None
-    bronze, silver, gold = (Layer(spark, warehouse, name, publish) for name in layer_names)
+    names = layer_names or usual_layer_names(generation)
+    bronze, silver, gold = (Layer(spark, warehouse, name, publish) for name in names)
 
     land(source_dir, bronze, generation.layouts, this_run)
     written = {bronze: [layout.raw_table for layout in generation.layouts]}
@@ -83,4 +90,4 @@ def run(
         build_gold(silver.table(UNIFIED).read(), gold, generation, this_run)
         written[gold] = report_table_names(generation)
 
-    return union_all(layer.row_counts(names) for layer, names in written.items())
+    return union_all(layer.row_counts(tables) for layer, tables in written.items())

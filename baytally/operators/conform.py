@@ -19,31 +19,15 @@ from baytally.operators.duplicates import deduplicate
 from baytally.operators.rows import union_all
 from baytally.operators.sites import with_sites
 from baytally.operators.tariffs import with_paid_minutes
-from baytally.sources.feeds import Feed, Reader
-
-_TEXTS = (
-    "transaction_id",
-    "site_key",
-    "vrm",
-    "ticket_number",
-    "vehicle_type",
-    "card_scheme",
-    "discount_code",
-    "product_id",
-    "psp",
-    "acquirer",
-    "psp_reference",
-)
-_TIMES = ("entry_timestamp", "exit_timestamp", "transaction_time")
-_AMOUNTS = ("feed_charge", "feed_discount", "feed_discounted", "feed_vat", "feed_paid")
+from baytally.sources.feeds import AMOUNT_FIELDS, TEXT_FIELDS, TIME_FIELDS, Feed, Reader
 
 
 def _readers(feed: Feed) -> dict[str, tuple[Reader, str]]:
     """The reader and the type of every field."""
     return {
-        **dict.fromkeys(_TEXTS, (blank_to_null, "string")),
-        **dict.fromkeys(_TIMES, (feed.read_time, "timestamp")),
-        **dict.fromkeys(_AMOUNTS, (feed.read_amount, MONEY)),
+        **dict.fromkeys(TEXT_FIELDS, (blank_to_null, "string")),
+        **dict.fromkeys(TIME_FIELDS, (feed.read_time, "timestamp")),
+        **dict.fromkeys(AMOUNT_FIELDS, (feed.read_amount, MONEY)),
         "feed_vat_rate": (feed.read_rate, RATE),
         "duration_minutes": (whole_number, "int"),
         "payment_method": (feed.read_method, "string"),

@@ -17,6 +17,24 @@ from baytally.functions import numbers, stays, tax_basis, text, times
 
 Reader = Callable[[Column], Column]
 
+# Everything that a feed can tell about a payment. The amounts are the provider's own figures, on its own tax basis.
+TEXT_FIELDS = (
+    "transaction_id",
+    "site_key",
+    "vrm",
+    "ticket_number",
+    "vehicle_type",
+    "card_scheme",
+    "discount_code",
+    "product_id",
+    "psp",
+    "acquirer",
+    "psp_reference",
+)
+TIME_FIELDS = ("entry_timestamp", "exit_timestamp", "transaction_time")
+AMOUNT_FIELDS = ("feed_charge", "feed_discount", "feed_discounted", "feed_vat", "feed_paid")
+FIELDS = (*TEXT_FIELDS, *TIME_FIELDS, *AMOUNT_FIELDS, "feed_vat_rate", "duration_minutes", "payment_method")
+
 
 def _names(spaced: str) -> tuple[str, ...]:
     return tuple(spaced.split())
@@ -47,10 +65,8 @@ class Feed(Layout):
     Attributes:
         provider: The value of ``provider`` in its cleansed payments.
         site_map_column: The column of the site map that holds this provider's site keys.
-        fields: The feed's column for each field that it names differently. Fields are the columns of a
-            cleansed payment, ``site_key``, and the provider's own figures ``feed_charge``,
-            ``feed_discount``, ``feed_discounted``, ``feed_vat``, ``feed_paid`` and ``feed_vat_rate``.
-        basis: Derives the money columns from those figures.
+        fields: The feed's column for each of the :data:`FIELDS` that it names differently.
+        basis: Derives the money columns from the provider's own figures.
         unique_ids: Whether an id stands for one payment, so that further rows with it are dropped.
         sells_prepaid: Whether the provider runs pay machines at barrierless sites, where a price buys a stay.
     """
@@ -69,8 +85,9 @@ class Feed(Layout):
     sells_prepaid: bool = False
 
     def __post_init__(self) -> None:
-        absent = sorted(set(self.fields.values()) - set(self.columns))
-        if absent:
+        if unknown := sorted(self.fields.keys() - set(FIELDS)):
+            raise ValueError(f"feed {self.name} maps unknown fields: {unknown}")
+        if absent := sorted(set(self.fields.values()) - set(self.columns)):
             raise ValueError(f"feed {self.name} maps fields to columns that it lacks: {absent}")
         for field in ("transaction_id", "site_key"):
             if self.column_for(field) is None:

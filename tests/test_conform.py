@@ -120,6 +120,8 @@ def test_only_the_legacy_gross_feed_books_a_missing_charge_as_free(spark):
 def test_mistakes_in_a_feed_definition_are_refused():
     with pytest.raises(ValueError, match="lacks"):
         replace(PARKTECH, fields={"site_key": "no_such_column"})
+    with pytest.raises(ValueError, match="feed_price"):
+        replace(PARKTECH, fields={"site_key": "site_id", "feed_price": "gross_charge"})
     with pytest.raises(ValueError, match="site_key"):
         replace(PARKTECH, fields={})
     with pytest.raises(ValueError, match="provider"):

@@ -113,12 +113,13 @@ def test_both_generations_run_from_the_command_line_into_one_warehouse(spark, tm
     write_csv(tmp_path / "tariffs.csv", list(BANDS[0]), BANDS)
     into = ["--warehouse", str(tmp_path), "--publish"]
     current = ["--source", deliver(tmp_path / "new"), "--tariffs", str(tmp_path / "tariffs.csv"), "--vat-rate", "0.05"]
-    legacy = ["--source", deliver(tmp_path / "old", LEGACY), "--legacy", "--layers", "old_raw", "old_clean", "old_gold"]
-    assert cli.main(["run", *into, *current]) == cli.main(["run", *into, *legacy]) == 0
+    legacy = ["--source", deliver(tmp_path / "old", LEGACY), "--legacy"]
+    assert cli.main(["run", *into, *current, "--layers", "bronze", "silver", "reports"]) == 0
+    assert cli.main(["run", *into, *legacy]) == 0
 
-    net_feed = spark.table("gold.gold_financial_summary").where("provider = 'VENDPARK'")
+    net_feed = spark.table("reports.gold_financial_summary").where("provider = 'VENDPARK'")
     assert net_feed.first().total_gross_paid == Decimal("5.25")
-    assert spark.table("old_gold.legacy_monthly_summary").count() == 3
+    assert spark.table("legacy_gold.legacy_monthly_summary").count() == 3
     assert cli.main(["history", str(tmp_path / "silver" / UNIFIED)]) == 0
     assert "replace" in capsys.readouterr().out
 
