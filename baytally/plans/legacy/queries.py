@@ -7,7 +7,7 @@ from baytally.jobs.cleansing import CLOCK_COLUMN, UNIFIED, build_silver
 from baytally.jobs.incremental import backfill_history
 from baytally.jobs.reporting import build_gold, report_totals
 from baytally.operators import insights, legacy_reports, pricing, quality
-from baytally.plans.payments import feed_payments, site_payments
+from baytally.plans.payments import feed_payments, padded, site_payments
 from baytally.sources.feeds import LEGACY
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
@@ -70,12 +70,14 @@ def legacy_top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> Dat
 
 def legacy_monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each acquirer owes for each month."""
-    return legacy_reports.monthly_settlement(legacy_revenue_by_acquirer(spark, data_dir))
+    payments = padded(feed_payments(Inputs(spark, data_dir, LEGACY)))
+    return legacy_reports.monthly_settlement(legacy_reports.revenue_by_acquirer(payments))
 
 
 def legacy_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue by method over all sites."""
-    return legacy_reports.payment_mix(legacy_payment_breakdown(spark, data_dir))
+    payments = padded(feed_payments(Inputs(spark, data_dir, LEGACY)))
+    return legacy_reports.payment_mix(legacy_reports.payment_breakdown(payments))
 
 
 def legacy_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.incremental import merge_load
@@ -13,6 +14,11 @@ from baytally.sources.feeds import Feed
 from baytally.sources.inputs import Inputs
 from baytally.sources.tables import Load, Table
 
+_LOOKED_UP = {
+    **dict.fromkeys(("canonical_site_id", "site_name", "city", "site_type"), "string"),
+    **dict.fromkeys(("capacity", "paid_duration_minutes"), "int"),
+}
+
 
 def feed_payments(inputs: Inputs, *feeds: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
     """The cleansed payments of the given feeds, or of all, without any lookup."""
@@ -33,6 +39,12 @@ def unified_payments(inputs: Inputs, *feeds: Feed, vat_rate: Decimal = STANDARD_
     return enrich(payments, feeds, inputs.site_map(), tariff_bands)
 
 
+def padded(payments: DataFrame) -> DataFrame:
+    """Payments with null for the lookups that they were spared, for a report of which those columns are not used."""
+    present = payments.columns
+    return payments.withColumns({name: F.lit(None).cast(to) for name, to in _LOOKED_UP.items() if name not in present})
+
+
 def merge_uploads(inputs: Inputs, payments: Table, since: date | None, until: date | None) -> None:
     """Merge the uploads from one date to before another into a table, as one load. None leaves that end open."""
     load = Load(f"uploads from {since or 'the first'} until {until or 'the last'}")

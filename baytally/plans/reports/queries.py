@@ -10,7 +10,7 @@ from baytally.jobs.incremental import refresh_monthly_summary
 from baytally.jobs.reporting import MONTHLY_SUMMARY, build_gold, report_totals
 from baytally.operators import insights, reports, trends
 from baytally.operators.conform import cleanse, enrich
-from baytally.plans.payments import feed_payments, merge_uploads, site_payments, unified_payments
+from baytally.plans.payments import feed_payments, merge_uploads, padded, site_payments, unified_payments
 from baytally.sources.feeds import CURRENT
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
@@ -64,24 +64,28 @@ def whole_period_summary(spark: SparkSession, data_dir: str, label: str = "all")
 
 def top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The sites with the highest gross charges in each month."""
-    return insights.top_sites(gold_monthly_summary(spark, data_dir), places)
+    payments = padded(site_payments(Inputs(spark, data_dir)))
+    return insights.top_sites(reports.monthly_summary(payments), places)
 
 
 def monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each acquirer owes for each month."""
-    return insights.monthly_settlement(gold_revenue_by_acquirer(spark, data_dir))
+    payments = padded(feed_payments(Inputs(spark, data_dir)))
+    return insights.monthly_settlement(reports.revenue_by_acquirer(payments))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue by method over all sites."""
-    return insights.payment_mix(gold_payment_method_breakdown(spark, data_dir))
+    payments = padded(feed_payments(Inputs(spark, data_dir)))
+    return insights.payment_mix(reports.payment_method_breakdown(payments))
 
 
 def period_comparison(
     spark: SparkSession, data_dir: str, earlier: str = "2025-03", later: str = "2026-03"
 ) -> DataFrame:
     """Each site's gross and net revenue in two months, side by side."""
-    return insights.compare_periods(gold_monthly_summary(spark, data_dir), earlier, later)
+    payments = padded(site_payments(Inputs(spark, data_dir)))
+    return insights.compare_periods(reports.monthly_summary(payments), earlier, later)
 
 
 def gross_versus_net(spark: SparkSession, data_dir: str) -> DataFrame:
