@@ -51,7 +51,7 @@ def dropped_duplicates(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_
         F.col("_ingested_at").alias("received_at"),
         (F.col("count") - (F.struct(*identity) == F.col("kept")).cast("long")).alias("copies"),
     )
-    return repeat_rows(dropped, "copies")
+    return repeat_rows(dropped, "copies").drop("copy")
 
 
 def conversion_drift(payments: DataFrame) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from baytally.functions.measures import percent
 from baytally.functions.payment import SITE, is_barrierless
 from baytally.functions.times import DAY, HOUR, plus_minutes
-
-# A steady level is written out this many hours at a time, so that a mistyped year builds no huge array.
-_HOURS_PER_CHUNK = 10_000
+from baytally.operators.rows import repeat_rows
 
 
 def _stays(payments: DataFrame) -> DataFrame:
@@ -40,21 +38,12 @@ def hourly_occupancy(payments: DataFrame) -> DataFrame:
         .select(SITE, "capacity", _steps(F.ceil(F.col("start") / HOUR), F.ceil(F.col("end") / HOUR)))
         .groupBy(SITE, "capacity", "at")
         .agg(F.sum("step").alias("step"))
-        .withColumns({"vehicles": F.sum("step").over(by_hour), "last_hour": F.lead("at").over(by_hour) - 1})
+        .withColumns({"vehicles": F.sum("step").over(by_hour), "hours": F.lead("at").over(by_hour) - F.col("at")})
         .where(F.col("vehicles") > 0)
+        .withColumn("occupancy_pct", percent(F.col("vehicles"), F.col("capacity")))
     )
-    chunk_end = F.least(F.col("chunk") + (_HOURS_PER_CHUNK - 1), "last_hour")
-    return (
-        levels.withColumn("chunk", F.explode(F.sequence("at", "last_hour", F.lit(_HOURS_PER_CHUNK))))
-        .withColumn("hour", F.explode(F.sequence("chunk", chunk_end)))
-        .select(
-            SITE,
-            F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
-            "vehicles",
-            "capacity",
-            percent(F.col("vehicles"), F.col("capacity")).alias("occupancy_pct"),
-        )
-    )
+    hour_start = F.timestamp_seconds((F.col("at") + F.col("copy")) * HOUR).alias("hour_start")
+    return repeat_rows(levels, "hours").select(SITE, hour_start, "vehicles", "capacity", "occupancy_pct")
 
 
 def daily_peak_occupancy(payments: DataFrame) -> DataFrame:

@@ -50,12 +50,16 @@ def salted_join(rows: DataFrame, groups: DataFrame, key: str, row_salt: Column,
 
 
 def repeat_rows(rows: DataFrame, copies: str, per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Each row as often as its column ``copies`` says. A row with very many is written out by many tasks."""
-    wanted = F.col(copies)
-    chunks = rows.where(wanted > 0).withColumn("_done", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(per_chunk))))
-    in_chunk = F.least(wanted - F.col("_done"), F.lit(per_chunk))
-    repeated = chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
-    return repeated.drop(copies, "_done", "_copy")
+    """Each row as often as its column ``copies`` says, with that column replaced by ``copy``, which counts from 0.
+
+    A row with very many copies is cut into chunks for many tasks. Their number is given outright, or else adaptive
+    execution would see only a few small rows and merge the tasks again.
+    """
+    last = F.col(copies) - 1
+    chunks = rows.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(per_chunk))))
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    in_chunk = F.sequence("_first", F.least(F.col("_first") + (per_chunk - 1), last))
+    return spread.withColumn("copy", F.explode(in_chunk)).drop(copies, "_first")
 
 
 def aggregate_at_grains(

@@ -65,7 +65,7 @@ def test_unreadable_values_are_grouped_by_shape_and_missing_ones_are_not_listed(
 
 def test_rows_are_repeated_across_chunks(spark):
     rows = spark.range(8).selectExpr("id", "id AS copies")
-    assert bag(repeat_rows(rows, "copies", per_chunk=3)) == {(number,): number for number in range(1, 8)}
+    assert bag(repeat_rows(rows, "copies", per_chunk=3)) == {(n, copy): 1 for n in range(8) for copy in range(n)}
 
 
 def test_previews_show_five_real_rows_of_each_kind(spark, sample_dir):

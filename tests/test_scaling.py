@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from baytally.operators.rows import join_back, salt, salted_join
+from baytally.operators.rows import join_back, repeat_rows, salt, salted_join
 from baytally.plans.catalogue import named_queries
 from tests.support import bag, executed_plan
 
@@ -65,6 +65,13 @@ def test_a_hot_group_is_split_over_tasks_when_its_aggregates_are_joined_back(spa
     assert bag(joined, "count") == {(1,): 20_000, (10_000,): 10_000}
 
 
+def test_the_copies_of_one_row_are_written_by_several_tasks(spark):
+    repeated = repeat_rows(spark.sql("SELECT 200000 AS copies"), "copies", per_chunk=1000)
+    by_task = dict(repeated.groupBy(F.spark_partition_id().alias("task")).count().collect())
+    assert sum(by_task.values()) == 200_000
+    assert len(by_task) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_salting_spreads_a_hot_key_without_help_from_adaptive_execution(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
