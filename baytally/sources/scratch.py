@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,12 @@ from baytally.sources.files import Folder
 _SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for sessions on one machine that name none. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="baytally-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
@@ -19,8 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="baytally-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 class Scratch(Folder):
@@ -41,7 +47,7 @@ class Scratch(Folder):
     def materialise(self, rows: DataFrame) -> DataFrame:
         """The rows written out and read back: their lineage is cut, and Spark knows their true size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def materialise_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
