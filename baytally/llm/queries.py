@@ -5,7 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baytally.llm import language, packing, sharding, token_shards, url_filter
+from baytally.llm import (
+    decontamination,
+    language,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    token_shards,
+    toxicity,
+    url_filter,
+)
+from baytally.llm.jaccard.join import near_duplicate_components
+from baytally.llm.jaccard.segments import Similarity
 from baytally.llm.tokens import Encoder
 from baytally.llm.url_filter import ALLOW, BLOCK, Rule
 from baytally.sources.scratch import Scratch
@@ -13,6 +25,7 @@ from baytally.sources.scratch import Scratch
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SHARDS = 16
+RELAXATION = 3.0
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -37,6 +50,15 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic and the examples behind it, learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies among the training sequences, with a checksum of its ids."""
     pieces = packing.split_into_pieces(read_table(spark, folder, "documents"), production_encoder(tokenizer_dir))
@@ -45,6 +67,11 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return packing.bucket_pieces(digested).select(*digested.columns, "sequence_id", offset, "batch")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, when documents are linked that share 85% of their four-word shingles."""
+    return near_duplicate_components(read_table(spark, folder, "documents"), Similarity(shingle_words=4, percent=85))
+
+
 def stored_token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The corpus written as wavelet-matrix shards, and each document's place and checksum as read back from them."""
     path = f"{Scratch(spark, 'tokens').path}/shards"
@@ -53,6 +80,12 @@ def stored_token_digests(spark: SparkSession, folder: str, tokenizer_dir: str |
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one it resembles most."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by profiles learned from the three quarters that are not held out."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
@@ -61,6 +94,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner products with each vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_forest(vectors), queries, k=20, relaxation=RELAXATION)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good prose, learned without labels, and whether to keep it."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page allowed or blocked. Templates learn from whether a page's address or title has a spam word."""
     title = F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1)
