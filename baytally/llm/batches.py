@@ -1,6 +1,7 @@
 """Working through Arrow batches of texts inside a task, in slices of bounded size."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +58,16 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def sort_lists(values: np.ndarray, offsets: np.ndarray, ignored_bits: int = 0) -> np.ndarray:
+    """Sort each list in place, and return which elements then equal the one before them but for the lowest bits."""
+    for first, end in pairwise(offsets.tolist()):
+        values[first:end].sort()
+    repeats = np.zeros(len(values) + 1, bool)
+    repeats[1:-1] = (values[1:] ^ values[:-1]) >> ignored_bits == 0
+    repeats[offsets] = False
+    return repeats[:-1]
+
+
 def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose row ``i`` holds the bytes of ``values[offsets[i]:offsets[i + 1]]``."""
     byte_offsets = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from baytally.llm.batches import Words, mix, owners_of, split_words
+from baytally.llm.batches import Words, hash_strings, owners_of, sort_lists, split_words
 from baytally.llm.label_model import ABSTAIN, BAD, GOOD
 
 # A word's shape has `A` for each run of capitals, `a` for each run of other letters and `0` for each number.
@@ -22,6 +22,7 @@ _SHAPE_TRAITS = {
     "piled_marks": r"[^Aa0]{2}",
     "sentence_end": r"[Aa0][.!?]['\")\p{Pf}]?$",
 }
+_PLACE_BITS = 30
 
 
 class Labeller(NamedTuple):
@@ -48,18 +49,13 @@ LABELLERS = (
 )
 
 
-def _seen_before(keys: np.ndarray) -> np.ndarray:
-    """Whether each key occurs earlier. Dictionary codes are handed out in order, so a new key has the highest yet."""
-    codes = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
-
-
 class Prose:
     """The words of a batch of texts, with their shapes and traits."""
 
     def __init__(self, texts: pa.Array):
         self.words: Words = split_words(texts)
         self.text_of_word = owners_of(self.words.offsets)
+        self.word_hashes = hash_strings(self.words.vocabulary)[self.words.codes]
         shapes = self.words.vocabulary
         for run, mark in _SHAPE_RUNS:
             shapes = pc.replace_substring_regex(shapes, run, mark)
@@ -81,15 +77,22 @@ class Prose:
         short = pc.utf8_length(self.words.vocabulary).to_numpy() <= 3
         return traits | {"function_word": traits["plain"] & short[self.words.codes]}
 
+    def _seen_before(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each word's hash occurs earlier in its text. Hashes are sorted with their places as low bits."""
+        marked = hashes << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+        repeats = sort_lists(marked, self.words.offsets, _PLACE_BITS)
+        seen = np.zeros(len(hashes), bool)
+        seen[marked[repeats] % (1 << _PLACE_BITS)] = True
+        return seen
+
     def _repetitions(self) -> dict[str, np.ndarray]:
-        word = mix(self.text_of_word << 32 | self.words.codes)
-        pair = mix(word) + self.previous(word)
-        phrase = mix(pair) + self.previous(self.previous(pair))
+        word, before = self.word_hashes, self.previous(self.word_hashes)
+        pair = word + 3 * before
         return {
-            "stutter": word == self.previous(word),
-            "repeated_word": _seen_before(word),
-            "repeated_pair": _seen_before(pair),
-            "repeated_phrase": _seen_before(phrase),
+            "stutter": word == before,
+            "repeated_word": self._seen_before(word),
+            "repeated_pair": self._seen_before(pair),
+            "repeated_phrase": self._seen_before(pair + 9 * self.previous(self.previous(pair))),
         }
 
     def votes(self) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from baytally.llm.batches import hash_strings, mix, offsets_of, spans, split_words
+from baytally.llm.batches import hash_strings, mix, offsets_of, sort_lists, spans, split_words
 
 
 class Sets(NamedTuple):
@@ -43,12 +43,8 @@ def _windows(texts: pa.Array, width: int) -> _Windows:
 
 def _distinct(values: np.ndarray, counts: np.ndarray) -> Sets:
     offsets = offsets_of(counts)
-    for first, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        values[first:end].sort()
-    repeated = np.zeros(len(values) + 1, bool)
-    repeated[1:-1] = values[1:] == values[:-1]
-    repeated[offsets] = False
-    return Sets(values[~repeated[:-1]], offsets - np.searchsorted(np.flatnonzero(repeated), offsets))
+    repeats = sort_lists(values, offsets)
+    return Sets(values[~repeats], offsets - np.searchsorted(np.flatnonzero(repeats), offsets))
 
 
 def hashed_sets(texts: pa.Array, width: int) -> Sets:

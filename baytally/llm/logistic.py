@@ -28,15 +28,21 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, prior: np.ndarray, p
 
 
 def fit_sparse_logistic(
-    features: Vectors, size: int, targets: np.ndarray, intercept: float, ridge: float = 1e-4, steps: int = 150
+    features: Vectors, size: int, targets: np.ndarray, intercept: float, ridge: float = 1e-5, steps: int = 60
 ) -> np.ndarray:
-    """The weights of ``size`` sparse features beside a fixed intercept, by Nesterov's accelerated gradient descent."""
+    """The weights of ``size`` sparse features beside a fixed intercept, by resilient propagation (Riedmiller, 1993).
+
+    Each weight has its own stride, which grows while its gradient keeps its sign, so rare features are learned as
+    fast as common ones.
+    """
     row, rows = owners_of(features.offsets), max(len(targets), 1)
-    rate = 1 / ((features.weights**2).sum() / rows / 4 + ridge)
-    weights, ahead = np.zeros(size), np.zeros(size)
-    for step in range(steps):
-        errors = sigmoid(intercept + np.bincount(row, ahead[features.terms] * features.weights, len(targets))) - targets
-        gradient = np.bincount(features.terms, errors[row] * features.weights, size) / rows + ridge * ahead
-        moved = ahead - rate * gradient
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    weights, strides, last_signs = np.zeros(size), np.full(size, 0.1), np.zeros(size)
+    for _ in range(steps):
+        logits = intercept + np.bincount(row, weights[features.terms] * features.weights, len(targets))
+        errors = (sigmoid(logits) - targets)[row] / rows
+        signs = np.sign(np.bincount(features.terms, errors * features.weights, size) + ridge * weights)
+        turned = signs * last_signs < 0
+        strides *= np.select([turned, signs * last_signs > 0], [0.5, 1.2], 1.0)
+        last_signs = np.where(turned, 0, signs)
+        weights -= last_signs * strides
     return weights

@@ -46,8 +46,8 @@ def _prior_logit(labels: LabelModel) -> float:
 def _features(prose: Prose, size: int) -> list[np.ndarray]:
     """Four hashed features of each word: itself, its shape, that shape after the one before, and what it repeats."""
     shape = hash_strings(prose.shapes)[prose.shape_codes]
-    repeats = sum(prose.traits[trait] << bit for bit, trait in enumerate(("stutter", "repeated_pair", "repeated_phrase")))
-    hashes = (hash_strings(prose.words.vocabulary)[prose.words.codes], ~shape, 3 * shape + prose.previous(shape), mix(repeats))
+    repeats = prose.traits["stutter"] + 2 * prose.traits["repeated_pair"] + 4 * prose.traits["repeated_phrase"]
+    hashes = (prose.word_hashes, ~shape, 3 * shape + prose.previous(shape), mix(repeats))
     return [((values >> 32) * size >> 32).astype(np.int64) for values in hashes]
 
 
