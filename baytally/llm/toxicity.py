@@ -41,7 +41,7 @@ class Learning:
 
     max_examples: int = 50_000
     max_terms: int = 20_000
-    min_lift: float = 5.0
+    min_lift: float = 25.0
     min_significance: float = 10.83
     neighbours: int = 15
 
