@@ -19,7 +19,8 @@ from baytally.llm.frames import pick_documents, text_key, with_total_before
 from baytally.operators.rows import join_back
 from baytally.sources.scratch import Scratch
 
-_WIDTHS = (1, 3, 7, 11, 15, 23, 31)
+# Wider windows would make the generated method too long for the JVM to compile. Longer items have many of these.
+_WIDTHS = (1, 3, 7, 11, 15, 21, 27)
 _STRIDE = 4
 # Narrower windows resemble one another by chance too often to be used where a wider one fits.
 _NARROWEST_SECOND_WIDTH = 11
