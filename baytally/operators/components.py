@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.operators.rows import join_back
+from baytally.operators.rows import salt, salted_join
 from baytally.sources.scratch import Scratch
 
+_BYTES_PER_TASK = 32 << 20
+_EDGE_OVERHEAD_BYTES = 128
+
 
 def _tidy(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -25,28 +28,38 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(lowest["leader"].alias("leader"))
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Rows with the nodes in one column replaced by their leaders, where they have one."""
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, few: bool) -> DataFrame:
+    """Rows with the nodes in one column replaced by their leaders, where they have one.
+
+    Few leaders are broadcast. Otherwise the rows are salted, so that no task gets all those of a hub.
+    """
     mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return join_back(rows, mapping, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    if few:
+        led = rows.join(F.broadcast(mapping), column, "left")
+    else:
+        led = salted_join(rows, mapping, column, salt(*rows.columns), "left")
+    return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Each ``node`` of the edges between ``a`` and ``b`` with its ``component``, named after one of its nodes.
 
     Every pass merges each node into a neighbour and drops the edges that have become loops. The graph shrinks
     by a constant factor, so even one long chain takes a logarithmic number of passes. Each pass is written
-    to ``scratch``, from which the result reads.
+    to ``scratch``, from which the result reads, and measured, so that the next can be sized to what is left.
     """
-    passes = []
-    edges, remaining = scratch.materialise_measuring(_tidy(edges), F.count("*"))
-    while remaining or not passes:
-        leaders = _leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges, remaining = scratch.materialise_measuring(_tidy(contracted), F.count("*"))
-
-    resolved = passes.pop()
-    for leaders in reversed(passes):
-        resolved = _relabel(leaders, "leader", resolved)
-    return resolved.withColumnRenamed("leader", "component")
+    edge_bytes = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", "a", "b")) + _EDGE_OVERHEAD_BYTES))
+    cores, passes = edges.sparkSession.sparkContext.defaultParallelism, []
+    edges, size = scratch.materialise_measuring(_tidy(edges), edge_bytes)
+    while size or not passes:
+        tasks, few = max(cores, size // _BYTES_PER_TASK), size <= broadcast_bytes
+        leaders = scratch.materialise(_leaders(edges, seed=len(passes)).coalesce(tasks))
+        passes.append((leaders, few))
+        contracted = _relabel(_relabel(edges, "a", leaders, few), "b", leaders, few)
+        edges, size = scratch.materialise_measuring(_tidy(contracted).coalesce(tasks), edge_bytes)
+
+    resolved, few_resolved = passes.pop()
+    for leaders, few in reversed(passes):
+        relabelled = _relabel(leaders, "leader", resolved, few_resolved)
+        resolved, few_resolved = relabelled if few else scratch.materialise(relabelled), few
+    return resolved.select("node", F.col("leader").alias("component"))

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from baytally.operators.components import connected_components
 from baytally.operators.rows import join_back, repeat_rows, salt, salted_join
 from baytally.plans.catalogue import named_queries
+from baytally.sources.scratch import Scratch
 from tests.support import bag, executed_plan
 
 QUERIES = named_queries()
@@ -89,3 +91,10 @@ def test_results_do_not_depend_on_session_settings(spark, awkward_dir, configure
     configure("spark.sql.ansi.enabled", "false")
     configure("spark.sql.session.timeZone", "America/St_Johns")
     assert bag(QUERIES[name](spark, awkward_dir)) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
+def test_one_large_star_is_one_component_whether_it_is_salted_or_broadcast(spark, broadcast_bytes):
+    star = spark.range(1, 30_000, numPartitions=8).selectExpr("0L AS a", "id AS b")
+    with Scratch(spark, "test") as scratch:
+        assert list(bag(connected_components(star, scratch, broadcast_bytes), "component").values()) == [30_000]
