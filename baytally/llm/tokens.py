@@ -5,6 +5,7 @@ Lists of ids are stored as binary values of little-endian unsigned 32-bit intege
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from baytally.llm.batches import elements_of, in_slices, offsets_of, split_words, text_slices
@@ -21,7 +23,10 @@ ID_TYPE = np.dtype("<u4")
 
 # The more text is split at once, the fewer of its words are new.
 _VOCABULARY_SLICE_BYTES = 32 << 20
-_BYTES_PER_CALL = 256 << 10
+_BYTES_PER_CALL = 64 << 10
+_WORDS_PER_LINE = 32
+# Latin, Greek and Cyrillic letters, then any ASCII punctuation. İ is left out: its lower case ends in a mark.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+)(?P<marks>[[:punct:]]*)$"
 
 
 class Encoded(NamedTuple):
@@ -43,22 +48,51 @@ def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, n
     return np.concatenate(ids), np.array(lengths, np.int64)
 
 
+def _encode_letters(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_each` for words of letters alone: many go into one line, which is cut at its word ends."""
+    line_offsets = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
+    ids, _ = _encode_each(tokenizer, pc.binary_join(pa.ListArray.from_arrays(line_offsets, words), " "))
+    ends = np.flatnonzero(np.isin(ids, word_ends, kind="table")) + 1
+    return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else _encode_each(tokenizer, words)
+
+
+def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_each`, but ``Word``, ``word`` and ``word,`` have their letters tokenised only once."""
+    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    heads, tails = pc.ascii_lower(letters).dictionary_encode(), pc.coalesce(marks, words).dictionary_encode()
+    head_ids, head_lengths = _encode_letters(tokenizer, word_ends, heads.dictionary)
+    tail_ids, tail_lengths = _encode_each(tokenizer, tails.dictionary)
+
+    no_head = len(head_lengths)
+    lengths = np.concatenate([head_lengths, [0], tail_lengths])
+    parts = np.column_stack([heads.indices.fill_null(no_head).to_numpy(), tails.indices.to_numpy() + no_head + 1])
+    ids = np.concatenate([head_ids, tail_ids])[elements_of(offsets_of(lengths), parts.ravel())]
+    return ids, lengths[parts].sum(axis=1)
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer's definition, and the id that ends every document.
-
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each distinct word of a batch
-    is then tokenised once, which gives the same ids several times faster.
-    """
+    """A tokenizer's definition, the id that ends every document and, to go word by word, the ids that end words."""
 
     definition: str
     end_id: int
-    by_word: bool = False
+    word_ends: np.ndarray | None = None
 
     @classmethod
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Encoder:
-        """Read a tokenizer's JSON file. Only the calling process needs to see it."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+        """Read a tokenizer's JSON file. Only the calling process needs to see it.
+
+        Set ``by_word`` for a BPE tokenizer that folds case, drops white space, parts letters from punctuation and marks
+        word ends. Each distinct word of a batch is then tokenised once, which gives the same ids many times faster.
+        """
+        definition = Path(path).read_text(encoding="utf-8")
+        if not by_word:
+            return cls(definition, end_id)
+        model = json.loads(definition)["model"]
+        if not (suffix := model.get("end_of_word_suffix")):
+            raise ValueError(f"{path} does not mark word ends, so it cannot go word by word")
+        word_ends = [number for token, number in model["vocab"].items() if token.endswith(suffix)]
+        return cls(definition, end_id, np.array(word_ends, ID_TYPE))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Batches of ``doc_id`` and ``text`` as ids, in order. A null or empty text is the end id alone."""
@@ -66,11 +100,12 @@ class Encoder:
         for batch in in_slices(batches, _VOCABULARY_SLICE_BYTES):
             tokenizer = tokenizer or Tokenizer.from_str(self.definition)
             texts = batch["text"].fill_null("")
-            if self.by_word:
-                parts, codes, offsets = split_words(texts)
-            else:
+            if self.word_ends is None:
                 parts, codes, offsets = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
-            ids, lengths = _encode_each(tokenizer, parts)
+                ids, lengths = _encode_each(tokenizer, parts)
+            else:
+                parts, codes, offsets = split_words(texts)
+                ids, lengths = _encode_words(tokenizer, self.word_ends, parts)
             ids, lengths = np.append(ids, ID_TYPE.type(self.end_id)), np.append(lengths, 1)
             id_offsets = offsets_of(lengths)
 
