@@ -9,10 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _ROW_BYTES = 64
 
 
+def release_memory() -> None:
+    """Hand Arrow's spare memory back. Workers outlive their tasks, and an executor pays for all that they hold."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about ``limit`` bytes of text. A longer text is a slice of its own."""
     edges = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)
@@ -28,6 +33,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> It
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+        release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -113,3 +119,14 @@ def encode_words(lists: pa.ListArray) -> Words:
 def split_words(texts: pa.Array) -> Words:
     """Texts split at ASCII white space. A null text has no words."""
     return encode_words(pc.ascii_split_whitespace(texts.fill_null("")))
+
+
+def split_slices(texts: pa.Array) -> list[Words]:
+    """The words of each of the :func:`text_slices`, with one vocabulary for all."""
+    slices = [split_words(texts[rows]) for rows in text_slices(texts)]
+    merged = pa.chunked_array([words.vocabulary for words in slices]).combine_chunks().dictionary_encode()
+    vocabulary, new_codes = merged.dictionary, merged.indices.to_numpy()
+    for number, first in enumerate(offsets_of([len(words.vocabulary) for words in slices])[:-1]):
+        slices[number] = Words(vocabulary, new_codes[first:][slices[number].codes], slices[number].offsets)
+    release_memory()
+    return slices

@@ -6,6 +6,7 @@ Lists of ids are stored as binary values of little-endian unsigned 32-bit intege
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from baytally.llm.batches import elements_of, in_slices, offsets_of, split_words, text_slices
+from baytally.llm.batches import Words, elements_of, in_slices, offsets_of, release_memory, split_slices, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -25,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 _VOCABULARY_SLICE_BYTES = 32 << 20
 _BYTES_PER_CALL = 64 << 10
 _WORDS_PER_LINE = 32
+_WORDS_PER_STEP = 1 << 16
 # Latin, Greek and Cyrillic letters, then any ASCII punctuation. İ is left out: its lower case ends in a mark.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+)(?P<marks>[[:punct:]]*)$"
 
@@ -66,8 +68,9 @@ def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array)
     no_head = len(head_lengths)
     lengths = np.concatenate([head_lengths, [0], tail_lengths])
     parts = np.column_stack([heads.indices.fill_null(no_head).to_numpy(), tails.indices.to_numpy() + no_head + 1])
-    ids = np.concatenate([head_ids, tail_ids])[elements_of(offsets_of(lengths), parts.ravel())]
-    return ids, lengths[parts].sum(axis=1)
+    ids, offsets = np.concatenate([head_ids, tail_ids]), offsets_of(lengths)
+    joined = [ids[elements_of(offsets, some.ravel())] for some in np.array_split(parts, len(parts) // _WORDS_PER_STEP + 1)]
+    return np.concatenate(joined), lengths[parts].sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -96,21 +99,27 @@ class Encoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Batches of ``doc_id`` and ``text`` as ids, in order. A null or empty text is the end id alone."""
+        # A task has one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = None
         for batch in in_slices(batches, _VOCABULARY_SLICE_BYTES):
             tokenizer = tokenizer or Tokenizer.from_str(self.definition)
-            texts = batch["text"].fill_null("")
-            if self.word_ends is None:
-                parts, codes, offsets = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
-                ids, lengths = _encode_each(tokenizer, parts)
-            else:
-                parts, codes, offsets = split_words(texts)
-                ids, lengths = _encode_words(tokenizer, self.word_ends, parts)
-            ids, lengths = np.append(ids, ID_TYPE.type(self.end_id)), np.append(lengths, 1)
-            id_offsets = offsets_of(lengths)
-
-            for rows in text_slices(texts):
-                edges = offsets[rows.start : rows.stop + 1]
-                ended = np.insert(codes[edges[0] : edges[-1]], edges[1:] - edges[0], len(parts))
-                doc_offsets = offsets_of(lengths[ended])[edges - edges[0] + np.arange(len(edges))]
-                yield Encoded(batch["doc_id"][rows], ids[elements_of(id_offsets, ended)], doc_offsets)
+            yield from self._encode_batch(tokenizer, batch)
+
+    def _encode_batch(self, tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[Encoded]:
+        texts = batch["text"].fill_null("")
+        if self.word_ends is None:
+            numbers = (np.arange(rows.start, rows.stop) for rows in text_slices(texts))
+            slices = [Words(texts, codes, np.arange(len(codes) + 1)) for codes in numbers]
+            ids, lengths = _encode_each(tokenizer, texts)
+        else:
+            slices = split_slices(texts)
+            ids, lengths = _encode_words(tokenizer, self.word_ends, slices[0].vocabulary)
+        release_memory()
+        ids, lengths = np.append(ids, ID_TYPE.type(self.end_id)), np.append(lengths, 1)
+        id_offsets = offsets_of(lengths)
+
+        for rows, (vocabulary, codes, offsets) in zip(text_slices(texts), slices):
+            ended = np.insert(codes, offsets[1:], len(vocabulary))
+            doc_offsets = offsets_of(lengths[ended])[offsets + np.arange(len(offsets))]
+            yield Encoded(batch["doc_id"][rows], ids[elements_of(id_offsets, ended)], doc_offsets)

@@ -16,6 +16,7 @@ from baytally.llm.tokens import ID_TYPE
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+_SORT_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,8 @@ class WaveletMatrix:
         for shift in reversed(range(highest_code.bit_length())):
             bits = codes & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            steps = [slice(first, first + _SORT_STEP) for first in range(0, len(ids), _SORT_STEP)]
+            codes = np.concatenate([codes[step].compress(bits[step] == bit) for bit in (False, True) for step in steps])
         return cls(len(ids), alphabet, planes)
 
     def _zeros(self, plane: BitPlane) -> int:
