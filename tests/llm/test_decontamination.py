@@ -25,7 +25,8 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_the_windows_word_hashes(sp
     hashes = text.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
     found = simhash.with_fingerprints(text.withColumn("position", F.explode(F.lit(list(range(40))))), widths)
 
-    def majority(window):
+    def majority(plain):
+        window = [value ^ simhash.place_mask(place) for place, value in enumerate(plain)]
         return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in window) > len(window))
 
     assert {(row.position, row.width): row.fingerprint % 2**64 for row in found.collect()} == {
