@@ -21,7 +21,10 @@ from baytally.llm.jaccard.shingles import hashed_sets
 from baytally.operators.rows import never_broadcast
 
 # A crowded list's whole length is not known in any one bucket, so it is priced far above the part that is.
-_CROWDED_COST_FACTOR = 1000
+_CROWDED_COST_FACTOR = 50
+# Subsets of no, one or two shingles are also shared by unrelated texts, which would have to be fetched from afar.
+_COST_FACTORS_BY_SIZE = np.array([4096, 256, 16, 1])
+_ANCHORS = 16
 
 
 def digest() -> Column:
@@ -92,10 +95,8 @@ def _list_lengths(signatures: np.ndarray, tags: np.ndarray, runs: np.ndarray) ->
         total = in_run(counted)
         return np.where(crowded, 1 + _CROWDED_COST_FACTOR * total, total - counted)
 
-    signed = signatures.view(np.int64)
-    leader = np.where(crowded, signed | np.iinfo(np.int64).min, in_run(number, np.minimum))
     lengths = {"wholes": others(listed & whole), "deletions": others(listed & ~whole)}
-    return pa.table({"number": number, "signature": signed, "leader": leader} | lengths).filter(meets)
+    return pa.table({"number": number, "signature": signatures.view(np.int64)} | lengths).filter(meets)
 
 
 def _lists_by_text(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
@@ -103,37 +104,51 @@ def _lists_by_text(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets, keys.view(np.int64)[np.argsort(text, kind="stable")])
 
 
+def _answered(batch: pa.RecordBatch, signatures: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+    """Which of the texts' signatures are among their ``lists``, and what is known of those lists."""
+    answers, asker = batch["lists"].flatten(), batch["lists"].value_parent_indices().to_numpy()
+    known = answers.field("signature").to_numpy().view(np.uint64) ^ mix(asker)
+    answer = pc.index_in(pa.array(signatures ^ mix(text)), pa.array(known))
+    return np.flatnonzero(answer.is_valid().to_numpy(zero_copy_only=False)), answers.take(answer.drop_null())
+
+
+def _anchors(signatures: np.ndarray, sizes: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """The signatures of each text's largest subsets."""
+    order = np.lexsort((signatures, -sizes, text))
+    largest = order[np.arange(len(order)) - np.searchsorted(text[order], text[order]) < _ANCHORS]
+    return _lists_by_text(signatures[largest], text[largest], texts)
+
+
 def _choose_lists(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """The list of whole subsets with a signature has that signature as its key; that of deletions, its complement."""
+    """The list of whole subsets with a signature has that signature as its key; that of deletions, its complement.
+
+    A subset's first unit of allowance probes the whole subsets equal to it. The second also probes the deletions
+    equal to it, and the whole subsets equal to one of its own deletions.
+    """
     sets = hashed_sets(batch["text"], similarity.shingle_words)
     subsets = similarity.cut(sets)
     subset = np.concatenate([np.arange(len(subsets.text)), subsets.holder])
-    signatures, text = np.concatenate([subsets.signatures, subsets.deletions()]), subsets.text[subset]
-
-    answers = batch["lists"].flatten()
-    answered = answers.field("signature").to_numpy().view(np.uint64) ^ mix(batch["lists"].value_parent_indices().to_numpy())
-    answer = pc.index_in(pa.array(signatures ^ mix(text)), pa.array(answered))
-    met = np.flatnonzero(answer.is_valid().to_numpy(zero_copy_only=False))
-    answers, whole = answers.take(answer.drop_null()), met < len(subsets.text)
-    subset, signatures, text = subset[met], signatures[met], text[met]
+    signatures = np.concatenate([subsets.signatures, subsets.deletions()])
+    met, answers = _answered(batch, signatures, subsets.text[subset])
+    subset, signatures, whole = subset[met], signatures[met], met < len(subsets.text)
+    text, listed = subsets.text[subset], subsets.listed[subset]
+    sizes = np.bincount(subsets.holder, minlength=len(subsets.text))[subset] - ~whole
 
     def both_ways(into_wholes: np.ndarray, into_deletions: np.ndarray) -> np.ndarray:
         return np.concatenate([into_wholes, into_deletions[whole]])
 
-    cost = both_ways(answers.field("wholes").to_numpy(), answers.field("deletions").to_numpy())
+    lengths = both_ways(answers.field("wholes").to_numpy(), answers.field("deletions").to_numpy())
+    cost = lengths * _COST_FACTORS_BY_SIZE.take(both_ways(sizes, sizes), mode="clip")
     unit, payer = both_ways(np.where(whole, 1, 2), np.full(len(met), 2)), both_ways(subset, subset)
     first, second = (np.bincount(payer, cost * (unit <= units), len(subsets.text)) for units in (1, 2))
     probed = (cost > 0) & (unit <= similarity.allocate(subsets, sets.sizes, first, second)[payer])
-
-    home, leaders, prober = batch["number"].to_numpy().copy(), answers.field("leader").to_numpy(), subsets.text[payer]
-    np.minimum.at(home, prober[probed], both_ways(leaders, leaders)[probed])
-    listed = subsets.listed[subset]
+    probes = both_ways(signatures, ~signatures)[probed]
     return pa.record_batch(
         {
             "number": batch["number"],
-            "home": home,
             "bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-            "probes": _lists_by_text(both_ways(signatures, ~signatures)[probed], prober[probed], len(batch)),
+            "anchors": _anchors(signatures[whole], sizes[whole], text[whole], len(batch)),
+            "probes": _lists_by_text(probes, subsets.text[payer[probed]], len(batch)),
             "postings": _lists_by_text(np.where(whole, signatures, ~signatures)[listed], text[listed], len(batch)),
             "text": batch["text"],
         }
@@ -143,8 +158,8 @@ def _choose_lists(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBat
 def with_lists(texts: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
     """Distinct texts, each with a ``number``, with the keys of the lists that it ``probes`` and its ``postings``.
 
-    Of two linked texts, the larger probes a list in which the smaller is posted. Texts that probe the same lists
-    tend to have the same ``home``.
+    Of two linked texts, the larger probes a list in which the smaller is posted. A text's ``anchors`` are its largest
+    shared subsets, which only close relatives have too.
     """
 
     def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Entries:
@@ -157,9 +172,9 @@ def with_lists(texts: DataFrame, text_bytes: int, similarity: Similarity) -> Dat
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_choose_lists(batch, similarity) for batch in in_slices(batches))
 
-    schema = "number long, signature long, leader long, wholes long, deletions long"
+    schema = "number long, signature long, wholes long, deletions long"
     lengths = exchange(texts.select("number", "text"), neighbourhoods, _list_lengths, schema, text_bytes // 3)
     lists = lengths.groupBy("number").agg(F.collect_list(F.struct(*lengths.columns[1:])).alias("lists"))
     answered = texts.select("number", "text").join(never_broadcast(lists), "number")
-    chosen = "number long, home long, bytes long, probes array<long>, postings array<long>, text string"
+    chosen = "number long, bytes long, anchors array<long>, probes array<long>, postings array<long>, text string"
     return answered.mapInArrow(choose, chosen)

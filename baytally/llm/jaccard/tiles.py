@@ -56,6 +56,14 @@ def _link_texts(texts: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"a": components[moved], "b": components[merged_into[moved]]})
 
 
+def _homes(texts: DataFrame) -> DataFrame:
+    """Each ``number`` and its ``bytes`` with a ``home``: the least number of a text that has one of its anchors."""
+    anchored = texts.select("number", "bytes", F.explode_outer("anchors").alias("anchor"))
+    firsts = anchored.dropna().groupBy("anchor").agg(F.min("number").alias("first"))
+    by_text = join_back(anchored, firsts, ["anchor"], "left").groupBy("number", "bytes")
+    return by_text.agg(F.min(F.coalesce("first", "number")).alias("home"))
+
+
 def _tiles_filled(tile_bytes: int) -> Column:
     return F.sum(F.col("bytes") + _TEXT_OVERHEAD_BYTES) / tile_bytes
 
@@ -123,17 +131,17 @@ def _meet(guests: DataFrame, hosts: DataFrame, keys: list[str], texts: DataFrame
 
 
 def _merge(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``number`` with its ``component`` once the linked components are made one."""
+    """The rows with their ``component`` once the linked components are made one."""
     merged = connected_components(links, scratch).toDF("component", "merged")
-    relabelled = join_back(labels.select("number", "component"), merged, ["component"], "left")
-    return scratch.materialise(relabelled.select("number", F.coalesce("merged", "component").alias("component")))
+    relabelled = join_back(labels, merged, ["component"], "left")
+    return scratch.materialise(relabelled.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
 def _first_round(
-    texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch
+    texts: DataFrame, tiles: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The links into each list's fullest tile, and the cells of the lists that are posted in other tiles too."""
-    cells = scratch.materialise(_cells(texts, _deal_by_home(texts, tile_bytes)).drop("component"))
+    cells = scratch.materialise(_cells(texts, tiles).drop("component"))
     fullest = F.max(F.struct(F.size("posted"), "tile", "posted"))
     lists = cells.where("size(posted) > 0").groupBy("list").agg(fullest.alias("first"), F.count("*").alias("tiles"))
     links = _meet(cells, lists.select("list", "first.tile", "first.posted"), ["list"], texts, similarity)
@@ -142,16 +150,16 @@ def _first_round(
 
 def _unsettled(texts: DataFrame, cells: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts of those lists that someone probes and that still hold several components, with these lists alone."""
-    entries = _members(cells, "list").join(never_broadcast(labels), "number")
+    entries = _members(cells, "list").join(never_broadcast(labels.drop("bytes")), "number")
     unsettled = (F.min("component") != F.max("component")) & (F.min("side") == 0)
     lists = entries.groupBy("list").agg(unsettled.alias("unsettled")).where("unsettled")
     by_text = join_back(entries, lists, ["list"], "semi").groupBy("number")
     remaining = by_text.agg(
-        F.min("component").alias("component"),
+        *(F.min(label).alias(label) for label in ("component", "home")),
         F.collect_list(F.when(F.col("side") == 0, F.col("list"))).alias("probes"),
         F.collect_list(F.when(F.col("side") == 1, F.col("list"))).alias("postings"),
     )
-    return remaining.join(never_broadcast(texts.select("number", "home", "bytes", "text")), "number")
+    return remaining.join(never_broadcast(texts.select("number", "bytes", "text")), "number")
 
 
 def _second_round(texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch) -> DataFrame:
@@ -167,8 +175,10 @@ def _second_round(texts: DataFrame, similarity: Similarity, tile_bytes: int, scr
 
 def components_of(texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch) -> DataFrame:
     """The ``number`` of each text that has chosen its lists, with a number that names its ``component``."""
-    alone = texts.withColumn("component", F.col("number"))
-    links, spread_cells = _first_round(alone, similarity, tile_bytes, scratch)
-    labels = _merge(alone, links, scratch)
+    homes, alone = scratch.materialise(_homes(texts)), {"component": F.col("number")}
+    links, spread_cells = _first_round(texts.withColumns(alone), _deal_by_home(homes, tile_bytes), similarity, scratch)
+    labels = _merge(homes.withColumns(alone), links, scratch)
     unsettled, remaining = scratch.materialise_measuring(_unsettled(texts, spread_cells, labels), F.count("*"))
-    return _merge(labels, _second_round(unsettled, similarity, tile_bytes, scratch), scratch) if remaining else labels
+    if remaining:
+        labels = _merge(labels, _second_round(unsettled, similarity, tile_bytes, scratch), scratch)
+    return labels.select("number", "component")
