@@ -33,7 +33,7 @@ class Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings are ``examples`` and ``weights``; ``run_offsets`` cuts them into runs, ``term_offsets`` the runs by term."""
+    """Postings, ``examples`` with ``weights``, cut into runs by ``run_offsets`` and those by ``term_offsets``."""
 
     examples: np.ndarray
     weights: np.ndarray
@@ -55,7 +55,8 @@ class BlockMaxIndex:
         terms, block, weights = vectors.terms[order].astype(np.int64), block[order], vectors.weights[order]
         runs = run_offsets(terms << 32 | block)
         term_offsets = np.searchsorted(terms[runs[:-1]], np.arange(vocabulary_size + 1))
-        return cls(example[order], weights, runs, block[runs[:-1]], np.maximum.reduceat(weights, runs[:-1]), term_offsets)
+        maxima = np.maximum.reduceat(weights, runs[:-1])
+        return cls(example[order], weights, runs, block[runs[:-1]], maxima, term_offsets)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest positive products with a vector, and these. Ties go to the earlier."""

@@ -76,7 +76,8 @@ def contenders(docs: DataFrame, measured: DataFrame, shingles: int, similarity:
     totals = counts.groupBy("short_key").agg(
         F.sum(F.when(listed, shared)).alias("shared_listed"), F.sum(F.when(~listed, shared)).alias("shared_below")
     )
-    distinct = measured.groupBy("digest", "text_key", "least_listed", "least_below").agg(F.min("doc_id").alias("doc_id"))
+    copies = measured.groupBy("digest", "text_key", "least_listed", "least_below")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"))
     judged = distinct.join(never_broadcast(totals), F.shiftright("text_key", FLAG_BITS) == F.col("short_key"))
     return judged.where("shared_listed >= least_listed or shared_below >= least_below").select("doc_id", "text_key")
 

@@ -23,8 +23,8 @@ def _linked_texts(
     """The ``digest`` of each text that might have a partner, with the ``senior`` row of its component."""
     picked = pick_documents(docs, candidates.contenders(docs, measured, shingles, similarity), "semi", scratch)
     keyed = picked.withColumns({"text_key": text_key(), "digest": candidates.digest()})
-    distinct = keyed.dropDuplicates(["doc_id", "digest"])
-    numbered = distinct.select(F.monotonically_increasing_id().alias("number"), _seniority().alias("row"), "digest", "text")
+    distinct = keyed.dropDuplicates(["doc_id", "digest"]).select(_seniority().alias("row"), "digest", "text")
+    numbered = distinct.withColumn("number", F.monotonically_increasing_id())
     texts, text_bytes = scratch.materialise_measuring(numbered, F.sum(F.octet_length("text")))
     if not text_bytes:
         return texts.select("digest", F.col("row").alias("senior"))

@@ -100,7 +100,8 @@ class Similarity:
         cut = owners_of(offsets)
 
         shingles = np.concatenate([sets.values, sets.values[elements_of(sets.offsets, looks_lower)]])
-        holder = ((shingles.view(np.int64) & 0x7FFFFFFF) * np.repeat(counts, sizes) >> 31) + np.repeat(offsets[:-1], sizes)
+        segment = (shingles.view(np.int64) & 0x7FFFFFFF) * np.repeat(counts, sizes) >> 31
+        holder = np.repeat(offsets[:-1], sizes) + segment
         signatures = mix(cut_band[cut] << 40 | np.arange(len(cut)) - offsets[cut])
         np.add.at(signatures, holder, shingles)
         return Subsets(signatures, cut_text[cut], cut < len(filled), offsets, cut_text, cut_band, shingles, holder)

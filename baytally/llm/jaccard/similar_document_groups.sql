@@ -9,7 +9,8 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))])
+            AS shingle
     FROM worded
     WHERE len(words) > 0
 ), sizes AS (

@@ -94,8 +94,8 @@ def _cells(texts: DataFrame, tiles: DataFrame) -> DataFrame:
     ``component`` is the one to which they all belong, if there is one.
     """
     placed = texts.join(never_broadcast(tiles), "number").repartition("tile")
-    sides = placed.select("number", "tile", "component", F.posexplode(F.array("probes", "postings")).alias("side", "keys"))
-    entries = sides.withColumn("list", F.explode("keys"))
+    sides = F.posexplode(F.array("probes", "postings")).alias("side", "keys")
+    entries = placed.select("number", "tile", "component", sides).withColumn("list", F.explode("keys"))
     return entries.groupBy("tile", "list").agg(
         F.collect_list(F.when(F.col("side") == 0, F.col("number"))).alias("probing"),
         F.collect_list(F.when(F.col("side") == 1, F.col("number"))).alias("posted"),

@@ -4,7 +4,6 @@ Shards are dealt by a hash of the id, so they are even however many vectors are
 stored; blocks of queries then visit every tree, and the best of all shards are merged.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,7 +80,8 @@ def search(
         own_rows = int(np.unique(tree.ids, return_counts=True)[1].max())
         query, ids, scores = tree.search(_matrix(block), k + own_rows, relaxation)
         edges = run_offsets(query)
-        found = pa.ListArray.from_arrays(edges.astype(np.int32), pa.StructArray.from_arrays([ids, scores], ["vec_id", "score"]))
+        scored = pa.StructArray.from_arrays([ids, scores], ["vec_id", "score"])
+        found = pa.ListArray.from_arrays(edges.astype(np.int32), scored)
         return pa.table({"query_id": block["vec_id"].take(query[edges[:-1]]), "found": found})
 
     dealt, blocks = _dealt(queries, "block", block_values)

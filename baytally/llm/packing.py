@@ -60,7 +60,8 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19) -> DataFrame:
     stored = Scratch(pieces.sparkSession, "pieces").materialise(pieces)
     sizes = sorted(stored.groupBy("length").count().collect(), reverse=True)
     firsts = accumulate((count for _, count in sizes), initial=0)
-    first_id = F.coalesce(*(F.when(F.col("length") == row.length, first) for row, first in zip(sizes, firsts)), F.lit(0))
+    of_bucket = (F.when(F.col("length") == row.length, first) for row, first in zip(sizes, firsts))
+    first_id = F.coalesce(*of_bucket, F.lit(0))
 
     placed = with_total_before(stored, "sequence_id", F.lit(1), [F.col("doc_id"), F.col("start")], group="length")
     batch = F.expr(f"sequence_id * length div {batch_tokens:d}")

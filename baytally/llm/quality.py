@@ -60,7 +60,7 @@ def _vote_matrix(rows: pa.ChunkedArray) -> np.ndarray:
 
 
 def estimate_labellers(docs: DataFrame) -> LabelModel:
-    """The labellers' accuracies, from their votes on all documents. Only a count for each pattern of votes is fetched."""
+    """The labellers' accuracies, from their votes on all documents. One count for each pattern is fetched."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -69,7 +69,8 @@ def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array)
     lengths = np.concatenate([head_lengths, [0], tail_lengths])
     parts = np.column_stack([heads.indices.fill_null(no_head).to_numpy(), tails.indices.to_numpy() + no_head + 1])
     ids, offsets = np.concatenate([head_ids, tail_ids]), offsets_of(lengths)
-    joined = [ids[elements_of(offsets, some.ravel())] for some in np.array_split(parts, len(parts) // _WORDS_PER_STEP + 1)]
+    steps = np.array_split(parts, len(parts) // _WORDS_PER_STEP + 1)
+    joined = [ids[elements_of(offsets, step.ravel())] for step in steps]
     return np.concatenate(joined), lengths[parts].sum(axis=1)
 
 

@@ -47,7 +47,7 @@ class Learning:
 
 
 def _terms_of_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters and digits in words, in lower case, and their stems such as ``idio*``; and each one's word."""
+    """The lower-cased runs of letters and digits in words, with stems such as ``idio*``, and the word of each."""
     vocabulary, codes, offsets = encode_words(pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+"))
     whole, word = vocabulary.take(codes), owners_of(offsets)
     lengths = pc.utf8_length(whole).to_numpy()
@@ -126,8 +126,8 @@ class Voters:
         text = owners_of(nearest.offsets)
         votes = np.bincount(text, nearest.weights, texts)
         toxic = np.bincount(text, nearest.weights * self.toxic[nearest.terms], texts)
-        tally = np.column_stack([toxic / np.maximum(votes, 1), toxic / self.neighbours, (votes - toxic) / self.neighbours])
-        return tally, nearest
+        tally = [toxic / np.maximum(votes, 1), toxic / self.neighbours, (votes - toxic) / self.neighbours]
+        return np.column_stack(tally), nearest
 
 
 @dataclass(frozen=True)
@@ -236,7 +236,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The evidence lists the voting examples, nearest first, each with ``example_id``, ``cosine`` and ``toxic``; equally
     near ones are ordered by a hash of their texts. A text that is null, empty or has no term of the vocabulary has no
-    evidence, and the score that such examples had. Equal texts score alike, and columns with the two names are replaced.
+    evidence, and the score that such examples had. Equal texts score alike. Columns with the two names are replaced.
     """
 
     @F.arrow_udf("score double, evidence array<struct<example_id: long, cosine: double, toxic: double>>")

@@ -56,7 +56,8 @@ class TreeSettings:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
@@ -166,6 +167,6 @@ def judge_urls(
 
     rule = longest_rule(host, path, rules)
     learned = F.when(F.col("purity") >= settings.max_purity, BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce(rule["verdict"], learned)
+    verdict = F.coalesce(rule["verdict"], learned).alias("verdict")
     judged = salted_join(urls, templates, "shape", salt("page_id", "path"))
-    return judged.select("page_id", host, path, rule["name"].alias("rule"), verdict.alias("verdict"), "template", "purity")
+    return judged.select("page_id", host, path, rule["name"].alias("rule"), verdict, "template", "purity")

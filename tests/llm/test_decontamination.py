@@ -66,7 +66,8 @@ def test_edited_items_are_found_but_not_shuffled_ones_or_short_quotes(spark):
     edits = [set(rng.sample(range(40), 2)) for _ in items]
     edited = [["changed" if n in places else word for n, word in enumerate(item)] for item, places in zip(items, edits)]
     clean = [*(rng.sample(item, 40) for item in items), *(item[:15] + words(rng, 40) for item in items)]
-    found = find_items(documents(spark, list(map(" ".join, edited + clean))), benchmark(spark, list(map(" ".join, items))))
+    docs = documents(spark, map(" ".join, edited + clean))
+    found = find_items(docs, benchmark(spark, list(map(" ".join, items))))
     assert bag(found, "doc_id", "item_id") == {(number, number): 1 for number in range(30)}
 
 

@@ -40,7 +40,7 @@ def components(texts, similarity):
     for pair in links(texts, similarity):
         low, high = sorted(labels[end] for end in pair)
         labels = [low if label == high else label for label in labels]
-    return [(number, len(shingles(text, similarity.shingle_words)), labels[number]) for number, text in enumerate(texts)]
+    return [(n, len(shingles(text, similarity.shingle_words)), labels[n]) for n, text in enumerate(texts)]
 
 
 def edited(rng, said, edits):
@@ -123,7 +123,8 @@ ODD_ROWS = [
 def test_odd_rows_have_defined_components(spark):
     docs = with_clashing(documents(spark, ODD_ROWS), "n_shingles component_id digest number text_key")
     alone = [(number, number) for number in (1, 2, 3, 4, 6, 7, 8, -9, 10, 10, None)]
-    assert bag(near_duplicate_components(docs), "doc_id", "component_id") == Counter([*alone, (5, 4), (9, -9), (None, 10)])
+    linked = [(5, 4), (9, -9), (None, 10)]
+    assert bag(near_duplicate_components(docs), "doc_id", "component_id") == Counter(alone + linked)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

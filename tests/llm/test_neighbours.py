@@ -84,7 +84,8 @@ def test_empty_tables_give_no_neighbours(spark):
 def test_the_query_recalls_nine_in_ten_true_neighbours(spark, data_root):
     stored = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     vectors = np.array(stored["embedding"].to_pylist())
-    exact = spark.createDataFrame(nearest(vectors, range(0, len(vectors), 20), 20), ["query_id", "rank", "vec_id", "score"])
+    true = nearest(vectors, range(0, len(vectors), 20), 20)
+    exact = spark.createDataFrame(true, ["query_id", "rank", "vec_id", "score"])
     found = queries.nearest_vectors(spark, str(data_root / "sf0.1"))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert neighbours.recall(found, exact) >= 0.9

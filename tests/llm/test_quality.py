@@ -30,12 +30,13 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_repetitions_are_counted_within_each_text():
     traits = Prose(pa.array(["a b a b a b b", None, "b a"])).traits
-    assert {name: np.flatnonzero(traits[name]).tolist() for name in traits if "repeated" in name or name == "stutter"} == {
+    expected = {
         "stutter": [6],
         "repeated_word": [2, 3, 4, 5, 6],
         "repeated_pair": [3, 4, 5],
         "repeated_phrase": [5],
     }
+    assert {name: np.flatnonzero(traits[name]).tolist() for name in expected} == expected
 
 
 def test_labellers_approve_of_prose_overlap_on_junk_and_abstain_on_a_few_words():

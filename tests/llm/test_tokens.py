@@ -123,10 +123,11 @@ def test_shards_give_back_documents_counts_occurrences_and_ranges(spark, tmp_pat
     assert [row.start + row.n_tokens for row in stored] == list(accumulate(map(len, lists)))
     counts = token_shards.count_tokens(spark, path, [the, 49_000])
     assert dict(counts.collect()) == {the: corpus.count(the), 49_000: 0}
-    places = Counter((row[0], place) for row, ids in zip(rows, lists) for place, token in enumerate(ids) if token == the)
+    places = Counter((row[0], at) for row, ids in zip(rows, lists) for at, token in enumerate(ids) if token == the)
     assert bag(token_shards.find_token(spark, path, the)) == places
     tail = range(len(corpus) - 3000, len(corpus))
-    assert dict(token_shards.read_range(spark, path, tail.start, tail.stop + 9).collect()) == {n: corpus[n] for n in tail}
+    accessed = token_shards.read_range(spark, path, tail.start, tail.stop + 9)
+    assert dict(accessed.collect()) == {n: corpus[n] for n in tail}
 
     files = list(Path(path).glob("*.parquet"))
     assert len(files) > 3 and {pq.read_metadata(file).num_rows for file in files} == {1}

@@ -30,9 +30,8 @@ def test_the_longest_rule_wins_and_odd_urls_are_judged(spark):
         None: ("", "", None, "allow"),
         "x://a.net" + "/ab" * 50_000: ("a.net", "/ab" * 50_000, None, "allow"),
     }
-    judged = judge_urls(
-        pages(spark, [(None, url, None) for url in expected] * 2), F.col("spam"), queries.URL_RULES, TreeSettings(depth=1)
-    )
+    twice = pages(spark, [(None, url, None) for url in expected] * 2)
+    judged = judge_urls(twice, F.col("spam"), queries.URL_RULES, TreeSettings(depth=1))
     found = bag(judged, "host", "path", "rule", "verdict")
     assert sorted(found.elements(), key=str) == sorted([*expected.values()] * 2, key=str)
 
