@@ -6,18 +6,29 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import reduce
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame
 
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.jobs import medallion
-from baytally.jobs.cleansing import UNIFIED
+from baytally.jobs import corrections, medallion
 from baytally.jobs.incremental import refresh_monthly_summary
+from baytally.jobs.landing import store_lookups, with_load_time
 from baytally.jobs.reporting import MONTHLY_SUMMARY
 from baytally.plans.catalogue import Query, named_queries
 from baytally.session import get_session
-from baytally.sources.deliveries import validate_deliveries
-from baytally.sources.feeds import CURRENT, LEGACY
+from baytally.sources.deliveries import (
+    complaint,
+    list_deliveries,
+    read_deliveries,
+    require_sound_deliveries,
+    validate_deliveries,
+)
+from baytally.sources.feeds import CURRENT, LEGACY, Generation, Layout
 from baytally.sources.inputs import Inputs, read_tariff_bands
-from baytally.sources.layers import Layer
+from baytally.sources.layers import Layer, LayerNames, open_warehouse, usual_layer_names
+from baytally.sources.stored_payments import UNIFIED
 from baytally.sources.tables import Table
 from baytally.streaming import live
 from baytally.streaming.runner import Pace, wait_for
@@ -26,13 +37,16 @@ from baytally.streaming.runner import Pace, wait_for
 _OPTIONS = {
     "--source": {"required": True, "help": "the folder that files are delivered to"},
     "--warehouse": {"required": True, "help": "the folder of the stored layers"},
-    "--data": {"required": True, "help": "a raw layer, or a folder of Parquet extracts"},
+    "--data": {"required": True, "help": "a warehouse, one of its layers, or a folder of Parquet extracts"},
     "--tariffs": {"help": "the tariff bands, as Parquet or as a .csv file"},
     "--legacy": {"action": "store_true", "help": "the files have the older layouts"},
     "--layers": {"nargs": 3, "metavar": ("RAW", "CLEANSED", "REPORTS"), "help": "other names for the three layers"},
     "--layer": {"default": "live", "help": "the layer of the tables that are kept current (default: %(default)s)"},
     "--vat-rate": {"type": Decimal, "default": STANDARD_VAT_RATE, "help": "as a fraction (default: %(default)s)"},
-    "--by-month": {"action": "store_true", "help": "store the cleansed payments month by month"},
+    "--feed": {"action": "append", "default": [], "metavar": "MODULE:NAME", "help": "a further provider's Feed"},
+    "--lookup": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a Parquet table to store too"},
+    "--withdraw": {"action": "append", "default": [], "metavar": "FEED/FILE", "help": "a delivery to take out"},
+    "--id": {"required": True, "help": "names the correction; repeating it under the same id changes nothing"},
     "--run-id": {"help": "give the same id again to finish a run that stopped"},
     "--through": {"choices": [stage.name.lower() for stage in medallion.Stage], "default": "reporting"},
     "--publish": {"action": "store_true", "help": "also register the tables in Spark's catalog"},
@@ -48,41 +62,69 @@ _OPTIONS = {
 }
 
 
+def _generation(options: Namespace) -> Generation:
+    return reduce(Generation.with_feed, map(resolve_name, options.feed), LEGACY if options.legacy else CURRENT)
+
+
+def _layer_names(options: Namespace) -> LayerNames:
+    return LayerNames(*(options.layers or usual_layer_names(_generation(options))))
+
+
 def _run(options: Namespace) -> int:
     """Land, cleanse and report from delivered CSV files."""
     if not options.legacy and not options.tariffs:
         raise SystemExit("the current layouts need --tariffs")
     spark = get_session()
-    generation = LEGACY if options.legacy else CURRENT
-    layer_names = medallion.LayerNames(*(options.layers or medallion.usual_layer_names(generation)))
     tariff_bands = read_tariff_bands(spark, options.tariffs) if options.tariffs else None
     counts = medallion.run(
         spark,
         options.source,
         options.warehouse,
         tariff_bands=tariff_bands,
-        generation=generation,
-        layer_names=layer_names,
+        generation=_generation(options),
+        layer_names=_layer_names(options),
         vat_rate=options.vat_rate,
-        by_month=options.by_month,
         run_id=options.run_id,
         through=medallion.Stage[options.through.upper()],
         publish=options.publish,
     )
-    if tariff_bands is not None:
-        # With the tariffs beside the landed tables, the raw layer can serve as --data for the named queries.
-        Layer(spark, options.warehouse, layer_names.raw, options.publish).table("tariff_bands").replace(tariff_bands)
+    lookups = {name: spark.read.parquet(path) for name, path in (lookup.split("=", 1) for lookup in options.lookup)}
+    store_lookups(Layer(spark, options.warehouse, _layer_names(options).raw, options.publish), lookups)
     counts.show(truncate=False)
     return 0
 
 
+def _correct(options: Namespace) -> int:
+    """Carry re-sent deliveries, withdrawn ones and a corrected site map through a stored warehouse."""
+    spark, generation = get_session(), _generation(options)
+    warehouse = open_warehouse(spark, options.warehouse, _layer_names(options), options.publish)
+    withdrawn: dict[str, list[str]] = {feed.name: [] for feed in generation.feeds}
+    for feed_name, _, delivery in (named.partition("/") for named in options.withdraw):
+        if feed_name not in withdrawn:
+            raise SystemExit(f"--withdraw starts with one of {', '.join(withdrawn)}")
+        withdrawn[feed_name].append(delivery)
+
+    def resent(layout: Layout) -> DataFrame | None:
+        if not list_deliveries(spark, options.source, layout):
+            return None
+        require_sound_deliveries(spark, options.source, layout)
+        return with_load_time(read_deliveries(spark, options.source, layout), layout)
+
+    site_map = resent(generation.site_map)
+    changes = {feed: corrections.Redelivery(resent(feed), withdrawn[feed.name]) for feed in generation.feeds}
+    if site_map is not None:
+        corrections.correct_site_map(warehouse, site_map, generation)
+    changed = {feed: change for feed, change in changes.items() if change.rows is not None or change.withdrawn}
+    corrections.correct_deliveries(warehouse, changed, options.id, generation)
+    return 0
+
+
 def _validate(options: Namespace) -> int:
     """List the delivered CSV files that a load would fail on; the exit status is 1 if there are any."""
-    verdicts = validate_deliveries(get_session(), options.source, (LEGACY if options.legacy else CURRENT).feeds)
+    verdicts = validate_deliveries(get_session(), options.source, _generation(options).feeds)
     rejected = verdicts.where("NOT accepted").orderBy("provider", "source_file").collect()
     for verdict in rejected:
-        header = "right" if verdict.header_ok else "wrong"
-        print(f"{verdict.provider} {verdict.source_file}: {header} header, {verdict.malformed_rows} malformed rows")
+        print(verdict.provider, complaint(verdict))
     return 1 if rejected else 0
 
 
@@ -90,7 +132,7 @@ def _stream(options: Namespace) -> int:
     """Run a streaming job over the files that have arrived since it last ran."""
     spark = get_session()
     layer = Layer(spark, options.warehouse, options.layer, options.publish)
-    setup = live.Setup(options.source, layer, Inputs(spark, options.data), options.vat_rate)
+    setup = live.Setup(options.source, layer, Inputs(spark, options.data, _generation(options)), options.vat_rate)
     wait_for(live.start_job(options.job, setup, Pace(options.every, options.max_files)))
     return 0
 
@@ -111,6 +153,8 @@ def _parameters(query: Query) -> dict[str, object]:
 
 def _like(default: object, text: str) -> object:
     """Text read as a value of the same kind as a default; several values are separated by commas."""
+    if default is None:
+        return Decimal(text)
     if isinstance(default, tuple):
         return tuple(_like(default[0], part) for part in text.split(","))
     return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
@@ -153,10 +197,11 @@ def _history(options: Namespace) -> int:
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int], str]] = {
     "run": (
         _run,
-        "--source --warehouse --tariffs --legacy --layers --vat-rate --by-month --run-id --through --publish",
+        "--source --warehouse --tariffs --lookup --legacy --feed --layers --vat-rate --run-id --through --publish",
     ),
-    "validate": (_validate, "--source --legacy"),
-    "stream": (_stream, "job --source --warehouse --data --layer --vat-rate --every --max-files --publish"),
+    "correct": (_correct, "--source --warehouse --id --withdraw --legacy --feed --layers --publish"),
+    "validate": (_validate, "--source --legacy --feed"),
+    "stream": (_stream, "job --source --warehouse --data --feed --layer --vat-rate --every --max-files --publish"),
     "refresh": (_refresh, "--warehouse --layer --publish"),
     "query": (_query, "name --data --set --output --format --rows"),
     "list": (_list, ""),
@@ -170,7 +215,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (action, taken) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, legacy=False)
         for option in taken.split():
             command.add_argument(option, **_OPTIONS[option])
     options = parser.parse_args(arguments)

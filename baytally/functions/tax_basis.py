@@ -69,6 +69,15 @@ def net_of_vat(reported: Reported, vat_rate: Decimal) -> dict[str, Column]:
     """
     gross = money.add_vat(reported.charge, vat_rate)
     discount = money.prorate(gross, reported.charge - reported.discounted, reported.charge)
+    return _derived_from_gross(gross, discount, vat_rate)
+
+
+def gross_only(reported: Reported, vat_rate: Decimal) -> dict[str, Column]:
+    """One charge that includes VAT, and no discounts. Everything else is derived from it."""
+    return _derived_from_gross(reported.charge, money.to_pence(reported.charge * 0), vat_rate)
+
+
+def _derived_from_gross(gross: Column, discount: Column, vat_rate: Decimal) -> dict[str, Column]:
     paid = money.to_pence(gross - discount)
     return {
         "gross_charge": gross,

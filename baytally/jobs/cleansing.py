@@ -9,17 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.functions.payment import business_date
-from baytally.functions.times import clock_time, month_label
+from baytally.functions.times import clock_time
 from baytally.operators import quality
 from baytally.operators.conform import cleanse, enrich
+from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
-from baytally.sources.tables import Load, month_partition
+from baytally.sources.stored_payments import MONTH, UNIFIED, stored_form
+from baytally.sources.tables import Load
 
 log = logging.getLogger(__name__)
 
-UNIFIED = "silver_transactions_unified"
 QUALITY_CHECKS = "audit_quality_checks"
 COVERAGE = "audit_coverage"
 CLOCK_COLUMN = "_cleansed_at"
@@ -43,6 +43,33 @@ def _audits(payments: DataFrame, generation: Generation, vat_rate: Decimal) -> d
     return {QUALITY_CHECKS: partial(quality.check, payments, rules), COVERAGE: partial(coverage, payments)}
 
 
+def cleansed_for_storage(
+    raw: DataFrame,
+    feed: Feed,
+    site_map: DataFrame,
+    tariff_bands: DataFrame | None,
+    generation: Generation,
+    vat_rate: Decimal,
+    now: datetime | None = None,
+) -> DataFrame:
+    """A feed's payments as its table holds them. Busy months are split over files and quiet ones kept whole."""
+    payments = stored_form(enrich(cleanse({feed: raw}, vat_rate), [feed], site_map, tariff_bands), generation, vat_rate)
+    return payments.withColumn(CLOCK_COLUMN, clock_time(now)).hint("rebalance", MONTH)
+
+
+def audit_silver(layer: Layer, generation: Generation, vat_rate: Decimal, run: Load | None = None) -> dict[str, int]:
+    """Check the stored payments, and return the violations of each failed rule.
+
+    The checks and the row counts by provider and acquirer are logged and kept beside the payments, in
+    ``audit_quality_checks`` and ``audit_coverage``. A failed check removes nothing and stops nothing.
+    """
+    layer.replace_tables(_audits(layer.table(UNIFIED).read(), generation, vat_rate), run)
+    outcomes = layer.table(QUALITY_CHECKS).read().collect()
+    for rule, violations, passed in outcomes:
+        log.log(logging.INFO if passed else logging.WARNING, "%s: %d rows break %s", UNIFIED, violations, rule)
+    return {rule: violations for rule, violations, passed in outcomes if not passed}
+
+
 def build_silver(
     raw_feeds: Mapping[Feed, DataFrame],
     site_map: DataFrame,
@@ -51,30 +78,16 @@ def build_silver(
     *,
     generation: Generation = CURRENT,
     vat_rate: Decimal = STANDARD_VAT_RATE,
-    by_month: bool = False,
     run: Load | None = None,
     now: datetime | None = None,
 ) -> dict[str, int]:
-    """Replace the cleansed tables, check the stored result, and return the violations of each failed rule.
-
-    The checks and the row counts by provider and acquirer are logged and kept beside the payments, in
-    ``audit_quality_checks`` and ``audit_coverage``. A failed check removes nothing and stops nothing.
-
-    Args:
-        by_month: Keeps each month's payments in files of their own. That costs a shuffle now, and saves
-            whoever reads single months later from scanning the others.
-    """
+    """Replace the cleansed tables, partitioned by ``month_label``, and return the findings of :func:`audit_silver`."""
 
     def cleansed(feed: Feed) -> DataFrame:
-        payments = enrich(cleanse({feed: raw_feeds[feed]}, vat_rate), [feed], site_map, tariff_bands)
-        return payments.select(*generation.payment_columns, clock_time(now).alias(CLOCK_COLUMN))
+        return cleansed_for_storage(raw_feeds[feed], feed, site_map, tariff_bands, generation, vat_rate, now)
 
     by_provider = {provider_table_name(feed): partial(cleansed, feed) for feed in generation.feeds}
-    layer.replace_tables(by_provider, run, month_partition(month_label(business_date())) if by_month else None)
-    layer.replace_with_union(UNIFIED, by_provider, run)
-    layer.replace_tables(_audits(layer.table(UNIFIED).read(), generation, vat_rate), run)
-
-    outcomes = layer.table(QUALITY_CHECKS).read().collect()
-    for rule, violations, passed in outcomes:
-        log.log(logging.INFO if passed else logging.WARNING, "%s: %d rows break %s", UNIFIED, violations, rule)
-    return {rule: violations for rule, violations, passed in outcomes if not passed}
+    drafts = layer.draft_tables(by_provider, run, MONTH)
+    unified = union_all(layer.read_with(drafts, name) for name in by_provider)
+    layer.commit(drafts | layer.draft_tables({UNIFIED: lambda: unified}, run, MONTH), run)
+    return audit_silver(layer, generation, vat_rate, run)

@@ -1,7 +1,8 @@
 """Keeping stored tables current load by load, without cleansing or writing the history again."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,78 +10,57 @@ from pyspark.sql import functions as F
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.payment import business_date
 from baytally.functions.times import month_label
+from baytally.jobs.id_index import IdIndex, open_id_index, payment_key
 from baytally.operators import reports
-from baytally.operators.conform import conform, enrich, read_field
+from baytally.operators.conform import conform, enrich
 from baytally.operators.duplicates import deduplicate, precedence
 from baytally.operators.feed_audits import LOAD_KEYS, load_summary
 from baytally.operators.legacy_reports import revenue_history
-from baytally.operators.rows import union_all
+from baytally.operators.rows import among_keys, union_all
+from baytally.session import side_by_side
 from baytally.sources.feeds import CURRENT, Feed, Generation
 from baytally.sources.scratch import Scratch
+from baytally.sources.stored_payments import Cleansing, stored_form
 from baytally.sources.tables import UNPARTITIONED, Load, Table, month_partition
 
-# Stored with each payment whose id must be unique, so that a later row with that id can be weighed against it.
-PRECEDENCE = "_precedence"
-
-_ID = ("provider", "transaction_id")
 _SUMMARISED = "payments version"
+_DAYS_PER_PARTITION = 4
 
 
-def _payment_partition() -> Column:
-    return F.concat_ws("_", "provider", month_partition(month_label(business_date())))
-
-
-def _provider_of(partition: str) -> str:
-    return partition.rpartition("_")[0]
+def _payment_partition(generation: Generation) -> Column:
+    """Provider and month and, where a payment can be replaced, the first of the few days that share its files."""
+    day = F.dayofmonth(business_date())
+    replaceable = F.col("provider").isin([feed.provider for feed in generation.feeds if feed.unique_ids])
+    first_day = F.coalesce(F.when(replaceable, day - (day - 1) % _DAYS_PER_PARTITION), F.lit(1))
+    return F.concat_ws("_", "provider", month_partition(month_label(business_date())), first_day)
 
 
 def _month_of(partition: str) -> str:
-    return partition.rpartition("_")[2]
-
-
-def _with_ids(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """The rows whose provider and id are (``left_semi``) or are not (``left_anti``) among the others'."""
-    ids = others.select(F.col("provider").alias("_provider"), F.col("transaction_id").alias("_id"))
-    return rows.join(ids, (F.col("provider") == F.col("_provider")) & F.equal_null("transaction_id", "_id"), how)
+    return partition.split("_")[-2]
 
 
-def _weigh_clashes(
-    table: Table, raw_feeds: Mapping[Feed, DataFrame], scratch: Scratch
-) -> tuple[DataFrame | None, list[str]]:
-    """The ids that are both stored and in a load, with whether the stored payment is ``superseded``; None if none.
+def weigh_clashes(index: IdIndex, claims: DataFrame, scratch: Scratch) -> tuple[DataFrame | None, list[str]]:
+    """The ``payment_key``s that are both stored and claimed, and whether the stored payment is ``superseded``.
 
-    Also returns the partitions of the superseded payments. Only the ids of the history are shuffled; the few rows
-    that clash are then picked out to be compared in full.
+    That is None if there are none. Also returns the partitions of the superseded payments.
     """
-    unique = {feed.provider: feed for feed in raw_feeds if feed.unique_ids}
-    history = [name for name in table.partitions() if _provider_of(name) in unique]
-    if not history:
-        return None, []
-    claims = union_all(
-        raw_feeds[feed].select(
-            F.lit(provider).alias("provider"),
-            read_field(feed, "transaction_id").alias("transaction_id"),
-            precedence(feed).alias("claim"),
-        )
-        for provider, feed in unique.items()
-    )
-
-    def stored(partitions: Collection[str]) -> DataFrame:
-        return table.read(partitions=partitions).select(*_ID, PRECEDENCE, _payment_partition().alias("partition"))
-
     clashing, contested = scratch.materialise_measuring(
-        _with_ids(stored(history).drop(PRECEDENCE), claims.select(*_ID).distinct(), "left_semi"),
+        index.matching(claims.select("payment_key", F.col("precedence").alias("claim"))).drop("precedence"),
         F.collect_set("partition"),
     )
     if not contested:
         return None, []
-    rivals = _with_ids(stored(contested).unionByName(claims, allowMissingColumns=True), clashing, "left_semi")
-    verdicts = rivals.groupBy(*_ID).agg(
-        (F.min("claim") < F.min(PRECEDENCE)).alias("superseded"), F.min("partition").alias("partition")
-    )
+    rivals = index.matching(clashing.select("payment_key", "claim").distinct())
+    superseded, partition = F.min("claim") < F.min("precedence"), F.min_by("partition", "precedence")
+    by_key = rivals.where(F.col("partition").isin(contested)).groupBy("payment_key")
+    verdicts = by_key.agg(superseded.alias("superseded"), partition.alias("partition"))
     return scratch.materialise_measuring(verdicts, F.collect_set(F.when(F.col("superseded"), F.col("partition"))))
 
 
+def _without(payments: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
+    return among_keys(keys.select("payment_key"), scratch)(payments, payment_key(), "anti")
+
+
 def merge_load(
     table: Table,
     load: Load,
@@ -90,36 +70,52 @@ def merge_load(
     *,
     generation: Generation = CURRENT,
     vat_rate: Decimal = STANDARD_VAT_RATE,
+    id_buckets: int | None = None,
 ) -> None:
     """Cleanse a load and merge it into the unified table, unless the table holds that load already.
 
     The table always equals a full rebuild from all loads so far, however they were cut or ordered: where ids
-    must be unique, a new row replaces a stored one that it precedes, even in another month. The table is
-    partitioned by provider and month, and partitions that lose no payment are only added to.
+    must be unique, a new row replaces a stored one that it precedes, even in another month. Only the load is
+    shuffled, and only the few days' files that lose a payment are written again. A load that is offered again
+    after a failure must bring the same rows.
+
+    Args:
+        id_buckets: Into how many buckets the first load divides the index of ids; by default, one for each core.
     """
     if table.holds(load):
         return
-    with Scratch(table.spark, "merge") as scratch:
-        verdicts, rewritten = _weigh_clashes(table, raw_feeds, scratch)
-
-        def admitted(feed: Feed) -> DataFrame:
-            place = F.when(F.lit(feed.unique_ids), precedence(feed))
-            payments = conform(deduplicate(raw_feeds[feed], feed).withColumn(PRECEDENCE, place), feed, vat_rate)
-            if verdicts is None or not feed.unique_ids:
-                return payments
-            return _with_ids(payments, verdicts.where("NOT superseded"), "left_anti")
-
-        rows = enrich(union_all(map(admitted, raw_feeds)), list(raw_feeds), site_map, tariff_bands)
-        rows = rows.select(*generation.payment_columns, PRECEDENCE)
+    if table.latest() and Cleansing.of(table.read(partitions=())).vat_rate != vat_rate:
+        raise ValueError(f"the payments in {table.path} were cleansed at another VAT rate than {vat_rate}")
+    partition = _payment_partition(generation)
+
+    def for_storage(payments: list[DataFrame]) -> DataFrame:
+        return stored_form(enrich(union_all(payments), list(raw_feeds), site_map, tariff_bands), generation, vat_rate)
+
+    def claimed(feed: Feed) -> DataFrame:
+        kept = deduplicate(raw_feeds[feed], feed).withColumn("precedence", precedence(feed))
+        return conform(kept, feed, vat_rate).withColumns({"payment_key": payment_key(), "partition": partition})
+
+    always_added = [conform(raw, feed, vat_rate) for feed, raw in raw_feeds.items() if not feed.unique_ids]
+    if len(always_added) == len(raw_feeds):
+        table.append(for_storage(always_added), partition, load)
+        return
+
+    buckets = id_buckets or table.spark.sparkContext.defaultParallelism
+    with Scratch(table.spark, "merge") as scratch, open_id_index(table, buckets) as index:
+        claims = scratch.materialise(union_all(claimed(feed) for feed in raw_feeds if feed.unique_ids))
+        verdicts, rewritten = weigh_clashes(index, claims, scratch) if table.latest() else (None, [])
+        winners = claims if verdicts is None else _without(claims, verdicts.where("NOT superseded"), scratch)
+        rows = for_storage([*always_added, winners.drop("payment_key", "partition", "precedence")])
         if rewritten:
-            survivors = _with_ids(table.read(partitions=rewritten), verdicts.where("superseded"), "left_anti")
-            rows = rows.unionByName(survivors)
-        table.rewrite(rewritten, rows, _payment_partition(), load)
+            rows = rows.unionByName(_without(table.read(partitions=rewritten), verdicts.where("superseded"), scratch))
+        writes = side_by_side(table.spark, [partial(table.draft, rows, partition), partial(index.add, winners, load)])
+        draft, _ = (write.result() for write in writes)
+        table.commit(draft, rewritten, load)
 
 
-def merged_payments(table: Table) -> DataFrame:
-    """The payments in a table that :func:`merge_load` maintains."""
-    return table.read().drop(PRECEDENCE)
+def merged_payments(table: Table, generation: Generation = CURRENT) -> DataFrame:
+    """The payment columns of a table that :func:`merge_load` maintains."""
+    return table.read().select(*generation.payment_columns)
 
 
 def refresh_monthly_summary(payments: Table, summary: Table) -> set[str]:
@@ -129,13 +125,13 @@ def refresh_monthly_summary(payments: Table, summary: Table) -> set[str]:
     gives the months that gained, changed or lost a payment since, without reading any of them.
     """
     latest, shown = payments.latest(), summary.latest()
-    if latest is None or UNPARTITIONED in latest.folders:
+    now = payments.folders(latest)
+    if latest is None or latest.partition_column or UNPARTITIONED in now:
         raise LookupError(f"no load has been merged into {payments.path}")
     if shown and _SUMMARISED in shown.loads:
-        before, stale = payments.version(shown.loads[_SUMMARISED]).folders, set()
+        before, stale = payments.folders(payments.version(shown.loads[_SUMMARISED])), set()
     else:
         before, stale = {}, summary.partitions()
-    now = latest.folders
     months = {_month_of(name) for name in before.keys() | now.keys() if before.get(name) != now.get(name)}
     affected = payments.read(latest.number, [name for name in now if _month_of(name) in months])
     by_month = month_partition(F.col("month_label"))

@@ -1,23 +1,28 @@
 """The raw layer: deliveries stored exactly as they came, so that cleansing can always start again."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baytally.functions.times import clock_time
 from baytally.operators.rows import union_all
-from baytally.sources.deliveries import read_deliveries
+from baytally.session import side_by_side
+from baytally.sources.deliveries import read_deliveries, require_sound_deliveries
 from baytally.sources.feeds import Layout
 from baytally.sources.layers import Layer
 from baytally.sources.tables import Load
 
+# Raw tables are partitioned by this column, so that one delivery can be replaced or withdrawn alone.
+DELIVERY = "_source_file"
+
 
 def with_load_time(delivered: DataFrame, layout: Layout, now: datetime | None = None) -> DataFrame:
     """Delivered rows in the columns of their raw table."""
-    return delivered.select(*layout.columns, clock_time(now).alias("_ingested_at"), "_source_file")
+    return delivered.select(*layout.columns, clock_time(now).alias("_ingested_at"), DELIVERY)
 
 
 def land(
@@ -25,13 +30,33 @@ def land(
 ) -> None:
     """Replace the raw table of each layout with all its deliveries. Other tables of the layer are left alone.
 
-    The first layout with a missing, mislabelled or malformed delivery stops the job and keeps its previous table.
+    All deliveries are validated before any is written. The first layout with a missing, empty, mislabelled or malformed
+    one stops the job: nothing is written for it or for the layouts after it.
     """
 
     def delivered(layout: Layout) -> DataFrame:
         return with_load_time(read_deliveries(layer.spark, source_dir, layout), layout, now)
 
-    layer.replace_tables({layout.raw_table: partial(delivered, layout) for layout in layouts}, run)
+    def validate(layout: Layout) -> Layout:
+        if not layer.table(layout.raw_table).holds(run):
+            require_sound_deliveries(layer.spark, source_dir, layout)
+        return layout
+
+    outcomes = side_by_side(layer.spark, (partial(validate, layout) for layout in layouts))
+    sound = (outcome.result() for outcome in takewhile(lambda outcome: not outcome.exception(), outcomes))
+    layer.replace_tables({layout.raw_table: partial(delivered, layout) for layout in sound}, run, DELIVERY)
+    for outcome in outcomes:
+        outcome.result()
+
+
+def store_raw_rows(layer: Layer, raw_feeds: Mapping[Layout, DataFrame], run: Load | None = None) -> None:
+    """Replace raw tables with rows that did not come as CSV and have their lineage columns already."""
+    layer.replace_tables({feed.raw_table: partial(rows.select, "*") for feed, rows in raw_feeds.items()}, run, DELIVERY)
+
+
+def store_lookups(layer: Layer, tables: Mapping[str, DataFrame], run: Load | None = None) -> None:
+    """Keep tables such as ``tariff_bands`` beside the raw ones, where named queries find them."""
+    layer.replace_tables({name: partial(rows.select, "*") for name, rows in tables.items()}, run)
 
 
 def landed_content(layer: Layer, layouts: Iterable[Layout]) -> DataFrame:

@@ -1,18 +1,19 @@
 """The whole batch run: from delivered CSV files through raw and cleansed tables to the reports."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 from enum import IntEnum
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.jobs.cleansing import UNIFIED, build_silver, payment_table_names
-from baytally.jobs.landing import land
+from baytally.jobs.cleansing import build_silver, payment_table_names
+from baytally.jobs.landing import land, store_lookups, store_raw_rows
 from baytally.jobs.reporting import build_gold, report_table_names
 from baytally.operators.rows import union_all
-from baytally.sources.feeds import CURRENT, Generation
-from baytally.sources.layers import Layer
+from baytally.sources.feeds import CURRENT, Feed, Generation
+from baytally.sources.layers import LayerNames, Warehouse, open_warehouse, usual_layer_names
+from baytally.sources.stored_payments import UNIFIED
 from baytally.sources.tables import Load
 
 
@@ -24,18 +25,28 @@ class Stage(IntEnum):
     REPORTING = 3
 
 
-class LayerNames(NamedTuple):
-    """The folders, and databases, of the three layers."""
+def _cleanse_raw_layer(
+    layers: Warehouse, generation: Generation, tariff_bands: DataFrame | None, vat_rate: Decimal, run: Load | None
+) -> None:
+    raw_feeds = {feed: layers.bronze.table(feed.raw_table).read() for feed in generation.feeds}
+    site_map = layers.bronze.table(generation.site_map.raw_table).read()
+    build_silver(raw_feeds, site_map, tariff_bands, layers.silver, generation=generation, vat_rate=vat_rate, run=run)
 
-    raw: str = "bronze"
-    cleansed: str = "silver"
-    reports: str = "gold"
 
-
-def usual_layer_names(generation: Generation) -> LayerNames:
-    """Names that keep the generations apart in one warehouse: ``bronze``, ``legacy_bronze`` and so on."""
-    prefix = "" if generation.name == CURRENT.name else f"{generation.name}_"
-    return LayerNames(*(prefix + name for name in LayerNames()))
+def run_from_rows(
+    layers: Warehouse,
+    raw_feeds: Mapping[Feed, DataFrame],
+    site_map: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    *,
+    generation: Generation = CURRENT,
+    vat_rate: Decimal = STANDARD_VAT_RATE,
+) -> None:
+    """Rebuild the layers from feeds that are tables already, with lineage. ``lookups`` are stored under their names."""
+    store_raw_rows(layers.bronze, raw_feeds)
+    store_lookups(layers.bronze, {generation.site_map.raw_table: site_map, **lookups})
+    _cleanse_raw_layer(layers, generation, lookups.get("tariff_bands"), vat_rate, run=None)
+    build_gold(layers.silver.table(UNIFIED).read(), layers.gold, generation)
 
 
 def run(
@@ -47,7 +58,6 @@ def run(
     generation: Generation = CURRENT,
     layer_names: LayerNames | None = None,
     vat_rate: Decimal = STANDARD_VAT_RATE,
-    by_month: bool = False,
     run_id: str | None = None,
     through: Stage = Stage.REPORTING,
     publish: bool = False,
@@ -57,33 +67,24 @@ def run(
     A failure ends the run, so no later layer is built on a broken one.
 
     Args:
-        tariff_bands: Needed by the current generation, to find the minutes that were prepaid.
-        by_month: Whether the cleansed payments are stored month by month.
+        tariff_bands: Needed by the current generation, to find the minutes that were prepaid. They are
+            stored in the raw layer, for later questions and corrections.
         run_id: Starting again with the id of a stopped or failed run finishes it: tables that it has
             written are kept. With a new id, or none, everything is rebuilt.
         through: The last stage to run.
         publish: Whether the layers also become databases in Spark's catalog.
     """
     this_run = Load(f"run {run_id}") if run_id else None
-    names = layer_names or usual_layer_names(generation)
-    bronze, silver, gold = (Layer(spark, warehouse, name, publish) for name in names)
+    layers = open_warehouse(spark, warehouse, layer_names or usual_layer_names(generation), publish)
+    bronze, silver, gold = layers
 
     land(source_dir, bronze, generation.layouts, this_run)
+    if tariff_bands is not None:
+        store_lookups(bronze, {"tariff_bands": tariff_bands}, this_run)
     written = {bronze: [layout.raw_table for layout in generation.layouts]}
 
     if through >= Stage.CLEANSING:
-        raw_feeds = {feed: bronze.table(feed.raw_table).read() for feed in generation.feeds}
-        site_map = bronze.table(generation.site_map.raw_table).read()
-        build_silver(
-            raw_feeds,
-            site_map,
-            tariff_bands,
-            silver,
-            generation=generation,
-            vat_rate=vat_rate,
-            by_month=by_month,
-            run=this_run,
-        )
+        _cleanse_raw_layer(layers, generation, tariff_bands, vat_rate, this_run)
         written[silver] = payment_table_names(generation)
 
     if through >= Stage.REPORTING:

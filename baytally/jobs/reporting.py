@@ -1,6 +1,6 @@
 """The reporting layer: every business report, built from the unified payments and stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from baytally.operators import legacy_reports, reports
 from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, LEGACY, Generation
 from baytally.sources.layers import Layer, VerificationError
-from baytally.sources.tables import Load
+from baytally.sources.tables import Draft, Load
 
 
 class Report(NamedTuple):
@@ -50,12 +50,12 @@ def report_table_names(generation: Generation) -> list[str]:
     return [report.table_name for report in REPORTS[generation.name]]
 
 
-def report_totals(layer: Layer, generation: Generation = CURRENT) -> DataFrame:
-    """The ``row_count``, ``transactions`` and ``amount_paid`` of each stored report."""
+def report_totals(
+    layer: Layer, generation: Generation = CURRENT, drafts: Mapping[str, Draft] | None = None
+) -> DataFrame:
+    """The ``row_count``, ``transactions`` and ``amount_paid`` of each stored report, or of its draft if it has one."""
     return union_all(
-        layer.table(report.table_name)
-        .read()
-        .agg(
+        layer.read_with(drafts or {}, report.table_name).agg(
             F.lit(report.table_name).alias("table_name"),
             F.count("*").alias("row_count"),
             count_total(report.transactions).alias("transactions"),
@@ -66,12 +66,13 @@ def report_totals(layer: Layer, generation: Generation = CURRENT) -> DataFrame:
 
 
 def build_gold(payments: DataFrame, layer: Layer, generation: Generation = CURRENT, run: Load | None = None) -> None:
-    """Replace all reports, and fail unless the stored ones agree on transactions and money.
+    """Replace all reports. Unless the written ones agree on transactions and money, fail and keep the previous.
 
     Each report scans only its own columns of ``payments``, which should therefore be a stored table.
     """
     builds = {report.table_name: partial(report.build, payments) for report in REPORTS[generation.name]}
-    layer.replace_tables(builds, run)
-    totals = report_totals(layer, generation).collect()
+    drafts = layer.draft_tables(builds, run)
+    totals = report_totals(layer, generation, drafts).collect() if drafts else []
     if len({(row.transactions, row.amount_paid) for row in totals}) > 1:
         raise VerificationError(f"the reports in {layer.path} disagree: {totals}")
+    layer.commit(drafts, run)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from baytally.functions.payment import stay_minutes
 from baytally.functions.text import discount_label
 from baytally.functions.times import minutes_between, utc_hour
-from baytally.operators.tariffs import with_band
+from baytally.operators.tariffs import with_band, with_nearest_price
 from baytally.sources.scratch import Scratch
 
 _SHOWN = (
@@ -47,6 +47,7 @@ def _traits() -> dict[str, Column]:
     before_exit = minutes_between(F.col("transaction_time"), F.col("exit_timestamp"))
     return {
         "pence_over_tariff": binned(_doubling(pence("gross_charge") - pence("tariff_price"), 25)),
+        "pence_without_tariff": binned(F.when(F.isnull("tariff_price"), _doubling(pence("gross_charge"), 25))),
         "code_and_percent_off": binned(discount_label(F.col("discount_code")), quarters_off * 25),
         "pence_overpaid": binned(_doubling(pence("amount_paid") - pence("discounted_gross"), 25)),
         "three_hours_from": binned(F.floor(utc_hour(F.col("transaction_time")) / 3) * 3),
@@ -76,11 +77,14 @@ def score_payments(payments: DataFrame, tariff_bands: DataFrame, scratch: Scratc
 
     The score is the sum of its traits' rarities, and 0 for a payment that is ordinary in every way. A missing
     value adds nothing, since the quality rules report those. Unmapped payments are compared with one another.
+    A charge is held against the price of its stay. Without a stay, as for a prepaid sale at a wrong price, it is held
+    against the nearest price on the tariff, and without a tariff against the site's other charges.
     The result reads from ``scratch``.
     """
     traits = _traits()
     site = F.coalesce("canonical_site_id", F.lit("")).alias("site")
-    rated = with_band(payments, tariff_bands, stay_minutes())
+    banded = with_nearest_price(with_band(payments, tariff_bands, stay_minutes()), tariff_bands)
+    rated = banded.withColumn("tariff_price", F.coalesce("tariff_price", "nearest_price"))
     rows = scratch.materialise(rated.select(*_SHOWN, site, *(trait.alias(name) for name, trait in traits.items())))
     rarities = scratch.materialise(_rarities(rows, list(traits)))
     for name in traits:

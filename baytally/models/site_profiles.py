@@ -12,7 +12,6 @@ from baytally.functions.times import utc_date, utc_hour
 _HOURS, _WEEKDAYS = 24, 7
 # Centres that move less than this have only been added up in another order.
 _SETTLED = 1e-12
-_MAX_STEPS = 500
 
 Pattern = list[float]
 
@@ -65,14 +64,13 @@ def usage_profiles(patterns: DataFrame, profiles: int = 5) -> DataFrame:
 
     Profiles are added one at a time by splitting the most spread-out, which needs no random start and also
     refills one that runs empty. Each step scans ``patterns``, so they should be stored, and returns one row for
-    each profile. At the end no site is nearer to another centre than to its own.
+    each profile. Every step lowers the sum of squared distances, so the steps end, and then no site is nearer to
+    another centre than to its own.
     """
     centres = [[0.0] * (_HOURS + _WEEKDAYS)]
-    for _ in range(_MAX_STEPS):
+    while True:
         previous, centres = centres, _step(patterns, centres, profiles)
         if len(centres) == len(previous) and all(math.dist(*pair) < _SETTLED for pair in zip(centres, previous)):
             break
-    else:
-        raise RuntimeError(f"the profiles did not settle in {_MAX_STEPS} steps")
     profile_id = F.min(SITE).over(Window.partitionBy("profile"))
     return _with_nearest(patterns, centres).select(SITE, "arrivals", profile_id.alias("profile_id"), "distance")

@@ -11,10 +11,18 @@ from baytally.functions.money import STANDARD_VAT_RATE, to_pence
 from baytally.functions.payment import business_date
 from baytally.functions.text import blank_to_null
 from baytally.functions.times import month_label
-from baytally.operators.conform import cleanse, conform, enrich, field_as_sent
+from baytally.operators.conform import cleanse, conform, enrich, field_as_sent, read_field
 from baytally.operators.duplicates import fingerprint, precedence
-from baytally.operators.rows import join_back, repeat_rows, salt, union_all
+from baytally.operators.rows import among_keys, join_back, repeat_rows, salt, union_all
 from baytally.sources.feeds import Feed
+from baytally.sources.scratch import Scratch
+
+
+def rows_sharing_ids(raw: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:
+    """The few raw rows whose id is not theirs alone, stored in ``scratch``. They are found from the id column."""
+    identifier = read_field(feed, "transaction_id")
+    repeated = raw.groupBy(identifier).count().where("count > 1").drop("count")
+    return scratch.materialise(among_keys(repeated, scratch)(raw, identifier, "semi"))
 
 
 def dropped_duplicates(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
@@ -70,7 +78,9 @@ def conversion_drift(payments: DataFrame) -> DataFrame:
     )
 
 
-def prices_as_read(raw: DataFrame, feed: Feed, site_map: DataFrame, tariff_bands: DataFrame) -> DataFrame:
+def prices_as_read(
+    raw: DataFrame, feed: Feed, site_map: DataFrame, tariff_bands: DataFrame, vat_rate: Decimal = STANDARD_VAT_RATE
+) -> DataFrame:
     """Each combination of price texts in a feed beside the amounts and prepaid minutes that it is cleansed to."""
     texts = {
         "charge_text": "feed_charge",
@@ -81,7 +91,7 @@ def prices_as_read(raw: DataFrame, feed: Feed, site_map: DataFrame, tariff_bands
     with_texts = raw.withColumns({name: blank_to_null(field_as_sent(feed, field)) for name, field in texts.items()})
     cleansed = ("gross_charge", "discount_amount", "vat_rate", "net_amount_paid", "amount_paid")
     return (
-        enrich(conform(with_texts, feed), [feed], site_map, tariff_bands)
+        enrich(conform(with_texts, feed, vat_rate), [feed], site_map, tariff_bands)
         .groupBy(*texts, *cleansed, "site_type", "paid_duration_minutes")
         .agg(F.count("*").alias("row_count"))
     )

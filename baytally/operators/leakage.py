@@ -7,29 +7,56 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import percent, total_or_zero
 from baytally.functions.money import PENNY, or_zero
-from baytally.functions.payment import business_date
+from baytally.functions.payment import business_date, is_barrierless
 from baytally.functions.times import month_label
 from baytally.operators.rows import union_all
-from baytally.operators.tariffs import with_band
+from baytally.operators.tariffs import with_band, with_nearest_price
 
+_JUDGED_BY = ("site_key", "site_type", "duration_minutes", "gross_charge", "amount_paid", "expected_paid", "difference")
 
-def mispricing_by_month(priced: Iterable[DataFrame]) -> DataFrame:
-    """What each site under- and overcharged each month, and what its payments of unknown amount were worth.
 
-    ``priced`` are payments with their gross or net price. A penny either way is rounding and does not count.
+def mispricing_by_month(priced: Iterable[DataFrame], tariff_bands: DataFrame) -> DataFrame:
+    """Each site's monthly payments, classed by how they compare with the price list, and the money at stake.
+
+    ``priced`` are payments with their gross or net price. Each falls in the first of these classes that fits:
+
+    - ``refund``: money went back; the amount is what was returned.
+    - ``unknown``: the charge or payment is missing; the amount is what the stay should have cost, where it has a price.
+    - ``off_tariff``: a prepaid sale at a price that its tariff lacks. The shortfall and excess are against the nearest.
+    - ``unpriceable``: there is no tariff, or the length of stay is missing or negative; the amount is what was paid.
+    - ``undercharged`` or ``overcharged``: by the amount, which is more than a penny.
+    - ``correct``: all the others.
     """
-    difference, month = F.col("difference"), F.trunc(business_date(), "month").alias("month")
-    stays = union_all(rows.select(month, "canonical_site_id", "expected_paid", difference) for rows in priced)
-    findings = {
-        "undercharged": F.when(difference < F.lit(-PENNY), -difference),
-        "overcharged": F.when(difference > F.lit(PENNY), difference),
-        "unknown": F.when(difference.isNull(), F.col("expected_paid")),
+    charge, paid, difference = F.col("gross_charge"), F.col("amount_paid"), F.col("difference")
+    month = F.trunc(business_date(), "month").alias("month")
+    stays = union_all(rows.select(month, "canonical_site_id", *_JUDGED_BY) for rows in priced)
+    due = F.when(F.zeroifnull("duration_minutes") >= 0, F.col("expected_paid"))
+    over_nearest = charge - F.col("nearest_price")
+    classes = {
+        "refund": (paid < 0) | (charge < 0),
+        "unknown": charge.isNull() | F.when(due.isNull(), paid.isNull()).otherwise(difference.isNull()),
+        "off_tariff": is_barrierless() & due.isNull() & (over_nearest != 0),
+        "unpriceable": due.isNull(),
+        "undercharged": difference < F.lit(-PENNY),
+        "overcharged": difference > F.lit(PENNY),
+        "correct": F.lit(True),
+    }
+    amounts = {
+        "refund_amount": ("refund", F.abs(paid)),
+        "unknown_amount": ("unknown", due),
+        "off_tariff_shortfall": ("off_tariff", F.greatest(-over_nearest, F.lit(0))),
+        "off_tariff_excess": ("off_tariff", F.greatest(over_nearest, F.lit(0))),
+        "unpriceable_amount": ("unpriceable", paid),
+        "undercharged_amount": ("undercharged", -difference),
+        "overcharged_amount": ("overcharged", difference),
     }
-    months = stays.groupBy("month", "canonical_site_id").agg(
-        F.count("expected_paid").alias("priced_payments"),
-        total_or_zero("expected_paid").alias("expected_paid"),
-        *(F.count(amount).alias(f"{kind}_payments") for kind, amount in findings.items()),
-        *(total_or_zero(amount).alias(f"{kind}_amount") for kind, amount in findings.items()),
+    kind, first_fit = F.col("kind"), F.coalesce(*(F.when(fits, name) for name, fits in classes.items()))
+    classed = with_nearest_price(stays, tariff_bands).withColumn("kind", first_fit)
+    months = classed.groupBy("month", "canonical_site_id").agg(
+        F.count("*").alias("payments"),
+        total_or_zero(F.when(kind != "refund", due)).alias("expected_paid"),
+        *(F.count_if(kind == name).alias(f"{name}_payments") for name in classes),
+        *(total_or_zero(F.when(kind == name, amount)).alias(column) for column, (name, amount) in amounts.items()),
     )
     return months.select(month_label(F.col("month")).alias("month_label"), *months.columns[1:])
 

@@ -1,11 +1,15 @@
 """General relational steps that several operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baytally.sources.scratch import Scratch
+
+_MOST_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_KEY = 64
 _SALTS = 4096
 _COPIES_PER_CHUNK = 10_000
 
@@ -26,6 +30,17 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def among_keys(keys: DataFrame, scratch: Scratch) -> Callable[[DataFrame, Column, str], DataFrame]:
+    """A filter for the rows whose text ``key`` is (``semi``) or is not (``anti``) in a column of keys, null included.
+
+    The keys are stored and measured. Up to 64 MB are broadcast, so that the rows need not move; more are shuffled.
+    """
+    size = F.sum(F.zeroifnull(F.octet_length("_key")) + _BYTES_PER_KEY)
+    stored, key_bytes = scratch.materialise_measuring(keys.toDF("_key").distinct(), F.zeroifnull(size))
+    side = F.broadcast(stored) if key_bytes <= _MOST_BROADCAST_BYTES else never_broadcast(stored)
+    return lambda rows, key, how: rows.join(side, key.eqNullSafe(F.col("_key")), how)
+
+
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Rows with the columns of the one row in ``groups`` that has their keys.
 

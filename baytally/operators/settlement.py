@@ -14,7 +14,7 @@ from baytally.functions.money import PENNY, to_pence
 from baytally.functions.payment import business_date
 from baytally.functions.text import NOT_APPLICABLE
 from baytally.functions.times import month_label
-from baytally.operators.rows import never_broadcast
+from baytally.operators.rows import join_back, never_broadcast
 
 # Days that an acquirer has to settle a payment.
 SETTLEMENT_TERM_DAYS = 7
@@ -187,22 +187,31 @@ def sales(lines: DataFrame) -> DataFrame:
     return lines.where(_is_sale() & _has_reference()).select("psp_reference", "settlement_date")
 
 
+def _period(day: Column, term_days: int) -> Column:
+    return F.floor(F.unix_date(day) / (term_days + 1))
+
+
+def sales_near(sold: DataFrame, expected: DataFrame, term_days: int = SETTLEMENT_TERM_DAYS) -> DataFrame:
+    """The :func:`sales` that have the reference of one of the :func:`card_payments` in a period that can settle it."""
+    due = F.col("due_date")
+    reach = F.sequence(_period(F.date_sub(due, term_days), term_days), _period(due, term_days))
+    sought = expected.select("psp_reference", F.explode(reach).alias("_period")).distinct()
+    dated = sold.withColumn("_period", _period(F.col("settlement_date"), term_days))
+    return join_back(dated, sought, ["psp_reference", "_period"], "left_semi").drop("_period")
+
+
 def not_settled_in_time(expected: DataFrame, sold: DataFrame, term_days: int = SETTLEMENT_TERM_DAYS) -> DataFrame:
     """The distinct :func:`card_payments` without one of the :func:`sales` from their date to their due date.
 
     A sale can only settle payments that fall due in its own period of ``term_days + 1`` days or in the next.
     Joining on that period too spreads a frequent reference over the calendar and keeps each range test short.
     """
-
-    def period(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (term_days + 1))
-
     settled_on, due = F.col("settlement_date"), F.col("due_date")
-    reach = F.sequence(period(settled_on), period(F.date_add(settled_on, term_days)))
+    reach = F.sequence(_period(settled_on, term_days), _period(F.date_add(settled_on, term_days), term_days))
     cover = sold.distinct().select(F.col("psp_reference").alias("_sold"), settled_on, F.explode(reach).alias("_period"))
     settles = (
         (F.col("psp_reference") == F.col("_sold"))
-        & (period(due) == F.col("_period"))
+        & (_period(due, term_days) == F.col("_period"))
         & F.datediff(due, settled_on).between(0, term_days)
     )
     return expected.distinct().join(never_broadcast(cover), settles, "left_anti")

@@ -11,6 +11,7 @@ from baytally.functions.payment import SITE_TYPES, is_barrierless
 from baytally.functions.text import blank_to_null
 from baytally.operators.rows import one_row_per_match
 from baytally.sources.feeds import CURRENT, Feed
+from baytally.sources.stored_payments import Provider
 
 _NUMERIC = ("capacity", "open_hour", "close_hour")
 
@@ -25,7 +26,7 @@ def prepare_sites(site_map: DataFrame) -> DataFrame:
     return site_map.select(*(read(F.col(name)).alias(name) for name, read in readers.items()))
 
 
-def site_keys(site_map: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def site_keys(site_map: DataFrame, feeds: Sequence[Feed | Provider]) -> DataFrame:
     """One row for each ``provider`` and ``site_key`` that a site has, with the site's description."""
     keys = (
         F.struct(F.lit(feed.provider).alias("provider"), F.col(feed.site_map_column).alias("site_key"))
@@ -35,7 +36,7 @@ def site_keys(site_map: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return prepare_sites(site_map).select(F.inline(F.array(*keys)), *described).where("site_key IS NOT NULL")
 
 
-def with_sites(payments: DataFrame, site_map: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def with_sites(payments: DataFrame, site_map: DataFrame, feeds: Sequence[Feed | Provider]) -> DataFrame:
     """Payments with their site's columns, which are null where the map lacks the key.
 
     A key that is listed at several sites goes to the least site id, so the lookup never multiplies revenue.
@@ -46,7 +47,7 @@ def with_sites(payments: DataFrame, site_map: DataFrame, feeds: Sequence[Feed])
     return payments.join(lookup.select("provider", "site_key", "site.*"), ["provider", "site_key"], "left")
 
 
-def site_map_problems(site_map: DataFrame, tariff_bands: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def site_map_problems(site_map: DataFrame, tariff_bands: DataFrame, feeds: Sequence[Feed | Provider]) -> DataFrame:
     """Faults of the site map that would leave payments without the right site, a capacity or a tariff."""
 
     def unless(sound: Column) -> Column:
@@ -73,7 +74,7 @@ def site_map_problems(site_map: DataFrame, tariff_bands: DataFrame, feeds: Seque
     )
 
 
-def unmapped_site_keys(payments: DataFrame, site_map: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def unmapped_site_keys(payments: DataFrame, site_map: DataFrame, feeds: Sequence[Feed | Provider]) -> DataFrame:
     """Site keys that the map lacks, their takings, and the site that they would match but for case and spaces."""
     known = site_keys(site_map, feeds)
     unmapped = (

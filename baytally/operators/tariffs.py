@@ -97,6 +97,18 @@ def with_band(stays: DataFrame, tariff_bands: DataFrame, minutes: Column) -> Dat
     return stays.join(bands, in_band, "left").drop("_tariff", "_above", "_up_to")
 
 
+def with_nearest_price(payments: DataFrame, tariff_bands: DataFrame) -> DataFrame:
+    """Payments with the ``nearest_price`` on their site's tariff to their gross charge, the lower of two as near.
+
+    It is null without a charge or a tariff.
+    """
+    prices = tariff_bands.groupBy("site_key").agg(F.collect_set(to_pence(F.col("price"))).alias("_prices"))
+    charge = F.col("gross_charge")
+    by_distance = F.transform("_prices", lambda price: F.struct(F.abs(price - charge), price.alias("price")))
+    nearest = F.when(charge.isNotNull(), F.array_min(by_distance)["price"])
+    return payments.join(prices, "site_key", "left").withColumn("nearest_price", nearest).drop("_prices")
+
+
 def band_usage(payments: DataFrame, tariff_bands: DataFrame) -> DataFrame:
     """Stays and revenue in every tariff band, unused bands included."""
     used = (

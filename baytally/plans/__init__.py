@@ -1,4 +1,4 @@
-"""Named queries. Each takes a session and a raw layer or folder of Parquet extracts, and returns a DataFrame.
+"""Named queries. Each takes a session and a warehouse or folder of Parquet extracts, and returns a DataFrame.
 
 Beside most of them lies a ``.sql`` file that states the same result in plain DuckDB SQL, which the tests
 hold them to.

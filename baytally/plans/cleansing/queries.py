@@ -7,35 +7,35 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.jobs.cleansing import CLOCK_COLUMN, UNIFIED, build_silver
+from baytally.jobs.cleansing import build_silver
 from baytally.jobs.incremental import merged_payments
 from baytally.plans.payments import merge_uploads, unified_payments
 from baytally.sources.feeds import CURRENT, EASYENTRY, PARKTECH, VENDPARK
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
+from baytally.sources.stored_payments import UNIFIED
 
 
-def silver_parktech(spark: SparkSession, data_dir: str, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
+def silver_parktech(spark: SparkSession, data_dir: str, vat_rate: Decimal | None = None) -> DataFrame:
     """The gross-basis feed as payments: one for each id, with net amounts, and with unknown charges left null."""
-    return unified_payments(Inputs(spark, data_dir), PARKTECH, vat_rate=vat_rate).select(*CURRENT.payment_columns)
+    return unified_payments(Inputs(spark, data_dir, CURRENT, vat_rate), PARKTECH).select(*CURRENT.payment_columns)
 
 
-def silver_vendpark(spark: SparkSession, data_dir: str, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
+def silver_vendpark(spark: SparkSession, data_dir: str, vat_rate: Decimal | None = None) -> DataFrame:
     """The net-basis feed as payments: exits and stays repaired, methods normalised, amounts grossed up."""
-    return unified_payments(Inputs(spark, data_dir), VENDPARK, vat_rate=vat_rate).select(*CURRENT.payment_columns)
+    return unified_payments(Inputs(spark, data_dir, CURRENT, vat_rate), VENDPARK).select(*CURRENT.payment_columns)
 
 
-def silver_easyentry(spark: SparkSession, data_dir: str, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
+def silver_easyentry(spark: SparkSession, data_dir: str, vat_rate: Decimal | None = None) -> DataFrame:
     """The currency-text feed as payments: amounts read, stays repaired, prepaid minutes looked up."""
-    return unified_payments(Inputs(spark, data_dir), EASYENTRY, vat_rate=vat_rate).select(*CURRENT.payment_columns)
+    return unified_payments(Inputs(spark, data_dir, CURRENT, vat_rate), EASYENTRY).select(*CURRENT.payment_columns)
 
 
-def silver_transform(spark: SparkSession, data_dir: str, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
+def silver_transform(spark: SparkSession, data_dir: str, vat_rate: Decimal | None = None) -> DataFrame:
     """Run the cleansing job into a scratch layer and return the unified payments that it stored."""
-    inputs, silver = Inputs(spark, data_dir), scratch_layer(spark, "silver")
-    build_silver(inputs.raw_feeds(), inputs.site_map(), inputs.tariff_bands(), silver, vat_rate=vat_rate)
-    return silver.table(UNIFIED).read().drop(CLOCK_COLUMN)
+    inputs, silver = Inputs(spark, data_dir, CURRENT, vat_rate), scratch_layer(spark, "silver")
+    build_silver(inputs.raw_feeds(), inputs.site_map(), inputs.tariff_bands(), silver, vat_rate=inputs.vat_rate)
+    return silver.table(UNIFIED).read().select(*CURRENT.payment_columns)
 
 
 def silver_incremental_merge(

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baytally.jobs.cleansing import CLOCK_COLUMN, UNIFIED, build_silver
+from baytally.jobs.cleansing import build_silver
 from baytally.jobs.incremental import backfill_history
 from baytally.jobs.reporting import build_gold, report_totals
 from baytally.operators import insights, legacy_reports, pricing, quality
-from baytally.plans.payments import feed_payments, padded, site_payments
+from baytally.plans.payments import feed_payments, report, site_payments
 from baytally.sources.feeds import LEGACY
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
 from baytally.sources.scratch import Scratch
+from baytally.sources.stored_payments import UNIFIED
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def legacy_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleansing job on the older feeds into a scratch layer and return the unified payments."""
     inputs, silver = Inputs(spark, data_dir, LEGACY), scratch_layer(spark, "legacy_silver")
     build_silver(inputs.raw_feeds(), inputs.site_map(), None, silver, generation=LEGACY)
-    return silver.table(UNIFIED).read().drop(CLOCK_COLUMN)
+    return silver.table(UNIFIED).read().select(*LEGACY.payment_columns)
 
 
 def legacy_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,32 +36,32 @@ def legacy_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_revenue_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily revenue and use, dated by entry."""
-    report = legacy_reports.revenue_by_site(_payments(spark, data_dir))
-    return report.orderBy("transaction_date", "canonical_site_id", "provider")
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_revenue_by_site")
+    return rows.orderBy("transaction_date", "canonical_site_id", "provider")
 
 
 def legacy_revenue_by_acquirer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume through each processor and acquirer."""
-    report = legacy_reports.revenue_by_acquirer(_payments(spark, data_dir))
-    return report.orderBy("transaction_date", "psp", "acquirer")
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_revenue_by_acquirer")
+    return rows.orderBy("transaction_date", "psp", "acquirer")
 
 
 def legacy_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of payment methods at each site."""
-    report = legacy_reports.payment_breakdown(_payments(spark, data_dir))
-    return report.orderBy("canonical_site_id", "transaction_count", "provider", "payment_method")
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_payment_breakdown")
+    return rows.orderBy("canonical_site_id", "transaction_count", "provider", "payment_method")
 
 
 def legacy_discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and length of stay under each discount scheme."""
-    report = legacy_reports.discount_analysis(_payments(spark, data_dir))
-    return report.orderBy(F.desc("transaction_count"), "discount_label", "product_id")
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_discount_analysis")
+    return rows.orderBy(F.desc("transaction_count"), "discount_label", "product_id")
 
 
 def legacy_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly scorecard."""
-    report = legacy_reports.monthly_summary(_payments(spark, data_dir))
-    return report.orderBy("month_label", "canonical_site_id", "provider")
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_monthly_summary")
+    return rows.orderBy("month_label", "canonical_site_id", "provider")
 
 
 def legacy_top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
@@ -70,14 +71,14 @@ def legacy_top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> Dat
 
 def legacy_monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each acquirer owes for each month."""
-    payments = padded(feed_payments(Inputs(spark, data_dir, LEGACY)))
-    return legacy_reports.monthly_settlement(legacy_reports.revenue_by_acquirer(payments))
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_revenue_by_acquirer", feed_payments)
+    return legacy_reports.monthly_settlement(rows)
 
 
 def legacy_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue by method over all sites."""
-    payments = padded(feed_payments(Inputs(spark, data_dir, LEGACY)))
-    return legacy_reports.payment_mix(legacy_reports.payment_breakdown(payments))
+    rows = report(Inputs(spark, data_dir, LEGACY), "legacy_payment_breakdown", feed_payments)
+    return legacy_reports.payment_mix(rows)
 
 
 def legacy_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
-"""The payments that named queries start from. Each query takes the least that it needs and opens no other table."""
+"""What named queries start from: stored payments and reports where a run has left them, and else the raw feeds.
 
+From raw feeds, each query takes the least that it needs and opens no other table.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.incremental import merge_load
+from baytally.jobs.reporting import REPORTS
 from baytally.operators.conform import cleanse, enrich
 from baytally.operators.sites import with_sites
 from baytally.sources.feeds import Feed
 from baytally.sources.inputs import Inputs
+from baytally.sources.stored_payments import Provider
 from baytally.sources.tables import Load, Table
 
 _LOOKED_UP = {
@@ -20,32 +24,53 @@ _LOOKED_UP = {
 }
 
 
-def feed_payments(inputs: Inputs, *feeds: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
-    """The cleansed payments of the given feeds, or of all, without any lookup."""
-    return cleanse(inputs.raw_feeds(feeds), vat_rate)
+def _stored(inputs: Inputs, feeds: Sequence[Feed | Provider]) -> DataFrame:
+    payments = inputs.stored_payments
+    return payments.where(F.col("provider").isin([feed.provider for feed in feeds])) if feeds else payments
+
+
+def feed_payments(inputs: Inputs, *feeds: Feed | Provider) -> DataFrame:
+    """The cleansed payments of the given providers, or of all. They may lack whatever is looked up."""
+    if inputs.stored_payments is not None:
+        return _stored(inputs, feeds)
+    return cleanse(inputs.raw_feeds(feeds), inputs.vat_rate)
 
 
-def site_payments(inputs: Inputs, *feeds: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
+def site_payments(inputs: Inputs, *feeds: Feed | Provider) -> DataFrame:
     """As :func:`feed_payments`, with their sites."""
-    payments = feed_payments(inputs, *feeds, vat_rate=vat_rate)
-    return with_sites(payments, inputs.site_map(), feeds or inputs.generation.feeds)
+    if inputs.stored_payments is not None:
+        return _stored(inputs, feeds)
+    return with_sites(feed_payments(inputs, *feeds), inputs.site_map(), feeds or inputs.providers)
 
 
-def unified_payments(inputs: Inputs, *feeds: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
+def unified_payments(inputs: Inputs, *feeds: Feed | Provider) -> DataFrame:
     """As :func:`site_payments`, with the minutes that were prepaid."""
-    payments = feed_payments(inputs, *feeds, vat_rate=vat_rate)
-    feeds = feeds or inputs.generation.feeds
+    if inputs.stored_payments is not None:
+        return _stored(inputs, feeds)
+    payments, feeds = feed_payments(inputs, *feeds), feeds or inputs.providers
     tariff_bands = inputs.tariff_bands() if any(feed.sells_prepaid for feed in feeds) else None
     return enrich(payments, feeds, inputs.site_map(), tariff_bands)
 
 
-def padded(payments: DataFrame) -> DataFrame:
-    """Payments with null for the lookups that they were spared, for a report of which those columns are not used."""
+def _padded(payments: DataFrame) -> DataFrame:
     present = payments.columns
     return payments.withColumns({name: F.lit(None).cast(to) for name, to in _LOOKED_UP.items() if name not in present})
 
 
+def report(inputs: Inputs, name: str, payments: Callable[[Inputs], DataFrame] = unified_payments) -> DataFrame:
+    """The stored report of that name, or else one built from ``payments``.
+
+    Lookups that those payments were spared count as null, for a caller that does not use the columns they would fill.
+    """
+    stored = inputs.stored(name)
+    if stored is not None:
+        return stored
+    builds = {known.table_name: known.build for known in REPORTS[inputs.generation.name]}
+    return builds[name](_padded(payments(inputs)))
+
+
 def merge_uploads(inputs: Inputs, payments: Table, since: date | None, until: date | None) -> None:
     """Merge the uploads from one date to before another into a table, as one load. None leaves that end open."""
     load = Load(f"uploads from {since or 'the first'} until {until or 'the last'}")
-    merge_load(payments, load, inputs.received(since, until), inputs.site_map(), inputs.tariff_bands())
+    lookups = inputs.site_map(), inputs.tariff_bands()
+    merge_load(payments, load, inputs.received(since, until), *lookups, vat_rate=inputs.vat_rate)

@@ -8,8 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.operators import leakage, pricing, tariffs, vat
 from baytally.plans.payments import feed_payments, site_payments, unified_payments
-from baytally.sources.feeds import EASYENTRY, PARKTECH, VENDPARK
+from baytally.sources.feeds import Feed
 from baytally.sources.inputs import Inputs
+from baytally.sources.stored_payments import Provider
+
+
+def _priced_gross(inputs: Inputs) -> DataFrame:
+    return unified_payments(inputs, *(provider for provider in inputs.providers if not provider.prices_net))
+
+
+def _pricing_net(inputs: Inputs) -> list[Feed | Provider]:
+    return [provider for provider in inputs.providers if provider.prices_net]
+
+
+def _price_list(inputs: Inputs) -> tuple[DataFrame, DataFrame, Decimal]:
+    return inputs.tariff_bands(), inputs.discount_schemes(), inputs.vat_rate
 
 
 def rate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,23 +34,21 @@ def rate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_gross_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount, VAT and amount due at the providers that price with VAT, beside what was paid."""
     inputs = Inputs(spark, data_dir)
-    payments = unified_payments(inputs, PARKTECH, EASYENTRY)
-    return pricing.price_gross(payments, inputs.tariff_bands(), inputs.discount_schemes())
+    return pricing.price_gross(_priced_gross(inputs), *_price_list(inputs))
 
 
 def price_net_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount, VAT and amount due at the provider that prices without VAT, beside what it says was paid."""
     inputs = Inputs(spark, data_dir)
-    return pricing.price_net(feed_payments(inputs, VENDPARK), inputs.tariff_bands(), inputs.discount_schemes())
+    return pricing.price_net(feed_payments(inputs, *_pricing_net(inputs)), *_price_list(inputs))
 
 
 def pricing_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site under- and overcharged each month against the price list, each provider on its own basis."""
     inputs = Inputs(spark, data_dir)
-    price_list = inputs.tariff_bands(), inputs.discount_schemes()
-    gross = pricing.with_gross_price(unified_payments(inputs, PARKTECH, EASYENTRY), *price_list)
-    net = pricing.with_net_price(site_payments(inputs, VENDPARK), *price_list)
-    return leakage.mispricing_by_month([gross, net])
+    gross = pricing.with_gross_price(_priced_gross(inputs), *_price_list(inputs))
+    net = pricing.with_net_price(site_payments(inputs, *_pricing_net(inputs)), *_price_list(inputs))
+    return leakage.mispricing_by_month([gross, net], inputs.tariff_bands())
 
 
 def discount_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +72,8 @@ def payment_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepaid_stay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each prepaying customer probably stayed, going by the band bought."""
     inputs = Inputs(spark, data_dir)
-    return tariffs.estimate_prepaid_stays(site_payments(inputs, EASYENTRY), inputs.tariff_bands())
+    sellers = (provider for provider in inputs.providers if provider.sells_prepaid)
+    return tariffs.estimate_prepaid_stays(site_payments(inputs, *sellers), inputs.tariff_bands())
 
 
 def payment_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +96,5 @@ def vat_rate_change(
 
 def vat_liability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The VAT owed for each quarter, and how many payments' VAT is unknown."""
-    return vat.quarterly_liability(feed_payments(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return vat.quarterly_liability(feed_payments(inputs), inputs.vat_rate)

@@ -8,19 +8,22 @@ from baytally.jobs.incremental import record_loads
 from baytally.operators import cleansing_audits, feed_audits, gaps, quality, sites
 from baytally.operators.rows import union_all
 from baytally.plans.payments import feed_payments, site_payments, unified_payments
-from baytally.sources.feeds import CURRENT, EASYENTRY, PARKTECH, VENDPARK
+from baytally.sources.feeds import EASYENTRY, PARKTECH, VENDPARK
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
+from baytally.sources.scratch import Scratch
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the nine quality rules is broken."""
-    return quality.check(unified_payments(Inputs(spark, data_dir)), quality.payment_rules())
+    inputs = Inputs(spark, data_dir)
+    return quality.check(unified_payments(inputs), quality.payment_rules(inputs.vat_rate))
 
 
 def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that break each quality rule, with the file they came in."""
-    return quality.violations(unified_payments(Inputs(spark, data_dir)), quality.payment_rules())
+    inputs = Inputs(spark, data_dir)
+    return quality.violations(unified_payments(inputs), quality.payment_rules(inputs.vat_rate))
 
 
 def discount_residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +37,9 @@ def discount_residual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's totals, and whether its VAT comes out at the standard rate."""
-    return quality.provider_totals(feed_payments(Inputs(spark, data_dir)))
+    """Each provider's totals, and whether its VAT comes out at the rate in force."""
+    inputs = Inputs(spark, data_dir)
+    return quality.provider_totals(feed_payments(inputs), inputs.vat_rate)
 
 
 def silver_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,9 @@ def silver_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deduplication drops, harmless repeats told apart from other payments with the same id."""
-    return cleansing_audits.dropped_duplicates(Inputs(spark, data_dir).raw(PARKTECH), PARKTECH)
+    raw = Inputs(spark, data_dir).raw(PARKTECH)
+    rivals = cleansing_audits.rows_sharing_ids(raw, PARKTECH, Scratch(spark, "rivals"))
+    return cleansing_audits.dropped_duplicates(rivals, PARKTECH)
 
 
 def vendpark_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +62,20 @@ def vendpark_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def easyentry_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency texts that the feed sent beside the amounts and prepaid minutes that they became."""
     inputs = Inputs(spark, data_dir)
-    return cleansing_audits.prices_as_read(inputs.raw(EASYENTRY), EASYENTRY, inputs.site_map(), inputs.tariff_bands())
+    lookups = inputs.site_map(), inputs.tariff_bands()
+    return cleansing_audits.prices_as_read(inputs.raw(EASYENTRY), EASYENTRY, *lookups, inputs.vat_rate)
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, why the reports show other takings than its provider states."""
-    return cleansing_audits.revenue_bridge(Inputs(spark, data_dir).raw_feeds())
+    inputs = Inputs(spark, data_dir)
+    return cleansing_audits.revenue_bridge(inputs.raw_feeds(), inputs.vat_rate)
 
 
 def resent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that the reports count twice because a provider sent the same row again."""
-    return cleansing_audits.resent_payments(Inputs(spark, data_dir).raw_feeds())
+    inputs = Inputs(spark, data_dir)
+    return cleansing_audits.resent_payments(inputs.raw_feeds(), inputs.vat_rate)
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +117,13 @@ def raw_feed_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataF
 def site_map_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults in the site map that would misplace revenue or leave payments without a capacity or tariff."""
     inputs = Inputs(spark, data_dir)
-    return sites.site_map_problems(inputs.site_map(), inputs.tariff_bands(), CURRENT.feeds)
+    return sites.site_map_problems(inputs.site_map(), inputs.tariff_bands(), inputs.providers)
 
 
 def unmapped_site_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site keys in the feeds that the site map lacks, with the revenue that no site's report shows."""
     inputs = Inputs(spark, data_dir)
-    return sites.unmapped_site_keys(site_payments(inputs), inputs.site_map(), CURRENT.feeds)
+    return sites.unmapped_site_keys(site_payments(inputs), inputs.site_map(), inputs.providers)
 
 
 def site_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baytally.operators import cash, gaps, settlement, vehicles
 from baytally.plans.payments import feed_payments, site_payments
-from baytally.sources.feeds import EASYENTRY
 from baytally.sources.inputs import Inputs
 
 
@@ -52,4 +51,6 @@ def double_charged_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered tickets that a barrier issued and that never appear as a payment."""
-    return gaps.unpaid_tickets(site_payments(Inputs(spark, data_dir), EASYENTRY))
+    inputs = Inputs(spark, data_dir)
+    issuers = (provider for provider in inputs.providers if provider.issues_tickets)
+    return gaps.unpaid_tickets(site_payments(inputs, *issuers))

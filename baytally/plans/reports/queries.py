@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baytally.jobs.cleansing import UNIFIED
 from baytally.jobs.incremental import refresh_monthly_summary
 from baytally.jobs.reporting import MONTHLY_SUMMARY, build_gold, report_totals
 from baytally.operators import insights, reports, trends
 from baytally.operators.conform import cleanse, enrich
-from baytally.plans.payments import feed_payments, merge_uploads, padded, site_payments, unified_payments
+from baytally.plans.payments import feed_payments, merge_uploads, report, site_payments, unified_payments
 from baytally.sources.feeds import CURRENT
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import scratch_layer
 from baytally.sources.scratch import Scratch
+from baytally.sources.stored_payments import UNIFIED
 
 # The day on which the books were last closed; uploads from then on are the new ones.
 LAST_CLOSE = date(2026, 3, 1)
@@ -22,70 +22,66 @@ LAST_CLOSE = date(2026, 3, 1)
 
 def gold_revenue_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each car park earned each day, and how it was used."""
-    report = reports.revenue_by_site(unified_payments(Inputs(spark, data_dir)))
-    return report.orderBy("transaction_date", "canonical_site_id", "provider")
+    rows = report(Inputs(spark, data_dir), "gold_revenue_by_site")
+    return rows.orderBy("transaction_date", "canonical_site_id", "provider")
 
 
 def gold_revenue_by_acquirer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume through each processor and acquirer."""
-    report = reports.revenue_by_acquirer(site_payments(Inputs(spark, data_dir)))
-    return report.orderBy("transaction_date", "acquirer", "psp")
+    rows = report(Inputs(spark, data_dir), "gold_revenue_by_acquirer", site_payments)
+    return rows.orderBy("transaction_date", "acquirer", "psp")
 
 
 def gold_payment_method_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue by method at each site, with each method's share."""
-    report = reports.payment_method_breakdown(site_payments(Inputs(spark, data_dir)))
-    return report.orderBy("canonical_site_id", "transaction_count", "provider", "payment_method")
+    rows = report(Inputs(spark, data_dir), "gold_payment_method_breakdown", site_payments)
+    return rows.orderBy("canonical_site_id", "transaction_count", "provider", "payment_method")
 
 
 def gold_discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount scheme costs."""
-    report = reports.discount_analysis(site_payments(Inputs(spark, data_dir)))
-    return report.orderBy(F.desc("transaction_count"), "discount_label", "product_id")
+    rows = report(Inputs(spark, data_dir), "gold_discount_analysis", site_payments)
+    return rows.orderBy(F.desc("transaction_count"), "discount_label", "product_id")
 
 
 def gold_financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, net, VAT and discounts by provider and processor, with the effective VAT rate."""
-    report = reports.financial_summary(feed_payments(Inputs(spark, data_dir)))
-    return report.orderBy("provider", "psp")
+    rows = report(Inputs(spark, data_dir), "gold_financial_summary", feed_payments)
+    return rows.orderBy("provider", "psp")
 
 
 def gold_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly scorecard."""
-    report = reports.monthly_summary(unified_payments(Inputs(spark, data_dir)))
-    return report.orderBy("month_label", "canonical_site_id", "provider")
+    rows = report(Inputs(spark, data_dir), MONTHLY_SUMMARY)
+    return rows.orderBy("month_label", "canonical_site_id", "provider")
 
 
 def whole_period_summary(spark: SparkSession, data_dir: str, label: str = "all") -> DataFrame:
     """Each site's scorecard over everything that is loaded, as one period."""
-    report = reports.monthly_summary(unified_payments(Inputs(spark, data_dir)), label)
-    return report.orderBy("canonical_site_id", "provider")
+    rows = reports.monthly_summary(unified_payments(Inputs(spark, data_dir)), label)
+    return rows.orderBy("canonical_site_id", "provider")
 
 
 def top_sites(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The sites with the highest gross charges in each month."""
-    payments = padded(site_payments(Inputs(spark, data_dir)))
-    return insights.top_sites(reports.monthly_summary(payments), places)
+    return insights.top_sites(report(Inputs(spark, data_dir), MONTHLY_SUMMARY, site_payments), places)
 
 
 def monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each acquirer owes for each month."""
-    payments = padded(feed_payments(Inputs(spark, data_dir)))
-    return insights.monthly_settlement(reports.revenue_by_acquirer(payments))
+    return insights.monthly_settlement(report(Inputs(spark, data_dir), "gold_revenue_by_acquirer", feed_payments))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue by method over all sites."""
-    payments = padded(feed_payments(Inputs(spark, data_dir)))
-    return insights.payment_mix(reports.payment_method_breakdown(payments))
+    return insights.payment_mix(report(Inputs(spark, data_dir), "gold_payment_method_breakdown", feed_payments))
 
 
 def period_comparison(
     spark: SparkSession, data_dir: str, earlier: str = "2025-03", later: str = "2026-03"
 ) -> DataFrame:
     """Each site's gross and net revenue in two months, side by side."""
-    payments = padded(site_payments(Inputs(spark, data_dir)))
-    return insights.compare_periods(reports.monthly_summary(payments), earlier, later)
+    return insights.compare_periods(report(Inputs(spark, data_dir), MONTHLY_SUMMARY, site_payments), earlier, later)
 
 
 def gross_versus_net(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +123,6 @@ def revenue_restatement(spark: SparkSession, data_dir: str, closed_on: date = LA
     inputs, payments = Inputs(spark, data_dir), scratch_layer(spark, "silver").table(UNIFIED)
     site_map, tariff_bands = inputs.site_map(), inputs.tariff_bands()
     for until in (closed_on, None):
-        known = enrich(cleanse(inputs.received(None, until)), CURRENT.feeds, site_map, tariff_bands)
+        known = enrich(cleanse(inputs.received(None, until), inputs.vat_rate), CURRENT.feeds, site_map, tariff_bands)
         payments.replace(known.select(*CURRENT.payment_columns))
     return trends.restated_revenue(payments.read(version=0), payments.read(version=1), closed_on)

@@ -6,15 +6,13 @@ from baytally.operators import misreads, overlaps, reentries, sketches, vehicles
 from baytally.operators.conform import read_field
 from baytally.operators.rows import union_all
 from baytally.plans.payments import site_payments
-from baytally.sources.feeds import CURRENT
 from baytally.sources.inputs import Inputs
 from baytally.sources.scratch import Scratch
 
-_CAMERA_FEEDS = tuple(feed for feed in CURRENT.feeds if feed.column_for("vrm"))
-
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return site_payments(Inputs(spark, data_dir), *_CAMERA_FEEDS)
+    inputs = Inputs(spark, data_dir)
+    return site_payments(inputs, *(provider for provider in inputs.providers if provider.reads_plates))
 
 
 def vehicle_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +47,6 @@ def approx_unique_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_plates(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Plates on so large a share of the raw reads that they are stand-ins or camera faults."""
-    raw_feeds = Inputs(spark, data_dir).raw_feeds(_CAMERA_FEEDS)
+    raw_feeds = {feed: raw for feed, raw in Inputs(spark, data_dir).raw_feeds().items() if feed.reads_plates}
     reads = union_all(raw.select(read_field(feed, "vrm").alias("vrm")) for feed, raw in raw_feeds.items())
     return sketches.frequent_plates(reads, share)

@@ -6,10 +6,11 @@ subfolder ``parktech``. Quoting follows RFC 4180, and a row is one line, so larg
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -27,6 +28,10 @@ _STRICT_CSV = {
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
+class DeliveryError(ValueError):
+    """A delivery is empty, has the wrong header or has a row with too few or too many fields."""
+
+
 def _delivery_name(spark: SparkSession, source_dir: str, layout: Layout, file_uri: Column) -> Column:
     """The bare name of the delivery that a file belongs to."""
     source = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, source_dir).depth()}}}"
@@ -48,72 +53,108 @@ def _paths(spark: SparkSession, source_dir: str, layout: Layout) -> list[str]:
 
 
 def list_deliveries(spark: SparkSession, source_dir: str, layout: Layout) -> list[str]:
-    """The names of a layout's deliveries. Names that start with a dot or an underscore are uploads in progress."""
+    """A layout's deliveries, relative to the source folder. Names that start with ``.`` or ``_`` are unfinished."""
     beside = (name for name in _entries(spark, source_dir, layout) if name != layout.name)
     within = (name for name in Folder(spark, f"{source_dir}/{layout.name}").names() if name[0] not in "._")
-    return [*beside, *within]
-
-
-def _with_source_file(rows: DataFrame, source_dir: str, layout: Layout) -> DataFrame:
-    name = _delivery_name(rows.sparkSession, source_dir, layout, F.col("_metadata.file_path"))
-    return rows.withColumn("_source_file", name)
-
+    return [*beside, *(f"{layout.name}/{name}" for name in within)]
 
-def read_deliveries(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
-    """A layout's rows as untouched text, with their ``_source_file``. Empty fields are null.
-
-    Writing the rows out fails on a wrong header or on a row with too few or too many fields.
-    """
-    rows = spark.read.schema(layout.schema).options(**_STRICT_CSV).csv(_paths(spark, source_dir, layout))
-    return _with_source_file(rows, source_dir, layout)
 
+def read_deliveries(spark: SparkSession, source_dir: str, layout: Layout, files: Sequence[str] = ()) -> DataFrame:
+    """A layout's rows, or those of some files, as untouched text with their ``_source_file``. Empty fields are null."""
+    rows = spark.read.schema(layout.schema).options(**_STRICT_CSV).csv(list(files) or _paths(spark, source_dir, layout))
+    return rows.withColumn("_source_file", _delivery_name(spark, source_dir, layout, F.col("_metadata.file_path")))
 
-def stream_deliveries(reader: DataStreamReader, source_dir: str, layout: Layout) -> DataFrame:
-    """As :func:`read_deliveries`, but a stream that also takes in the deliveries that are yet to come."""
-    pattern = f"{literally(source_dir)}/{layout.name}{{,.csv,_*.csv}}"
-    return _with_source_file(reader.schema(layout.schema).options(**_STRICT_CSV).csv(pattern), source_dir, layout)
 
-
-def _inspect_files(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
-    """For each file of a feed: its delivery, whether its header is right, and its rows and malformed rows."""
+def _marked_lines(text: DataFrame, layout: Layout) -> DataFrame:
+    """For each delivered line: whether it is blank, is the layout's header, or has the wrong number of fields."""
     line = F.col("value")
-    header = ",".join(f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in feed.columns)
+    header = ",".join(f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in layout.columns)
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
     separators = F.octet_length("unquoted") - F.octet_length(F.replace("unquoted", F.lit(",")))
-    # Ids rise within a task, so the least one in a file's first split marks the file's first line.
-    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = (
-        spark.read.text(_paths(spark, source_dir, feed), recursiveFileLookup=True)
-        .where(F.trim(line) != "")
-        .select("_metadata.file_path", line, unquoted.alias("unquoted"), place.alias("place"))
-        .withColumns({"is_header": line.rlike(rf"^{header}\z"), "misshapen": separators != len(feed.columns) - 1})
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line, unquoted.alias("unquoted"))
+    return lines.select(
+        "file_path",
+        "file_block_start",
+        (F.trim(line) != "").alias("filled"),
+        (line.contains(layout.columns[0]) & line.rlike(rf"^{header}\z")).alias("is_header"),
+        (separators != len(layout.columns) - 1).alias("misshapen"),
     )
-    files = lines.groupBy("file_path").agg(
+
+
+def _inspect_files(lines: DataFrame) -> DataFrame:
+    """For each file: whether its first line that is not blank is the header, and its rows and malformed rows."""
+    filled = F.col("filled")
+    # Ids rise within a task, so the least one in a file's first split marks the file's first line.
+    place = F.when(filled & (F.col("file_block_start") == 0), F.monotonically_increasing_id())
+    placed = lines.withColumn("place", place)
+    return placed.groupBy("file_path").agg(
         F.min_by("is_header", "place").alias("header_ok"),
-        (F.count("*") - 1).alias("row_count"),
-        (F.count_if("misshapen") - F.min_by("misshapen", "place").cast("long")).alias("malformed_rows"),
+        F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("row_count"),
+        (F.count_if(filled & F.col("misshapen")) - F.min_by("misshapen", "place").cast("long")).alias("malformed_rows"),
     )
-    name = _delivery_name(spark, source_dir, feed, F.col("file_path"))
-    return files.withColumn("source_file", name).drop("file_path")
+
+
+def _verdicts(lines: DataFrame, deliveries: Iterable[str], source_dir: str, layout: Layout) -> DataFrame:
+    """The verdict on, and the ``files`` of, each delivery that has some of the lines or is named."""
+    spark = lines.sparkSession
+    names = F.lit([delivery.rpartition("/")[2] for delivery in deliveries]).cast("array<string>")
+    named = spark.range(1, numPartitions=1).select(F.explode(names).alias("source_file"))
+    delivery = _delivery_name(spark, source_dir, layout, F.col("file_path"))
+    files = _inspect_files(lines).withColumn("source_file", delivery)
+    by_delivery = files.unionByName(named, allowMissingColumns=True).groupBy("source_file")
+    verdicts = by_delivery.agg(
+        F.coalesce(F.bool_and("header_ok"), F.lit(False)).alias("header_ok"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.zeroifnull(F.sum("malformed_rows")).alias("malformed_rows"),
+        F.collect_list("file_path").alias("files"),
+    )
+    return verdicts.withColumn("accepted", F.col("header_ok") & (F.col("malformed_rows") == 0))
+
+
+def _verdicts_on_all(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+    lines = _marked_lines(spark.read.text(_paths(spark, source_dir, layout), recursiveFileLookup=True), layout)
+    return _verdicts(lines, list_deliveries(spark, source_dir, layout), source_dir, layout)
+
+
+def complaint(verdict: Row) -> str:
+    """A verdict in words."""
+    header = "right" if verdict.header_ok else "wrong"
+    return f"{verdict.source_file}: {header} header, {verdict.malformed_rows} malformed rows"
+
+
+def _refuse_rejected(verdicts: Iterable[Row]) -> None:
+    if complaints := sorted(complaint(verdict) for verdict in verdicts if not verdict.accepted):
+        raise DeliveryError("; ".join(complaints))
 
 
 def validate_deliveries(spark: SparkSession, source_dir: str, feeds: Iterable[Feed]) -> DataFrame:
     """A verdict on every delivery, so that all bad files are known before a load stops at the first.
 
     A delivery is ``accepted`` if its header has exactly the declared names in order and each row has that
-    many fields. One without any content has no header and is rejected.
+    many fields. One without any content has no header and is rejected. Landing applies this same rule.
     """
+    verdicts = (
+        _verdicts_on_all(spark, source_dir, feed).select(F.lit(feed.provider).alias("provider"), "*") for feed in feeds
+    )
+    return reduce(DataFrame.unionByName, verdicts).drop("files")
 
-    def findings(feed: Feed) -> DataFrame:
-        names = F.lit(list_deliveries(spark, source_dir, feed)).cast("array<string>")
-        delivered = spark.range(1, numPartitions=1).select(F.explode(names).alias("source_file"))
-        found = _inspect_files(spark, source_dir, feed).unionByName(delivered, allowMissingColumns=True)
-        return found.withColumn("provider", F.lit(feed.provider))
 
-    files = reduce(DataFrame.unionByName, map(findings, feeds))
-    verdicts = files.groupBy("provider", "source_file").agg(
-        F.coalesce(F.bool_and("header_ok"), F.lit(False)).alias("header_ok"),
-        F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        F.zeroifnull(F.sum("malformed_rows")).alias("malformed_rows"),
-    )
-    return verdicts.withColumn("accepted", F.col("header_ok") & (F.col("malformed_rows") == 0))
+def require_sound_deliveries(spark: SparkSession, source_dir: str, layout: Layout) -> None:
+    """Raise unless every delivery of a layout is accepted."""
+    _refuse_rejected(_verdicts_on_all(spark, source_dir, layout).drop("files").where("NOT accepted").collect())
+
+
+def stream_delivered_lines(reader: DataStreamReader, source_dir: str, layout: Layout) -> DataFrame:
+    """A stream over a layout's files as they arrive, whose batches are for :func:`sound_files`."""
+    pattern = f"{literally(source_dir)}/{layout.name}{{,.csv,_*.csv}}"
+    return _marked_lines(reader.text(pattern, recursiveFileLookup=True), layout)
+
+
+def sound_files(batch: DataFrame, source_dir: str, layout: Layout, landed: Collection[str]) -> list[str]:
+    """The files of a batch of delivered lines. Raises if one of them, or an empty new delivery, is not accepted."""
+    source = Folder(batch.sparkSession, source_dir)
+    deliveries = list_deliveries(batch.sparkSession, source_dir, layout)
+    new = (name for name in deliveries if name.rpartition("/")[2] not in landed)
+    verdicts = _verdicts(batch, [name for name in new if not source.size(name)], source_dir, layout).collect()
+    _refuse_rejected(verdicts)
+    return [literally(unquote(file)) for verdict in verdicts for file in verdict.files]

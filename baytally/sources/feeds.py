@@ -17,6 +17,8 @@ from baytally.functions import numbers, stays, tax_basis, text, times
 
 Reader = Callable[[Column], Column]
 
+RAW_PREFIX = "bronze_"
+
 # Everything that a feed can tell about a payment. The amounts are the provider's own figures, on its own tax basis.
 TEXT_FIELDS = (
     "transaction_id",
@@ -50,7 +52,7 @@ class Layout:
     @property
     def raw_table(self) -> str:
         """The name of the table in which it lands."""
-        return f"bronze_{self.name}"
+        return RAW_PREFIX + self.name
 
     @property
     def schema(self) -> StructType:
@@ -97,6 +99,21 @@ class Feed(Layout):
         """The feed's column that holds a field, or None if the provider does not send it."""
         return self.fields.get(field, field if field in self.columns else None)
 
+    @property
+    def prices_net(self) -> bool:
+        """Whether its prices exclude VAT."""
+        return self.basis is tax_basis.net_of_vat
+
+    @property
+    def reads_plates(self) -> bool:
+        """Whether its sites have cameras."""
+        return self.column_for("vrm") is not None
+
+    @property
+    def issues_tickets(self) -> bool:
+        """Whether its barriers hand out numbered tickets."""
+        return self.column_for("ticket_number") is not None
+
 
 @dataclass(frozen=True, kw_only=True)
 class Generation:
@@ -106,6 +123,7 @@ class Generation:
     feeds: tuple[Feed, ...]
     site_columns: tuple[str, ...]
     payment_columns: tuple[str, ...]
+    dated_by: str = "transaction_time"
 
     @property
     def site_map(self) -> Layout:
@@ -269,4 +287,5 @@ LEGACY = Generation(
         duration_minutes vehicle_type payment_method card_scheme charge_amount discount_code product_id
         psp acquirer psp_reference provider _ingested_at _source_file
     """),
+    dated_by="entry_timestamp",
 )

@@ -43,6 +43,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def with_child(self, name: str) -> list[str]:
+        """The names of its subfolders that have a file or folder of that name."""
+        found = self._files.globStatus(self._new_path(f"{literally(self.path)}/*/{literally(name)}")) or ()
+        return [status.getPath().getParent().getName() for status in found]
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._new_path(self._location, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._new_path(self._location, name))

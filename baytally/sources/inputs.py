@@ -1,15 +1,22 @@
-"""What queries read: the feeds as they were received, the lookup tables and the money received."""
+"""What queries read: feeds, lookup tables and the money received, and whatever a run has stored from them."""
 
+import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.times import midnight
-from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
+from baytally.sources.feeds import CURRENT, LEGACY, RAW_PREFIX, Feed, Generation
+from baytally.sources.files import Folder
+from baytally.sources.layers import usual_layer_names
+from baytally.sources.stored_payments import UNIFIED, Cleansing, Provider
 from baytally.sources.tables import Table
 
 TARIFF_BANDS = "site_key string, max_minutes int, price decimal(12,2), typical_minutes int"
@@ -50,22 +57,56 @@ def with_upload_lineage(uploads: DataFrame) -> DataFrame:
 class Inputs:
     """The tables in a folder. Schemas are declared, so opening one starts no Spark job.
 
-    Each is read from the stored table of its name, as in a raw layer, or else from the extract ``<name>.parquet``.
+    The folder is a warehouse, one of its layers, or holds Parquet extracts. A table is read from the layer that stores
+    it, or else from ``<name>.parquet``. A layer with one of the usual names brings the other two with it.
     """
 
     spark: SparkSession
     folder: str
     generation: Generation = CURRENT
-
-    def _stored(self, name: str) -> DataFrame | None:
-        table = Table(self.spark, f"{self.folder}/{name}")
-        return table.read() if table.latest() else None
+    chosen_vat_rate: Decimal | None = None
+
+    @cached_property
+    def _stored_tables(self) -> dict[str, str]:
+        parent, name = posixpath.split(str(self.folder).rstrip("/"))
+        usual = usual_layer_names(self.generation)
+        layers = [*(posixpath.join(parent if name in usual else self.folder, layer) for layer in usual), self.folder]
+        folders = (Folder(self.spark, layer) for layer in layers)
+        return {table: f"{folder.path}/{table}" for folder in folders for table in folder.with_child("versions")}
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The stored table of that name, if there is one."""
+        table = name in self._stored_tables and Table(self.spark, self._stored_tables[name])
+        return table.read() if table and table.latest() else None
+
+    @cached_property
+    def stored_payments(self) -> DataFrame | None:
+        """The unified payments, if a run has stored them and no other VAT rate than that run's was chosen."""
+        payments = self.stored(UNIFIED)
+        if payments is None:
+            return None
+        cleansing = Cleansing.of(payments)
+        if cleansing.generation != self.generation.name:
+            raise LookupError(f"{self.folder} holds the {cleansing.generation} feeds, not the {self.generation.name}")
+        return payments if self.chosen_vat_rate in (None, cleansing.vat_rate) else None
+
+    @property
+    def vat_rate(self) -> Decimal:
+        """The rate that was chosen, or else that of the stored run, or else the standard one."""
+        if self.stored_payments is not None:
+            return Cleansing.of(self.stored_payments).vat_rate
+        return STANDARD_VAT_RATE if self.chosen_vat_rate is None else self.chosen_vat_rate
+
+    @property
+    def providers(self) -> tuple[Feed | Provider, ...]:
+        """Those of the stored payments, whether or not their feeds are known here, or else the generation's feeds."""
+        return self.generation.feeds if self.stored_payments is None else Cleansing.of(self.stored_payments).providers
 
     def _extract(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _read(self, name: str, schema: StructType | str, stored_as: str | None = None) -> DataFrame:
-        stored = self._stored(stored_as or name)
+        stored = self.stored(stored_as or name)
         return self._extract(name, schema) if stored is None else stored
 
     def uploads(self, feed: Feed) -> DataFrame:
@@ -75,11 +116,15 @@ class Inputs:
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's rows with the lineage columns ``_source_file`` and ``_ingested_at``."""
-        landed = self._stored(feed.raw_table)
+        landed = self.stored(feed.raw_table)
         return with_upload_lineage(self.uploads(feed)) if landed is None else landed
 
     def raw_feeds(self, feeds: Iterable[Feed] | None = None) -> dict[Feed, DataFrame]:
-        """The raw rows of the given feeds, by default of all in the generation."""
+        """The raw rows of the given feeds, by default of all. It is an error if that would leave a landed feed out."""
+        known = {layout.raw_table for layout in self.generation.layouts}
+        unknown = [name for name in self._stored_tables if name.startswith(RAW_PREFIX) and name not in known]
+        if unknown and not feeds:
+            raise LookupError(f"{self.folder} holds {', '.join(unknown)}, for which no feed is defined")
         return {feed: self.raw(feed) for feed in feeds or self.generation.feeds}
 
     def received(self, since: date | None, until: date | None) -> dict[Feed, DataFrame]:

@@ -1,26 +1,42 @@
 """A layer of the warehouse: raw, cleansed or reporting tables that are rebuilt together."""
 
 import logging
-import posixpath
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from baytally.session import side_by_side
+from baytally.sources.feeds import CURRENT, Generation
 from baytally.sources.files import Folder
 from baytally.sources.scratch import Scratch
 from baytally.sources.tables import Draft, Load, Table
 
 log = logging.getLogger(__name__)
 
+Contents = Mapping[str, Callable[[], DataFrame]]
+
 
 class VerificationError(RuntimeError):
     """Written tables do not hold what was meant to be written."""
 
 
+class LayerNames(NamedTuple):
+    """The folders, and databases, of the three layers."""
+
+    raw: str = "bronze"
+    cleansed: str = "silver"
+    reports: str = "gold"
+
+
+def usual_layer_names(generation: Generation) -> LayerNames:
+    """Names that keep the generations apart in one warehouse: ``bronze``, ``legacy_bronze`` and so on."""
+    prefix = "" if generation.name == CURRENT.name else f"{generation.name}_"
+    return LayerNames(*(prefix + name for name in LayerNames()))
+
+
 class Layer:
     """The tables under ``<warehouse>/<name>``.
 
@@ -44,50 +60,42 @@ class Layer:
         """The layer's table of that name, whether or not it has been written yet."""
         return Table(self.spark, f"{self.path}/{name}", f"`{self.name}`.`{name}`" if self._publish else None)
 
-    def replace_tables(
-        self,
-        contents: Mapping[str, Callable[[], DataFrame]],
-        run: Load | None = None,
-        partition_by: Column | None = None,
-    ) -> None:
-        """Replace several tables with the rows that their functions return, unless this ``run`` has done so before.
+    def draft_tables(
+        self, contents: Contents, run: Load | None = None, partition_by: str | None = None
+    ) -> dict[str, Draft]:
+        """Drafts of the rows that the functions return, for the tables that this ``run`` has not written before.
 
-        All are written at the same time and counted back from their files, then made current in order. The
-        first that fails stops the rest; it and those after it keep their previous version.
+        All are written at the same time and counted back from their files. No table changes yet.
         """
 
-        def write(name: str) -> Draft:
-            return self.table(name).draft(contents[name](), partition_by)
-
-        self._replace({name: partial(write, name) for name in contents}, run)
-
-    def replace_with_union(self, name: str, parts: Iterable[str], run: Load | None = None) -> None:
-        """Replace a table with all rows of others that were just replaced. It shares their files; nothing is copied."""
-        states = {part: self.table(part).latest() for part in parts}
-        schemas = [StructType.fromJson(state.schema) for state in states.values()]
-        if len({schema.simpleString() for schema in schemas}) != 1:
-            raise ValueError(f"{', '.join(states)} do not have the same columns")
-        folders: dict[str, list[str]] = {}
-        for part, state in states.items():
-            for partition, owned in state.folders.items():
-                folders.setdefault(partition, []).extend(f"../{part}/{folder}" for folder in owned)
-        union = Draft(schemas[0], folders, sum(state.rows_written for state in states.values()))
-        self._replace({name: lambda: union}, run)
-
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that no table's last few versions read. A retention job may remove them; this library never does."""
-        if keep_versions < 1:
-            raise ValueError("the latest version is always kept")
-        names = Folder(self.spark, self.path).names()
-
-        def in_use(last_versions: int | None) -> set[str]:
-            return {
-                posixpath.normpath(f"{name}/{folder}")
-                for name in names
-                for folder in self.table(name).folders_in_use(last_versions)
-            }
-
-        return sorted(f"{self.path}/{folder}" for folder in in_use(None) - in_use(keep_versions))
+        def verified(name: str) -> Draft:
+            draft = tables[name].draft(contents[name](), partition_by)
+            found = tables[name].read_draft(draft).count()
+            if found != draft.row_count:
+                raise VerificationError(f"{self.name}.{name}: wrote {draft.row_count} rows but read back {found}")
+            return draft
+
+        self.create()
+        tables = {name: self.table(name) for name in contents}
+        due = [name for name, table in tables.items() if not table.holds(run)]
+        for name in tables.keys() - due:
+            tables[name].publish()
+        drafts = side_by_side(self.spark, (partial(verified, name) for name in due))
+        return {name: draft.result() for name, draft in zip(due, drafts)}
+
+    def read_with(self, drafts: Mapping[str, Draft], name: str) -> DataFrame:
+        """A table as it will be once the drafts have replaced theirs."""
+        return self.table(name).read_draft(drafts[name]) if name in drafts else self.table(name).read()
+
+    def commit(self, drafts: Mapping[str, Draft], run: Load | None = None) -> None:
+        """Replace tables with their drafts."""
+        for name, draft in drafts.items():
+            self.table(name).commit(draft, None, run)
+            log.info("%s.%s: %d rows", self.name, name, draft.row_count)
+
+    def replace_tables(self, contents: Contents, run: Load | None = None, partition_by: str | None = None) -> None:
+        """Draft several tables and commit them. If any write fails, all keep their previous version."""
+        self.commit(self.draft_tables(contents, run, partition_by), run)
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of tables, counted from their files."""
@@ -99,22 +107,20 @@ class Layer:
         )
         return reduce(DataFrame.union, counts)
 
-    def _replace(self, writes: Mapping[str, Callable[[], Draft]], run: Load | None) -> None:
-        def verified(name: str) -> Draft:
-            draft = writes[name]()
-            found = tables[name].read_draft(draft).count()
-            if found != draft.row_count:
-                raise VerificationError(f"{self.name}.{name}: wrote {draft.row_count} rows but read back {found}")
-            return draft
 
-        self.create()
-        tables = {name: self.table(name) for name in writes}
-        due = [name for name, table in tables.items() if not table.holds(run)]
-        for name in tables.keys() - due:
-            tables[name].publish()
-        for name, draft in zip(due, side_by_side(self.spark, (partial(verified, name) for name in due))):
-            tables[name].commit(draft.result(), None, run)
-            log.info("%s.%s: %d rows", self.name, name, draft.result().row_count)
+class Warehouse(NamedTuple):
+    """The raw, cleansed and reporting layers."""
+
+    bronze: Layer
+    silver: Layer
+    gold: Layer
+
+
+def open_warehouse(
+    spark: SparkSession, path: str, names: LayerNames = LayerNames(), publish: bool = False
+) -> Warehouse:
+    """The layers in a folder, whether or not they exist yet."""
+    return Warehouse(*(Layer(spark, path, name, publish) for name in names))
 
 
 def scratch_layer(spark: SparkSession, name: str) -> Layer:

@@ -1,9 +1,9 @@
 """Stored tables: Parquet folders that are only ever added to.
 
-Overwriting Parquet in place deletes the old files before the new ones exist. Here each write goes to a
-new folder, and then one small JSON file names the folders that make up the table's next version. A
-failed write therefore changes nothing, earlier versions stay readable, and the record of which loads a
-table holds changes together with its rows. Each table has one writing application at a time.
+Overwriting Parquet in place deletes the old files before the new ones exist. Here each write goes to a new folder,
+and then one small JSON file records that write alone: its folder, and what it replaces. A failed write therefore
+changes nothing, earlier versions stay readable, and the record of which loads a table holds changes together with
+its rows. Each table has one writing application at a time.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 from baytally.sources.files import Folder, literally
 
 UNPARTITIONED = ""
+# Spark's name for the partition of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _PARTITION = "part"
-# Spark opens each path in a view separately, so more folders than this are named by one pattern instead.
-_MOST_PATHS_IN_A_VIEW = 8
 
 
 class Load(NamedTuple):
@@ -38,25 +38,32 @@ class Load(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """Rows that are written but not yet part of the table, with the folders of each partition."""
+    """Rows that are written but not yet part of the table, with the folder of each partition."""
 
     schema: StructType
-    folders: dict[str, list[str]]
+    folders: dict[str, str]
     row_count: int
+    partition_column: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table, and the write that led to it."""
+    """One write to a table: the ``folders`` that it added, and the partitions that it ``emptied``, or None for all."""
 
     number: int
     written_at: str
-    operation: str
     rows_written: int
     schema: dict
-    folders: dict[str, list[str]]
+    partition_column: str | None
+    folders: dict[str, str]
+    emptied: list[str] | None
     loads: dict[str, int]
 
+    @property
+    def operation(self) -> str:
+        """What kind of write it was."""
+        return "replace" if self.emptied is None else "rewrite" if self.emptied else "append"
+
 
 def month_partition(month_label: Column) -> Column:
     """The partition for rows of a ``yyyy-MM`` month. Rows without a date have one too."""
@@ -72,6 +79,7 @@ class Table:
         self.path = str(path)
         self._view = view
         self._versions = Folder(spark, f"{path}/versions")
+        self._known: dict[int, Version] = {}
         self._committing = threading.Lock()
 
     def latest(self) -> Version | None:
@@ -87,111 +95,111 @@ class Table:
 
     def version(self, number: int) -> Version:
         """The version of that number; the first is 0."""
-        if not self._versions.holds(_version_file(number)):
-            raise LookupError(f"{self.path} has no version {number}")
-        return Version(**json.loads(self._versions.read_text(_version_file(number))))
+        if number not in self._known:
+            if not self._versions.holds(_version_file(number)):
+                raise LookupError(f"{self.path} has no version {number}")
+            self._known[number] = Version(**json.loads(self._versions.read_text(_version_file(number))))
+        return self._known[number]
 
     def holds(self, load: Load | None) -> bool:
         """Whether a load has been applied already."""
         latest = load and self.latest()
         return bool(latest) and latest.loads.get(load.name, -1) >= load.batch
 
+    def folders(self, version: Version | None) -> dict[str, list[str]]:
+        """The folders of each partition as of a version: those written since that partition was last emptied."""
+        folders: dict[str, list[str]] = {}
+        emptied: set[str] = set()
+        while version:
+            for partition in version.folders.keys() - emptied:
+                folders.setdefault(partition, []).append(version.folders[partition])
+            emptied.update(version.emptied or ())
+            version = self.version(version.number - 1) if version.number and version.emptied is not None else None
+        return folders
+
     def partitions(self) -> set[str]:
         """The partitions that have rows now."""
-        latest = self.latest()
-        return set(latest.folders) if latest else set()
+        return set(self.folders(self.latest()))
 
     def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest or a given version; only the files of the given partitions are opened."""
         state = self.latest() if version is None else self.version(version)
         if state is None:
             raise LookupError(f"nothing has been written to {self.path}")
-        wanted = state.folders if partitions is None else sorted(set(partitions))
-        folders = [folder for partition in wanted for folder in state.folders.get(partition, ())]
-        return self._scan(StructType.fromJson(state.schema), folders)
+        held = self.folders(state)
+        folders = [folder for name in sorted(held) if partitions is None or name in partitions for folder in held[name]]
+        return self._scan(StructType.fromJson(state.schema), folders, state.partition_column)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, so that they can be checked before anyone else sees them."""
-        return self._scan(draft.schema, _all_folders(draft.folders))
+        return self._scan(draft.schema, draft.folders.values(), draft.partition_column)
 
     def history(self) -> DataFrame:
         """One row for each write: the version that it made, its time, its operation and the rows written."""
+        latest = self.latest()
         writes = [
             (state.number, datetime.fromisoformat(state.written_at), state.operation, state.rows_written)
-            for state in self._all_versions()
+            for state in map(self.version, range(latest.number + 1 if latest else 0))
         ]
         return self.spark.createDataFrame(writes, "version int, written_at timestamp, operation string, row_count long")
 
-    def folders_in_use(self, last_versions: int | None = None) -> set[str]:
-        """The folders that the last few versions read, or that any version ever did, relative to the table's."""
-        states = self._all_versions()[-(last_versions or 0) :]
-        return {folder for state in states for folder in _all_folders(state.folders)}
-
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, partition_column: str | None = None) -> None:
         """Start the table without rows, unless it exists."""
         if self.latest() is None:
-            self.commit(Draft(schema, {}, 0), None)
+            self.commit(Draft(schema, {}, 0, partition_column), None)
 
-    def replace(self, rows: DataFrame, partition_by: Column | None = None, load: Load | None = None) -> None:
+    def replace(self, rows: DataFrame, partition_by: Column | str | None = None, load: Load | None = None) -> None:
         """Replace the table's rows and schema."""
         self.commit(self.draft(rows, partition_by), None, load)
 
-    def append(self, rows: DataFrame, partition_by: Column | None = None, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, partition_by: Column | str | None = None, load: Load | None = None) -> None:
         """Add rows, unless the table holds their load already."""
         self.rewrite((), rows, partition_by, load)
 
     def rewrite(
-        self, partitions: Collection[str], rows: DataFrame, partition_by: Column | None, load: Load | None = None
+        self, partitions: Collection[str], rows: DataFrame, partition_by: Column | str | None, load: Load | None = None
     ) -> None:
         """Empty some partitions and add rows, to them or to others, unless the table holds the load already."""
         if not self.holds(load):
             self.commit(self.draft(rows, partition_by), partitions, load)
 
-    def compact(self, partition: str = UNPARTITIONED) -> None:
-        """Gather the many small folders that a stream has added to a partition into one. The rows stay the same."""
-        rows = self.read(partitions=[partition]).hint("rebalance")
-        self.rewrite([partition], rows, None if partition == UNPARTITIONED else F.lit(partition))
+    def draft(self, rows: DataFrame, partition_by: Column | str | None = None) -> Draft:
+        """Write rows to a new folder without changing the table.
 
-    def draft(self, rows: DataFrame, partition_by: Column | None = None) -> Draft:
-        """Write rows to a new folder without changing the table. ``partition_by`` gives non-empty text."""
-        folder = f"data/{uuid.uuid4().hex}"
+        ``partition_by`` is the name of a text column, on which Spark can then prune, or else an expression of non-empty
+        text. Rows are shuffled into files of an even size for an expression, and written as they lie for a column.
+        """
+        folder = f"data/write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        written = Observation()
+        written, column = Observation(), partition_by if isinstance(partition_by, str) else None
         if partition_by is None:
             rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-            folders = {UNPARTITIONED: [folder]}
-        else:
-            # Rebalancing gives files of an even size: it splits a busy month and packs quiet ones together.
-            balanced = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
-            balanced.observe(written, F.count("*").alias("rows")).write.partitionBy(_PARTITION).parquet(path)
-            prefix = f"{_PARTITION}="
-            names = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
-            folders = {unquote(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
-        return Draft(rows.schema, folders, written.get["rows"])
+            return Draft(rows.schema, {UNPARTITIONED: folder}, written.get["rows"])
+        parted = rows.withColumn(_PARTITION, F.col(column) if column else partition_by)
+        laid_out = parted if column else parted.hint("rebalance", _PARTITION)
+        laid_out.observe(written, F.count("*").alias("rows")).write.partitionBy(_PARTITION).parquet(path)
+        prefix = f"{_PARTITION}="
+        names = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
+        folders = {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+        return Draft(rows.schema, folders, written.get["rows"], column)
 
     def commit(self, draft: Draft, replacing: Collection[str] | None, load: Load | None = None) -> None:
         """Make a draft part of the table, in place of the given partitions or, for None, of everything."""
         with self._committing:
             previous = self.latest()
-            folders: dict[str, list[str]] = {}
-            loads: dict[str, int] = {}
-            if previous and replacing is not None:
-                if StructType.fromJson(previous.schema).simpleString() != draft.schema.simpleString():
-                    raise ValueError(f"the rows do not have the columns of {self.path}")
-                folders = {name: list(kept) for name, kept in previous.folders.items() if name not in replacing}
-                loads = dict(previous.loads)
-            for partition, added in draft.folders.items():
-                folders.setdefault(partition, []).extend(added)
-            if load:
-                loads[load.name] = load.batch
+            kept = previous if replacing is not None else None
+            layout = draft.schema.simpleString(), draft.partition_column
+            if kept and (StructType.fromJson(kept.schema).simpleString(), kept.partition_column) != layout:
+                raise ValueError(f"the rows do not have the columns of {self.path}")
             state = Version(
                 number=previous.number + 1 if previous else 0,
                 written_at=datetime.now(UTC).isoformat(),
-                operation="replace" if replacing is None else "rewrite" if replacing else "append",
                 rows_written=draft.row_count,
                 schema=draft.schema.jsonValue(),
-                folders=folders,
-                loads=loads,
+                partition_column=draft.partition_column,
+                folders=draft.folders,
+                emptied=None if replacing is None else sorted(replacing),
+                loads=(kept.loads if kept else {}) | ({load.name: load.batch} if load else {}),
             )
             self._versions.add_text(_version_file(state.number), json.dumps(asdict(state)))
             self.publish()
@@ -199,22 +207,18 @@ class Table:
     def publish(self) -> None:
         """Point the table's view in the catalog, if it has one, at the latest version."""
         state = self._view and self.latest()
-        if not state:
-            return
-        root = Folder(self.spark, self.path).absolute()
-        rows = _select_from(root, _all_folders(state.folders), StructType.fromJson(state.schema))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
-
-    def _all_versions(self) -> list[Version]:
-        latest = self.latest()
-        return [self.version(number) for number in range(latest.number + 1)] if latest else []
-
-    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(literally(f"{self.path}/{folder}") for folder in folders))
-
+        if state:
+            folders = [folder for held in self.folders(state).values() for folder in held]
+            rows = _select_from(Folder(self.spark, self.path).absolute(), folders, StructType.fromJson(state.schema))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 
-def _all_folders(by_partition: dict[str, list[str]]) -> list[str]:
-    return [folder for folders in by_partition.values() for folder in folders]
+    def _scan(self, schema: StructType, folders: Collection[str], partition_column: str | None) -> DataFrame:
+        paths = [literally(f"{self.path}/{folder}") for folder in folders]
+        if not (partition_column and paths):
+            return self.spark.read.schema(schema).parquet(*paths)
+        in_folders = StructType([*schema]).add("write", "string").add(_PARTITION, "string")
+        rows = self.spark.read.schema(in_folders).option("basePath", f"{self.path}/data").parquet(*paths)
+        return rows.withColumn(partition_column, F.col(_PARTITION)).drop("write", _PARTITION)
 
 
 def _select_from(root: str, folders: list[str], schema: StructType) -> str:
@@ -222,11 +226,9 @@ def _select_from(root: str, folders: list[str], schema: StructType) -> str:
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
         return f"SELECT {nulls} WHERE false"
-    paths = [literally(folder) for folder in folders]
-    if len(paths) > _MOST_PATHS_IN_A_VIEW:
-        paths = ["{" + ",".join(path.replace(",", r"\,") for path in paths) + "}"]
     columns = ", ".join(f"`{name}`" for name in schema.names)
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{literally(root)}/{path}`" for path in paths)
+    any_of = ",".join(literally(folder).replace(",", r"\,") for folder in folders)
+    return f"SELECT {columns} FROM parquet.`{literally(root)}/{{{any_of}}}`"
 
 
 def _version_file(number: int) -> str:

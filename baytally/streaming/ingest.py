@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.incremental import merge_load
-from baytally.jobs.landing import with_load_time
-from baytally.sources.deliveries import stream_deliveries
+from baytally.jobs.landing import DELIVERY, with_load_time
+from baytally.sources.deliveries import read_deliveries, sound_files, stream_delivered_lines
 from baytally.sources.feeds import CURRENT, Feed, Generation
 from baytally.sources.layers import Layer
 from baytally.sources.tables import Load, Table
@@ -19,14 +19,20 @@ from baytally.streaming.runner import Pace, read_uploads, start
 def start_landing(
     source_dir: str, layer: Layer, feeds: Iterable[Feed] = CURRENT.feeds, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
-    """Append each delivered CSV file to its raw table once. A wrong header or a malformed row fails its stream."""
+    """Append each delivered CSV file to its raw table once. One that validation rejects fails its stream."""
     layer.create()
 
     def start_feed(feed: Feed) -> StreamingQuery:
         table = layer.table(feed.raw_table)
-        rows = with_load_time(stream_deliveries(pace.reader(layer.spark), source_dir, feed), feed)
-        table.create(rows.schema)
-        return start(rows, "deliveries", table, lambda batch, load: table.append(batch, load=load), pace)
+        table.create(feed.schema.add("_ingested_at", "timestamp").add(DELIVERY, "string"), DELIVERY)
+
+        def land(lines: DataFrame, load: Load) -> None:
+            if not table.holds(load) and (files := sound_files(lines, source_dir, feed, table.partitions())):
+                rows = read_deliveries(layer.spark, source_dir, feed, files)
+                table.append(with_load_time(rows, feed), DELIVERY, load)
+
+        arriving = stream_delivered_lines(pace.reader(layer.spark), source_dir, feed)
+        return start(arriving, "deliveries", table, land, pace)
 
     return [start_feed(feed) for feed in feeds]
 

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql.streaming import StreamingQuery
 
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.jobs.cleansing import UNIFIED
+from baytally.sources.feeds import Feed
 from baytally.sources.inputs import Inputs
 from baytally.sources.layers import Layer
+from baytally.sources.stored_payments import UNIFIED
 from baytally.streaming.faults import start_quality_monitor
 from baytally.streaming.ingest import start_cleansing, start_landing
 from baytally.streaming.revenue import start_hourly_revenue
@@ -18,41 +19,49 @@ from baytally.streaming.settlement import start_matching
 
 HOURLY_REVENUE = "hourly_site_revenue"
 SET_ASIDE = "late_and_undated_rows"
+COUNTED = "counted_payments"
 FEED_FAULTS = "feed_faults"
 UNSETTLED = "unsettled_payments"
 SALES = "settled_sales"
 
 
 class Setup(NamedTuple):
-    """Where files arrive, where the tables are kept, and where the site map and the tariffs are read from."""
+    """Where files arrive, where the tables are kept, and the ``lookups`` with the feeds, site map and tariffs."""
 
     inbox: str
     layer: Layer
     lookups: Inputs
     vat_rate: Decimal = STANDARD_VAT_RATE
 
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        """The feeds to take in."""
+        return self.lookups.generation.feeds
+
 
 def _landing(setup: Setup, pace: Pace) -> list[StreamingQuery]:
-    return start_landing(setup.inbox, setup.layer, pace=pace)
+    return start_landing(setup.inbox, setup.layer, setup.feeds, pace)
 
 
 def _cleansing(setup: Setup, pace: Pace) -> list[StreamingQuery]:
-    lookups = setup.lookups.site_map(), setup.lookups.tariff_bands()
-    return start_cleansing(setup.inbox, setup.layer.table(UNIFIED), *lookups, vat_rate=setup.vat_rate, pace=pace)
+    lookups = setup.lookups
+    tables = setup.layer.table(UNIFIED), lookups.site_map(), lookups.tariff_bands()
+    return start_cleansing(setup.inbox, *tables, generation=lookups.generation, vat_rate=setup.vat_rate, pace=pace)
 
 
 def _revenue(setup: Setup, pace: Pace) -> list[StreamingQuery]:
-    tables = setup.layer.table(HOURLY_REVENUE), setup.layer.table(SET_ASIDE)
-    return [start_hourly_revenue(setup.inbox, *tables, setup.lookups.site_map(), vat_rate=setup.vat_rate, pace=pace)]
+    tables = *map(setup.layer.table, (HOURLY_REVENUE, SET_ASIDE, COUNTED)), setup.lookups.site_map()
+    return [start_hourly_revenue(setup.inbox, *tables, feeds=setup.feeds, vat_rate=setup.vat_rate, pace=pace)]
 
 
 def _faults(setup: Setup, pace: Pace) -> list[StreamingQuery]:
-    return [start_quality_monitor(setup.inbox, setup.layer.table(FEED_FAULTS), setup.lookups.site_map(), pace=pace)]
+    tables = setup.layer.table(FEED_FAULTS), setup.lookups.site_map()
+    return [start_quality_monitor(setup.inbox, *tables, feeds=setup.feeds, pace=pace)]
 
 
 def _settlement(setup: Setup, pace: Pace) -> list[StreamingQuery]:
     tables = setup.layer.table(UNSETTLED), setup.layer.table(SALES)
-    return [start_matching(setup.inbox, *tables, vat_rate=setup.vat_rate, pace=pace)]
+    return [start_matching(setup.inbox, *tables, feeds=setup.feeds, vat_rate=setup.vat_rate, pace=pace)]
 
 
 JOBS: dict[str, Callable[[Setup, Pace], list[StreamingQuery]]] = {

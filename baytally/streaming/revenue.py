@@ -1,67 +1,45 @@
 """Each site's takings by the hour, with re-sent rows counted once and very late ones set aside."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from baytally.functions.measures import total
 from baytally.functions.money import STANDARD_VAT_RATE
-from baytally.functions.payment import LATE_AFTER_HOURS, SITE, is_late
-from baytally.functions.times import hour_start
+from baytally.functions.payment import SITE, is_late
+from baytally.functions.times import DAY, hour_start, period_number
 from baytally.operators.conform import conform
 from baytally.operators.duplicates import fingerprint
-from baytally.operators.rows import union_all
+from baytally.operators.rows import never_broadcast, union_all
 from baytally.operators.sites import with_sites
-from baytally.session import run_all
+from baytally.session import side_by_side
 from baytally.sources.feeds import CURRENT, Feed
+from baytally.sources.scratch import Scratch
 from baytally.sources.tables import Load, Table
 from baytally.streaming.runner import Pace, held, read_uploads, start
 from baytally.streaming.totals import add_to_totals
 
-# How far behind the newest upload of its feed a file may be put into the inbox.
-DISORDER_HOURS = 24
-
+_DAYS_PER_PARTITION = 7
 _TO_COUNT = ("provider", "site_key", "transaction_time", "amount_paid", "vat_amount")
 _TO_TRACE = ("transaction_id", "_source_file", "_ingested_at")
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first appears.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines the copies before it
-    shuffles; it reports a row in every batch that brings one, and the batches' times tell which is the first.
-    """
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
+def _payment_week() -> Column:
+    return period_number(F.col("transaction_time"), _DAYS_PER_PARTITION * DAY).cast("string")
 
 
-def screen_uploads(
-    raw_streams: Mapping[Feed, DataFrame], vat_rate: Decimal = STANDARD_VAT_RATE, disorder_hours: int = DISORDER_HOURS
-) -> DataFrame:
-    """A stream of each timely payment once, however often it is re-sent, and of every row that is ``set_aside``.
-
-    A payment is remembered until a further copy of it could only be late. Spark moves a query's watermark to
-    the least of all that it declares, so the ones on each feed's upload time hold back the one on payment time:
-    neither a terminal whose clock runs ahead nor a feed that runs ahead of another can make rows expire early.
-    """
-    delay = f"{LATE_AFTER_HOURS + disorder_hours} hours"
-    is_late_or_undated = F.coalesce(is_late(), F.lit(True))
-    feeds = [
-        conform(raw.withColumn("_fingerprint", fingerprint(feed)), feed, vat_rate) for feed, raw in raw_streams.items()
-    ]
-    timely = union_all(rows.where(~is_late_or_undated).select(*_TO_COUNT, "_fingerprint") for rows in feeds)
-    counted = _first_sightings(timely.withWatermark("transaction_time", delay)).drop("_fingerprint")
-    others = union_all(
-        rows.select(*_TO_COUNT, *_TO_TRACE).withWatermark("_ingested_at", delay).where(is_late_or_undated)
-        for rows in feeds
-    )
-    return counted.withColumn("set_aside", F.lit(False)).unionByName(
-        others.withColumn("set_aside", F.lit(True)), allowMissingColumns=True
-    )
+def _not_yet_counted(timely: DataFrame, counted: Table, scratch: Scratch) -> DataFrame:
+    """Each distinct payment that is not in ``counted``. Copies share a payment time, so only its week is opened."""
+    distinct = timely.select(*_TO_COUNT, "fingerprint").distinct()
+    payments, weeks = scratch.materialise_measuring(distinct, F.collect_set(_payment_week()))
+    if counted.partitions().isdisjoint(weeks):
+        return payments
+    seen = never_broadcast(counted.read(partitions=weeks))
+    return scratch.materialise(payments.join(seen, "fingerprint", "left_anti"))
 
 
 def _hourly_takings(payments: DataFrame) -> DataFrame:
@@ -76,27 +54,38 @@ def start_hourly_revenue(
     inbox: str,
     hourly: Table,
     set_aside: Table,
+    counted: Table,
     site_map: DataFrame,
     *,
     feeds: Sequence[Feed] = CURRENT.feeds,
     vat_rate: Decimal = STANDARD_VAT_RATE,
-    disorder_hours: int = DISORDER_HOURS,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Keep each site's takings by the hour in ``hourly``, and the rows that are late or undated in ``set_aside``."""
+    """Keep each site's takings by the hour in ``hourly``, and the rows that are late or undated in ``set_aside``.
+
+    ``counted`` keeps a fingerprint of every payment in the totals. The stream itself has no state and no watermark, so
+    files may arrive in any order and a provider may fall silent for any time.
+    """
+    is_timely = F.coalesce(~is_late(), F.lit(False))
 
     def apply(batch: DataFrame, load: Load) -> None:
-        with held(batch):
-            # Reading all of a batch is what saves the stream's state, even if both tables hold it already.
-            if batch.count() == 0 and hourly.latest():
-                return
-            rows = with_sites(batch, site_map, feeds)
-            hours = _hourly_takings(rows.where("NOT set_aside"))
+        if counted.holds(load):
+            return
+        with held(batch), Scratch(batch.sparkSession, "revenue") as scratch:
+            new = _not_yet_counted(batch.where(is_timely), counted, scratch)
+            late = with_sites(batch.where(~is_timely), site_map, feeds).select(*_TO_COUNT, SITE, *_TO_TRACE)
+            hours = _hourly_takings(with_sites(new, site_map, feeds))
             writes = [
-                partial(set_aside.append, rows.where("set_aside").select(*_TO_COUNT, SITE, *_TO_TRACE), load=load),
+                partial(counted.draft, new.select("fingerprint", "transaction_time"), _payment_week()),
+                partial(set_aside.append, late, load=load),
                 partial(add_to_totals, hourly, hours, "hour_start", SITE, load),
             ]
-            run_all(batch.sparkSession, writes)
+            fingerprints, *_ = (write.result() for write in side_by_side(batch.sparkSession, writes))
+            # Last, so that a batch which is offered again after a stop finds the same payments new.
+            counted.commit(fingerprints, (), load)
+
+    def uploaded(feed: Feed) -> DataFrame:
+        raw = read_uploads(hourly.spark, inbox, feed, pace).withColumn("fingerprint", fingerprint(feed))
+        return conform(raw, feed, vat_rate).select(*_TO_COUNT, *_TO_TRACE, "fingerprint")
 
-    uploads = {feed: read_uploads(hourly.spark, inbox, feed, pace) for feed in feeds}
-    return start(screen_uploads(uploads, vat_rate, disorder_hours), "uploads", hourly, apply, pace)
+    return start(union_all(map(uploaded, feeds)), "uploads", hourly, apply, pace)

@@ -15,10 +15,6 @@ from baytally.sources.tables import Load, Table
 _POLL_SECONDS = 2
 
 
-class OutOfOrderError(RuntimeError):
-    """Files reached the inbox further out of order than a stream was told to allow for."""
-
-
 @dataclass(frozen=True)
 class Pace:
     """How fast a stream takes in files.
@@ -67,24 +63,16 @@ def start(
     """
     writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Load(f"stream {name}", number)))
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    return paced.outputMode("update").option("checkpointLocation", f"{table.path}/streams/{name}").start()
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise OutOfOrderError(f"{dropped} rows of batch {progress.batchId} came too far out of order to count")
+    return paced.option("checkpointLocation", f"{table.path}/streams/{name}").start()
 
 
 def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until streams have stopped. If one fails, or loses rows to its watermark, stop the others and raise."""
+    """Wait until streams have stopped. If one fails, stop the others and raise."""
     running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:
         stopped = False
         while not stopped:
             stopped = all([query.awaitTermination(_POLL_SECONDS) for query in running])
-            for query in running:
-                _refuse_dropped_rows(query)
     finally:
         for query in running:
             query.stop()

@@ -37,11 +37,12 @@ def apply_batch(unsettled: Table, sales: Table, batch: DataFrame, load: Load, te
     """Take in a mix of card payments, which have a ``due_date``, and sales, which have a ``settlement_date``.
 
     The new payments, and the waiting ones that the new sales can reach, are held against the new sales and the
-    stored ones that can reach them. Both tables are kept by month, and other months are not opened.
+    stored ones that can reach them. Both tables are kept by month, and other months are not opened. Repeats are
+    combined before they are shuffled or stored, so an error text in place of a reference is one sale a day.
     """
     due, settled_on = F.col("due_date"), F.col("settlement_date")
     new_payments = batch.where(due.isNotNull()).select(*CARD_PAYMENT_KEY, due)
-    new_sales = batch.where(settled_on.isNotNull()).select("psp_reference", settled_on)
+    new_sales = batch.where(settled_on.isNotNull()).select("psp_reference", settled_on).distinct()
     unsettled.create(new_payments.schema)
     sales.create(new_sales.schema)
 
@@ -49,8 +50,7 @@ def apply_batch(unsettled: Table, sales: Table, batch: DataFrame, load: Load, te
     # A payment falls due in a month in which it can be settled, so these months also hold its earlier copies.
     reopened = unsettled.partitions() & (sale_months | due_months)
     waiting = new_payments.unionByName(unsettled.read(partitions=reopened))
-    references = new_payments.select("psp_reference").distinct()
-    came_first = sales.read(partitions=sale_months).join(references, "psp_reference", "left_semi")
+    came_first = settlement.sales_near(sales.read(partitions=sale_months), new_payments, term_days)
     still_open = settlement.not_settled_in_time(waiting, new_sales.unionByName(came_first), term_days)
     writes = [
         partial(sales.append, new_sales, month_label(settled_on), load),

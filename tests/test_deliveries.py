@@ -1,12 +1,13 @@
 """Landing and validating CSV files. The broken files are made up for the tests."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from baytally.jobs.landing import land, landed_content
-from baytally.sources.deliveries import validate_deliveries
+from baytally.sources.deliveries import DeliveryError, validate_deliveries
 from baytally.sources.feeds import PARKTECH, Layout
 from baytally.sources.layers import Layer
 from tests.support import bag, upload, write_csv
@@ -51,9 +52,11 @@ def test_rows_carry_the_load_time_and_the_bare_name_of_their_delivery(bronze, tm
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
-        ("second,first,third\na,b,c\n", "header does not conform"),
-        ("first,second,third\na,b\n", "MALFORMED"),
-        ("first,second,third\na,b,c,d\n", "MALFORMED"),
+        ("second,first,third\na,b,c\n", "wrong header"),
+        ("FIRST,SECOND,THIRD\na,b,c\n", "wrong header"),
+        ("", "wrong header"),
+        ("first,second,third\na,b\n", "1 malformed"),
+        ("first,second,third\na,b,c,d\n", "1 malformed"),
     ],
 )
 def test_a_bad_file_stops_the_load_and_its_table_stays_as_it_was(bronze, tmp_path, content, complaint):
@@ -65,10 +68,11 @@ def test_a_bad_file_stops_the_load_and_its_table_stays_as_it_was(bronze, tmp_pat
     land(deliver("monday", "old"), bronze, [OTHER, NOTES, LAST])
     tuesday = deliver("tuesday", "new")
     (tmp_path / "tuesday" / "notes.csv").write_text(content)
-    with pytest.raises(Exception, match=complaint):
+    with pytest.raises(DeliveryError, match=complaint):
         land(tuesday, bronze, [OTHER, NOTES, LAST])
     values = {name: bronze.table(f"bronze_{name}").read().first()[0] for name in ("other", "notes", "last")}
     assert values == {"other": "new", "notes": "old", "last": "old"}
+    assert [len(list(Path(bronze.path, f"bronze_{name}", "data").iterdir())) for name in values] == [2, 1, 1]
 
 
 def test_a_missing_source_is_an_error_but_an_empty_folder_is_an_empty_table(bronze, tmp_path):

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from baytally.jobs import incremental
+from baytally.jobs.id_index import open_id_index
 from baytally.operators import reports
 from baytally.plans.payments import unified_payments
 from baytally.sources.feeds import CURRENT, PARKTECH, VENDPARK
 from baytally.sources.inputs import Inputs
 from baytally.sources.tables import Load, Table
-from tests.support import BANDS, SITES, at, bag, in_id_order, payments, raw, table
+from tests.support import BANDS, SITES, at, bag, executed_plan, in_id_order, payments, raw, table
 
 
 def paid(identifier, day):
@@ -34,7 +35,7 @@ def merge(spark, stored):
 def test_an_earlier_row_takes_over_its_id_and_other_months_keep_their_files(stored, merge):
     may = [paid("A", "2025-05-10"), paid("B", "2025-05-11")]
     merge("first", [*may, paid("C", "2025-06-01"), paid(None, "2025-07-01")])
-    june = stored.read(partitions=["PARKTECH_2025-06"]).inputFiles()
+    june = stored.read(partitions=["PARKTECH_2025-06_1"]).inputFiles()
     merge("second", [paid("A", "2025-04-10"), paid("C", "2025-06-02"), paid("", None)])
     assert in_id_order(stored.read(), "transaction_id", "transaction_time") == [
         (None, None),
@@ -42,7 +43,33 @@ def test_an_earlier_row_takes_over_its_id_and_other_months_keep_their_files(stor
         ("B", at("2025-05-11")),
         ("C", at("2025-06-01")),
     ]
-    assert june and stored.read(partitions=["PARKTECH_2025-06"]).inputFiles() == june
+    assert june and stored.read(partitions=["PARKTECH_2025-06_1"]).inputFiles() == june
+
+
+def test_one_replaced_id_rewrites_a_few_days_and_payments_carry_no_raw_row(stored, merge):
+    merge("may", [paid(f"T{day}", f"2025-05-{day:02d}") for day in range(1, 32)])
+    merge("late", [paid("T10", "2025-04-30")])
+    assert (stored.latest().rows_written, stored.read().count()) == (4, 31)
+    assert not any("precedence" in column for column in stored.read().columns)
+
+
+def test_the_history_of_ids_is_not_shuffled(spark, stored, merge, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    merge("may", [paid(f"T{day}", f"2025-05-{day:02d}") for day in range(1, 32)])
+    with open_id_index(stored, buckets=1) as index:
+        matching = index.matching(spark.range(5, 8).selectExpr("concat('PARKTECH:T', id) AS payment_key"))
+        plan = executed_plan(matching)
+        assert matching.count() == 3
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+def test_a_load_that_was_never_committed_claims_no_id(stored, merge, monkeypatch):
+    merge("first", [paid("B", "2025-05-10")])
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(Table, "commit", None)
+        merge("abandoned", [paid("A", "2025-04-10")])
+    merge("third", [paid("A", "2025-06-10")])
+    assert in_id_order(stored.read(), "transaction_time") == [at("2025-06-10"), at("2025-05-10")]
 
 
 def test_a_load_that_failed_or_is_replayed_counts_once(stored, merge, monkeypatch):

@@ -8,11 +8,12 @@ import pytest
 from baytally import cli
 from baytally.functions import numbers, tax_basis, times
 from baytally.jobs import medallion, reporting
-from baytally.jobs.cleansing import QUALITY_CHECKS, UNIFIED, build_silver
+from baytally.jobs.cleansing import QUALITY_CHECKS, build_silver
 from baytally.jobs.medallion import Stage
 from baytally.operators import feed_audits
 from baytally.sources.feeds import CURRENT, LEGACY, Feed
 from baytally.sources.layers import Layer, VerificationError
+from baytally.sources.stored_payments import UNIFIED
 from tests.support import BANDS, SITES, at, bag, payments, raw, table, upload, write_csv
 
 
@@ -42,7 +43,8 @@ def test_a_stopped_run_is_finished_without_redoing_its_tables(spark, tmp_path, r
     unified = Layer(spark, str(tmp_path), "silver").table(UNIFIED)
     assert (len(counts), counts["bronze_parktech"], counts["silver_parktech"], counts[UNIFIED]) == (14, 3, 2, 8)
     assert unified.latest().number == 0
-    assert unified.read().columns == [*CURRENT.payment_columns, "_cleansed_at"]
+    assert tuple(unified.read().columns[: len(CURRENT.payment_columns)]) == CURRENT.payment_columns
+    assert unified.read().columns[-2:] == ["month_label", "_cleansed_at"]
 
     assert run(source_dir, run_id="next night") == counts
     assert unified.latest().number == 1
@@ -90,22 +92,25 @@ def test_failed_checks_are_reported_and_remove_nothing(spark, tmp_path, caplog):
     assert (silver.table(UNIFIED).read().count(), silver.table(QUALITY_CHECKS).read().count()) == (3, 9)
 
 
-def test_payments_stored_by_month_can_be_read_one_month_at_a_time(spark, tmp_path):
+def test_a_filter_on_the_month_opens_only_that_months_files(spark, tmp_path):
     silver = Layer(spark, str(tmp_path), "silver")
     rows = [{}, {"transaction_id": "T2", "transaction_time": at("2025-04-30 23:59")}]
     raw_feeds = {feed: raw(spark, feed, rows) for feed in CURRENT.feeds}
-    build_silver(raw_feeds, table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS), silver, by_month=True)
-    april = silver.table(UNIFIED).read(partitions=["2025-04"])
-    assert (bag(april, "transaction_id"), len(april.inputFiles())) == ({("T2",): 3}, 3)
+    build_silver(raw_feeds, table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS), silver)
+    april = silver.table(UNIFIED).read().where("month_label = '2025-04'").select("transaction_id")
+    assert bag(april) == {("T2",): 3}
+    scan = april._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert (scan.metrics().apply("numFiles").value(), len(april.inputFiles())) == (3, 6)
 
 
-def test_reports_that_disagree_fail_the_job(spark, tmp_path, monkeypatch):
+def test_reports_that_disagree_fail_the_job_and_never_become_current(spark, tmp_path, monkeypatch):
     sound = reporting.REPORTS[CURRENT.name][0]
     lossy = sound._replace(table_name="lossy", build=lambda rows: sound.build(rows.where("provider = 'PARKTECH'")))
     monkeypatch.setitem(reporting.REPORTS, "faulty", (sound, lossy))
     with pytest.raises(VerificationError):
         gold = Layer(spark, str(tmp_path), "gold")
         reporting.build_gold(payments(spark, [{}], [{}]), gold, replace(CURRENT, name="faulty"))
+    assert gold.table(sound.table_name).latest() is gold.table("lossy").latest() is None
 
 
 def test_both_generations_run_from_the_command_line_into_one_warehouse(spark, tmp_path, capsys, monkeypatch):

@@ -10,7 +10,7 @@ from baytally.models import anomalies, demand, payment_method, site_profiles, st
 from baytally.plans.catalogue import with_used_sql
 from baytally.plans.estimates import queries
 from baytally.sources.scratch import Scratch
-from tests.support import BANDS, at, bag, duckdb_rows, payments, table
+from tests.support import BANDS, at, bag, duckdb_rows, payments, pounds, table
 
 CUT = date(2025, 4, 1)
 
@@ -150,3 +150,15 @@ def test_planted_leaks_outrank_ordinary_payments_and_are_explained(spark):
         ("S1", 7, 0.0): 59,
         ("S5", 1, 0.0): 5,
     }
+
+
+@pytest.mark.parametrize(("site_key", "trait"), [("e2", "pence_over_tariff"), ("e1", "pence_without_tariff")])
+def test_absurd_prices_lead_the_ranks_where_no_stay_is_measured_or_no_tariff_known(spark, site_key, trait):
+    no_stay = {"site_key": site_key, "entry_timestamp": "", "exit_timestamp": "", "duration_minutes": ""}
+    prices = ["£1.50"] * 60 + ["£0.05", "£1,004.50"]
+    sales = [no_stay | dict.fromkeys(("feed_charge", "feed_discounted", "feed_paid"), price) for price in prices]
+    rows = payments(spark, easyentry=sales)
+    with Scratch(spark, "test") as scratch:
+        scored = anomalies.score_payments(rows, table(spark, "tariff_bands", BANDS), scratch)
+        leaders = bag(scored.where("site_rank = 1"), "gross_charge", "rarest_trait")
+    assert leaders == {(price, trait): 1 for price in pounds("0.05 1004.50")}

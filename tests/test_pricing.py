@@ -1,5 +1,7 @@
 """Tariffs, discount schemes, routes and payment times, on cases worked by hand."""
 
+from decimal import Decimal
+
 import pytest
 
 from baytally.operators import leakage, pricing, tariffs
@@ -42,10 +44,36 @@ def test_on_the_net_basis_vat_is_added_after_the_discount(spark, price_list):
 
 def test_leakage_ignores_a_penny_and_values_unknown_payments_at_the_tariff(spark, price_list):
     rows = [{"feed_paid": paid} for paid in ("3.49", "3.48", "1", "4", "")]
-    month = leakage.mispricing_by_month([pricing.with_gross_price(payments(spark, rows), *price_list)]).first()
+    priced = pricing.with_gross_price(payments(spark, rows), *price_list)
+    month = leakage.mispricing_by_month([priced], price_list[0]).first()
     assert (month.undercharged_amount, month.overcharged_amount, month.unknown_amount) == pounds("2.52 0.50 3.50")
 
 
+def test_every_payment_falls_in_exactly_one_class_of_leakage(spark, price_list):
+    barrier = [{}, {"feed_charge": "-3.5", "feed_paid": "-3.5"}, {"duration_minutes": "-200", "feed_paid": "8"}]
+    barrier += [{"site_key": "P2"}]
+    prepaid = [
+        {"site_key": "e2", "entry_timestamp": "", "duration_minutes": "", "feed_charge": price, "feed_paid": price}
+        for price in ("£1.50", "£0.05", "£1,004.50", "£")
+    ]
+    priced = pricing.with_gross_price(payments(spark, barrier, easyentry=prepaid), *price_list)
+    months = leakage.mispricing_by_month([priced], price_list[0]).drop("month_label", "canonical_site_id")
+    totals = dict(zip(months.columns, months.groupBy().sum().first()))
+    assert {name: value for name, value in totals.items() if value} == {
+        "payments": 8,
+        "expected_paid": 5,
+        "correct_payments": 2,
+        "refund_payments": 1,
+        "refund_amount": Decimal("3.50"),
+        "unknown_payments": 1,
+        "off_tariff_payments": 2,
+        "off_tariff_shortfall": Decimal("1.45"),
+        "off_tariff_excess": 1002,
+        "unpriceable_payments": 2,
+        "unpriceable_amount": Decimal("11.50"),
+    }
+
+
 def test_grace_makes_only_the_stays_just_over_a_band_cheaper(spark, price_list):
     rows = [{"duration_minutes": minutes} for minutes in ("60", "61", "70", "71", "245")]
     site = leakage.grace_period_cost(payments(spark, rows), price_list[0], grace_minutes=10).first()

@@ -7,16 +7,18 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from baytally import cli
+from baytally.operators.settlement import sales_near
 from baytally.sources.feeds import CURRENT, PARKTECH, VENDPARK
 from baytally.sources.layers import Layer
-from baytally.sources.tables import Table
+from baytally.sources.tables import Load, Table
 from baytally.streaming.faults import start_quality_monitor
 from baytally.streaming.ingest import start_cleansing, start_landing
 from baytally.streaming.revenue import start_hourly_revenue
-from baytally.streaming.runner import OutOfOrderError, Pace, wait_for
-from baytally.streaming.settlement import start_matching
+from baytally.streaming.runner import Pace, wait_for
+from baytally.streaming.settlement import apply_batch, start_matching
 from tests.support import (
     BANDS,
     SCHEMAS,
@@ -93,6 +95,16 @@ def test_each_delivery_lands_once_and_a_bad_one_fails_the_stream(tmp_path, live)
     assert landed == {("parktech_1.csv",): 2, ("2.csv",): 1, ("parktech_3.csv",): 1}
 
 
+@pytest.mark.parametrize("content", ["", ",".join(PARKTECH.columns).upper() + "\n"])
+def test_an_empty_file_or_a_header_in_the_wrong_case_fails_the_stream(tmp_path, live, content):
+    write_csv(tmp_path / "in box" / "parktech_[1]+%.csv", PARKTECH.columns, [upload(PARKTECH)])
+    wait_for(start_landing(str(tmp_path / "in box"), live, [PARKTECH]))
+    (tmp_path / "in box" / "parktech_2.csv").write_text(content)
+    with pytest.raises(StreamingQueryException, match="parktech_2.csv: wrong header"):
+        wait_for(start_landing(str(tmp_path / "in box"), live, [PARKTECH]))
+    assert live.table("bronze_parktech").read().count() == 1
+
+
 def test_the_unified_table_is_corrected_by_a_late_earlier_row(spark, inbox, live):
     unified = live.table("payments")
 
@@ -137,7 +149,7 @@ def test_a_stream_with_an_interval_keeps_taking_in_uploads(spark, inbox, live):
 @pytest.fixture
 def run_hourly(spark, inbox, live):
     def run():
-        tables = live.table("hourly"), live.table("set_aside")
+        tables = live.table("hourly"), live.table("set_aside"), live.table("counted")
         query = start_hourly_revenue(inbox.path, *tables, table(spark, "site_map", SITES), feeds=[PARKTECH, VENDPARK])
         wait_for(query)
         return query
@@ -165,26 +177,24 @@ def sent_on(day, **fields):
     return {"transaction_time": at(day), "received_at": at(day), **fields}
 
 
-def test_state_expires_but_neither_a_fast_clock_nor_a_fast_feed_loses_rows(inbox, live, run_hourly):
+def test_neither_a_fast_clock_nor_a_fast_feed_loses_rows(inbox, live, run_hourly):
     fast_clock = {"transaction_time": at("2031-01-01")}
     inbox.upload(PARKTECH, fast_clock, sent_on("2025-06-01"))
     inbox.upload(VENDPARK, sent_on("2025-03-01"))
     run_hourly()
     inbox.upload(VENDPARK, sent_on("2025-03-02"), sent_on("2025-09-01"))
     inbox.upload(PARKTECH, sent_on("2025-09-01", **fast_clock))
-    query = run_hourly()
+    run_hourly()
     days = ("2025-03-01", "2025-03-02", "2025-06-01", "2025-09-01", "2031-01-01")
     assert bag(live.table("hourly").read(), "hour_start", "payments") == {(at(day), 1): 1 for day in days}
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_a_file_too_far_out_of_order_is_not_lost_in_silence(inbox, run_hourly):
-    inbox.upload(PARKTECH, sent_on("2025-06-01"))
-    inbox.upload(VENDPARK, sent_on("2025-06-01"))
-    run_hourly()
-    inbox.upload(PARKTECH, sent_on("2025-05-01"))
-    with pytest.raises(OutOfOrderError, match="1 rows"):
-        run_hourly()
+def test_a_file_a_month_out_of_order_counts_once_and_a_silent_feed_grows_no_state(inbox, live, run_hourly):
+    for day in ("2025-06-01", "2025-05-01", "2025-05-01"):
+        inbox.upload(PARKTECH, sent_on(day))
+        assert run_hourly().lastProgress.stateOperators == []
+    hours = bag(live.table("hourly").read(), "hour_start", "payments")
+    assert hours == {(at("2025-05-01"), 1): 1, (at("2025-06-01"), 1): 1}
 
 
 def test_each_upload_counts_in_four_windows_in_any_order(spark, inbox, live):
@@ -223,3 +233,21 @@ def test_payments_and_sales_find_each_other_whichever_comes_first(inbox, live):
     assert run() == ["overdue"]
     pay("early", "next_month", "waits", "overdue", "overdue")
     assert run() == ["overdue"]
+
+
+def test_no_task_holds_the_third_of_all_lines_that_have_one_error_text(spark, live, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    reference = "if(id % 3 = 0, 'ERROR', string(id)) AS psp_reference"
+    sold = spark.range(30_000).selectExpr(reference, "date'2025-03-01' + int(id % 20) AS settlement_date")
+    paid = spark.range(30_001, 0, -1).selectExpr(
+        "'P' AS provider", reference, "timestamp(id) AS transaction_time", "1.00 AS amount_paid", "id"
+    )
+    paid = paid.withColumn("due_date", F.expr("date'2025-03-03' + int(id % 20)")).drop("id")
+    unsettled, sales = live.table("unsettled"), live.table("sales")
+    for batch, (lines, payments) in enumerate([(sold, paid.limit(0)), (sold.limit(0), paid)]):
+        apply_batch(unsettled, sales, lines.unionByName(payments, allowMissingColumns=True), Load("test", batch), 7)
+
+    assert bag(unsettled.read(), "psp_reference") == {("30001",): 1}
+    assert sales.read().where("psp_reference = 'ERROR'").count() == 20
+    assert max(bag(sales_near(sales.read(), paid), F.spark_partition_id()).values()) < 30_000 / 10

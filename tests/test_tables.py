@@ -76,12 +76,19 @@ def test_rewriting_a_partition_leaves_the_others_files_alone(spark, stored):
     ]
 
 
-def test_compacting_keeps_the_rows_and_the_record_of_loads(spark, stored):
-    for batch in range(3):
+def test_a_commit_does_not_grow_with_the_batches_before_it(spark, stored):
+    for batch in range(6):
         stored.append(spark.range(2 * batch, 2 * batch + 2), parity(), Load("stream", batch))
-    stored.compact("odd")
-    assert {name: len(folders) for name, folders in stored.latest().folders.items()} == {"odd": 1, "even, 100%": 3}
-    assert ids(stored.read()) == list(range(6)) and stored.holds(Load("stream", 2))
+    sizes = [file.stat().st_size for file in Path(stored.path, "versions").glob("*.json")]
+    assert len(sizes) == 6 and max(sizes) - min(sizes) < 10
+    assert ids(Table(spark, stored.path).read()) == list(range(12))
+
+
+def test_a_partition_column_keeps_its_values_and_nulls(spark, stored):
+    rows = spark.range(3).withColumn("name", F.get(F.lit(["007", "a/b=c%"]), F.col("id").cast("int")))
+    stored.replace(rows, "name")
+    stored.append(rows, "name")
+    assert sorted(stored.read().collect()) == sorted(rows.collect() * 2)
 
 
 def test_rows_with_other_columns_cannot_be_added(spark, stored):
@@ -111,18 +118,12 @@ def test_a_published_layer_is_a_database_that_follows_every_write(spark, tmp_pat
     assert ids(spark.table("published.numbers")) == []
 
 
-def test_a_union_shares_its_parts_files_and_keeps_them_from_being_superseded(spark, tmp_path):
-    layer = Layer(spark, str(tmp_path), "shared", publish=True)
-    layer.replace_tables({"low": lambda: spark.range(2), "high": lambda: spark.range(8, 10)})
-    layer.replace_with_union("both", ["low", "high"])
-    first_low = {str(Path(file.removeprefix("file://")).parent) for file in layer.table("low").read().inputFiles()}
-    layer.replace_tables({"low": lambda: spark.range(1)})
-    assert ids(layer.table("both").read()) == ids(spark.table("shared.both")) == [0, 1, 8, 9]
-    assert layer.superseded_folders() == []
-
-    layer.replace_with_union("both", ["low", "high"])
-    assert ids(spark.table("shared.both")) == [0, 8, 9]
-    assert (set(layer.superseded_folders()), layer.superseded_folders(keep_versions=2)) == (first_low, [])
+def test_no_table_of_a_layer_changes_unless_all_are_written(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path), "together")
+    with pytest.raises(Exception, match="disk full"):
+        failing = spark.range(1).selectExpr("if(id < 0, id, raise_error('disk full')) AS id")
+        layer.replace_tables({"sound": lambda: spark.range(2), "failing": lambda: failing})
+    assert layer.table("sound").latest() is None
 
 
 def test_working_space_removes_only_itself(spark):
@@ -135,6 +136,13 @@ def test_working_space_removes_only_itself(spark):
     assert (scratch.names(), ids(kept)) == ([], [0, 1])
 
 
+def test_a_local_session_without_working_space_gets_some_and_is_not_changed(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", None)
+    with Scratch(SimpleNamespace(sparkContext=spark.sparkContext, conf={}), "test") as scratch:
+        assert ids(scratch.materialise(spark.range(2))) == [0, 1]
+
+
 def test_a_cluster_without_shared_working_space_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
