@@ -1,6 +1,7 @@
 """Building small inputs and comparing results. All plates, ids and references in the tests are made up."""
 
 import csv
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -16,6 +17,9 @@ from baytally.sources.inputs import with_upload_lineage
 
 _PRICE = pa.decimal128(12, 2)
 
+# One line for each named query: its name, then its columns and their types.
+COLUMN_TYPES = dict(line.split() for line in (Path(__file__).parent / "column_types.txt").read_text().splitlines())
+
 
 def _schema(texts, **typed):
     return pa.schema([*((name, pa.string()) for name in texts), *typed.items()])
@@ -178,6 +182,19 @@ def duckdb_rows(folder, sql):
         return [column[0] for column in result.description], result.fetchall()
 
 
+def duckdb_totals(folder, answers, by_provider=False):
+    """For the statement of each named query, its rows and the sum of each of its columns of counts or money."""
+    totals = Counter()
+    for name, sql in answers.items():
+        measures = re.findall(r"(\w+):(?:bigint|decimal\(18,2\))", COLUMN_TYPES[name])
+        provider = "provider" if re.search("[<,]provider:", COLUMN_TYPES[name]) else "NULL::VARCHAR"
+        sums = ", ".join(f"sum({column})" for column in measures)
+        key, grouping = (f"[{provider}]", "GROUP BY 1") if by_provider else ("[]", "")
+        for key, count, *values in duckdb_rows(folder, f"SELECT {key}, count(*), {sums} FROM ({sql}) {grouping}")[1]:
+            totals.update((name, *key, column, count, value) for column, value in zip(measures, values))
+    return totals
+
+
 def executed_plan(frame):
     """The physical plan that a DataFrame ends up running with."""
     frame.collect()

@@ -1,17 +1,38 @@
 """Every named query against the SQL that lies beside it, on ordinary, awkward and empty extracts."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from baytally.plans.catalogue import duckdb_sql, named_queries, sql_files
-from tests.support import duckdb_rows
+from tests.support import COLUMN_TYPES, duckdb_rows, duckdb_totals
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in sql_files()]
 NEVER_IN_A_PLAN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
+# The sort keys of the reports; a minus sign marks a descending one. Nulls count as lowest.
+ORDERS = {
+    "gold_revenue_by_site": "transaction_date canonical_site_id",
+    "gold_revenue_by_acquirer": "transaction_date acquirer",
+    "gold_payment_method_breakdown": "canonical_site_id transaction_count",
+    "gold_discount_analysis": "-transaction_count",
+    "gold_financial_summary": "provider",
+    "gold_monthly_summary": "month_label canonical_site_id",
+    "monthly_settlement": "month_label -monthly_gross_paid",
+    "payment_mix": "-total_transactions",
+    "provider_control_totals": "provider",
+    "legacy_revenue_by_site": "transaction_date canonical_site_id",
+    "legacy_revenue_by_acquirer": "transaction_date psp",
+    "legacy_payment_breakdown": "canonical_site_id transaction_count",
+    "legacy_discount_analysis": "-transaction_count",
+    "legacy_monthly_summary": "month_label canonical_site_id",
+    "legacy_monthly_settlement": "month_label -monthly_revenue",
+    "legacy_payment_mix": "-total_transactions",
+}
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def folder(request):
@@ -20,11 +41,11 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folder):
-    """The columns, rows and plan of each selected query. Planning dominates at this size, so several run at once."""
+    """The schema, rows and plan of each selected query. Planning dominates at this size, so several run at once."""
 
     def run(name):
         result = QUERIES[name](spark, folder)
-        return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
+        return result.schema, result.collect(), result._jdf.queryExecution().executedPlan().toString()
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -33,13 +54,38 @@ def outcomes(request, spark, folder):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_result_equals_its_sql(name, folder, outcomes):
-    columns, rows, _ = outcomes[name].result()
+    schema, rows, _ = outcomes[name].result()
     expected_columns, expected_rows = duckdb_rows(folder, duckdb_sql(name))
     found, expected = Counter(map(tuple, rows)), Counter(expected_rows)
-    assert columns == expected_columns
+    assert schema.names == expected_columns
     assert (list(expected - found)[:3], list(found - expected)[:3]) == ([], [])
 
 
+@pytest.mark.parametrize("name", ["stored_layer_answers"])
+def test_stored_layers_answer_as_the_sql_does_at_their_rate(name, folder, outcomes):
+    at_five_percent = {"1.2": "1.05", "0.2": "0.05", "/ 6": "/ 21", "19.95": "4.95", "20.05": "5.05"}
+    constants = rf"(?:{'|'.join(map(re.escape, at_five_percent))})\b"
+    _, rows, _ = outcomes[name].result()
+    stated = {row.question: duckdb_sql(row.question) for row in rows}
+    answers = {asked: re.sub(constants, lambda found: at_five_percent[found[0]], sql) for asked, sql in stated.items()}
+    assert len(answers) == 9 and Counter(map(tuple, rows)) == duckdb_totals(folder, answers)
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_reports_come_in_their_order(name, outcomes):
+    _, rows, _ = outcomes[name].result()
+    in_order = list(rows)
+    for key in reversed(ORDERS[name].split()):
+        column = key.lstrip("-")
+        in_order.sort(key=lambda row: (row[column] is not None, row[column]), reverse=key != column)
+    assert rows == in_order
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_columns_keep_their_types(name, outcomes):
+    assert outcomes[name].result()[0].simpleString() == COLUMN_TYPES[name]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_without_pairing_all_rows_or_leaving_the_jvm(name, outcomes):
     _, _, plan = outcomes[name].result()

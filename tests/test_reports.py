@@ -21,11 +21,11 @@ def test_unknown_money_counts_as_a_transaction_but_not_in_sums_or_means(spark):
 def test_shares_of_a_site_include_the_unknown_method_and_skip_unmapped_payments(spark):
     rows = [{"payment_method": "CASH"}, {"payment_method": "UNKNOWN"}, {"payment_method": "CASH"}, {"site_key": "?"}]
     breakdown = reports.payment_method_breakdown(payments(spark, rows))
-    assert [tuple(row) for row in breakdown.select("payment_method", "pct_of_site_transactions").collect()] == [
-        ("DEBIT_CARD", None),
-        (None, Decimal("33.3")),
-        ("CASH", Decimal("66.7")),
-    ]
+    assert bag(breakdown, "payment_method", "pct_of_site_transactions") == {
+        ("DEBIT_CARD", None): 1,
+        (None, Decimal("33.3")): 1,
+        ("CASH", Decimal("66.7")): 1,
+    }
 
 
 def test_a_sites_daily_profile_spans_its_providers(spark):
