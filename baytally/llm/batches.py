@@ -107,13 +107,13 @@ class Words(NamedTuple):
 
 
 def encode_words(lists: pa.ListArray) -> Words:
-    """Lists of strings as :class:`Words`, without the empty strings."""
+    """Lists of strings as :class:`Words`. Empty strings are no words, though the vocabulary may hold one."""
     words = lists.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     offsets = offsets_of(pc.list_value_length(lists).to_numpy())
-    encoded = pc.dictionary_encode(words.filter(filled))
+    encoded = pc.dictionary_encode(words)
     empty_before = np.searchsorted(np.flatnonzero(~filled), offsets)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets - empty_before)
+    return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], offsets - empty_before)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -5,8 +5,8 @@ Lists of ids are stored as binary values of little-endian unsigned 32-bit intege
 
 from __future__ import annotations
 
-import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -25,10 +25,9 @@ ID_TYPE = np.dtype("<u4")
 # The more text is split at once, the fewer of its words are new.
 _VOCABULARY_SLICE_BYTES = 32 << 20
 _BYTES_PER_CALL = 64 << 10
-_WORDS_PER_LINE = 32
 _WORDS_PER_STEP = 1 << 16
-# Latin, Greek and Cyrillic letters, then any ASCII punctuation. İ is left out: its lower case ends in a mark.
-_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+)(?P<marks>[[:punct:]]*)$"
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_FIRST_OTHER_SCRIPT = 0x460
 
 
 class Encoded(NamedTuple):
@@ -50,19 +49,36 @@ def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, n
     return np.concatenate(ids), np.array(lengths, np.int64)
 
 
-def _encode_letters(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As :func:`_encode_each` for words of letters alone: many go into one line, which is cut at its word ends."""
-    line_offsets = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
-    ids, _ = _encode_each(tokenizer, pc.binary_join(pa.ListArray.from_arrays(line_offsets, words), " "))
-    ends = np.flatnonzero(np.isin(ids, word_ends, kind="table")) + 1
-    return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else _encode_each(tokenizer, words)
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer's model sees each letter that is still part of a run of letters once it is normalised."""
 
+    def pieces(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
-def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if not tokenizer.pre_tokenizer or pieces(" Two \n words.") != ["two", "words", "."]:
+        raise ValueError("this tokenizer cannot go word by word")
+    between = {point: pieces(f"a{chr(point)}a") for point in range(_FIRST_OTHER_SCRIPT) if chr(point).isalpha()}
+    return {point: found[0][1:-1] for point, found in between.items() if len(found) == 1}
+
+
+def _encode_letters(tokenizer: Tokenizer, spellings: dict[int, str], words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_each` for runs of letters, which need no splitting and go straight to the model."""
+    ids, lengths = array("I"), array("q")
+    for rows in text_slices(words):
+        spelled = " ".join(words[rows].to_numpy(zero_copy_only=False)).translate(spellings)
+        for tokens in map(tokenizer.model.tokenize, spelled.split(" ")):
+            ids.extend([token.id for token in tokens])
+            lengths.append(len(tokens))
+    return np.array(ids, ID_TYPE), np.array(lengths, np.int64)
+
+
+def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`_encode_each`, but ``Word``, ``word`` and ``word,`` have their letters tokenised only once."""
-    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    plain_word = f"^(?P<letters>[{''.join(map(chr, spellings))}]+)(?P<marks>[[:punct:]]*)$"
+    letters, marks = pc.extract_regex(words, plain_word).flatten()
     heads, tails = pc.ascii_lower(letters).dictionary_encode(), pc.coalesce(marks, words).dictionary_encode()
-    head_ids, head_lengths = _encode_letters(tokenizer, word_ends, heads.dictionary)
+    head_ids, head_lengths = _encode_letters(tokenizer, spellings, heads.dictionary)
     tail_ids, tail_lengths = _encode_each(tokenizer, tails.dictionary)
 
     no_head = len(head_lengths)
@@ -76,27 +92,21 @@ def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array)
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer's definition, the id that ends every document and, to go word by word, the ids that end words."""
+    """A tokenizer's definition, the id that ends every document and, to go word by word, its letters' spellings."""
 
     definition: str
     end_id: int
-    word_ends: np.ndarray | None = None
+    spellings: dict[int, str] | None = None
 
     @classmethod
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Encoder:
         """Read a tokenizer's JSON file. Only the calling process needs to see it.
 
-        Set ``by_word`` for a BPE tokenizer that folds case, drops white space, parts letters from punctuation and marks
-        word ends. Each distinct word of a batch is then tokenised once, which gives the same ids many times faster.
+        Set ``by_word`` for a tokenizer that folds case, drops white space and parts letters from punctuation. Each
+        distinct word of a batch is then tokenised once, which gives the same ids many times faster.
         """
         definition = Path(path).read_text(encoding="utf-8")
-        if not by_word:
-            return cls(definition, end_id)
-        model = json.loads(definition)["model"]
-        if not (suffix := model.get("end_of_word_suffix")):
-            raise ValueError(f"{path} does not mark word ends, so it cannot go word by word")
-        word_ends = [number for token, number in model["vocab"].items() if token.endswith(suffix)]
-        return cls(definition, end_id, np.array(word_ends, ID_TYPE))
+        return cls(definition, end_id, _spellings(Tokenizer.from_str(definition)) if by_word else None)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Batches of ``doc_id`` and ``text`` as ids, in order. A null or empty text is the end id alone."""
@@ -109,13 +119,13 @@ class Encoder:
 
     def _encode_batch(self, tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[Encoded]:
         texts = batch["text"].fill_null("")
-        if self.word_ends is None:
+        if self.spellings is None:
             numbers = (np.arange(rows.start, rows.stop) for rows in text_slices(texts))
             slices = [Words(texts, codes, np.arange(len(codes) + 1)) for codes in numbers]
             ids, lengths = _encode_each(tokenizer, texts)
         else:
             slices = split_slices(texts)
-            ids, lengths = _encode_words(tokenizer, self.word_ends, slices[0].vocabulary)
+            ids, lengths = _encode_words(tokenizer, self.spellings, slices[0].vocabulary)
         release_memory()
         ids, lengths = np.append(ids, ID_TYPE.type(self.end_id)), np.append(lengths, 1)
         id_offsets = offsets_of(lengths)

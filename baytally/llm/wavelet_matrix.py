@@ -19,6 +19,11 @@ _BLOCK_BITS = 64 * _BLOCK_WORDS
 _SORT_STEP = 1 << 16
 
 
+def _steps(length: int) -> list[slice]:
+    """Stretches of whole blocks that are short enough to be sorted within the processor's cache."""
+    return [slice(first, first + _SORT_STEP) for first in range(0, length, _SORT_STEP)]
+
+
 @dataclass(frozen=True)
 class BitPlane:
     """Bits in blocks of 512, and the number of ones before each block, which adds a sixteenth to their size."""
@@ -82,16 +87,16 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        present, counts = np.unique(ids, return_counts=True)
-        alphabet = present[np.argsort(-counts, kind="stable")].astype(ID_TYPE)
+        counts = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+        np.add.at(counts, ids, 1)
+        alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype(ID_TYPE)
         highest_code = max(len(alphabet) - 1, 0)
-        code_of = np.zeros(int(ids.max(initial=0)) + 1, np.min_scalar_type(highest_code))
+        code_of = np.zeros(len(counts), np.min_scalar_type(highest_code))
         code_of[alphabet] = np.arange(len(alphabet))
-        codes, planes = code_of[ids], []
+        codes, planes, steps = code_of[ids], [], _steps(len(ids))
         for shift in reversed(range(highest_code.bit_length())):
             bits = codes & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            steps = [slice(first, first + _SORT_STEP) for first in range(0, len(ids), _SORT_STEP)]
             codes = np.concatenate([codes[step].compress(bits[step] == bit) for bit in (False, True) for step in steps])
         return cls(len(ids), alphabet, planes)
 
@@ -137,9 +142,12 @@ class WaveletMatrix:
         """The whole sequence. Undoing each sort in one sweep is much faster than accessing every position."""
         codes = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, zeros = plane.unpack(self.length), self._zeros(plane)
-            above = np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[:zeros]
-            above[np.flatnonzero(bits)] = codes[zeros:] | (1 << shift)
+            bits, zeros, above = plane.unpack(self.length), self._zeros(plane), np.empty_like(codes)
+            codes[zeros:] |= 1 << shift
+            for step in _steps(self.length):
+                ones = int(plane.ones_before[step.start // _BLOCK_BITS])
+                for first, marked in ((step.start - ones, ~bits[step]), (zeros + ones, bits[step])):
+                    places = np.flatnonzero(marked)
+                    above[step][places] = codes[first : first + len(places)]
             codes = above
         return self.alphabet[codes]

@@ -65,7 +65,7 @@ def test_a_tokenizer_that_keeps_spaces_reads_whole_texts():
     path, texts = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", ["Two  spaces\n", "", prose(1)]
     expected = [[*encoding.ids, 50256] for encoding in Tokenizer.from_file(path).encode_batch(texts)]
     assert encoded(Encoder.from_file(path, 50256), texts) == expected
-    with pytest.raises(ValueError, match="word ends"):
+    with pytest.raises(ValueError, match="word by word"):
         Encoder.from_file(path, 50256, by_word=True)
 
 
