@@ -1,4 +1,7 @@
-"""Groups of near duplicates: the components of the exact Jaccard self-join of a corpus."""
+"""Groups of near duplicates: the components of the exact Jaccard self-join of a corpus.
+
+The documents are read several times and must come back alike each time, so pass a stored table.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -139,6 +139,11 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_ngrams: int = 3
 def keep_known_languages(
     docs: DataFrame, profiles: Profiles, min_score: float = 0.25, text_ngrams: int = 300
 ) -> DataFrame:
-    """The documents, unchanged, that score at least ``min_score`` in some language; never those that are ``und``."""
+    """The documents, unchanged, that score at least ``min_score`` in some language; never one without a letter.
+
+    Without any profile there is nothing to judge by, and every text that has a letter stays.
+    """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _identified(profiles, text_ngrams)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

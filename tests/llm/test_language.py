@@ -53,11 +53,12 @@ def test_odd_rows_have_defined_languages(spark, profiles):
     assert bag(language.keep_known_languages(docs, profiles), "doc_id", "score") == {(5, "mine"): 1, (None, "mine"): 2}
 
 
-def test_without_training_texts_nothing_is_identified(spark):
+def test_without_training_texts_nothing_is_identified_or_rejected(spark):
     none = documents(spark, []).withColumn("lang", F.lit("en"))
     profiles = language.fit_profiles(none)
     assert language.identify_languages(none, profiles).collect() == []
     assert language.identify_languages(documents(spark, ["text"]), profiles).first().lang_pred == "und"
+    assert bag(language.keep_known_languages(documents(spark, ["text", "1", None]), profiles)) == {(0, "text"): 1}
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
