@@ -1,5 +1,7 @@
 """Working through Arrow batches of texts inside a task, in slices of bounded size."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -95,6 +97,22 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+class Vectors(NamedTuple):
+    """Sparse vectors: vector ``i`` has ``weights`` for its ascending ``terms``, from ``offsets[i]`` to the next."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.offsets[number], self.offsets[number + 1])
+        return self.terms[own], self.weights[own]
+
+    def take(self, numbers: np.ndarray) -> Vectors:
+        chosen = elements_of(self.offsets, numbers)
+        return Vectors(self.terms[chosen], self.weights[chosen], offsets_of(np.diff(self.offsets)[numbers]))
+
+
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``.
 

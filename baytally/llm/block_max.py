@@ -8,27 +8,10 @@ the search ends at the first that cannot beat what has been found.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
-from baytally.llm.batches import elements_of, offsets_of, owners_of, run_offsets
-
-
-class Vectors(NamedTuple):
-    """Sparse vectors: vector ``i`` has ``weights`` for its ascending ``terms``, from ``offsets[i]`` to the next."""
-
-    terms: np.ndarray
-    weights: np.ndarray
-    offsets: np.ndarray
-
-    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        own = slice(self.offsets[number], self.offsets[number + 1])
-        return self.terms[own], self.weights[own]
-
-    def take(self, numbers: np.ndarray) -> Vectors:
-        chosen = elements_of(self.offsets, numbers)
-        return Vectors(self.terms[chosen], self.weights[chosen], offsets_of(np.diff(self.offsets)[numbers]))
+from baytally.llm.batches import Vectors, elements_of, owners_of, run_offsets
 
 
 @dataclass(frozen=True)

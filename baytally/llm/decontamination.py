@@ -143,7 +143,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     summary = F.struct(F.count("*"), F.flatten(F.collect_set("widths")), F.collect_set("corpus_pass"))
     items, (item_count, widths, passes) = scratch.materialise_measuring(_prepare_items(benchmark, matching), summary)
     if not item_count:
-        return spark.range(0).select(F.from_csv(F.lit(""), _MATCHES).alias("none")).select("none.*")
+        return spark.read.schema(_MATCHES).parquet()
 
     widths, found = sorted(set(widths)), []
     weights = scratch.materialise(_shingle_weights(items, item_count, matching.shingle_words))

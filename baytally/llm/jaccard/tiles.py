@@ -2,8 +2,8 @@
 
 Texts are dealt into tiles of bounded size, likely partners together. A task receives those texts of two tiles that
 meet in some list, compares their actual words, skips pairs that it has already connected, and returns one link for
-each text. In the first round a text meets only the fullest tile of each of its lists, which is the whole list for small
-groups and connects most of a huge one. The second round covers all that is left, except that texts already in a
+each text. In the first sweep a text meets only the fullest tile of each of its lists, which is the whole list for small
+groups and connects most of a huge one. The second sweep covers all that is left, except that texts already in a
 list's main component need not meet again. So no link that could change a component is missed.
 """
 
@@ -137,7 +137,7 @@ def _merge(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialise(relabelled.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
-def _first_round(
+def _first_sweep(
     texts: DataFrame, tiles: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The links into each list's fullest tile, and the cells of the lists that are posted in other tiles too."""
@@ -162,7 +162,7 @@ def _unsettled(texts: DataFrame, cells: DataFrame, labels: DataFrame) -> DataFra
     return remaining.join(never_broadcast(texts.select("number", "bytes", "text")), "number")
 
 
-def _second_round(texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch) -> DataFrame:
+def _second_sweep(texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch) -> DataFrame:
     """The links between all cells of each list, except two that both lie inside its largest component."""
     cells = scratch.materialise(_cells(texts, _deal_by_component(texts, tile_bytes)))
     sizes = cells.dropna(subset="component").groupBy("list", "component").agg(F.sum(F.size("posted")).alias("size"))
@@ -176,9 +176,9 @@ def _second_round(texts: DataFrame, similarity: Similarity, tile_bytes: int, scr
 def components_of(texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch) -> DataFrame:
     """The ``number`` of each text that has chosen its lists, with a number that names its ``component``."""
     homes, alone = scratch.materialise(_homes(texts)), {"component": F.col("number")}
-    links, spread_cells = _first_round(texts.withColumns(alone), _deal_by_home(homes, tile_bytes), similarity, scratch)
+    links, spread_cells = _first_sweep(texts.withColumns(alone), _deal_by_home(homes, tile_bytes), similarity, scratch)
     labels = _merge(homes.withColumns(alone), links, scratch)
     unsettled, remaining = scratch.materialise_measuring(_unsettled(texts, spread_cells, labels), F.count("*"))
     if remaining:
-        labels = _merge(labels, _second_round(unsettled, similarity, tile_bytes, scratch), scratch)
+        labels = _merge(labels, _second_sweep(unsettled, similarity, tile_bytes, scratch), scratch)
     return labels.select("number", "component")

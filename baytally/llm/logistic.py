@@ -2,8 +2,7 @@
 
 import numpy as np
 
-from baytally.llm.batches import owners_of
-from baytally.llm.block_max import Vectors
+from baytally.llm.batches import Vectors, owners_of
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

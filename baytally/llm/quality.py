@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.llm.batches import hash_strings, in_slices, mix, offsets_of, text_slices
-from baytally.llm.block_max import Vectors
+from baytally.llm.batches import Vectors, hash_strings, in_slices, mix, offsets_of, text_slices
 from baytally.llm.frames import bounded_sample
 from baytally.llm.heuristics import LABELLERS, Prose
 from baytally.llm.label_model import LabelModel, fit_label_model

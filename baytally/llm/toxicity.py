@@ -17,8 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baytally.llm.batches import elements_of, encode_words, in_slices, offsets_of, owners_of, split_words, text_slices
-from baytally.llm.block_max import BlockMaxIndex, Vectors
+from baytally.llm.batches import (
+    Vectors,
+    elements_of,
+    encode_words,
+    in_slices,
+    offsets_of,
+    owners_of,
+    split_words,
+    text_slices,
+)
+from baytally.llm.block_max import BlockMaxIndex
 from baytally.llm.frames import bounded_sample, unused_name
 from baytally.llm.logistic import fit_logistic, sigmoid
 from baytally.sources.scratch import Scratch

@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from baytally.llm import jaccard, queries
 from baytally.llm.batches import mix
 from baytally.llm.jaccard.candidates import with_lists
+from baytally.llm.jaccard.exchange import FLAG_BITS, exchange
 from baytally.llm.jaccard.join import keep_one_of_each_group, near_duplicate_components
 from baytally.llm.jaccard.segments import Similarity
 from baytally.llm.jaccard.shingles import Sets
@@ -102,6 +104,20 @@ def test_sets_at_the_threshold_agree_in_a_segment_however_allowances_are_spent(c
     assert sought & set(subsets.signatures[posted]) or less_one
 
 
+def test_a_signature_on_a_third_of_all_entries_fills_no_bucket(spark):
+    def entries(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield np.where(numbers % 3, numbers, 0).astype(np.uint64), numbers << FLAG_BITS
+
+    def count(signatures, tags, runs):
+        return pa.table({"entries": [len(tags)]})
+
+    buckets = exchange(spark.range(90_000, numPartitions=30), entries, count, "entries long", expected_entries=10**8)
+    total, largest = buckets.agg(F.sum("entries"), F.max("entries")).first()
+    assert total == 90_000 and largest < 90_000 / 20
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from baytally.llm import packing, queries, token_shards
@@ -134,6 +135,20 @@ def test_shards_give_back_documents_counts_occurrences_and_ranges(spark, tmp_pat
     assert sum(file.stat().st_size for file in files) < 1.5 * len(corpus)
 
 
+def test_tasks_that_die_after_writing_leave_each_document_once(spark, tmp_path):
+    class DyingEncoder(Encoder):
+        def encode(self, batches):
+            yield from Encoder.encode(self, batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    docs, path = documents(spark, ["the"] * 50), str(tmp_path / "shards")
+    encoder = DyingEncoder(**vars(queries.production_encoder()))
+    token_shards.write_token_shards(docs, path, encoder, shard_tokens=10)
+    assert bag(token_shards.read_documents(spark, path), "doc_id", "start") == {(n, 2 * n): 1 for n in range(50)}
+    assert bag(packing.pack(docs, encoder), "doc_id", "sequence_id") == {(n, n): 1 for n in range(50)}
+
+
 def test_no_documents_give_no_sequences_and_no_shards(spark, tmp_path):
     docs, encoder, path = documents(spark, []), queries.production_encoder(), str(tmp_path / "shards")
     token_shards.write_token_shards(docs, path, encoder)

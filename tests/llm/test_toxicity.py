@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from baytally.llm import queries
-from baytally.llm.batches import offsets_of
-from baytally.llm.block_max import BlockMaxIndex, Vectors
+from baytally.llm.batches import Vectors, offsets_of
+from baytally.llm.block_max import BlockMaxIndex
 from baytally.llm.toxicity import Learning, fit_toxicity, score_toxicity
 from tests.llm.corpus import by_id, documents, prose, with_clashing
 
