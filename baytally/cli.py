@@ -98,7 +98,11 @@ def _correct(options: Namespace) -> int:
     """Carry re-sent deliveries, withdrawn ones and a corrected site map through a stored warehouse."""
     spark, generation = get_session(), _generation(options)
     warehouse = open_warehouse(spark, options.warehouse, _layer_names(options), options.publish)
-    withdrawn: dict[str, list[str]] = {feed.name: [] for feed in generation.feeds}
+    # A delivery that is sent again is withdrawn first, so that one without rows still replaces its predecessor.
+    withdrawn = {
+        feed.name: [name.rpartition("/")[2] for name in list_deliveries(spark, options.source, feed)]
+        for feed in generation.feeds
+    }
     for feed_name, _, delivery in (named.partition("/") for named in options.withdraw):
         if feed_name not in withdrawn:
             raise SystemExit(f"--withdraw starts with one of {', '.join(withdrawn)}")
