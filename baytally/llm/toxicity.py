@@ -166,7 +166,10 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, bound: int) -> DataFram
 
 
 def _candidate_terms(examples: DataFrame, toxic_share: float, learning: Learning) -> pa.Array:
-    """The terms that most exceed their expected number of toxic examples, sorted."""
+    """The terms that most exceed their expected number of toxic examples, sorted.
+
+    A quarter of the required lift is enough here, since a term may reach all of it within one fold of the examples.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -178,7 +181,9 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, learning: Learning
     counts = examples.mapInArrow(count, "term string, examples double, toxic double")
     totals = counts.groupBy("term").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") - toxic_share * F.col("examples")) / F.sqrt("examples")
-    best = totals.where(excess > 0).orderBy(excess.desc(), "term").limit(learning.max_terms)
+    harmless = F.col("examples") - F.col("toxic")
+    lifted = F.col("toxic") * (1 - toxic_share) >= learning.min_lift / 4 * toxic_share * harmless
+    best = totals.where((excess > 0) & lifted).orderBy(excess.desc(), "term").limit(learning.max_terms)
     return best.select("term").toArrow()["term"].combine_chunks().sort()
 
 
