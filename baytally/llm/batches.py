@@ -16,7 +16,7 @@ _ROW_BYTES = 64
 
 
 def release_memory() -> None:
-    """Hand Arrow's spare memory back. Workers outlive their tasks, and an executor pays for all that they hold."""
+    """Hand Arrow's spare memory back. A process outlives its task, and would otherwise keep its largest size."""
     pa.default_memory_pool().release_unused()
 
 

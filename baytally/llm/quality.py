@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.llm.batches import Vectors, hash_strings, in_slices, mix, offsets_of, text_slices
+from baytally.llm.batches import Vectors, hash_strings, in_slices, mix, offsets_of, release_memory, text_slices
 from baytally.llm.frames import bounded_sample
 from baytally.llm.heuristics import LABELLERS, Prose
 from baytally.llm.label_model import LabelModel, fit_label_model
@@ -71,8 +71,8 @@ def estimate_labellers(docs: DataFrame) -> LabelModel:
     return fit_label_model(_vote_matrix(patterns["votes"]), patterns["documents"].to_numpy())
 
 
-def fit_quality(docs: DataFrame, max_examples: int = 10_000, features: int = 1 << 14) -> QualityModel:
-    """Estimate the labellers on all documents, and train the scorer on a sample of ``max_examples`` distinct texts."""
+def _fit_scorer(texts: DataFrame, labels: LabelModel, features: int) -> np.ndarray:
+    """The weights of so many hashed features, fitted to the label model's chances for a bounded sample of texts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -90,15 +90,22 @@ def fit_quality(docs: DataFrame, max_examples: int = 10_000, features: int = 1 <
                 }
             )
 
-    labels = estimate_labellers(docs)
-    sample = bounded_sample(docs.select("text"), max_examples).withColumn("draw", F.xxhash64("text"))
+    sample = texts.withColumn("draw", F.xxhash64("text"))
     schema = "draw long, votes array<tinyint>, features array<int>, shares array<float>"
     examples = sample.mapInArrow(describe, schema).toArrow().sort_by("draw")
     numbers, shares = (examples[name].combine_chunks() for name in ("features", "shares"))
     offsets = offsets_of(numbers.value_lengths().to_numpy())
     vectors = Vectors(numbers.flatten().to_numpy().astype(np.int64), shares.flatten().to_numpy(), offsets)
     targets = labels.posterior(_vote_matrix(examples["votes"]))
-    return QualityModel(labels, fit_sparse_logistic(vectors, features, targets, _prior_logit(labels)))
+    return fit_sparse_logistic(vectors, features, targets, _prior_logit(labels))
+
+
+def fit_quality(docs: DataFrame, max_examples: int = 10_000, features: int = 1 << 14) -> QualityModel:
+    """Estimate the labellers on all documents, and train the scorer on a sample of ``max_examples`` distinct texts."""
+    labels = estimate_labellers(docs)
+    weights = _fit_scorer(bounded_sample(docs.select("text"), max_examples), labels, features)
+    release_memory()
+    return QualityModel(labels, weights)
 
 
 def _quality(model: QualityModel) -> Column:
