@@ -1,5 +1,5 @@
 """An exact Jaccard join of word shingles by partitioning their universe (Deng, Li, Wen and Feng, 2015).
 
 ``segments`` states the pigeonhole argument, ``candidates`` finds what each text must be compared with, ``tiles``
-compares and links, and ``join`` holds the operators.
+brings those together, ``verification`` compares them, and ``join`` holds the operators.
 """

@@ -1,4 +1,4 @@
-"""Groups of near duplicates: the components of the exact Jaccard self-join of a corpus.
+"""Near duplicates: the components and link counts of the exact Jaccard self-join of a corpus.
 
 The documents are read several times and must come back alike each time, so pass a stored table.
 """
@@ -20,15 +20,22 @@ def _seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), F.col("doc_id").cast("long").alias("doc_id"), "text_key")
 
 
-def _linked_texts(
-    docs: DataFrame, measured: DataFrame, shingles: int, similarity: Similarity, tile_bytes: int, scratch: Scratch
-) -> DataFrame:
-    """The ``digest`` of each text that might have a partner, with the ``senior`` row of its component."""
+def _contending_texts(
+    docs: DataFrame, measured: DataFrame, shingles: int, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, int | None]:
+    """Each distinct ``text`` that might have a partner, with its first ``row`` and a ``number``, and their bytes."""
     picked = pick_documents(docs, candidates.contenders(docs, measured, shingles, similarity), "semi", scratch)
     keyed = picked.withColumns({"text_key": text_key(), "digest": candidates.digest()})
     distinct = keyed.dropDuplicates(["doc_id", "digest"]).select(_seniority().alias("row"), "digest", "text")
     numbered = distinct.withColumn("number", F.monotonically_increasing_id())
-    texts, text_bytes = scratch.materialise_measuring(numbered, F.sum(F.octet_length("text")))
+    return scratch.materialise_measuring(numbered, F.sum(F.octet_length("text")))
+
+
+def _linked_texts(
+    docs: DataFrame, measured: DataFrame, shingles: int, similarity: Similarity, tile_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """The ``digest`` of each text that might have a partner, with the ``senior`` row of its component."""
+    texts, text_bytes = _contending_texts(docs, measured, shingles, similarity, scratch)
     if not text_bytes:
         return texts.select("digest", F.col("row").alias("senior"))
 
@@ -65,6 +72,32 @@ def near_duplicate_components(
     return rows.select("doc_id", "n_shingles", F.col("senior.doc_id").alias("component_id"))
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:
+    """For every row: ``doc_id``, ``n_shingles``, and as ``n_links`` the number of other rows that it is linked with.
+
+    Exact copies are compared once, and no pair becomes a row. Unlike the components, exact counts need every two
+    near copies compared, so a group of them costs the square of its size, spread over tasks of ``tile_bytes``.
+
+    A text that is null or has no words has no links. Repeated rows are linked with each other, and rows without an
+    id count like any other. All else is as in :func:`near_duplicate_components`.
+    """
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
+    with Scratch(spark, "jaccard-join") as scratch:
+        measured, shingles = scratch.materialise_measuring(candidates.measure(docs, similarity), F.sum("n_shingles"))
+        copies = measured.where("n_shingles > 0").groupBy("digest").agg(F.count("*").alias("copies"))
+        links = copies.select("digest", (F.col("copies") - 1).alias("links"))
+        texts, text_bytes = _contending_texts(docs, measured, shingles or 0, similarity, scratch)
+        if text_bytes:
+            weights = never_broadcast(texts.select("number", "digest").join(never_broadcast(copies), "digest"))
+            listed = scratch.materialise(candidates.with_lists(texts, text_bytes, similarity).join(weights, "number"))
+            totals = never_broadcast(tiles.link_totals(listed, similarity, tile_bytes, scratch))
+            links = links.union(texts.join(totals, "number").select("digest", "links"))
+        by_text = links.groupBy("digest").agg(F.sum("links").alias("links"))
+        rows = salted_join(measured, by_text, "digest", salt("doc_id"), "left")
+        result = rows.select("doc_id", "n_shingles", F.zeroifnull("links").alias("n_links"))
+        return Scratch(spark, "link-counts").materialise(result)
+
+
 def keep_one_of_each_group(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:

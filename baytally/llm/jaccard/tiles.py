@@ -7,14 +7,12 @@ groups and connects most of a huge one. The second sweep covers all that is left
 list's main component need not meet again. So no link that could change a component is missed.
 """
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from baytally.llm.batches import elements_of, offsets_of, spans
 from baytally.llm.jaccard.segments import Similarity
-from baytally.llm.jaccard.shingles import numbered_sets
+from baytally.llm.jaccard.verification import connect_texts, count_partners
 from baytally.operators.components import connected_components
 from baytally.operators.rows import join_back, never_broadcast
 from baytally.sources.scratch import Scratch
@@ -22,40 +20,6 @@ from baytally.sources.scratch import Scratch
 _TEXT_OVERHEAD_BYTES = 512
 
 
-def _link_texts(texts: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links ``a`` - ``b`` between the components of these texts, enough to connect all that their lists link."""
-    texts = texts.combine_chunks().to_batches()[0]
-    sets = numbered_sets(texts["text"], similarity.shingle_words)
-    sizes = sets.sizes
-    components, before = np.unique(texts["component"].to_numpy(), return_inverse=True)
-    merged_into = np.arange(len(components))
-
-    posted = texts["postings"].flatten().to_numpy()
-    order = np.argsort(posted)
-    posted, poster = posted[order], texts["postings"].value_parent_indices().to_numpy()[order]
-    probes = texts["probes"].flatten().to_numpy()
-    list_starts = np.searchsorted(posted, probes)
-    list_lengths = np.searchsorted(posted, probes, side="right") - list_starts
-    probe_offsets = offsets_of(texts["probes"].value_lengths().fill_null(0).to_numpy())
-
-    last_holder = np.full(sets.values.max() + 1, -1, np.int32)
-    for text in np.flatnonzero(np.diff(probe_offsets)):
-        own_lists, own = slice(probe_offsets[text], probe_offsets[text + 1]), merged_into[before[text]]
-        others = np.flatnonzero(np.bincount(poster[spans(list_starts[own_lists], list_lengths[own_lists])]))
-        could_link = similarity.links(np.minimum(sizes[others], sizes[text]), sizes[others], sizes[text])
-        others = others[could_link & (merged_into[before[others]] != own)]
-        if len(others):
-            last_holder[sets.values[sets.offsets[text] : sets.offsets[text + 1]]] = text
-            in_both = last_holder[sets.values[elements_of(sets.offsets, others)]] == text
-            common = np.add.reduceat(in_both, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            linked = others[similarity.links(common, sizes[others], sizes[text])]
-            absorbed = np.bincount(merged_into[before[linked]], minlength=len(components)) > 0
-            merged_into[absorbed[merged_into]] = own
-
-    moved = merged_into != np.arange(len(components))
-    return pa.table({"a": components[moved], "b": components[merged_into[moved]]})
-
-
 def _homes(texts: DataFrame) -> DataFrame:
     """Each ``number`` and its ``bytes`` with a ``home``: the least number of a text that has one of its anchors."""
     anchored = texts.select("number", "bytes", F.explode_outer("anchors").alias("anchor"))
@@ -109,8 +73,8 @@ def _members(cells: DataFrame, *keys: str) -> DataFrame:
     return sides.select(*keys, "side", F.explode("numbers").alias("number"))
 
 
-def _meet(guests: DataFrame, hosts: DataFrame, keys: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links from the probing texts of guest cells to the posted texts of host cells with the same ``keys``."""
+def _gather(guests: DataFrame, hosts: DataFrame, keys: list[str], texts: DataFrame, *carried: str) -> GroupedData:
+    """By pair of tiles, the probing texts of guest cells and the posted texts of host cells with the same ``keys``."""
     hosts = hosts.select(*keys, F.col("tile").alias("host_tile"), "posted").where("size(posted) > 0")
     meetings = join_back(guests.select(*keys, "tile", "probing").where("size(probing) > 0"), hosts, keys)
     present = _members(meetings, "tile", "host_tile").groupBy("number", "tile", "host_tile")
@@ -118,16 +82,21 @@ def _meet(guests: DataFrame, hosts: DataFrame, keys: list[str], texts: DataFrame
     equipped = roles.join(never_broadcast(texts), "number").select(
         "tile",
         "host_tile",
-        "component",
+        *carried,
         "text",
         F.when(F.col("guest"), F.col("probes")).alias("probes"),
         F.when(F.col("host"), F.col("postings")).alias("postings"),
     )
+    return equipped.groupBy("tile", "host_tile")
+
+
+def _meet(guests: DataFrame, hosts: DataFrame, keys: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between the components of the texts that :func:`_gather` brings together."""
 
     def link(group: pa.Table) -> pa.Table:
-        return _link_texts(group, similarity)
+        return connect_texts(group, similarity)
 
-    return equipped.groupBy("tile", "host_tile").applyInArrow(link, "a long, b long")
+    return _gather(guests, hosts, keys, texts, "component").applyInArrow(link, "a long, b long")
 
 
 def _merge(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -182,3 +151,18 @@ def components_of(texts: DataFrame, similarity: Similarity, tile_bytes: int, scr
     if remaining:
         labels = _merge(labels, _second_sweep(unsettled, similarity, tile_bytes, scratch), scratch)
     return labels.select("number", "component")
+
+
+def link_totals(texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch) -> DataFrame:
+    """The ``number`` of each linked text, with the ``copies`` of all its partners added up as ``links``.
+
+    Every two tiles of a list meet, since no pair may be skipped, but a task still returns one row for each text.
+    """
+
+    def count(group: pa.Table) -> pa.Table:
+        return count_partners(group, similarity)
+
+    tiles = _deal_by_home(scratch.materialise(_homes(texts)), tile_bytes)
+    cells = scratch.materialise(_cells(texts.withColumn("component", F.col("number")), tiles).drop("component"))
+    counted = _gather(cells, cells, ["list"], texts, "number", "copies").applyInArrow(count, "number long, links long")
+    return counted.groupBy("number").agg(F.sum("links").alias("links"))

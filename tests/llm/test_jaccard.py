@@ -16,7 +16,7 @@ from baytally.llm import jaccard, queries
 from baytally.llm.batches import mix
 from baytally.llm.jaccard.candidates import with_lists
 from baytally.llm.jaccard.exchange import FLAG_BITS, exchange
-from baytally.llm.jaccard.join import keep_one_of_each_group, near_duplicate_components
+from baytally.llm.jaccard.join import count_links, keep_one_of_each_group, near_duplicate_components
 from baytally.llm.jaccard.segments import Similarity
 from baytally.llm.jaccard.shingles import Sets
 from tests.llm.corpus import documents, prose, sql_rows, with_clashing, words
@@ -150,8 +150,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "copy") == {(number, "mine"): 1 for number in (1, 2, 3, 4, 6, 7, 8, -9, 10, None)}
 
 
-def test_no_documents_give_no_rows(spark):
-    assert near_duplicate_components(documents(spark, [])).collect() == []
+def test_link_counts_equal_those_of_all_pairs_with_copies_and_odd_rows(spark):
+    similarity, texts = Similarity(4, 85), hard_corpus()
+    rows = [*enumerate(texts + texts[:60] * 2, start=100), *ODD_ROWS]
+    ends = Counter(end for pair in links([text for _, text in rows], similarity) for end in pair)
+    found = count_links(with_clashing(documents(spark, rows), "links copies number"), similarity, tile_bytes=30_000)
+    assert bag(found, "doc_id", "n_links") == Counter((doc_id, ends[place]) for place, (doc_id, _) in enumerate(rows))
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_components, count_links])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
