@@ -13,6 +13,7 @@ from baytally.functions.times import clock_time
 from baytally.operators import quality
 from baytally.operators.conform import cleanse, enrich
 from baytally.operators.rows import union_all
+from baytally.session import side_by_side
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
 from baytally.sources.stored_payments import MONTH, UNIFIED, stored_form
@@ -43,6 +44,13 @@ def _audits(payments: DataFrame, generation: Generation, vat_rate: Decimal) -> d
     return {QUALITY_CHECKS: partial(quality.check, payments, rules), COVERAGE: partial(coverage, payments)}
 
 
+def _findings(layer: Layer) -> dict[str, int]:
+    outcomes = layer.table(QUALITY_CHECKS).read().collect()
+    for rule, violations, passed in outcomes:
+        log.log(logging.INFO if passed else logging.WARNING, "%s: %d rows break %s", UNIFIED, violations, rule)
+    return {rule: violations for rule, violations, passed in outcomes if not passed}
+
+
 def cleansed_for_storage(
     raw: DataFrame,
     feed: Feed,
@@ -64,10 +72,7 @@ def audit_silver(layer: Layer, generation: Generation, vat_rate: Decimal, run: L
     ``audit_quality_checks`` and ``audit_coverage``. A failed check removes nothing and stops nothing.
     """
     layer.replace_tables(_audits(layer.table(UNIFIED).read(), generation, vat_rate), run)
-    outcomes = layer.table(QUALITY_CHECKS).read().collect()
-    for rule, violations, passed in outcomes:
-        log.log(logging.INFO if passed else logging.WARNING, "%s: %d rows break %s", UNIFIED, violations, rule)
-    return {rule: violations for rule, violations, passed in outcomes if not passed}
+    return _findings(layer)
 
 
 def build_silver(
@@ -81,7 +86,10 @@ def build_silver(
     run: Load | None = None,
     now: datetime | None = None,
 ) -> dict[str, int]:
-    """Replace the cleansed tables, partitioned by ``month_label``, and return the findings of :func:`audit_silver`."""
+    """Replace the cleansed tables, partitioned by ``month_label``, and audit them as :func:`audit_silver` does.
+
+    The unified table and the audits are written at the same time, both from the providers' new files.
+    """
 
     def cleansed(feed: Feed) -> DataFrame:
         return cleansed_for_storage(raw_feeds[feed], feed, site_map, tariff_bands, generation, vat_rate, now)
@@ -89,5 +97,9 @@ def build_silver(
     by_provider = {provider_table_name(feed): partial(cleansed, feed) for feed in generation.feeds}
     drafts = layer.draft_tables(by_provider, run, MONTH)
     unified = union_all(layer.read_with(drafts, name) for name in by_provider)
-    layer.commit(drafts | layer.draft_tables({UNIFIED: lambda: unified}, run, MONTH), run)
-    return audit_silver(layer, generation, vat_rate, run)
+    unify = partial(layer.draft_tables, {UNIFIED: lambda: unified}, run, MONTH)
+    audit = partial(layer.draft_tables, _audits(unified, generation, vat_rate), run)
+    for written in side_by_side(layer.spark, [unify, audit]):
+        drafts |= written.result()
+    layer.commit(drafts, run)
+    return _findings(layer)
