@@ -6,7 +6,6 @@ Both are built from plain column expressions. The 64 vote counters of a fingerpr
 
 from collections.abc import Sequence
 from functools import reduce
-from hashlib import sha256
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +15,6 @@ BLOCKS = 4
 _BLOCK_BITS = 64 // BLOCKS
 
 
-def place_mask(place: int) -> int:
-    """Bits that are flipped in the hash of the word at a place in a window.
-
-    Without them a word that fills a third of a window would decide its fingerprint, and all windows rich in "the"
-    would be candidates for each other.
-    """
-    return int.from_bytes(sha256(str(place).encode()).digest()[:8], signed=True)
-
-
 def _at_least(digits: Sequence[str], votes: int) -> str:
     """SQL for the bits whose counters have reached a number of votes."""
 
@@ -37,12 +27,12 @@ def _at_least(digits: Sequence[str], votes: int) -> str:
 def with_fingerprints(windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Rows of ``words`` and ``position``, once for each of the odd widths that fits into the words from there.
 
-    The new columns are ``width`` and ``fingerprint``, each bit of which is that of most of the masked word hashes.
-    Wider windows carry on counting where narrower ones stopped.
+    The new columns are ``width`` and ``fingerprint``, each bit of which is that of most of the word hashes, in
+    whatever order they stand. Wider windows carry on counting where narrower ones stopped.
     """
 
     def word_hash(offset: int) -> Column:
-        return F.xxhash64(F.get("words", F.col("position") + offset)).bitwiseXOR(place_mask(offset))
+        return F.xxhash64(F.get("words", F.col("position") + offset))
 
     digits, counted = ["digit_0"], windows.withColumn("digit_0", word_hash(0))
     for width in range(1, max(widths) + 1, 2):

@@ -25,8 +25,7 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_the_windows_word_hashes(sp
     hashes = text.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
     found = simhash.with_fingerprints(text.withColumn("position", F.explode(F.lit(list(range(40))))), widths)
 
-    def majority(plain):
-        window = [value ^ simhash.place_mask(place) for place, value in enumerate(plain)]
+    def majority(window):
         return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in window) > len(window))
 
     assert {(row.position, row.width): row.fingerprint % 2**64 for row in found.collect()} == {
@@ -34,6 +33,13 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_the_windows_word_hashes(sp
     }
 
 
+def test_a_fingerprint_does_not_depend_on_where_a_word_was_inserted(spark):
+    item = words(Random(2), 14)
+    rows = [([*item[:place], "inserted", *item[place:]], 0) for place in range(15)]
+    found = simhash.with_fingerprints(spark.createDataFrame(rows, "words array<string>, position int"), [15])
+    assert list(bag(found, "fingerprint").values()) == [15]
+
+
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
     rng = Random(radius)
