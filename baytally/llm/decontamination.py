@@ -1,17 +1,18 @@
 """Finding benchmark items inside documents, with built-in expressions only.
 
-Windows of the items' sizes slide over every document and are fingerprinted with SimHash. A multi-index over the
-fingerprints of the items' own windows yields every pair within a Hamming radius. Each such pair says where the item
-would start in the document, and the passage of the item's exact length there is verified by weighted shingles.
+A window slides over every document a word at a time and is fingerprinted with SimHash. A multi-index over the
+fingerprints of the items' anchors yields every pair within a Hamming radius. Around each such pair, every passage of
+the item's exact length is verified by weighted shingles.
 
-Documents are stepped through a few words at a time while items are indexed at every offset, so an item that is
-copied word for word is always found. Case, punctuation and spacing play no part.
+An item's anchors are so many of its shingles that a passage with none of them cannot be similar enough, and windows
+are no wider than a shingle, since edits can move the fingerprint of any wider one beyond the radius. The result is
+therefore that of verifying every passage of every document. Case, punctuation and spacing play no part.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baytally.llm import simhash
@@ -19,11 +20,8 @@ from baytally.llm.frames import pick_documents, text_key, with_total_before
 from baytally.operators.rows import join_back
 from baytally.sources.scratch import Scratch
 
-# Wider windows would make the generated method too long for the JVM to compile. Longer items have many of these.
-_WIDTHS = (1, 3, 7, 11, 15, 21, 27)
-_STRIDE = 4
-# Narrower windows resemble one another by chance too often to be used where a wider one fits.
-_NARROWEST_SECOND_WIDTH = 11
+# Wider windows would make the generated method too long for the JVM to compile.
+_WIDEST_WINDOW = 27
 _MATCHES = "doc_id long, text_key long, item_id long, start int, similarity double"
 
 
@@ -31,7 +29,7 @@ _MATCHES = "doc_id long, text_key long, item_id long, start int, similarity doub
 class Matching:
     """What counts as a benchmark item in a document.
 
-    ``radius``: in how many of 64 bits the fingerprints of two windows may differ.
+    ``radius``: in how many of 64 bits the fingerprints of two windows may differ. The matches do not depend on it.
     ``shingle_words``, ``min_similarity``: a passage matches if it has this share of the item's shingles, by weight.
     ``min_words``: shorter items are everyday phrases rather than evidence, and match nothing.
     ``index_rows``: the size of the index that is broadcast; a larger benchmark takes several passes over the corpus.
@@ -44,8 +42,8 @@ class Matching:
     index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if self.min_words < max(_STRIDE, self.shingle_words):
-            raise ValueError(f"min_words must be at least {_STRIDE} and at least shingle_words")
+        if self.min_words < self.shingle_words:
+            raise ValueError("min_words must be at least shingle_words")
 
 
 def _words(text: str) -> Column:
@@ -53,29 +51,17 @@ def _words(text: str) -> Column:
 
 
 def _shingles(words: str, width: int) -> Column:
-    """The distinct shingles of an array of words; the words themselves as one if they are fewer."""
+    """The shingles of an array of words, in order; the words themselves as one if they are fewer."""
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(firsts, lambda first: F.array_join(F.slice(words, first, width), " ")))
-
-
-def _window_widths(length: Column) -> Column:
-    """The widest window that a stepped search is sure to find in an item, and one half as wide, which edits spare."""
-
-    def widest_within(limit: Column) -> Column:
-        return F.array_max(F.filter(F.lit(list(_WIDTHS)), lambda width: width <= limit))
-
-    widest = widest_within(length - _STRIDE + 1)
-    half = F.least(widest, F.greatest(widest_within(widest / 2), F.lit(_NARROWEST_SECOND_WIDTH)))
-    return F.array_distinct(F.array(widest, half))
+    return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, width), " "))
 
 
 def _prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct items with their ``words`` and window ``widths``, a number ``item``, and their ``corpus_pass``."""
+    """The distinct items with their ``words`` and ``length``, a number ``item``, and their ``corpus_pass``."""
     worded = benchmark.select(F.col("item_id").cast("long"), _words("text").alias("words"))
-    items = worded.where(F.size("words") >= matching.min_words).distinct()
-    items = items.withColumn("widths", _window_widths(F.size("words")))
-    windows = F.aggregate("widths", F.lit(0).cast("long"), lambda total, width: total + F.size("words") - width + 1)
-    index_rows = windows * simhash.BLOCKS * len(simhash.block_errors(matching.radius))
+    items = worded.where(F.size("words") >= matching.min_words).distinct().withColumn("length", F.size("words"))
+    most_anchors = F.col("length").cast("long") - matching.shingle_words + 1
+    index_rows = most_anchors * simhash.BLOCKS * len(simhash.block_errors(matching.radius))
     numbered = with_total_before(items, "item", index_rows, [F.xxhash64("words"), F.col("item_id")])
     return numbered.withColumn("corpus_pass", F.expr(f"item div {matching.index_rows:d}"))
 
@@ -85,45 +71,67 @@ def _shingle_weights(items: DataFrame, item_count: int, width: int) -> DataFrame
 
     Weights are whole thousandths, so their sums do not depend on the order of adding.
     """
-    shingles = items.select("item", "corpus_pass", F.explode(_shingles("words", width)).alias("shingle"))
+    shingle = F.explode(F.array_distinct(_shingles("words", width))).alias("shingle")
+    shingles = items.select("item", "length", "corpus_pass", shingle)
     rarity = F.round(1000 * F.log1p(item_count / F.count("*"))).cast("long")
     weighted = join_back(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
     return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("total")), "item")
 
 
-def _windows(texts: DataFrame, widths: list[int], stride: int) -> DataFrame:
-    last = F.greatest(F.size("words") - min(widths), F.lit(0))
-    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
-    return simhash.with_fingerprints(positions, widths)
+def _anchors(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's shingles, less as many as together fall short of ``min_similarity``.
 
+    Any such choice finds all matches. Shingles of short or repeated words are left out first, as many texts have them.
+    """
+    letters = F.length(F.array_join(F.array_distinct(F.split("shingle", " ")), ""))
+    so_far = F.sum("weight").over(Window.partitionBy("item").orderBy(letters, "shingle"))
+    return weights.withColumn("share", so_far / F.col("total")).where(F.col("share") >= min_similarity)
 
-def _index(items: DataFrame, widths: list[int], radius: int) -> DataFrame:
-    windows = _windows(items, widths, 1).where(F.array_contains("widths", F.col("width")))
-    return simhash.hamming_index(windows, radius).select(
-        "key",
-        "item",
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.col("position").alias("offset"),
-        F.size("words").alias("length"),
-    )
+
+def _windows(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """A fingerprint for the ``position`` of every shingle, taken of an odd number of its words so that no vote ties."""
+    last = F.greatest(F.size("words") - shingle_words, F.lit(0))
+    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
+    return simhash.with_fingerprints(positions, [min(shingle_words - 1 + shingle_words % 2, _WIDEST_WINDOW)])
 
 
-def _candidates(docs: DataFrame, index: DataFrame, widths: list[int], radius: int) -> DataFrame:
-    """Each distinct ``passage`` of a document that lies where an ``item`` would, and its first ``start``."""
+def _index(weights: DataFrame, matching: Matching) -> DataFrame:
+    anchors = _anchors(weights, matching.min_similarity).withColumn("words", F.split("shingle", " "))
+    keyed = simhash.hamming_index(_windows(anchors, matching.shingle_words), matching.radius)
+    return keyed.select("key", "item", "length", F.col("fingerprint").alias("item_fingerprint"))
+
+
+def _candidates(docs: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``stretch`` of a document, from word ``origin`` on, that holds the passages around anchors of an ``item``.
+
+    Stretches start at multiples of the item's length, so that the many anchors of one copy share one or two.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), _words("text").alias("words"))
-    probes = simhash.with_block_keys(_windows(texts, widths, _STRIDE))
+    probes = simhash.with_block_keys(_windows(texts, matching.shingle_words))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(F.broadcast(index), "key").where(distance <= radius)
-    start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
-    passage = F.slice("words", start + 1, F.col("length")).alias("passage")
-    return near.groupBy("doc_id", "text_key", "item", passage).agg(F.min(start).alias("start"))
+    near = probes.join(F.broadcast(index), "key").where(distance <= matching.radius)
+    position, length = F.col("position"), F.col("length")
+    origin = F.greatest(position - position % length - length, F.lit(0))
+    stretch = F.slice("words", origin + 1, 3 * length)
+    return near.select("doc_id", "text_key", "item", origin.alias("origin"), stretch.alias("stretch")).distinct()
 
 
 def _verify(candidates: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
-    """The best passage of each document for each item, if it is similar enough."""
-    shingles = candidates.withColumn("shingle", F.explode(_shingles("passage", matching.shingle_words)))
-    common = shingles.join(F.broadcast(weights), ["item", "shingle"]).groupBy("doc_id", "text_key", "item", "start")
-    passages = common.agg((F.sum("weight") / F.max("total")).alias("similarity"))
+    """The best passage of each document for each item, if it is similar enough.
+
+    As a passage slides along a stretch, it gains a shingle's weight where that enters and loses it where it leaves. A
+    repeat of a shingle enters only once the one before it has left.
+    """
+    stretch = ["doc_id", "text_key", "item", "origin"]
+    placed = F.posexplode(_shingles("stretch", matching.shingle_words)).alias("place", "shingle")
+    common = candidates.select(*stretch, placed).join(F.broadcast(weights), ["item", "shingle"])
+    leaves = F.col("place") + 1
+    previous_leaves = F.lag(leaves, 1, 0).over(Window.partitionBy(*stretch, "shingle").orderBy("place"))
+    enters = F.greatest(F.col("place") + matching.shingle_words - F.col("length"), previous_leaves)
+    change = F.stack(F.lit(2), "enters", "weight", leaves, -F.col("weight")).alias("offset", "change")
+    changes = common.withColumn("enters", enters).select(*stretch, "total", change)
+    held = F.sum("change").over(Window.partitionBy(*stretch).orderBy("offset"))
+    passages = changes.withColumns({"start": F.col("origin") + F.col("offset"), "similarity": held / F.col("total")})
     similar = passages.where(F.col("similarity") >= matching.min_similarity)
     best_start = F.min_by("start", F.struct(-F.col("similarity"), "start"))
     return similar.groupBy("doc_id", "text_key", "item").agg(
@@ -140,17 +148,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "benchmark-matches")
-    summary = F.struct(F.count("*"), F.flatten(F.collect_set("widths")), F.collect_set("corpus_pass"))
-    items, (item_count, widths, passes) = scratch.materialise_measuring(_prepare_items(benchmark, matching), summary)
+    summary = F.struct(F.count("*"), F.collect_set("corpus_pass"))
+    items, (item_count, passes) = scratch.materialise_measuring(_prepare_items(benchmark, matching), summary)
     if not item_count:
         return spark.read.schema(_MATCHES).parquet()
 
-    widths, found = sorted(set(widths)), []
+    found = []
     weights = scratch.materialise(_shingle_weights(items, item_count, matching.shingle_words))
     for corpus_pass in sorted(passes):
         in_pass = F.col("corpus_pass") == corpus_pass
-        index = scratch.materialise(_index(items.where(in_pass), widths, matching.radius))
-        candidates = _candidates(docs, index, widths, matching.radius)
+        index = scratch.materialise(_index(weights.where(in_pass), matching))
+        candidates = _candidates(docs, index, matching)
         matches = _verify(candidates, weights.where(in_pass), matching)
         named = matches.join(F.broadcast(items.where(in_pass).select("item", "item_id")), "item")
         found.append(scratch.materialise(named.select("doc_id", "text_key", "item_id", "start", "similarity")))

@@ -1,6 +1,7 @@
 """SimHash windows and benchmark matching, against plain counting."""
 
 import math
+from collections import Counter
 from random import Random
 
 import pytest
@@ -19,6 +20,31 @@ def benchmark(spark, items):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
+def matches_among_all_passages(texts, items, matching):
+    def shingles(said):
+        return set(zip(*(said[first:] for first in range(matching.shingle_words))))
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+
+    def weight(some):
+        return sum(round(1000 * math.log1p(len(items) / holders[shingle])) for shingle in some)
+
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        for doc_id, text in enumerate(texts):
+            shared = [weight(own & shingles(text[start : start + len(item)])) for start in range(len(text))]
+            if max(shared) / weight(own) >= matching.min_similarity:
+                yield doc_id, item_id, shared.index(max(shared)), max(shared) / weight(own)
+
+
+def assert_as_if_all_passages_were_scored(spark, texts, items, matching=Matching()):
+    expected = Counter(matches_among_all_passages(texts, items, matching))
+    found = find_items(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)), matching)
+    found = bag(found, "doc_id", "item_id", "start", "similarity")
+    assert len(expected) > len(texts) / 4
+    assert found == expected, f"found {len(found)} of {len(expected)}"
+
+
 def test_each_bit_of_a_fingerprint_is_the_majority_of_the_windows_word_hashes(spark):
     widths = [1, 3, 7, 11, 15, 23, 31]
     text = spark.range(1).select(F.lit(words(Random(1), 40)).alias("words"))
@@ -77,6 +103,33 @@ def test_edited_items_are_found_but_not_shuffled_ones_or_short_quotes(spark):
     assert bag(found, "doc_id", "item_id") == {(number, number): 1 for number in range(30)}
 
 
+@pytest.mark.parametrize("dropped, added", [(0, 1), (1, 0), (1, 1)], ids=["inserted", "deleted", "replaced"])
+def test_short_items_with_one_edit_are_found_at_every_alignment(spark, dropped, added):
+    # The items and their corrupted copies are made up for the test.
+    rng = Random(8)
+    items = [words(rng, length) for length in range(14, 31)]
+    copies = [item[:n] + ["changed"] * added + item[n + dropped :] for item in items for n in range(len(item))]
+    texts = [words(rng, before) + copy + words(rng, 5) for copy in copies for before in range(4)]
+    assert_as_if_all_passages_were_scored(spark, texts, items)
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(shingle_words=2, min_similarity=0.75)])
+def test_much_edited_and_repetitive_items_are_found_whenever_a_passage_is_similar_enough(spark, matching):
+    # The items and their corrupted copies are made up for the test.
+    rng, texts = Random(9), []
+    items = [*ITEMS[:-1], ["the"] * 8, words(rng, 5) * 4, rng.choices(["the", "of", "a"], k=25)]
+    for item in items * 20:
+        text = words(rng, rng.randrange(70))
+        for _ in range(rng.randint(1, 2)):
+            copy = list(item)
+            for _ in range(rng.randint(1, 1 + len(item) // 6)):
+                place = rng.randrange(len(copy))
+                copy[place : place + rng.randrange(3)] = words(rng, rng.randrange(3))
+            text += copy + words(rng, rng.randrange(4))
+        texts.append(text)
+    assert_as_if_all_passages_were_scored(spark, texts, items, matching)
+
+
 def test_a_phrase_that_all_items_share_weighs_less(spark):
     stem = "which one of the following statements about the passage above is true".split()
     items = [stem + [f"answer{item}x{place}" for place in range(6)] for item in range(10)]
