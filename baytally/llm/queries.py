@@ -25,7 +25,6 @@ from baytally.sources.scratch import Scratch
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SHARDS = 16
-RELAXATION = 3.0
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -98,7 +97,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the largest inner products with each vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
-    return neighbours.search(neighbours.build_forest(vectors), queries, k=20, relaxation=RELAXATION)
+    return neighbours.search(neighbours.build_forest(vectors), queries, k=20)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

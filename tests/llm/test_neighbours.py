@@ -90,3 +90,22 @@ def test_the_query_recalls_nine_in_ten_true_neighbours(spark, data_root):
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert neighbours.recall(found, exact) >= 0.9
     assert neighbours.recall(exact.where("rank <= 5"), exact) == 0.25
+
+
+def with_one_long(rng):
+    vectors = rng.normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 2
+    return vectors
+
+
+def with_unequal_norms(rng):
+    return rng.normal(size=(2000, 64)) * rng.lognormal(sigma=0.3, size=(2000, 1))
+
+
+@pytest.mark.parametrize("make", [with_one_long, with_unequal_norms])
+def test_the_query_finds_every_true_neighbour_whatever_the_norms(spark, tmp_path, make):
+    vectors = make(np.random.default_rng(3))
+    table(spark, enumerate(vectors.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
+    exact = spark.createDataFrame(nearest(vectors, range(0, 2000, 20), 20), ["query_id", "rank", "vec_id", "score"])
+    assert neighbours.recall(queries.nearest_vectors(spark, str(tmp_path)), exact) == 1
