@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.operators.rows import salt, salted_join
+from baytally.operators.rows import salt, salted_join, union_all
 from baytally.sources.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,7 +43,7 @@ class TreeSettings:
     ``min_z``: siblings whose shares of unwanted pages lie fewer standard errors apart are merged as ``*``.
     ``smoothing``: how many labels the parent's share is worth; a host's parent share is ``prior``.
     ``max_purity``: templates with at least this smoothed share are rejected.
-    ``depth``: levels of the tree; whatever lies deeper in a path is the one wildcard ``**``.
+    ``depth``: if given, the most levels of the tree; whatever lies deeper in a path is the one wildcard ``**``.
     """
 
     min_urls: int = 3
@@ -51,7 +51,7 @@ class TreeSettings:
     smoothing: float = 2.0
     prior: float = 0.1
     max_purity: float = 0.8
-    depth: int = 6
+    depth: int | None = None
 
 
 def host_of(url: Column) -> Column:
@@ -82,9 +82,11 @@ def mentions_spam(text: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
     return F.arrays_overlap(F.split(F.lower(text), r"\P{L}+"), F.lit(list(words)))
 
 
-def _segments(path: Column, depth: int) -> Column:
+def _segments(path: Column, depth: int | None) -> Column:
     shaped = F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
     segments = F.array_remove(F.split(shaped, "/"), "")
+    if depth is None:
+        return segments
     return F.when(F.size(segments) > depth, F.array_append(F.slice(segments, 1, depth), "**")).otherwise(segments)
 
 
@@ -100,49 +102,87 @@ def _alike(one: Column, other: Column, min_z: float) -> Column:
     return (shares[0] - shares[1]) ** 2 <= min_z**2 * pooled * (1 - pooled) * spread
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings, scratch: Scratch) -> DataFrame:
-    """Shapes with their ``template`` one segment longer, if they have a segment at that level."""
-    segment = F.get("segments", level)
+def _segments_after(count: Column) -> Column:
+    return F.slice("segments", count + 1, F.size("segments"))
 
-    def below(name: Column | str) -> Column:
-        return F.concat_ws("/", "template", F.when(segment.isNotNull(), name))
+
+def _descend(shapes: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame:
+    """Shapes with the first of their remaining ``segments`` moved into their ``template``."""
+    segment = F.get("segments", 0)
+
+    def below(name: Column) -> Column:
+        return F.concat_ws("/", "template", name)
 
     literal = shapes.withColumn("branch", below(segment))
     support = literal.groupBy("branch").agg(F.sum("urls").alias("support"))
-    branch = F.when(F.col("support") < settings.min_urls, below("{rare}")).otherwise(F.col("branch"))
+    branch = F.when(F.col("support") < settings.min_urls, below(F.lit("{rare}"))).otherwise(F.col("branch"))
     pooled = salted_join(literal, support, "branch", salt("shape")).withColumn("branch", branch).drop("support")
     pooled = scratch.materialise(pooled)
 
-    branches = _totals(pooled.where(segment.isNotNull()), "template", "branch")
+    branches = _totals(pooled, "template", "branch")
     own = F.struct("labelled", "unwanted", "branch")
     largest = branches.groupBy("template").agg(F.max(own).alias("largest"), F.count("*").alias("siblings"))
     merges = (F.col("siblings") > 1) & _alike(own, F.col("largest"), settings.min_z)
     verdicts = salted_join(branches, largest, "template", salt("branch")).select("branch", merges.alias("merges"))
 
-    template = F.when(F.col("merges"), below("*")).otherwise(F.col("branch"))
+    template = F.when(F.col("merges"), below(F.lit("*"))).otherwise(F.col("branch"))
     judged = salted_join(pooled, verdicts, "branch", salt("shape"), "left")
-    return judged.withColumn("template", template).drop("branch", "merges")
+    return judged.withColumns({"template": template, "segments": _segments_after(F.lit(1))}).drop("branch", "merges")
+
+
+def _smoothed(parent_purity: Column, smoothing: float) -> Column:
+    return (F.col("evidence.unwanted") + smoothing * parent_purity) / (F.col("evidence.labelled") + smoothing)
 
 
-def _smooth(shapes: DataFrame, level: int, smoothing: float) -> DataFrame:
-    """Shapes of at least ``level`` segments with their ``purity`` moved from their parent's to their template's."""
+def _smooth(shapes: DataFrame, smoothing: float) -> DataFrame:
+    """Shapes with their ``purity`` moved from their parent's to their template's."""
     evidence = _totals(shapes, "template").select("template", F.struct("labelled", "unwanted").alias("evidence"))
-    smoothed = (F.col("evidence.unwanted") + smoothing * F.col("purity")) / (F.col("evidence.labelled") + smoothing)
-    purity = F.when(F.size("segments") >= level, smoothed).otherwise(F.col("purity"))
+    purity = _smoothed(F.col("purity"), smoothing)
     return salted_join(shapes, evidence, "template", salt("shape")).withColumn("purity", purity).drop("evidence")
 
 
+def _follow_shared(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Shapes descended and smoothed, in one step, through all the levels at which their template does not branch."""
+    agree = F.zip_with("lowest", "highest", lambda one, other: one.eqNullSafe(other))
+    shared = (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+    extremes = shapes.groupBy("template").agg(
+        F.struct(*(F.sum(count).alias(count) for count in _COUNTS)).alias("evidence"),
+        F.min("segments").alias("lowest"),
+        F.max("segments").alias("highest"),
+    )
+    runs = extremes.select("template", "evidence", shared.alias("shared"))
+
+    run = F.slice("segments", 1, F.col("shared"))
+    names = F.when(F.col("evidence.urls") < settings.min_urls, F.array_repeat(F.lit("{rare}"), "shared")).otherwise(run)
+    moved = {
+        "template": F.concat_ws("/", "template", names),
+        "purity": F.aggregate(run, "purity", lambda purity, _: _smoothed(purity, settings.smoothing)),
+        "segments": _segments_after(F.col("shared")),
+    }
+    return salted_join(shapes, runs, "template", salt("shape")).withColumns(moved).drop("evidence", "shared")
+
+
 def _learn_templates(urls: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame:
     """Each ``shape``, a host and path without its numbers, with its ``template`` and that one's ``purity``."""
     counted = urls.groupBy("shape", F.col("host").alias("template"), "segments").agg(
         F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("unwanted")
     )
-    rooted = counted.withColumn("purity", F.lit(settings.prior))
-    shapes, deepest = scratch.materialise_measuring(rooted, F.max(F.size("segments")))
-    for level in range(deepest or 0):
-        shapes = scratch.materialise(_smooth(shapes, level, settings.smoothing))
-        shapes = scratch.materialise(_descend(shapes, level, settings, scratch))
-    return _smooth(shapes, deepest or 0, settings.smoothing).select("shape", "template", "purity")
+    finished = []
+
+    def unfinished(shapes: DataFrame) -> tuple[DataFrame, int]:
+        goes_on = F.size("segments") > 0
+        stored, left = scratch.materialise_measuring(shapes, F.count_if(goes_on))
+        finished.append(stored.where(~goes_on).select("shape", "template", "purity"))
+        return stored.where(goes_on), left
+
+    rooted = scratch.materialise(counted.withColumn("purity", F.lit(settings.prior)))
+    shapes, left = unfinished(_smooth(rooted, settings.smoothing))
+    while left:
+        shapes, left = unfinished(_follow_shared(shapes, settings))
+        if left:
+            descended = scratch.materialise(_descend(shapes, settings, scratch))
+            shapes, left = unfinished(_smooth(descended, settings.smoothing))
+    return union_all(finished)
 
 
 def judge_urls(

@@ -57,6 +57,19 @@ def test_similar_branches_merge_and_only_pure_templates_are_rejected(spark):
     assert [found[n].purity for n in (100, 101, 102)] == pytest.approx([(30 + 2 * offers) / 32, 0.4, 0.1])
 
 
+@pytest.mark.parametrize("shared", [6, 500])
+def test_branches_are_told_apart_however_deep_they_part(spark, shared):
+    # The addresses are made up for the test.
+    stem, tail = "site.test" + "/ab" * shared, "/cd" * 5_000
+    rows = [(f"http://{stem}/{name}/{number}", name == "offers") for name in ("news", "offers") for number in range(30)]
+    rows += [(f"http://{stem}", None), (f"http://lone.test{tail}", None)]
+    found = by_id(judge_urls(pages(spark, [(n, *row) for n, row in enumerate(rows)]), F.col("spam")), "page_id")
+    assert [found[n].verdict for n in range(62)] == ["allow"] * 30 + ["block"] * 30 + ["allow"] * 2
+    templates = [stem + "/news/{n}", stem + "/*/{n}", stem, "lone.test" + "/{rare}" * 5_000]
+    assert [found[n].template for n in (0, 30, 60, 61)] == templates
+    assert [found[n].purity for n in (0, 30, 60, 61)] == pytest.approx([0.5 / 16**2, 1 - 0.5 / 16**2, 0.5, 0.1])
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(pages(spark, []), F.col("spam")).collect() == []
 
