@@ -60,9 +60,9 @@ def cleansed_for_storage(
     vat_rate: Decimal,
     now: datetime | None = None,
 ) -> DataFrame:
-    """A feed's payments as its table holds them. Busy months are split over files and quiet ones kept whole."""
+    """A feed's payments as its table holds them. They are not regrouped: each task writes the months that it has."""
     payments = stored_form(enrich(cleanse({feed: raw}, vat_rate), [feed], site_map, tariff_bands), generation, vat_rate)
-    return payments.withColumn(CLOCK_COLUMN, clock_time(now)).hint("rebalance", MONTH)
+    return payments.withColumn(CLOCK_COLUMN, clock_time(now))
 
 
 def audit_silver(layer: Layer, generation: Generation, vat_rate: Decimal, run: Load | None = None) -> dict[str, int]:

@@ -83,8 +83,7 @@ def _revise_payments(
     months = set().union(*(revision.months for revision in revisions.values()))
 
     def revised(name: str) -> DataFrame:
-        stored = silver.table(name).read(partitions=revisions[name].months)
-        return revisions[name].apply(stored).hint("rebalance", MONTH)
+        return revisions[name].apply(silver.table(name).read(partitions=revisions[name].months))
 
     drafts = silver.draft_tables({name: partial(revised, name) for name in revisions}, partition_by=MONTH)
     kept_months = dict.fromkeys(names, months) | {name: months - revisions[name].months for name in revisions}
