@@ -42,15 +42,15 @@ def _month_of(partition: str) -> str:
 def weigh_clashes(index: IdIndex, claims: DataFrame, scratch: Scratch) -> tuple[DataFrame | None, list[str]]:
     """The ``payment_key``s that are both stored and claimed, and whether the stored payment is ``superseded``.
 
-    That is None if there are none. Also returns the partitions of the superseded payments.
+    That is None if there are none. Also returns the partitions of the superseded payments. Clashes are found from
+    the keys alone; the wide ``precedence`` is worked out and shuffled only for them.
     """
-    clashing, contested = scratch.materialise_measuring(
-        index.matching(claims.select("payment_key", F.col("precedence").alias("claim"))).drop("precedence"),
-        F.collect_set("partition"),
-    )
+    stored = index.matching(claims.select("payment_key")).select("payment_key", "partition")
+    clashing, contested = scratch.materialise_measuring(stored, F.collect_set("partition"))
     if not contested:
         return None, []
-    rivals = index.matching(clashing.select("payment_key", "claim").distinct())
+    challengers = among_keys(clashing.select("payment_key"), scratch)(claims, F.col("payment_key"), "semi")
+    rivals = index.matching(challengers.select("payment_key", F.col("precedence").alias("claim")))
     superseded, partition = F.min("claim") < F.min("precedence"), F.min_by("partition", "precedence")
     by_key = rivals.where(F.col("partition").isin(contested)).groupBy("payment_key")
     verdicts = by_key.agg(superseded.alias("superseded"), partition.alias("partition"))
@@ -76,8 +76,8 @@ def merge_load(
 
     The table always equals a full rebuild from all loads so far, however they were cut or ordered: where ids
     must be unique, a new row replaces a stored one that it precedes, even in another month. Only the load is
-    shuffled, and only the few days' files that lose a payment are written again. A load that is offered again
-    after a failure must bring the same rows.
+    shuffled, and only the few days' files that lose a payment are written again. A load must bring the same rows
+    each time that it is read, also when it is offered again after a failure.
 
     Args:
         id_buckets: Into how many buckets the first load divides the index of ids; by default, one for each core.
@@ -91,8 +91,8 @@ def merge_load(
     def for_storage(payments: list[DataFrame]) -> DataFrame:
         return stored_form(enrich(union_all(payments), list(raw_feeds), site_map, tariff_bands), generation, vat_rate)
 
-    def claimed(feed: Feed) -> DataFrame:
-        kept = deduplicate(raw_feeds[feed], feed).withColumn("precedence", precedence(feed))
+    def claimed(feed: Feed, scratch: Scratch) -> DataFrame:
+        kept = deduplicate(raw_feeds[feed], feed, scratch).withColumn("precedence", precedence(feed))
         return conform(kept, feed, vat_rate).withColumns({"payment_key": payment_key(), "partition": partition})
 
     always_added = [conform(raw, feed, vat_rate) for feed, raw in raw_feeds.items() if not feed.unique_ids]
@@ -102,7 +102,7 @@ def merge_load(
 
     buckets = id_buckets or table.spark.sparkContext.defaultParallelism
     with Scratch(table.spark, "merge") as scratch, open_id_index(table, buckets) as index:
-        claims = scratch.materialise(union_all(claimed(feed) for feed in raw_feeds if feed.unique_ids))
+        claims = union_all(claimed(feed, scratch) for feed in raw_feeds if feed.unique_ids)
         verdicts, rewritten = weigh_clashes(index, claims, scratch) if table.latest() else (None, [])
         winners = claims if verdicts is None else _without(claims, verdicts.where("NOT superseded"), scratch)
         rows = for_storage([*always_added, winners.drop("payment_key", "partition", "precedence")])

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baytally.sources.feeds import Feed
+from baytally.sources.scratch import Scratch
 
 _LINEAGE = ("_source_file", "_ingested_at")
+_MOST_BROADCAST_HASHES = 2_000_000
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -20,21 +22,44 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """As :func:`keep_first`, shuffling only a hash of each key and the rows that share theirs with another.
+
+    Among those the keys themselves decide, so a collision loses nothing. If more hashes repeat than can be
+    broadcast, all rows are shuffled.
+    """
+    hashed = F.xxhash64(*keys)
+    counts = rows.groupBy(hashed.alias("_hash")).count()
+    repeated, found = scratch.materialise_measuring(counts.where("count > 1").select("_hash"), F.count("*"))
+    if not found:
+        return rows
+    if found > _MOST_BROADCAST_HASHES:
+        return keep_first(rows, keys, order)
+    alone, rivals = (rows.join(F.broadcast(repeated), hashed == F.col("_hash"), how) for how in ("anti", "semi"))
+    return alone.unionByName(scratch.materialise(keep_first(rivals, keys, order)))
+
+
 def _deciding_columns(feed: Feed) -> list[str]:
     """The raw entry text decides; the other columns break ties, so that the order of rows never does."""
     entry = feed.column_for("entry_timestamp")
     return sorted(feed.columns, key=lambda column: column != entry)
 
 
-def deduplicate(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Raw rows reduced to the earliest entry of each id, or left as they are if the feed's ids may repeat."""
+def deduplicate(raw: DataFrame, feed: Feed, scratch: Scratch | None = None) -> DataFrame:
+    """Raw rows reduced to the earliest entry of each id, or left as they are if the feed's ids may repeat.
+
+    With ``scratch``, the repeated ids are settled at once and the other rows are never shuffled. ``raw`` is then read
+    more than once, and must have the same rows each time.
+    """
     if not feed.unique_ids:
         return raw
     identifier = feed.column_for("transaction_id")
     carried = [f"`{column}`" for column in raw.columns if column not in feed.columns]
     rows = raw.selectExpr(*(f"nullif(`{column}`, '') AS `{column}`" for column in feed.columns), *carried)
-    order = [column for column in _deciding_columns(feed) if column != identifier]
-    return keep_first(rows, [identifier], [*order, *_LINEAGE])
+    order = [*(column for column in _deciding_columns(feed) if column != identifier), *_LINEAGE]
+    if scratch is None:
+        return keep_first(rows, [identifier], order)
+    return _keep_first_in_place(rows, [identifier], order, scratch)
 
 
 def _as_one_text(feed: Feed) -> Column:

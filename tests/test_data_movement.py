@@ -1,11 +1,14 @@
 """What building, merging and correcting stored tables shuffles, sorts and writes. All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from baytally.jobs import corrections
-from baytally.sources.feeds import VENDPARK
-from baytally.sources.tables import Table
-from tests.support import in_id_order, raw
+from baytally.jobs import corrections, incremental
+from baytally.operators import duplicates
+from baytally.sources.feeds import PARKTECH, VENDPARK
+from baytally.sources.scratch import Scratch
+from baytally.sources.tables import Load, Table
+from tests.support import BANDS, SITES, bag, in_id_order, raw, table
 from tests.test_warehouse import build, paid
 
 
@@ -27,6 +30,25 @@ def drafted(monkeypatch):
     return written
 
 
+@pytest.fixture
+def set_aside(monkeypatch):
+    """How many rows each write to working space had."""
+    materialise, sizes = Scratch.materialise, []
+
+    def record(scratch, rows):
+        written = materialise(scratch, rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(Scratch, "materialise", record)
+    return sizes
+
+
+@pytest.fixture
+def lookups(spark):
+    return table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS)
+
+
 def test_payments_are_stored_and_corrected_without_being_regrouped_by_month(spark, tmp_path, drafted):
     vendpark = [paid("V", "2025-09-01", "09.csv"), paid("W", "2025-09-30", "10.csv")]
     warehouse = build(spark, tmp_path, vendpark=vendpark)
@@ -34,3 +56,25 @@ def test_payments_are_stored_and_corrected_without_being_regrouped_by_month(spar
     corrections.correct_deliveries(warehouse, {VENDPARK: resent}, "september")
     assert in_id_order(warehouse.silver.table("silver_vendpark").read(), "transaction_id") == ["W", "X"]
     assert [is_regrouped(rows) for rows in drafted["silver_vendpark"]] == [False, False]
+
+
+def test_a_merge_sets_aside_only_the_rows_whose_ids_repeat_or_clash(spark, tmp_path, lookups, set_aside):
+    stored = Table(spark, str(tmp_path / "payments"))
+    for day, numbers in {"2025-05-10": [0, *range(20)], "2025-04-10": range(19, 40)}.items():
+        rows = raw(spark, PARKTECH, [paid(f"T{number}", day, "upload.csv") for number in numbers])
+        incremental.merge_load(stored, Load(day), {PARKTECH: rows}, *lookups)
+    assert bag(stored.read(), "month_label") == {("2025-05",): 19, ("2025-04",): 21}
+    assert max(set_aside) == 1
+
+
+@pytest.mark.parametrize("hashes", ["distinct", "colliding", "too many"])
+def test_deduplication_keeps_the_same_rows_with_and_without_working_space(spark, monkeypatch, hashes):
+    if hashes == "colliding":
+        monkeypatch.setattr(F, "xxhash64", lambda *keys: F.lit(7).cast("long"))
+    if hashes == "too many":
+        monkeypatch.setattr(duplicates, "_MOST_BROADCAST_HASHES", 1)
+    entries = [("A", 2), ("A", 1), ("B", 3), ("B", 3), ("C", 4), (None, 6), ("", 5)]
+    rows = raw(spark, PARKTECH, [paid(name, f"2025-05-0{day}", "05.csv", vrm="") for name, day in entries])
+    with Scratch(spark, "test") as scratch:
+        kept = bag(duplicates.deduplicate(rows, PARKTECH, scratch))
+    assert kept == bag(duplicates.deduplicate(rows, PARKTECH)) and kept.total() == 4
