@@ -1,7 +1,10 @@
 """Starting Spark, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +22,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_WRITE_SETTINGS = {
+    # A task that may keep only one file open first sorts all its rows by partition, and spills them if they are many.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_writes: Counter[str] = Counter()
+_displaced: dict[str, dict[str, str | None]] = {}
+_configuring = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Without a ``master``, ``spark-submit`` decides where it runs."""
@@ -26,6 +38,30 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def table_write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that Spark's writer takes only from the session. The last write to end restores them."""
+    session = spark._jsparkSession.sessionUUID()
+    with _configuring:
+        if not _writes[session]:
+            _displaced[session] = {name: spark.conf.get(name, None) for name in _WRITE_SETTINGS}
+            for name, value in _WRITE_SETTINGS.items():
+                spark.conf.set(name, value)
+        _writes[session] += 1
+    try:
+        yield
+    finally:
+        with _configuring:
+            _writes[session] -= 1
+            if not _writes[session]:
+                del _writes[session]
+                for name, value in _displaced.pop(session).items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Future[Result]]:
     """Run Spark actions at the same time, in the caller's job group, and return when all have ended.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from baytally.session import table_write_settings
 from baytally.sources.files import Folder, literally
 
 UNPARTITIONED = ""
@@ -172,12 +173,16 @@ class Table:
         folder = f"data/write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         written, column = Observation(), partition_by if isinstance(partition_by, str) else None
+
+        def write(laid_out: DataFrame, *partition: str) -> None:
+            with table_write_settings(rows.sparkSession):
+                laid_out.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition).parquet(path)
+
         if partition_by is None:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+            write(rows)
             return Draft(rows.schema, {UNPARTITIONED: folder}, written.get["rows"])
         parted = rows.withColumn(_PARTITION, F.col(column) if column else partition_by)
-        laid_out = parted if column else parted.hint("rebalance", _PARTITION)
-        laid_out.observe(written, F.count("*").alias("rows")).write.partitionBy(_PARTITION).parquet(path)
+        write(parted if column else parted.hint("rebalance", _PARTITION), _PARTITION)
         prefix = f"{_PARTITION}="
         names = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
         folders = {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}

@@ -1,10 +1,12 @@
 """What building, merging and correcting stored tables shuffles, sorts and writes. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from baytally.jobs import corrections, incremental
 from baytally.operators import duplicates
+from baytally.session import table_write_settings
 from baytally.sources.feeds import PARKTECH, VENDPARK
 from baytally.sources.scratch import Scratch
 from baytally.sources.tables import Load, Table
@@ -78,3 +80,23 @@ def test_deduplication_keeps_the_same_rows_with_and_without_working_space(spark,
     with Scratch(spark, "test") as scratch:
         kept = bag(duplicates.deduplicate(rows, PARKTECH, scratch))
     assert kept == bag(duplicates.deduplicate(rows, PARKTECH)) and kept.total() == 4
+
+
+def test_a_partitioned_write_does_not_sort_its_rows_and_stores_times_as_numbers(spark, tmp_path):
+    rows = spark.range(9, numPartitions=1).selectExpr("timestamp_seconds(id) AS time", "string(id % 3) AS month")
+    Table(spark, str(tmp_path)).replace(rows, "month")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert [pq.ParquetFile(file).schema[0].physical_type for file in tmp_path.rglob("*.parquet")] == ["INT64"] * 3
+
+
+def test_the_sessions_settings_return_when_the_last_write_ends_or_fails(spark, configure):
+    writers, times = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.parquet.outputTimestampType"
+    configure(times, "TIMESTAMP_MILLIS")
+    with pytest.raises(OSError, match="disk full"), table_write_settings(spark):
+        with table_write_settings(spark):
+            pass
+        assert spark.conf.get(writers) == "16"
+        raise OSError("disk full")
+    assert (spark.conf.get(writers), spark.conf.get(times)) == ("0", "TIMESTAMP_MILLIS")
