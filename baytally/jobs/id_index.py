@@ -65,7 +65,7 @@ def open_id_index(payments: Table, buckets: int) -> Iterator[IdIndex]:
     location.create()
     quoted = location.absolute().replace("\\", "\\\\").replace("'", "\\'")
     payments.spark.sql(
-        f"""CREATE TABLE {name} ({_COLUMNS}) USING parquet
+        f"""CREATE TABLE {name} ({_COLUMNS}) USING parquet OPTIONS (compression 'zstd')
         CLUSTERED BY (payment_key) SORTED BY (`partition`) INTO {buckets} BUCKETS LOCATION '{quoted}'"""
     )
     try:

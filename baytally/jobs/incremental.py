@@ -87,6 +87,7 @@ def merge_load(
     if table.latest() and Cleansing.of(table.read(partitions=())).vat_rate != vat_rate:
         raise ValueError(f"the payments in {table.path} were cleansed at another VAT rate than {vat_rate}")
     partition = _payment_partition(generation)
+    drafted = partial(table.draft, partition_by=partition, regroup=False)
 
     def for_storage(payments: list[DataFrame]) -> DataFrame:
         return stored_form(enrich(union_all(payments), list(raw_feeds), site_map, tariff_bands), generation, vat_rate)
@@ -97,7 +98,7 @@ def merge_load(
 
     always_added = [conform(raw, feed, vat_rate) for feed, raw in raw_feeds.items() if not feed.unique_ids]
     if len(always_added) == len(raw_feeds):
-        table.append(for_storage(always_added), partition, load)
+        table.commit(drafted(for_storage(always_added)), (), load)
         return
 
     buckets = id_buckets or table.spark.sparkContext.defaultParallelism
@@ -108,7 +109,7 @@ def merge_load(
         rows = for_storage([*always_added, winners.drop("payment_key", "partition", "precedence")])
         if rewritten:
             rows = rows.unionByName(_without(table.read(partitions=rewritten), verdicts.where("superseded"), scratch))
-        writes = side_by_side(table.spark, [partial(table.draft, rows, partition), partial(index.add, winners, load)])
+        writes = side_by_side(table.spark, [partial(drafted, rows), partial(index.add, winners, load)])
         draft, _ = (write.result() for write in writes)
         table.commit(draft, rewritten, load)
 

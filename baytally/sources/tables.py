@@ -164,11 +164,12 @@ class Table:
         if not self.holds(load):
             self.commit(self.draft(rows, partition_by), partitions, load)
 
-    def draft(self, rows: DataFrame, partition_by: Column | str | None = None) -> Draft:
+    def draft(self, rows: DataFrame, partition_by: Column | str | None = None, regroup: bool = True) -> Draft:
         """Write rows to a new folder without changing the table.
 
         ``partition_by`` is the name of a text column, on which Spark can then prune, or else an expression of non-empty
-        text. Rows are shuffled into files of an even size for an expression, and written as they lie for a column.
+        text. Rows are shuffled into files of an even size for an expression, and written as they lie for a column or
+        without ``regroup``.
         """
         folder = f"data/write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
@@ -182,7 +183,7 @@ class Table:
             write(rows)
             return Draft(rows.schema, {UNPARTITIONED: folder}, written.get["rows"])
         parted = rows.withColumn(_PARTITION, F.col(column) if column else partition_by)
-        write(parted if column else parted.hint("rebalance", _PARTITION), _PARTITION)
+        write(parted.hint("rebalance", _PARTITION) if regroup and not column else parted, _PARTITION)
         prefix = f"{_PARTITION}="
         names = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
         folders = {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}

@@ -19,6 +19,11 @@ def is_regrouped(rows):
     return "RebalancePartitions" in plan or "Repartition" in plan
 
 
+def codecs(files):
+    footers = map(pq.read_metadata, files)
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 @pytest.fixture
 def drafted(monkeypatch):
     """The rows of every write, by the name of their table."""
@@ -100,3 +105,12 @@ def test_the_sessions_settings_return_when_the_last_write_ends_or_fails(spark, c
         assert spark.conf.get(writers) == "16"
         raise OSError("disk full")
     assert (spark.conf.get(writers), spark.conf.get(times)) == ("0", "TIMESTAMP_MILLIS")
+
+
+def test_merged_batches_are_written_as_they_lie_beside_a_compact_index(spark, tmp_path, lookups, drafted):
+    stored = Table(spark, str(tmp_path / "payments"))
+    for feed in (PARKTECH, VENDPARK):
+        incremental.merge_load(stored, Load(feed.name), {feed: raw(spark, feed, [{}])}, *lookups)
+    assert bag(stored.read(), "provider") == {("PARKTECH",): 1, ("VENDPARK",): 1}
+    assert [is_regrouped(rows) for rows in drafted["payments"]] == [False, False]
+    assert codecs(tmp_path.glob("payments/ids-*/*.parquet")) == {"ZSTD"}
