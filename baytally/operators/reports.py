@@ -12,6 +12,7 @@ from baytally.functions.measures import mean, percent, total
 from baytally.functions.payment import business_date, stay_minutes
 from baytally.functions.text import discount_label
 from baytally.operators import report_parts as parts
+from baytally.operators.rows import join_back
 
 _SITE_AND_PROVIDER = ("canonical_site_id", "site_name", "city", "capacity", "site_type", "provider")
 
@@ -25,9 +26,16 @@ INPUT_COLUMNS = (
 )
 
 
-def revenue_by_site(payments: DataFrame) -> DataFrame:
-    """What each site earned on each day, and how it was used."""
-    return payments.groupBy(business_date().alias("transaction_date"), *_SITE_AND_PROVIDER).agg(
+def revenue_by_site(payments: DataFrame, stored: bool = False) -> DataFrame:
+    """What each site earned on each day, and how it was used.
+
+    Beside a distinct count, every other measure is shuffled once for each plate. Payments that are ``stored`` are cheap
+    to read twice, so their plates are counted apart.
+    """
+    keys = ["transaction_date", *_SITE_AND_PROVIDER]
+    days = payments.groupBy(business_date().alias("transaction_date"), *_SITE_AND_PROVIDER)
+    plates, occupancy = F.count_distinct("vrm").alias("unique_vrms"), parts.payments_per_space()
+    measures = (
         parts.transaction_count(),
         *parts.totals(
             total_gross_charge="gross_charge",
@@ -40,9 +48,12 @@ def revenue_by_site(payments: DataFrame) -> DataFrame:
         mean("gross_charge", 2).alias("avg_gross_charge"),
         mean(stay_minutes(), 1).alias("avg_duration_minutes"),
         *parts.kinds_of_payment("amount_paid"),
-        F.count_distinct("vrm").alias("unique_vrms"),
-        parts.payments_per_space(),
     )
+    if not stored:
+        return days.agg(*measures, plates, occupancy)
+    takings = days.agg(*measures, occupancy)
+    *leading, last = takings.columns
+    return join_back(takings, days.agg(plates), keys).select(*leading, "unique_vrms", last)
 
 
 def revenue_by_acquirer(payments: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """What building, merging and correcting stored tables shuffles, sorts and writes. All rows are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from baytally.jobs import corrections, incremental
-from baytally.operators import duplicates
+from baytally.jobs import corrections, incremental, reporting
+from baytally.operators import duplicates, reports
 from baytally.session import table_write_settings
 from baytally.sources.feeds import PARKTECH, VENDPARK
+from baytally.sources.layers import Layer
 from baytally.sources.scratch import Scratch
 from baytally.sources.tables import Load, Table
-from tests.support import BANDS, SITES, bag, in_id_order, raw, table
+from tests.support import BANDS, SITES, bag, executed_plan, in_id_order, payments, raw, table
 from tests.test_warehouse import build, paid
 
 
@@ -114,3 +117,14 @@ def test_merged_batches_are_written_as_they_lie_beside_a_compact_index(spark, tm
     assert bag(stored.read(), "provider") == {("PARKTECH",): 1, ("VENDPARK",): 1}
     assert [is_regrouped(rows) for rows in drafted["payments"]] == [False, False]
     assert codecs(tmp_path.glob("payments/ids-*/*.parquet")) == {"ZSTD"}
+
+
+def test_the_stored_daily_report_shuffles_plates_without_the_other_measures(spark, tmp_path, drafted):
+    rows = [{}, {}, {"vrm": "XY34 ZZZ"}, {"vrm": None}, {"site_key": "?"}, {"transaction_time": None}]
+    stored, gold = Table(spark, str(tmp_path / "payments")), Layer(spark, str(tmp_path), "gold")
+    stored.replace(payments(spark, rows, easyentry=[{}]))
+    reporting.build_gold(stored.read(), gold)
+    built, in_one_pass = gold.table("gold_revenue_by_site").read(), reports.revenue_by_site(stored.read())
+    assert (built.dtypes, bag(built)) == (in_one_pass.dtypes, bag(in_one_pass))
+    plan = executed_plan(drafted["gold_revenue_by_site"][0])
+    assert set(re.findall(r"keys=\[[^\]]*vrm#\d+\], functions=\[([^\]]*)\]", plan)) == {""}
