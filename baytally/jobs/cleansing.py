@@ -16,6 +16,7 @@ from baytally.operators.rows import union_all
 from baytally.session import side_by_side
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
+from baytally.sources.scratch import Scratch
 from baytally.sources.stored_payments import MONTH, UNIFIED, stored_form
 from baytally.sources.tables import Load
 
@@ -59,10 +60,11 @@ def cleansed_for_storage(
     generation: Generation,
     vat_rate: Decimal,
     now: datetime | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """A feed's payments as its table holds them. They are not regrouped: each task writes the months that it has."""
-    payments = stored_form(enrich(cleanse({feed: raw}, vat_rate), [feed], site_map, tariff_bands), generation, vat_rate)
-    return payments.withColumn(CLOCK_COLUMN, clock_time(now))
+    payments = enrich(cleanse({feed: raw}, vat_rate, scratch), [feed], site_map, tariff_bands)
+    return stored_form(payments, generation, vat_rate).withColumn(CLOCK_COLUMN, clock_time(now))
 
 
 def audit_silver(layer: Layer, generation: Generation, vat_rate: Decimal, run: Load | None = None) -> dict[str, int]:
@@ -91,11 +93,12 @@ def build_silver(
     The unified table and the audits are written at the same time, both from the providers' new files.
     """
 
-    def cleansed(feed: Feed) -> DataFrame:
-        return cleansed_for_storage(raw_feeds[feed], feed, site_map, tariff_bands, generation, vat_rate, now)
+    def cleansed(feed: Feed, scratch: Scratch) -> DataFrame:
+        return cleansed_for_storage(raw_feeds[feed], feed, site_map, tariff_bands, generation, vat_rate, now, scratch)
 
-    by_provider = {provider_table_name(feed): partial(cleansed, feed) for feed in generation.feeds}
-    drafts = layer.draft_tables(by_provider, run, MONTH)
+    with Scratch(layer.spark, "cleansing", within=layer.path) as scratch:
+        by_provider = {provider_table_name(feed): partial(cleansed, feed, scratch) for feed in generation.feeds}
+        drafts = layer.draft_tables(by_provider, run, MONTH)
     unified = union_all(layer.read_with(drafts, name) for name in by_provider)
     unify = partial(layer.draft_tables, {UNIFIED: lambda: unified}, run, MONTH)
     audit = partial(layer.draft_tables, _audits(unified, generation, vat_rate), run)

@@ -20,6 +20,7 @@ from baytally.operators.rows import union_all
 from baytally.operators.sites import with_sites
 from baytally.operators.tariffs import with_paid_minutes
 from baytally.sources.feeds import AMOUNT_FIELDS, TEXT_FIELDS, TIME_FIELDS, Feed, Reader
+from baytally.sources.scratch import Scratch
 
 
 def _readers(feed: Feed) -> dict[str, tuple[Reader, str]]:
@@ -89,9 +90,14 @@ def conform(raw: DataFrame, feed: Feed, vat_rate: Decimal = STANDARD_VAT_RATE) -
     return raw.select(*typed, *carried).select(*repaired, *carried)
 
 
-def cleanse(raw_feeds: Mapping[Feed, DataFrame], vat_rate: Decimal = STANDARD_VAT_RATE) -> DataFrame:
-    """The payments of several feeds, each deduplicated if its definition says so, and conformed."""
-    return union_all(conform(deduplicate(raw, feed), feed, vat_rate) for feed, raw in raw_feeds.items())
+def cleanse(
+    raw_feeds: Mapping[Feed, DataFrame], vat_rate: Decimal = STANDARD_VAT_RATE, scratch: Scratch | None = None
+) -> DataFrame:
+    """The payments of several feeds, each deduplicated if its definition says so, and conformed.
+
+    With ``scratch``, deduplication shuffles only the rows whose ids repeat.
+    """
+    return union_all(conform(deduplicate(raw, feed, scratch), feed, vat_rate) for feed, raw in raw_feeds.items())
 
 
 def enrich(

@@ -30,13 +30,13 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 class Scratch(Folder):
-    """A new folder of its own under ``spark.checkpoint.dir``.
+    """A new folder of its own under ``spark.checkpoint.dir``, or ``within`` another folder that executors share.
 
     Used in a ``with`` block, it removes itself at the end. Otherwise it stays, for results that are read later.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, f"{_shared_root(spark).rstrip('/')}/baytally-{purpose}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
+        super().__init__(spark, f"{(within or _shared_root(spark)).rstrip('/')}/baytally-{purpose}-{uuid.uuid4().hex}")
 
     def __enter__(self) -> Scratch:
         return self

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from baytally.jobs import corrections, incremental, reporting
+from baytally.jobs.cleansing import build_silver
 from baytally.operators import duplicates, reports
 from baytally.session import table_write_settings
-from baytally.sources.feeds import PARKTECH, VENDPARK
+from baytally.sources.feeds import CURRENT, PARKTECH, VENDPARK
 from baytally.sources.layers import Layer
 from baytally.sources.scratch import Scratch
 from baytally.sources.tables import Load, Table
@@ -128,3 +129,18 @@ def test_the_stored_daily_report_shuffles_plates_without_the_other_measures(spar
     assert (built.dtypes, bag(built)) == (in_one_pass.dtypes, bag(in_one_pass))
     plan = executed_plan(drafted["gold_revenue_by_site"][0])
     assert set(re.findall(r"keys=\[[^\]]*vrm#\d+\], functions=\[([^\]]*)\]", plan)) == {""}
+
+
+def test_a_full_build_ranks_only_the_rows_whose_ids_repeat(spark, tmp_path, lookups, monkeypatch):
+    keep_first, ranked = duplicates.keep_first, []
+
+    def record(rows, *arguments):
+        ranked.extend(in_id_order(rows, "transaction_id"))
+        return keep_first(rows, *arguments)
+
+    monkeypatch.setattr(duplicates, "keep_first", record)
+    silver, rows = Layer(spark, str(tmp_path), "silver"), [{"transaction_id": name} for name in "AABC"]
+    build_silver({feed: raw(spark, feed, rows) for feed in CURRENT.feeds}, *lookups, silver)
+    assert in_id_order(silver.table("silver_parktech").read(), "transaction_id") == ["A", "B", "C"]
+    assert ranked == ["A", "A"]
+    assert not list(tmp_path.glob("silver/baytally-*"))
