@@ -176,8 +176,9 @@ class Table:
         written, column = Observation(), partition_by if isinstance(partition_by, str) else None
 
         def write(laid_out: DataFrame, *partition: str) -> None:
+            counted = laid_out.observe(written, F.count("*").alias("rows"))
             with table_write_settings(rows.sparkSession):
-                laid_out.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition).parquet(path)
+                counted.write.partitionBy(*partition).parquet(path, compression="zstd")
 
         if partition_by is None:
             write(rows)

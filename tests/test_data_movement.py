@@ -144,3 +144,11 @@ def test_a_full_build_ranks_only_the_rows_whose_ids_repeat(spark, tmp_path, look
     assert in_id_order(silver.table("silver_parktech").read(), "transaction_id") == ["A", "B", "C"]
     assert ranked == ["A", "A"]
     assert not list(tmp_path.glob("silver/baytally-*"))
+
+
+@pytest.mark.parametrize("partition_by", [None, "name"])
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, partition_by):
+    stored, rows = Table(spark, str(tmp_path)), spark.range(4).selectExpr("id", "string(id % 2) AS name")
+    stored.replace(rows, partition_by)
+    assert bag(stored.read()) == bag(rows)
+    assert codecs(tmp_path.rglob("*.parquet")) == {"ZSTD"}
