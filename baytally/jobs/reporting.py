@@ -16,28 +16,19 @@ from baytally.sources.tables import Draft, Load
 
 
 class Report(NamedTuple):
-    """A stored report, with the columns that add up to all money paid and to all transactions.
-
-    ``from_stored`` gives the rows of ``build`` in a way that pays off only if the payments are cheap to read again.
-    """
+    """A stored report, with the columns that add up to all money paid and to all transactions."""
 
     table_name: str
     build: Callable[[DataFrame], DataFrame]
     paid: str
     transactions: str = "transaction_count"
-    from_stored: Callable[[DataFrame], DataFrame] | None = None
 
 
 MONTHLY_SUMMARY = "gold_monthly_summary"
 
 REPORTS = {
     CURRENT.name: (
-        Report(
-            "gold_revenue_by_site",
-            reports.revenue_by_site,
-            "total_amount_paid",
-            from_stored=partial(reports.revenue_by_site, stored=True),
-        ),
+        Report("gold_revenue_by_site", reports.revenue_by_site, "total_amount_paid"),
         Report("gold_revenue_by_acquirer", reports.revenue_by_acquirer, "total_amount_paid"),
         Report("gold_payment_method_breakdown", reports.payment_method_breakdown, "total_amount_paid"),
         Report("gold_discount_analysis", reports.discount_analysis, "gross_revenue_collected"),
@@ -53,6 +44,9 @@ REPORTS = {
     ),
 }
 
+# Ways to the same rows that pay off only where the payments are cheap to read again.
+_FROM_STORED = {reports.revenue_by_site: partial(reports.revenue_by_site, stored=True)}
+
 
 def report_table_names(generation: Generation) -> list[str]:
     """The tables of a generation's reporting layer."""
@@ -80,7 +74,8 @@ def build_gold(payments: DataFrame, layer: Layer, generation: Generation = CURRE
     Each report scans only its own columns of ``payments``, which should therefore be a stored table.
     """
     builds = {
-        report.table_name: partial(report.from_stored or report.build, payments) for report in REPORTS[generation.name]
+        report.table_name: partial(_FROM_STORED.get(report.build, report.build), payments)
+        for report in REPORTS[generation.name]
     }
     drafts = layer.draft_tables(builds, run)
     totals = report_totals(layer, generation, drafts).collect() if drafts else []
