@@ -1,7 +1,7 @@
 """The cleansed layer: a table for each provider, to trace a wrong figure, and their union, to report from."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -12,13 +12,13 @@ from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.functions.times import clock_time
 from baytally.operators import quality
 from baytally.operators.conform import cleanse, enrich
-from baytally.operators.rows import union_all
+from baytally.operators.rows import shared, union_all
 from baytally.session import side_by_side
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
 from baytally.sources.scratch import Scratch
 from baytally.sources.stored_payments import MONTH, UNIFIED, stored_form
-from baytally.sources.tables import Load
+from baytally.sources.tables import Draft, Load
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +37,20 @@ def payment_table_names(generation: Generation) -> list[str]:
     return [*map(provider_table_name, generation.feeds), UNIFIED]
 
 
-def _audits(payments: DataFrame, generation: Generation, vat_rate: Decimal) -> dict[str, Callable[[], DataFrame]]:
+def _audits(
+    payments: DataFrame, layer: Layer, generation: Generation, vat_rate: Decimal, run: Load | None
+) -> dict[str, Draft]:
+    """Drafts of both audits, from one scan of the payments."""
     if generation.name == LEGACY.name:
         rules, coverage = quality.legacy_rules(), quality.legacy_coverage_profile
+        breakdowns = quality.LEGACY_COVERAGE_BREAKDOWNS
     else:
         rules, coverage = quality.payment_rules(vat_rate), quality.coverage_profile
-    return {QUALITY_CHECKS: partial(quality.check, payments, rules), COVERAGE: partial(coverage, payments)}
+        breakdowns = quality.COVERAGE_BREAKDOWNS
+    subtotals = quality.audit_subtotals(payments, rules, breakdowns, generation.dated_by)
+    with shared(subtotals):
+        checks = layer.draft_tables({QUALITY_CHECKS: partial(quality.check, payments, rules, subtotals)}, run)
+        return checks | layer.draft_tables({COVERAGE: partial(coverage, payments, subtotals=subtotals)}, run)
 
 
 def _findings(layer: Layer) -> dict[str, int]:
@@ -73,7 +81,7 @@ def audit_silver(layer: Layer, generation: Generation, vat_rate: Decimal, run: L
     The checks and the row counts by provider and acquirer are logged and kept beside the payments, in
     ``audit_quality_checks`` and ``audit_coverage``. A failed check removes nothing and stops nothing.
     """
-    layer.replace_tables(_audits(layer.table(UNIFIED).read(), generation, vat_rate), run)
+    layer.commit(_audits(layer.table(UNIFIED).read(), layer, generation, vat_rate, run), run)
     return _findings(layer)
 
 
@@ -101,7 +109,7 @@ def build_silver(
         drafts = layer.draft_tables(by_provider, run, MONTH)
     unified = union_all(layer.read_with(drafts, name) for name in by_provider)
     unify = partial(layer.draft_tables, {UNIFIED: lambda: unified}, run, MONTH)
-    audit = partial(layer.draft_tables, _audits(unified, generation, vat_rate), run)
+    audit = partial(_audits, unified, layer, generation, vat_rate, run)
     for written in side_by_side(layer.spark, [unify, audit]):
         drafts |= written.result()
     layer.commit(drafts, run)

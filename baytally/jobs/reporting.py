@@ -1,6 +1,6 @@
 """The reporting layer: every business report, built from the unified payments and stored."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from baytally.functions.measures import count_total, total_or_zero
 from baytally.operators import legacy_reports, reports
-from baytally.operators.rows import union_all
+from baytally.operators.rows import shared, union_all
 from baytally.sources.feeds import CURRENT, LEGACY, Generation
 from baytally.sources.layers import Layer, VerificationError
 from baytally.sources.tables import Draft, Load
@@ -44,8 +44,14 @@ REPORTS = {
     ),
 }
 
-# Ways to the same rows that pay off only where the payments are cheap to read again.
-_FROM_STORED = {reports.revenue_by_site: partial(reports.revenue_by_site, stored=True)}
+# Reports with the same subtotals share one scan of the payments.
+_SUBTOTALS = {
+    reports.revenue_by_site: reports.site_days,
+    reports.monthly_summary: reports.site_days,
+    reports.payment_method_breakdown: reports.kinds_of_sale,
+    reports.discount_analysis: reports.kinds_of_sale,
+    reports.financial_summary: reports.kinds_of_sale,
+}
 
 
 def report_table_names(generation: Generation) -> list[str]:
@@ -68,16 +74,31 @@ def report_totals(
     )
 
 
+def _in_turns(wanted: Sequence[Report]) -> tuple[list[Report], list[Report]]:
+    """The reports that scan the payments, and then those that find their subtotals computed by one of these."""
+    first: dict[Callable, Report] = {}
+    for report in wanted:
+        first.setdefault(_SUBTOTALS.get(report.build, report.build), report)
+    return list(first.values()), [report for report in wanted if report not in first.values()]
+
+
 def build_gold(payments: DataFrame, layer: Layer, generation: Generation = CURRENT, run: Load | None = None) -> None:
     """Replace all reports. Unless the written ones agree on transactions and money, fail and keep the previous.
 
-    Each report scans only its own columns of ``payments``, which should therefore be a stored table.
+    ``payments`` is scanned a few times, each for some of its columns, and should therefore be a stored table.
     """
-    builds = {
-        report.table_name: partial(_FROM_STORED.get(report.build, report.build), payments)
-        for report in REPORTS[generation.name]
-    }
-    drafts = layer.draft_tables(builds, run)
+    wanted = REPORTS[generation.name]
+    grains = {_SUBTOTALS[report.build] for report in wanted if report.build in _SUBTOTALS}
+    subtotals = {grain: grain(payments) for grain in grains}
+
+    def built(report: Report) -> DataFrame:
+        grain = _SUBTOTALS.get(report.build)
+        return report.build(payments, subtotals=subtotals[grain]) if grain else report.build(payments)
+
+    drafts: dict[str, Draft] = {}
+    with shared(*subtotals.values()):
+        for turn in _in_turns(wanted):
+            drafts |= layer.draft_tables({report.table_name: partial(built, report) for report in turn}, run)
     totals = report_totals(layer, generation, drafts).collect() if drafts else []
     if len({(row.transactions, row.amount_paid) for row in totals}) > 1:
         raise VerificationError(f"the reports in {layer.path} disagree: {totals}")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.functions.measures import mean, percent, total
+from baytally.functions.measures import count_total, mean, percent, total
 from baytally.functions.money import PENNY, STANDARD_VAT_RATE, to_pence
 from baytally.functions.payment import is_barrierless
 from baytally.functions.text import UNKNOWN_METHOD
@@ -67,9 +67,29 @@ def legacy_rules() -> list[Rule]:
     return _common_rules("charge_amount")
 
 
-def check(payments: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``violations`` of each ``rule`` and whether it ``passed``, all counted in one scan."""
-    counts = payments.agg(*(F.count_if(rule.broken).alias(rule.name) for rule in rules))
+def _violation_counts(rules: Sequence[Rule]) -> list[Column]:
+    return [F.count_if(rule.broken).alias(rule.name) for rule in rules]
+
+
+def audit_subtotals(
+    payments: DataFrame, rules: Sequence[Rule], breakdowns: Mapping[str, Sequence[str]], dated_by: str
+) -> DataFrame:
+    """The ``subtotals`` of :func:`check` and :func:`coverage_profile`, by all columns of the breakdowns at once."""
+    keys = dict.fromkeys(key for used in breakdowns.values() for key in used)
+    return payments.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.min(dated_by).alias("earliest"),
+        F.max(dated_by).alias("latest"),
+        *_violation_counts(rules),
+    )
+
+
+def check(payments: DataFrame, rules: Sequence[Rule], subtotals: DataFrame | None = None) -> DataFrame:
+    """The ``violations`` of each ``rule`` and whether it ``passed``, from one scan or the payments' ``subtotals``."""
+    if subtotals is None:
+        counts = payments.agg(*_violation_counts(rules))
+    else:
+        counts = subtotals.agg(*(count_total(rule.name).alias(rule.name) for rule in rules))
     cannot_fail = F.col("rule").isin([rule.name for rule in rules if rule.informational])
     return counts.unpivot([], counts.columns, "rule", "violations").withColumn(
         "passed", cannot_fail | (F.col("violations") == 0)
@@ -144,12 +164,10 @@ def coverage_profile(
     payments: DataFrame,
     breakdowns: Mapping[str, Sequence[str]] = COVERAGE_BREAKDOWNS,
     dated_by: str = "transaction_time",
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Row counts with the earliest and latest date: of ``all`` payments, and by each named set of columns."""
-    keys = dict.fromkeys(key for used in breakdowns.values() for key in used)
-    finest = payments.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), F.min(dated_by).alias("earliest"), F.max(dated_by).alias("latest")
-    )
+    finest = audit_subtotals(payments, (), breakdowns, dated_by) if subtotals is None else subtotals
     # Grouping sets return nothing for no rows; a cell of zero rows keeps the overall line in the result.
     no_rows = payments.sparkSession.sql("SELECT 0L AS row_count")
     profile = aggregate_at_grains(
@@ -163,6 +181,6 @@ def coverage_profile(
     return profile.where((F.col("row_count") > 0) | (F.col("breakdown") == "all"))
 
 
-def legacy_coverage_profile(payments: DataFrame) -> DataFrame:
+def legacy_coverage_profile(payments: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
     """Row counts and entry dates of legacy payments: overall, by provider and by acquirer."""
-    return coverage_profile(payments, LEGACY_COVERAGE_BREAKDOWNS, "entry_timestamp")
+    return coverage_profile(payments, LEGACY_COVERAGE_BREAKDOWNS, "entry_timestamp", subtotals)

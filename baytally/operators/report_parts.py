@@ -86,6 +86,19 @@ def _daily_profile() -> list[Column]:
     ]
 
 
+def daily_sums(
+    paid: str, sums: Mapping[str, str], means: Mapping[str, tuple[Column, int]], shares: Mapping[str, Column]
+) -> list[Column]:
+    """What :func:`monthly_scorecard` needs to know of each day, under names that start with an underscore."""
+    return [
+        F.count("transaction_id").alias("_transactions"),
+        *totals(_paid=paid, **{f"_{name}": column for name, column in sums.items()}),
+        *(F.sum(value).alias(f"_{name}") for name, (value, _) in means.items()),
+        *(F.count(value).alias(f"_{name}_rows") for name, (value, _) in means.items()),
+        *(F.count_if(condition).alias(f"_{name}") for name, condition in shares.items()),
+    ]
+
+
 def monthly_scorecard(
     payments: DataFrame,
     *,
@@ -96,6 +109,7 @@ def monthly_scorecard(
     means: Mapping[str, tuple[Column, int]],
     shares: Mapping[str, Column],
     label: str | None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each month, site and provider: totals, means, shares, and the site's daily profile.
 
@@ -106,14 +120,10 @@ def monthly_scorecard(
         means: The value to average, and the decimal places, for each mean.
         shares: The condition behind each percentage of the month's transactions.
         label: Treats all payments as one period of this name instead of splitting them by calendar month.
+        days: The :func:`daily_sums` of the payments by ``_date`` and the keys, if they are at hand.
     """
-    days = payments.groupBy(date.alias("_date"), *keys).agg(
-        F.count("transaction_id").alias("_transactions"),
-        *totals(_paid=paid, **sums),
-        *(F.sum(value).alias(name) for name, (value, _) in means.items()),
-        *(F.count(value).alias(f"_{name}_rows") for name, (value, _) in means.items()),
-        *(F.count_if(condition).alias(name) for name, condition in shares.items()),
-    )
+    if days is None:
+        days = payments.groupBy(date.alias("_date"), *keys).agg(*daily_sums(paid, sums, means, shares))
     period = month_label(F.col("_date")) if label is None else F.lit(label)
     transactions = F.sum("_transactions")
     months = (
@@ -121,9 +131,12 @@ def monthly_scorecard(
         .groupBy("month_label", *keys)
         .agg(
             transactions.alias("total_transactions"),
-            *(total(name).alias(name) for name in sums),
-            *(ratio(F.sum(name), F.sum(f"_{name}_rows"), places).alias(name) for name, (_, places) in means.items()),
-            *(percent(F.sum(name), transactions).alias(name) for name in shares),
+            *(total(f"_{name}").alias(name) for name in sums),
+            *(
+                ratio(F.sum(f"_{name}"), F.sum(f"_{name}_rows"), places).alias(name)
+                for name, (_, places) in means.items()
+            ),
+            *(percent(F.sum(f"_{name}"), transactions).alias(name) for name in shares),
             F.count("_date").alias("active_days"),
             *_daily_profile(),
         )

@@ -3,39 +3,36 @@
 Payments without a site, a date or a method form groups of their own and are never left out, so all six
 reports add up to the same number of transactions and the same money. Rows are in no order: a sort
 is only worth its cost where they are shown.
+
+Reports that are built together can be given the same ``subtotals`` of the payments, which they then add up instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baytally.functions.measures import mean, percent, total
+from baytally.functions.measures import count_total, mean, percent, ratio, total
 from baytally.functions.payment import business_date, stay_minutes
 from baytally.functions.text import discount_label
 from baytally.operators import report_parts as parts
 from baytally.operators.rows import join_back
 
 _SITE_AND_PROVIDER = ("canonical_site_id", "site_name", "city", "capacity", "site_type", "provider")
+_AMOUNTS = (
+    *("gross_charge", "discount_amount", "discounted_gross", "amount_paid"),
+    *("vat_amount", "net_charge", "net_amount_paid"),
+)
 
 # All that the six reports read of a payment.
 INPUT_COLUMNS = (
     *_SITE_AND_PROVIDER,
     *("transaction_id", "transaction_time", "vrm", "duration_minutes", "paid_duration_minutes"),
     *("payment_method", "psp", "acquirer", "discount_code", "product_id"),
-    *("gross_charge", "discount_amount", "discounted_gross", "amount_paid"),
-    *("vat_amount", "net_charge", "net_amount_paid"),
+    *_AMOUNTS,
 )
 
 
-def revenue_by_site(payments: DataFrame, stored: bool = False) -> DataFrame:
-    """What each site earned on each day, and how it was used.
-
-    Beside a distinct count, every other measure is shuffled once for each plate. Payments that are ``stored`` are cheap
-    to read twice, so their plates are counted apart.
-    """
-    keys = ["transaction_date", *_SITE_AND_PROVIDER]
-    days = payments.groupBy(business_date().alias("transaction_date"), *_SITE_AND_PROVIDER)
-    plates, occupancy = F.count_distinct("vrm").alias("unique_vrms"), parts.payments_per_space()
-    measures = (
+def _takings() -> list[Column]:
+    return [
         parts.transaction_count(),
         *parts.totals(
             total_gross_charge="gross_charge",
@@ -48,11 +45,61 @@ def revenue_by_site(payments: DataFrame, stored: bool = False) -> DataFrame:
         mean("gross_charge", 2).alias("avg_gross_charge"),
         mean(stay_minutes(), 1).alias("avg_duration_minutes"),
         *parts.kinds_of_payment("amount_paid"),
+    ]
+
+
+def _scorecard_measures() -> dict:
+    return {
+        "paid": "amount_paid",
+        "sums": {
+            "total_gross_charge": "gross_charge",
+            "total_discounts": "discount_amount",
+            "total_vat": "vat_amount",
+            "total_net_paid": "net_amount_paid",
+            "total_amount_paid": "amount_paid",
+        },
+        "means": {"avg_gross_charge": (F.col("gross_charge"), 2), "avg_duration_minutes": (stay_minutes(), 1)},
+        "shares": parts.tender_shares() | {"vrm_capture_pct": F.col("vrm").isNotNull()},
+    }
+
+
+def site_days(payments: DataFrame) -> DataFrame:
+    """The ``subtotals`` of :func:`revenue_by_site` and :func:`monthly_summary`: a row for each day of a site."""
+    days = payments.groupBy(business_date().alias("_date"), *_SITE_AND_PROVIDER)
+    return days.agg(*_takings(), parts.payments_per_space(), *parts.daily_sums(**_scorecard_measures()))
+
+
+def kinds_of_sale(payments: DataFrame) -> DataFrame:
+    """The ``subtotals`` of the three reports that span all time: a row for each tender and discount at a site."""
+    keys = ("canonical_site_id", "site_name", "site_type", "provider", "payment_method", "psp")
+    return payments.groupBy(*keys, "discount_code", "product_id").agg(
+        parts.transaction_count(),
+        F.count("amount_paid").alias("known_amounts"),
+        *(F.sum(amount).alias(amount) for amount in _AMOUNTS),
     )
-    if not stored:
-        return days.agg(*measures, plates, occupancy)
-    takings = days.agg(*measures, occupancy)
-    *leading, last = takings.columns
+
+
+def _to_add_up(payments: DataFrame, subtotals: DataFrame | None) -> tuple[DataFrame, Column, Column]:
+    """The rows that a report over all time adds up, and how their transactions and mean payment are found."""
+    if subtotals is None:
+        return payments, parts.transaction_count(), mean("amount_paid", 2)
+    transactions = count_total("transaction_count").alias("transaction_count")
+    return subtotals, transactions, ratio(F.sum("amount_paid"), F.sum("known_amounts"), 2)
+
+
+def revenue_by_site(payments: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
+    """What each site earned on each day, and how it was used.
+
+    Beside a distinct count, every other measure is shuffled once for each plate. With ``subtotals``, the payments are
+    read only for their plates, which are thus counted apart.
+    """
+    keys = ["transaction_date", *_SITE_AND_PROVIDER]
+    days = payments.groupBy(business_date().alias("transaction_date"), *_SITE_AND_PROVIDER)
+    plates = F.count_distinct("vrm").alias("unique_vrms")
+    if subtotals is None:
+        return days.agg(*_takings(), plates, parts.payments_per_space())
+    takings = subtotals.withColumnRenamed("_date", "transaction_date")
+    *leading, last = (name for name in takings.columns if not name.startswith("_"))
     return join_back(takings, days.agg(plates), keys).select(*leading, "unique_vrms", last)
 
 
@@ -71,20 +118,22 @@ def revenue_by_acquirer(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_method_breakdown(payments: DataFrame) -> DataFrame:
+def payment_method_breakdown(payments: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
     """How customers pay at each site."""
-    methods = payments.groupBy("canonical_site_id", "site_name", "site_type", "provider", "payment_method").agg(
-        parts.transaction_count(),
+    rows, transactions, mean_paid = _to_add_up(payments, subtotals)
+    methods = rows.groupBy("canonical_site_id", "site_name", "site_type", "provider", "payment_method").agg(
+        transactions,
         *parts.totals(total_amount_paid="amount_paid", total_net_paid="net_amount_paid"),
-        mean("amount_paid", 2).alias("avg_amount_paid"),
+        mean_paid.alias("avg_amount_paid"),
     )
     return parts.with_share_of_site(methods)
 
 
-def discount_analysis(payments: DataFrame) -> DataFrame:
+def discount_analysis(payments: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
     """What each discount scheme gives away, and what is still collected under it."""
-    return payments.groupBy(discount_label(F.col("discount_code")).alias("discount_label"), "product_id").agg(
-        parts.transaction_count(),
+    rows, transactions, mean_paid = _to_add_up(payments, subtotals)
+    return rows.groupBy(discount_label(F.col("discount_code")).alias("discount_label"), "product_id").agg(
+        transactions,
         *parts.totals(
             gross_value_before_discount="gross_charge",
             total_discount_gross="discount_amount",
@@ -93,16 +142,17 @@ def discount_analysis(payments: DataFrame) -> DataFrame:
             net_revenue_collected="net_amount_paid",
             gross_revenue_collected="amount_paid",
         ),
-        mean("amount_paid", 2).alias("avg_amount_paid"),
+        mean_paid.alias("avg_amount_paid"),
         F.count_distinct("canonical_site_id").alias("sites_used_at"),
         percent(total("discount_amount"), total("gross_charge")).alias("discount_pct_of_gross"),
     )
 
 
-def financial_summary(payments: DataFrame) -> DataFrame:
+def financial_summary(payments: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
     """Gross, net and VAT for each provider and processor. The effective rate shows whether the bases agree."""
-    return payments.groupBy("provider", "psp").agg(
-        parts.transaction_count(),
+    rows, transactions, _ = _to_add_up(payments, subtotals)
+    return rows.groupBy("provider", "psp").agg(
+        transactions,
         *parts.totals(
             total_gross_charge="gross_charge",
             total_net_charge="net_charge",
@@ -116,21 +166,8 @@ def financial_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(payments: DataFrame, label: str | None = None) -> DataFrame:
+def monthly_summary(payments: DataFrame, label: str | None = None, subtotals: DataFrame | None = None) -> DataFrame:
     """A scorecard for each site and calendar month, or for the whole input if it is given a ``label``."""
     return parts.monthly_scorecard(
-        payments,
-        keys=_SITE_AND_PROVIDER,
-        date=business_date(),
-        paid="amount_paid",
-        sums={
-            "total_gross_charge": "gross_charge",
-            "total_discounts": "discount_amount",
-            "total_vat": "vat_amount",
-            "total_net_paid": "net_amount_paid",
-            "total_amount_paid": "amount_paid",
-        },
-        means={"avg_gross_charge": (F.col("gross_charge"), 2), "avg_duration_minutes": (stay_minutes(), 1)},
-        shares=parts.tender_shares() | {"vrm_capture_pct": F.col("vrm").isNotNull()},
-        label=label,
+        payments, keys=_SITE_AND_PROVIDER, date=business_date(), label=label, days=subtotals, **_scorecard_measures()
     )

@@ -1,8 +1,10 @@
 """General relational steps that several operators share."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+@contextmanager
+def shared(*sums: DataFrame) -> Iterator[None]:
+    """Keep aggregated rows on the executors' disks for a block, so that its jobs scan their input once between them.
+
+    The first job to read them computes them. Others should wait for it, or they repeat its last stage.
+    """
+    try:
+        for rows in sums:
+            rows.persist(StorageLevel.DISK_ONLY)
+        yield
+    finally:
+        for rows in sums:
+            rows.unpersist()
+
+
 def one_row_per_match(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
     """Each row once for every condition that it meets, with the condition's name in the column ``label``."""
     matches = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
