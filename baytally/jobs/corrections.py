@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from baytally.jobs.cleansing import audit_silver, cleansed_for_storage, provider_table_name
 from baytally.jobs.landing import DELIVERY, store_lookups, store_raw_rows
-from baytally.jobs.reporting import build_gold
+from baytally.jobs.reporting import refresh_gold
 from baytally.operators.conform import enrich, read_field
 from baytally.operators.rows import among_keys, union_all
 from baytally.session import run_all, side_by_side
@@ -64,11 +64,11 @@ def _cleanse(warehouse: Warehouse, generation: Generation, feed: Feed, raw: Data
 
 
 def _bring_reports_up_to_date(warehouse: Warehouse, generation: Generation) -> None:
-    """Half of the reports span all time and count distinct values, so all are rebuilt, from the columns they need."""
+    """Dated reports are computed for the changed months; the audits and the reports over all time, for all."""
     unified = warehouse.silver.table(UNIFIED)
     shown = Load(_REPORTED, unified.latest().number)
     audit = partial(audit_silver, warehouse.silver, generation, _settings(warehouse, generation).vat_rate, shown)
-    run_all(unified.spark, [audit, partial(build_gold, unified.read(), warehouse.gold, generation, shown)])
+    run_all(unified.spark, [audit, partial(refresh_gold, unified, warehouse.gold, generation)])
 
 
 def _revise_payments(

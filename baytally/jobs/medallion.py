@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from baytally.functions.money import STANDARD_VAT_RATE
 from baytally.jobs.cleansing import build_silver, payment_table_names
 from baytally.jobs.landing import land, store_lookups, store_raw_rows
-from baytally.jobs.reporting import build_gold, report_table_names
+from baytally.jobs.reporting import refresh_gold, report_table_names
 from baytally.operators.rows import union_all
 from baytally.sources.feeds import CURRENT, Feed, Generation
 from baytally.sources.layers import LayerNames, Warehouse, open_warehouse, usual_layer_names
@@ -46,7 +46,7 @@ def run_from_rows(
     store_raw_rows(layers.bronze, raw_feeds)
     store_lookups(layers.bronze, {generation.site_map.raw_table: site_map, **lookups})
     _cleanse_raw_layer(layers, generation, lookups.get("tariff_bands"), vat_rate, run=None)
-    build_gold(layers.silver.table(UNIFIED).read(), layers.gold, generation)
+    refresh_gold(layers.silver.table(UNIFIED), layers.gold, generation)
 
 
 def run(
@@ -88,7 +88,7 @@ def run(
         written[silver] = payment_table_names(generation)
 
     if through >= Stage.REPORTING:
-        build_gold(silver.table(UNIFIED).read(), gold, generation, this_run)
+        refresh_gold(silver.table(UNIFIED), gold, generation)
         written[gold] = report_table_names(generation)
 
     return union_all(layer.row_counts(tables) for layer, tables in written.items())

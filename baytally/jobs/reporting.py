@@ -1,39 +1,46 @@
 """The reporting layer: every business report, built from the unified payments and stored."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baytally.functions.measures import count_total, total_or_zero
+from baytally.functions.times import month_label
 from baytally.operators import legacy_reports, reports
 from baytally.operators.rows import shared, union_all
 from baytally.sources.feeds import CURRENT, LEGACY, Generation
 from baytally.sources.layers import Layer, VerificationError
-from baytally.sources.tables import Draft, Load
+from baytally.sources.stored_payments import MONTH
+from baytally.sources.tables import NULL_PARTITION, Draft, Load, Table, Version
 
 
 class Report(NamedTuple):
-    """A stored report, with the columns that add up to all money paid and to all transactions."""
+    """A stored report, with the columns that add up to all money paid and to all transactions.
+
+    ``dated_by`` is its day or month column, if each row follows from the payments of that month alone.
+    """
 
     table_name: str
     build: Callable[[DataFrame], DataFrame]
     paid: str
     transactions: str = "transaction_count"
+    dated_by: str | None = None
 
 
 MONTHLY_SUMMARY = "gold_monthly_summary"
+_DAY = "transaction_date"
 
 REPORTS = {
     CURRENT.name: (
-        Report("gold_revenue_by_site", reports.revenue_by_site, "total_amount_paid"),
-        Report("gold_revenue_by_acquirer", reports.revenue_by_acquirer, "total_amount_paid"),
+        Report("gold_revenue_by_site", reports.revenue_by_site, "total_amount_paid", dated_by=_DAY),
+        Report("gold_revenue_by_acquirer", reports.revenue_by_acquirer, "total_amount_paid", dated_by=_DAY),
         Report("gold_payment_method_breakdown", reports.payment_method_breakdown, "total_amount_paid"),
         Report("gold_discount_analysis", reports.discount_analysis, "gross_revenue_collected"),
         Report("gold_financial_summary", reports.financial_summary, "total_gross_paid"),
-        Report(MONTHLY_SUMMARY, reports.monthly_summary, "total_amount_paid", "total_transactions"),
+        Report(MONTHLY_SUMMARY, reports.monthly_summary, "total_amount_paid", "total_transactions", dated_by=MONTH),
     ),
     LEGACY.name: (
         Report("legacy_revenue_by_site", legacy_reports.revenue_by_site, "total_revenue"),
@@ -82,18 +89,36 @@ def _in_turns(wanted: Sequence[Report]) -> tuple[list[Report], list[Report]]:
     return list(first.values()), [report for report in wanted if report not in first.values()]
 
 
-def build_gold(payments: DataFrame, layer: Layer, generation: Generation = CURRENT, run: Load | None = None) -> None:
+def _among(month: Column, months: Collection[str]) -> Column:
+    return F.coalesce(month, F.lit(NULL_PARTITION)).isin(sorted(months))
+
+
+def build_gold(
+    payments: DataFrame,
+    layer: Layer,
+    generation: Generation = CURRENT,
+    run: Load | None = None,
+    stale_months: Collection[str] | None = None,
+) -> None:
     """Replace all reports. Unless the written ones agree on transactions and money, fail and keep the previous.
 
-    ``payments`` is scanned a few times, each for some of its columns, and should therefore be a stored table.
+    ``payments`` is scanned a few times, each for some of its columns, and should therefore be a stored table. If only
+    ``stale_months`` have changed since the reports were stored, the dated ones keep their rows of all other months.
     """
     wanted = REPORTS[generation.name]
-    grains = {_SUBTOTALS[report.build] for report in wanted if report.build in _SUBTOTALS}
-    subtotals = {grain: grain(payments) for grain in grains}
+    partly_kept = [report for report in wanted if report.dated_by and stale_months is not None]
+    sources = dict.fromkeys(wanted, payments)
+    sources |= {report: payments.where(_among(F.col(MONTH), stale_months)) for report in partly_kept}
+    grains = {_SUBTOTALS[report.build]: sources[report] for report in wanted if report.build in _SUBTOTALS}
+    subtotals = {grain: grain(source) for grain, source in grains.items()}
 
     def built(report: Report) -> DataFrame:
-        grain = _SUBTOTALS.get(report.build)
-        return report.build(payments, subtotals=subtotals[grain]) if grain else report.build(payments)
+        source, grain = sources[report], _SUBTOTALS.get(report.build)
+        rows = report.build(source, subtotals=subtotals[grain]) if grain else report.build(source)
+        if report not in partly_kept:
+            return rows
+        stale = _among(month_label(F.col(report.dated_by)), stale_months)
+        return rows.unionByName(layer.table(report.table_name).read().where(~stale))
 
     drafts: dict[str, Draft] = {}
     with shared(*subtotals.values()):
@@ -103,3 +128,25 @@ def build_gold(payments: DataFrame, layer: Layer, generation: Generation = CURRE
     if len({(row.transactions, row.amount_paid) for row in totals}) > 1:
         raise VerificationError(f"the reports in {layer.path} disagree: {totals}")
     layer.commit(drafts, run)
+
+
+def _as_load(payments: Version) -> Load:
+    """Marks the reports of a version. Its time tells it from the same number of a table that was started anew."""
+    return Load(f"payments written at {payments.written_at}", payments.number)
+
+
+def _stale_months(payments: Table, stored_reports: Sequence[Table]) -> set[str] | None:
+    """The months written since the version that all reports show. None if that is unknown or leaves nothing to keep."""
+    months, version = set(), payments.latest()
+    while not all(report.holds(_as_load(version)) for report in stored_reports):
+        if version.emptied is None or version.partition_column != MONTH or not version.number:
+            return None
+        months.update(version.folders, version.emptied)
+        version = payments.version(version.number - 1)
+    return months if payments.partitions() - months else None
+
+
+def refresh_gold(payments: Table, layer: Layer, generation: Generation = CURRENT) -> None:
+    """Bring the reports up to the latest version of the stored payments, unless they show it already."""
+    rows, stored_reports = payments.read(), [layer.table(name) for name in report_table_names(generation)]
+    build_gold(rows, layer, generation, _as_load(payments.latest()), _stale_months(payments, stored_reports))

@@ -7,14 +7,15 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
-from baytally.jobs import reporting
-from baytally.jobs.cleansing import COVERAGE, QUALITY_CHECKS, audit_silver
+from baytally.jobs import corrections, reporting
+from baytally.jobs.cleansing import COVERAGE, QUALITY_CHECKS, audit_silver, build_silver
+from baytally.jobs.corrections import Redelivery
 from baytally.operators import quality
 from baytally.operators.rows import shared
-from baytally.sources.feeds import CURRENT
+from baytally.sources.feeds import CURRENT, VENDPARK
 from baytally.sources.stored_payments import UNIFIED
 from baytally.sources.tables import Table
-from tests.support import bag
+from tests.support import BANDS, SITES, bag, raw, table
 from tests.test_warehouse import build, paid
 
 VAT_RATE = Decimal("0.05")
@@ -40,9 +41,9 @@ def rows_read(spark, monkeypatch):
     def during(action):
         counts = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
 
-        def counting_scan(table, *arguments):
-            name = table.path.rpartition("/")[2]
-            return scan(table, *arguments).where(F.udf(lambda: counts.add([name]) or True, "boolean")())
+        def counting_scan(stored, *arguments):
+            name = stored.path.rpartition("/")[2]
+            return scan(stored, *arguments).where(F.udf(lambda: counts.add([name]) or True, "boolean")())
 
         with monkeypatch.context() as patched:
             patched.setattr(Table, "_scan", counting_scan)
@@ -77,3 +78,26 @@ def test_shared_sums_stay_out_of_memory_and_are_released_after_a_failure(spark):
         assert sums.storageLevel.useDisk and not sums.storageLevel.useMemory
         raise OSError("disk full")
     assert not sums.storageLevel.useDisk
+
+
+@pytest.mark.parametrize("undated_in", ["06.csv", "march.csv"], ids=["undated withdrawn", "undated kept"])
+def test_dated_reports_read_only_the_months_that_a_correction_changes(spark, tmp_path, rows_read, undated_in):
+    march = [{}, {}, {"transaction_id": None, "site_key": None}]
+    undated = {"transaction_time": None, "source_file": undated_in}
+    later = [paid("J", "2025-06-30", "06.csv"), paid("S", "2025-09-01", "09.csv"), paid("L", "2025-09-30", "10.csv")]
+    warehouse = build(spark, tmp_path, vendpark=[*march, undated, *later])
+    changes = {VENDPARK: Redelivery(raw(spark, VENDPARK, [paid("X", "2025-09-02", "09.csv")] * 2), ["06.csv"])}
+
+    read = rows_read(lambda: corrections.correct_deliveries(warehouse, changes, "autumn"))
+    september, untouched = 3, len(march) + (undated_in == "march.csv")
+    assert read[UNIFIED] == 5 * september + 2 * untouched
+    assert_follows_from_its_payments(warehouse)
+
+
+def test_reports_that_missed_a_full_run_are_rebuilt_whole_by_a_correction(spark, tmp_path):
+    warehouse = build(spark, tmp_path, vendpark=[{}])
+    raw_feeds = {feed: raw(spark, feed, [{}, paid("J", "2025-06-30", "06.csv")]) for feed in CURRENT.feeds}
+    lookups = table(spark, "site_map", SITES), table(spark, "tariff_bands", BANDS)
+    build_silver(raw_feeds, *lookups, warehouse.silver, vat_rate=VAT_RATE)
+    corrections.correct_deliveries(warehouse, {VENDPARK: Redelivery(withdrawn=["06.csv"])}, "june")
+    assert_follows_from_its_payments(warehouse)
