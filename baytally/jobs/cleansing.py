added_provider_reports: count written rows in scans made anyway

Symptom: added_provider_reports ran a job for nearly every written table just to count it back, although most of those files were read again before the commit.
Evidence: These 28 jobs made up 56 of 175 stages and 615,262 of the 3,323,807 rows read.
Fix: Take the payment tables' counts from the audit, which now reads the unified table's new files, and the reports' counts from the comparison of their totals; a table that lost rows still stops the commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2245 -> 2160 s, shuffle 1.05 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.02 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8648 -> 7331 s, shuffle 5.85 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 40.24 -> 27.96 GB, longest task 88 -> 80 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2374 -> 2052 s, shuffle 1.05 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.01 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,7 +13,6 @@ from baytally.functions.times import clock_time
 from baytally.operators import quality
 from baytally.operators.conform import cleanse, enrich
 from baytally.operators.rows import shared, union_all
-from baytally.session import side_by_side
 from baytally.sources.feeds import CURRENT, LEGACY, Feed, Generation
 from baytally.sources.layers import Layer
 from baytally.sources.scratch import Scratch
@@ -53,6 +52,16 @@ def _audits(
         return checks | layer.draft_tables({COVERAGE: partial(coverage, payments, subtotals=subtotals)}, run)
 
 
+def _audited_counts(layer: Layer, drafts: Mapping[str, Draft], generation: Generation) -> dict[str, int]:
+    """For each payment table, how many of its rows the audit found in the unified table's new files."""
+    if UNIFIED not in drafts or COVERAGE not in drafts:
+        return {}
+    lines = layer.read_with(drafts, COVERAGE).where("breakdown = 'provider'").collect()
+    found = {line.provider: line.row_count for line in lines}
+    by_provider = {provider_table_name(feed): found.get(feed.provider, 0) for feed in generation.feeds}
+    return by_provider | {UNIFIED: sum(found.values())}
+
+
 def _findings(layer: Layer) -> dict[str, int]:
     outcomes = layer.table(QUALITY_CHECKS).read().collect()
     for rule, violations, passed in outcomes:
@@ -98,7 +107,7 @@ def build_silver(
 ) -> dict[str, int]:
     """Replace the cleansed tables, partitioned by ``month_label``, and audit them as :func:`audit_silver` does.
 
-    The unified table and the audits are written at the same time, both from the providers' new files.
+    The unified table is written from the providers' new files and audited from its own, which also counts them back.
     """
 
     def cleansed(feed: Feed, scratch: Scratch) -> DataFrame:
@@ -106,11 +115,10 @@ def build_silver(
 
     with Scratch(layer.spark, "cleansing", within=layer.path) as scratch:
         by_provider = {provider_table_name(feed): partial(cleansed, feed, scratch) for feed in generation.feeds}
-        drafts = layer.draft_tables(by_provider, run, MONTH)
+        drafts = layer.draft_tables(by_provider, run, MONTH, count_back=False)
     unified = union_all(layer.read_with(drafts, name) for name in by_provider)
-    unify = partial(layer.draft_tables, {UNIFIED: lambda: unified}, run, MONTH)
-    audit = partial(_audits, unified, layer, generation, vat_rate, run)
-    for written in side_by_side(layer.spark, [unify, audit]):
-        drafts |= written.result()
-    layer.commit(drafts, run)
+    drafts |= layer.draft_tables({UNIFIED: lambda: unified}, run, MONTH, count_back=False)
+    audits = _audits(layer.read_with(drafts, UNIFIED), layer, generation, vat_rate, run)
+    layer.verify(drafts, _audited_counts(layer, drafts | audits, generation))
+    layer.commit(drafts | audits, run)
     return _findings(layer)

@@ -123,8 +123,10 @@ def build_gold(
     drafts: dict[str, Draft] = {}
     with shared(*subtotals.values()):
         for turn in _in_turns(wanted):
-            drafts |= layer.draft_tables({report.table_name: partial(built, report) for report in turn}, run)
+            builds = {report.table_name: partial(built, report) for report in turn}
+            drafts |= layer.draft_tables(builds, run, count_back=False)
     totals = report_totals(layer, generation, drafts).collect() if drafts else []
+    layer.verify(drafts, {row.table_name: row.row_count for row in totals})
     if len({(row.transactions, row.amount_paid) for row in totals}) > 1:
         raise VerificationError(f"the reports in {layer.path} disagree: {totals}")
     layer.commit(drafts, run)

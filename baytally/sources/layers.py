@@ -61,18 +61,18 @@ class Layer:
         return Table(self.spark, f"{self.path}/{name}", f"`{self.name}`.`{name}`" if self._publish else None)
 
     def draft_tables(
-        self, contents: Contents, run: Load | None = None, partition_by: str | None = None
+        self, contents: Contents, run: Load | None = None, partition_by: str | None = None, count_back: bool = True
     ) -> dict[str, Draft]:
         """Drafts of the rows that the functions return, for the tables that this ``run`` has not written before.
 
-        All are written at the same time and counted back from their files. No table changes yet.
+        All are written at the same time and counted back from their files. No table changes yet. A caller that reads
+        the drafts anyway can turn ``count_back`` off, and must then :meth:`verify` them before it commits.
         """
 
         def verified(name: str) -> Draft:
             draft = tables[name].draft(contents[name](), partition_by)
-            found = tables[name].read_draft(draft).count()
-            if found != draft.row_count:
-                raise VerificationError(f"{self.name}.{name}: wrote {draft.row_count} rows but read back {found}")
+            if count_back:
+                self.verify({name: draft}, {})
             return draft
 
         self.create()
@@ -83,6 +83,15 @@ class Layer:
         drafts = side_by_side(self.spark, (partial(verified, name) for name in due))
         return {name: draft.result() for name, draft in zip(due, drafts)}
 
+    def verify(self, drafts: Mapping[str, Draft], counted: Mapping[str, int]) -> None:
+        """Raise unless the drafts' files hold the rows written. Files ``counted`` right already are not read again."""
+        for name, draft in drafts.items():
+            if counted.get(name) == draft.row_count:
+                continue
+            found = self.table(name).read_draft(draft).count()
+            if found != draft.row_count:
+                raise VerificationError(f"{self.name}.{name}: wrote {draft.row_count} rows but read back {found}")
+
     def read_with(self, drafts: Mapping[str, Draft], name: str) -> DataFrame:
         """A table as it will be once the drafts have replaced theirs."""
         return self.table(name).read_draft(drafts[name]) if name in drafts else self.table(name).read()

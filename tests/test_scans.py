@@ -13,6 +13,7 @@ from baytally.jobs.corrections import Redelivery
 from baytally.operators import quality
 from baytally.operators.rows import shared
 from baytally.sources.feeds import CURRENT, VENDPARK
+from baytally.sources.layers import Layer, VerificationError
 from baytally.sources.stored_payments import UNIFIED
 from baytally.sources.tables import Table
 from tests.support import BANDS, SITES, bag, raw, table
@@ -101,3 +102,25 @@ def test_reports_that_missed_a_full_run_are_rebuilt_whole_by_a_correction(spark,
     build_silver(raw_feeds, *lookups, warehouse.silver, vat_rate=VAT_RATE)
     corrections.correct_deliveries(warehouse, {VENDPARK: Redelivery(withdrawn=["06.csv"])}, "june")
     assert_follows_from_its_payments(warehouse)
+
+
+def test_a_full_run_counts_written_rows_back_in_scans_that_it_makes_anyway(spark, tmp_path, rows_read):
+    read = rows_read(lambda: build(spark, tmp_path, vendpark=ODD_ROWS))
+    assert (read["silver_vendpark"], read[UNIFIED]) == (len(ODD_ROWS), 5 * len(ODD_ROWS))
+    for name in reporting.report_table_names(CURRENT):
+        assert read[name] == Layer(spark, str(tmp_path), "gold").table(name).latest().rows_written
+
+
+@pytest.mark.parametrize("name", ["silver_vendpark", UNIFIED, "gold_monthly_summary"])
+def test_a_layer_is_not_committed_if_one_of_its_tables_loses_written_rows(spark, tmp_path, monkeypatch, name):
+    draft = Table.draft
+
+    def lossy_draft(stored, rows, *arguments):
+        if not stored.path.endswith(name):
+            return draft(stored, rows, *arguments)
+        return draft(stored, rows.limit(1), *arguments)._replace(row_count=rows.count())
+
+    monkeypatch.setattr(Table, "draft", lossy_draft)
+    with pytest.raises(VerificationError, match=f"{name}: wrote 2 rows but read back 1"):
+        build(spark, tmp_path, vendpark=[{}, paid("J", "2025-06-30", "06.csv")])
+    assert not list(tmp_path.glob(f"{name.partition('_')[0]}/*/versions/*.json"))
